@@ -100,7 +100,7 @@ def feed_ending_ingest(
     judged = feed.where(is_record()).withColumn("faults", rule.is_bad().cast("bigint"))
 
     def write(batch: MicroBatch) -> None:
-        entries = bring_forward(batch.cache(batch.rows), amount="faults")
+        entries = bring_forward(batch, amount="faults")
         counted = running_totals(entries, amount="faults")
         had_no_fault_before = F.col("total") == F.col("faults")
         live = batch.cache(counted.where(is_record() & had_no_fault_before))

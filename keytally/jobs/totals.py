@@ -65,11 +65,10 @@ def append_rolling_sums(
     columns = ("seq", "key", F.col("value").cast("bigint"), "ts_ms")
 
     def write(batch: MicroBatch) -> None:
-        rows = batch.cache(batch.rows)
-        sums = rolling_sums(bring_forward(rows.where(~is_diverted), "ts_ms"))
+        sums = rolling_sums(bring_forward(batch, "ts_ms", leave_out=is_diverted))
         batch.append("sums", sums.where(is_record()).select(*columns))
         if rule:
-            batch.append(SIDE_OUTPUT, rows.where(is_diverted).select(*columns))
+            batch.append(SIDE_OUTPUT, batch.rows.where(is_diverted).select(*columns))
 
     stream = with_balances(records, closing_balances(records.where(~is_diverted), first_time))
     run_stream(stream, output, settings, write, "update")
@@ -116,7 +115,7 @@ def tally_without_resends(
     """
 
     def write(batch: MicroBatch) -> None:
-        rows = batch.cache(batch.rows)
+        rows = batch.load()
         seen = rows.unionByName(batch.carried_in(_RECENT_RECORD_SCHEMA), allowMissingColumns=True)
         now_ms = seen.agg(F.max("arrival_ms")).first()[0] or 0
         recent = seen.where(has_event_time() & (F.col("arrival_ms") >= now_ms - within_ms))
@@ -139,4 +138,4 @@ def _with_sums(feed: DataFrame) -> DataFrame:
 
 
 def _running_totals(batch: MicroBatch) -> DataFrame:
-    return running_totals(bring_forward(batch.cache(batch.rows))).where(is_record())
+    return running_totals(bring_forward(batch)).where(is_record())

@@ -37,7 +37,7 @@ def continue_from_history(
     entries = records.unionByName(openings, allowMissingColumns=True)
 
     def write(batch: MicroBatch) -> None:
-        rows = bring_forward(batch.cache(batch.rows), "opening_total")
+        rows = bring_forward(batch, "opening_total")
         measures = {
             "opening_total": first_so_far(F.col("opening_total")),
             "total": sum_so_far(F.col("value")),
@@ -93,7 +93,7 @@ def upgrade_to_midnight_reset(
     balances = closing_balances(held_until(dated, F.col("cleared_ms")), by=(*by, DUE))
 
     def write(batch: MicroBatch) -> None:
-        totals = running_totals(bring_forward(batch.cache(batch.rows), by=by), by)
+        totals = running_totals(bring_forward(batch, by=by), by)
         batch.append("totals", totals.where(is_record()).select("seq", "key", "total"))
 
     stream = with_balances(dated.where(is_record()), balances.drop(DUE))

@@ -36,7 +36,7 @@ def publish_period_totals(
     uncounted = feed.where(is_record() & (~has_event_time() | missed_its_step(cycle, lag_ms)))
 
     def write(batch: MicroBatch) -> None:
-        rows = batch.cache(batch.rows)
+        rows = batch.load()
         records = rows.where(is_record()).select(*feed.columns)
         late = records.where(has_event_time())
         batch.append("totals", rows.where(~is_record()).select(*totals.columns))
@@ -89,7 +89,7 @@ def upsert_totals_from_lines(
     table = period_totals_table(lines.sparkSession, output)
 
     def write(batch: MicroBatch) -> None:
-        rows = batch.cache(batch.rows)
+        rows = batch.load()
         batch.append("quarantine", rows.where(is_refused).select(*refused.columns))
         batch.upsert(table, rows.where(~is_refused).select(*totals.columns))
 

@@ -7,23 +7,26 @@ first, in parallel, and the handlers' work is bounded by the clock instead of by
 
 import heapq
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby, islice
 from operator import itemgetter
-from typing import Any
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keytally.functions.clock import LAG_MS
-from keytally.functions.records import ARRIVAL_ORDER
+from keytally.functions.records import ARRIVAL_ORDER, total_of
 from keytally.session import send_code_with_tasks
 
 Fields = dict[str, Any]
+Item = TypeVar("Item")
 
-_OUTPUT_BATCH_ROWS = 10_000
+# How many rows pass between Spark and the handlers at a time.
+CHUNK_ROWS = 10_000
 
 
 class KeyContext:
@@ -94,16 +97,20 @@ class KeyedProcess(ABC):
         """Handle the timer set for ``context.clock_ms``."""
         return ()
 
-    def combine(self) -> Sequence[Column]:
-        """Named aggregates that merge a key's records of one millisecond into a single record.
+    def combine(self) -> Mapping[str, Column]:
+        """The amounts to take from each record, by name, if the handlers only ever add them up.
 
-        That record has ``key``, ``arrival_ms`` and the aggregates. By default nothing is merged.
+        A key's records of one millisecond may then reach ``on_record`` merged into one, which has
+        ``key``, ``arrival_ms``, their smallest ``seq`` and the sum of each amount; nulls add 0.
         """
-        return ()
+        return {}
+
 
-    def record_order(self) -> tuple[str, ...]:
-        """The columns that order the records which the handlers get."""
-        return ("arrival_ms",) if self.combine() else ARRIVAL_ORDER
+def chunks(items: Iterable[Item], size: int = CHUNK_ROWS) -> Iterator[list[Item]]:
+    """``items`` in lists of at most ``size``."""
+    items = iter(items)
+    while chunk := list(islice(items, size)):
+        yield chunk
 
 
 def handle(
@@ -126,8 +133,9 @@ def process_by_key(records: DataFrame, process: KeyedProcess) -> DataFrame:
     key has to fit in memory.
     """
     send_code_with_tasks()
-    if aggregates := process.combine():
-        records = records.groupBy("key", "arrival_ms").agg(*aggregates)
+    if amounts := process.combine():
+        sums = (total_of(amount).alias(name) for name, amount in amounts.items())
+        records = records.groupBy("key", "arrival_ms").agg(F.min("seq").alias("seq"), *sums)
     arrow_schema = to_arrow_schema(StructType.fromDDL(process.output_schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,8 +147,8 @@ def process_by_key(records: DataFrame, process: KeyedProcess) -> DataFrame:
                 process, KeyContext(key, process.lag_ms, None, ()), group, float("inf")
             )
         )
-        while chunk := list(islice(outputs, _OUTPUT_BATCH_ROWS)):
+        for chunk in chunks(outputs):
             yield pa.RecordBatch.from_pylist(chunk, schema=arrow_schema)
 
-    ordered = records.repartition("key").sortWithinPartitions("key", *process.record_order())
+    ordered = records.repartition("key").sortWithinPartitions("key", *ARRIVAL_ORDER)
     return ordered.mapInArrow(run, process.output_schema)

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from keytally.functions.records import KEY, join_on_keys, or_zero
-from keytally.session import shuffle_partitions
+from keytally.session import estimated_bytes, shuffle_partitions
 
-# A key with fewer rows than this is never cut.
+# A key with fewer rows than this is not worth cutting.
 MIN_BLOCK_ROWS_CONF = "spark.keytally.minBlockRows"
 DEFAULT_MIN_BLOCK_ROWS = 1_000_000
 
+# About the size of a record, by which a small input is recognised without counting it.
+_ROW_BYTES = 32
 _BLOCKS_PER_PARTITION = 4
 _SAMPLES_PER_BLOCK = 32
 _BLOCK = "_block"
@@ -109,17 +111,21 @@ def running(
         by: The columns that make up the key.
         sample_from: Similar rows in which to look for hot keys, if ``rows`` is costly to compute.
     """
-    block = _block_numbers(rows if sample_from is None else sample_from, by, order)
-    if block is None:
-        window = Window.partitionBy(*by).orderBy(*order)
-        for measures in passes:
-            rows = rows.withColumns({name: m.over(window) for name, m in measures.items()})
-        return rows
+    key_hash = F.xxhash64(*by).alias(_KEY_HASH)
+    positions = (rows if sample_from is None else sample_from).select(key_hash, *order)
+    cuts = _find_cuts(positions, order)
 
-    rows = rows.withColumn(_BLOCK, block)
-    for measures in passes:
-        rows = _run_in_blocks(rows, by, order, measures)
-    return rows.drop(_BLOCK)
+    # Keys often share their first bytes, so sorting by the hash first saves most comparisons.
+    rows, by = rows.select("*", key_hash), (_KEY_HASH, *by)
+    if cuts:
+        rows = rows.withColumn(_BLOCK, _block_number(cuts, positions.schema))
+        for measures in passes:
+            rows = _run_in_blocks(rows, by, order, measures)
+    else:
+        whole_key = Window.partitionBy(*by).orderBy(*order)
+        for measures in passes:
+            rows = rows.withColumns({name: m.over(whole_key) for name, m in measures.items()})
+    return rows.drop(_KEY_HASH, _BLOCK)
 
 
 def _run_in_blocks(
@@ -147,18 +153,6 @@ def _run_in_blocks(
     return joined.withColumns(merged).drop(*earlier.values())
 
 
-def _block_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A row's block, null for keys that are left whole; None if every key is."""
-    key_hash = F.xxhash64(*by)
-    positions = rows.select(key_hash.alias(_KEY_HASH), *order)
-    cuts = _find_cuts(positions, order)
-    if not cuts:
-        return None
-    position = F.struct(key_hash.alias(_KEY_HASH), *order)
-    is_cut = key_hash.isin(sorted({cut[_KEY_HASH] for cut in cuts}))
-    return F.when(is_cut, _count_cuts_through(position, cuts, positions.schema))
-
-
 def _find_cuts(positions: DataFrame, order: Sequence[str]) -> list[Row]:
     """The positions at which blocks begin.
 
@@ -166,11 +160,11 @@ def _find_cuts(positions: DataFrame, order: Sequence[str]) -> list[Row]:
     for each shuffle partition. They become a literal, so that retried tasks see the same ones.
     """
     spark = positions.sparkSession
+    min_rows = int(spark.conf.get(MIN_BLOCK_ROWS_CONF, str(DEFAULT_MIN_BLOCK_ROWS)))
+    if estimated_bytes(positions) < min_rows * _ROW_BYTES:
+        return []
     row_count = positions.count()
-    block_rows = max(
-        int(spark.conf.get(MIN_BLOCK_ROWS_CONF, str(DEFAULT_MIN_BLOCK_ROWS))),
-        row_count // (_BLOCKS_PER_PARTITION * shuffle_partitions(spark)) + 1,
-    )
+    block_rows = max(min_rows, row_count // (_BLOCKS_PER_PARTITION * shuffle_partitions(spark)))
     if row_count <= block_rows:
         return []
     samples_per_block = min(_SAMPLES_PER_BLOCK, block_rows)
@@ -184,8 +178,9 @@ def _find_cuts(positions: DataFrame, order: Sequence[str]) -> list[Row]:
     )
 
 
-def _count_cuts_through(position: Column, cuts: list[Row], schema: StructType) -> Column:
-    """How many cuts lie at or before ``position``, by binary search."""
+def _block_number(cuts: list[Row], schema: StructType) -> Column:
+    """How many cuts lie at or before a row, by binary search; null for keys that are left whole."""
+    position = F.struct(*schema.names)
     as_json = F.lit(json.dumps([cut.asDict() for cut in cuts]))
     in_order = F.sort_array(F.from_json(as_json, ArrayType(schema)))
     strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
@@ -194,4 +189,5 @@ def _count_cuts_through(position: Column, cuts: list[Row], schema: StructType) -
         reached = F.get(in_order, count + stride - 1) <= position
         return F.when(reached, count + stride).otherwise(count)
 
-    return F.aggregate(strides, F.lit(0), advance)
+    is_cut = F.col(_KEY_HASH).isin(sorted({cut[_KEY_HASH] for cut in cuts}))
+    return F.when(is_cut, F.aggregate(strides, F.lit(0), advance))

@@ -77,16 +77,21 @@ def play(entries: DataFrame, clearing: bool = False, now_ms: int | None = None)
     With ``clearing``, a timer resets the total after reading it. Timers at or after ``now_ms``
     have not fired yet: they show the key's present total and clear nothing.
     """
-    moment = F.struct("clock_ms", "timer_ms")
-    passes = [{"total": sum_so_far(F.col("value")), "_previous": last_before(moment)}]
-    total = F.col("total")
+    clock_ms, timer_ms, total = F.col("clock_ms"), F.col("timer_ms"), F.col("total")
+    passes = [
+        {
+            "total": sum_so_far(F.col("value")),
+            "_last_fire_ms": last_before(F.when(is_timer(), clock_ms)),
+            "_last_timer_ms": last_before(timer_ms),
+        }
+    ]
     if clearing:
-        fired = is_timer() if now_ms is None else is_timer() & (F.col("clock_ms") < now_ms)
+        fired = is_timer() if now_ms is None else is_timer() & (clock_ms < now_ms)
         passes.append({"_cleared": last_before(F.when(fired, total))})
         total = total - or_zero("_cleared")
 
-    repeated = is_timer() & moment.eqNullSafe(F.col("_previous"))
-    played = running(entries, _TIMELINE_ORDER, *passes).where(~repeated)
+    repeated = (clock_ms == F.col("_last_fire_ms")) & (timer_ms == F.col("_last_timer_ms"))
+    played = running(entries, _TIMELINE_ORDER, *passes).where(~repeated.eqNullSafe(True))
     return played.select(*entries.columns, total.alias("total"))
 
 

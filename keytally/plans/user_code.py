@@ -7,7 +7,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.functions.records import total_of
 from keytally.functions.text import BAD_DATA_UNSPACED, NULL_TEXT
 from keytally.jobs.timers import run_keyed_process
 from keytally.operators.mapping import map_records
@@ -55,8 +54,8 @@ class FlushAfterDelay(KeyedProcess):
     def __init__(self, delay_ms: int = DELAY_MS) -> None:
         self.delay_ms = delay_ms
 
-    def combine(self) -> list[Column]:
-        return [F.count("*").alias("records"), total_of().alias("value")]
+    def combine(self) -> dict[str, Column]:
+        return {"records": F.lit(1), "value": F.col("value")}
 
     def on_record(self, record: Mapping[str, Any], context: KeyContext) -> Iterator[Fields]:
         if context.state is None:

@@ -5,32 +5,36 @@ from pyspark.sql import functions as F
 
 from keytally.functions.text import NULL_TEXT
 
-# "(key,value,ts_ms)". The key may hold anything. A time has at most 18 significant digits, which
+# What follows the key in "(key,value,ts_ms)". A time has at most 18 significant digits, which
 # leaves 64-bit room for window arithmetic on it.
-_TUPLE_LINE = r"(?s)\A\(.*,(null|-?[0-9]+),(null|-?0*[0-9]{1,18})\)\z"
+_VALUE_AND_TIME = r"\A(null|-?[0-9]+),(null|-?0*[0-9]{1,18})\)\z"
 
 
 def parse_tuple_lines(lines: DataFrame) -> DataFrame:
     """Add ``is_valid``, ``key``, ``value`` and ``ts_ms`` to a table or stream with a ``line``.
 
-    A line is split at its last two commas, and a field that is the word ``null`` is missing. A
-    line of any other form, or with a value beyond 32 bits, is invalid and has no fields.
+    A line is split at its last two commas, so the key may hold anything. A field that is the word
+    ``null`` is missing. A line of any other form, or with a value beyond 32 bits, is invalid and
+    has no fields.
     """
-    line = F.col("line")
-    fields = F.substring(line, 2, F.length(line) - 2)
-    numbers = F.substring_index(fields, ",", -2)
-    key = _unless_null_text(F.substring(fields, 1, F.length(fields) - F.length(numbers) - 1))
-    value_text = _unless_null_text(F.substring_index(numbers, ",", 1))
-    value = value_text.try_cast("int")
-    ts_ms = _unless_null_text(F.substring_index(numbers, ",", -1)).try_cast("bigint")
-
-    value_fits = value_text.isNull() | value.isNotNull()
-    is_valid = F.when(line.rlike(_TUPLE_LINE), value_fits).otherwise(False)
-    parsed = {"key": key, "value": value, "ts_ms": ts_ms}
-    return lines.withColumn("is_valid", is_valid).withColumns(
-        {name: F.when(F.col("is_valid"), field) for name, field in parsed.items()}
+    line, tail = F.col("line"), F.col("_tail")
+    value_text = F.substring_index(tail, ",", 1)
+    value_fits = value_text.try_cast("int").isNotNull() | (value_text == NULL_TEXT)
+    has_form = line.startswith("(") & (tail != line) & tail.rlike(_VALUE_AND_TIME)
+
+    def if_valid(field: Column) -> Column:
+        return F.when(F.col("is_valid"), field)
+
+    time_text = F.substring_index(F.substring_index(tail, ",", -1), ")", 1)
+    fields = {
+        "key": if_valid(F.substring(line, 2, F.length(line) - F.length(tail) - len("(,"))),
+        "value": if_valid(value_text.try_cast("int")),
+        "ts_ms": if_valid(time_text.try_cast("bigint")),
+    }
+    return (
+        lines.withColumn("_tail", F.substring_index(line, ",", -2))
+        .withColumn("is_valid", F.coalesce(has_form & value_fits, F.lit(False)))
+        .withColumns(fields)
+        .withColumn("key", F.nullif("key", F.lit(NULL_TEXT)))
+        .drop("_tail")
     )
-
-
-def _unless_null_text(text: Column) -> Column:
-    return F.when(text != NULL_TEXT, text)

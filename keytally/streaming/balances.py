@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keytally.functions.records import COPY, KEY, is_record, total_of
+from keytally.streaming.runner import MicroBatch
 
 BALANCE = "balance"
 
@@ -38,13 +39,21 @@ def opening_balance(amount: Column | str = "value") -> Column:
 
 
 def bring_forward(
-    batch: DataFrame, *remembered: str, by: Sequence[str] = KEY, amount: str = "value"
+    batch: MicroBatch,
+    *remembered: str,
+    by: Sequence[str] = KEY,
+    amount: str = "value",
+    leave_out: Column | None = None,
 ) -> DataFrame:
     """The batch's records and, for each key, a row whose ``amount`` is its opening balance.
 
     That row has no ``seq`` or ``arrival_ms``, so it sorts first. It keeps the balance's
-    ``remembered`` columns.
+    ``remembered`` columns. ``leave_out`` marks records that the balances did not count.
     """
+    rows = batch.load()
+    if leave_out is not None:
+        rows = rows.where(~leave_out)
     from_balance = (F.max(F.when(~is_record(), F.col(name))).alias(name) for name in remembered)
-    openings = batch.groupBy(*by).agg(opening_balance(amount).alias(amount), *from_balance)
-    return batch.where(is_record()).drop(BALANCE).unionByName(openings, allowMissingColumns=True)
+    openings = rows.groupBy(*by).agg(opening_balance(amount).alias(amount), *from_balance)
+    records = rows.where(is_record()).drop(BALANCE)
+    return records.unionByName(batch.cache(openings), allowMissingColumns=True)

@@ -1,92 +1,85 @@
 """Your own record and timer handlers on a stream, with their state in Spark's state store."""
 
-from collections.abc import Iterable, Iterator
-from operator import itemgetter
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, Row
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import (
-    ExpiredTimerInfo,
-    StatefulProcessor,
-    StatefulProcessorHandle,
-    TimerValues,
-)
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from keytally.functions.records import is_record
-from keytally.operators.process import Fields, KeyContext, KeyedProcess, handle
+from keytally.functions.records import ARRIVAL_ORDER, is_record, or_zero
+from keytally.operators.process import CHUNK_ROWS, Fields, KeyContext, KeyedProcess, chunks, handle
 from keytally.session import send_code_with_tasks
-from keytally.streaming.clock import DUE, held_until
+from keytally.streaming.clock import held_until
+
+# How many Arrow batches a task gathers before it merges the rows of one key and millisecond.
+_BATCHES_PER_MERGE = 100
 
 
 def process_stream_by_key(feed: DataFrame, process: KeyedProcess) -> DataFrame:
     """The rows that ``process`` emits over a feed; run it in append mode.
 
-    A key's share of a micro-batch is sorted in memory. With ``process.combine`` that is at most
-    one row per millisecond; without it, bound it with the feed's ``files_per_batch``.
+    Each key's state and timers are saved together, and Spark wakes a silent key for the earliest
+    of its timers. A key's share of a micro-batch is sorted in memory. ``process.combine`` shrinks
+    that share before the shuffle; without it, bound it with the feed's ``files_per_batch``.
     """
     send_code_with_tasks()
-    # A record's millisecond is complete once the clock has left it.
+    if amounts := process.combine():
+        feed = _merge_within_tasks(feed, amounts)
+    record_schema = to_arrow_schema(feed.schema)
+    state_fields = StructType.fromDDL(process.state_schema).names
+    output_fields = StructType.fromDDL(process.output_schema).names
+
+    def resume(
+        key: tuple, frames: Iterator[pd.DataFrame], saved: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        values, timers = saved.getOption or (None, ())
+        state = None if values is None else dict(zip(state_fields, values))
+        context = KeyContext(key[0], process.lag_ms, state, timers)
+        records = () if saved.hasTimedOut else _in_arrival_order(frames, record_schema)
+        for chunk in chunks(handle(process, context, records, saved.getCurrentWatermarkMs())):
+            yield pd.DataFrame(chunk, columns=output_fields, dtype=object)
+
+        if context.state is None and not context.timers:
+            saved.remove()
+            return
+        values = None if context.state is None else tuple(map(context.state.get, state_fields))
+        saved.update((values, sorted(context.timers)))
+        if context.timers:
+            saved.setTimeoutTimestamp(max(min(context.timers), 1))
+
+    # A record's millisecond is over once the clock has left it.
     records = held_until(feed, F.when(is_record(), F.col("arrival_ms") + 1))
-    if aggregates := process.combine():
-        records = records.groupBy("key", "arrival_ms", DUE).agg(*aggregates)
-    return records.groupBy("key").transformWithState(
-        _Processor(process), process.output_schema, outputMode="Append", timeMode="EventTime"
+    return records.groupBy("key").applyInPandasWithState(
+        resume,
+        process.output_schema,
+        f"state STRUCT<{process.state_schema}>, timers ARRAY<BIGINT>",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
     )
 
 
-class _Processor(StatefulProcessor):
-    """Saves each key's state and timers, and has Spark wake the key for the earliest of them.
+def _in_arrival_order(frames: Iterator[pd.DataFrame], schema: pa.Schema) -> Iterator[Fields]:
+    """One key's records. Going through Arrow turns pandas' NaN back into None."""
+    batches = (pa.RecordBatch.from_pandas(frame, schema, nthreads=1) for frame in frames)
+    table = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in ARRIVAL_ORDER])
+    for batch in table.to_batches(CHUNK_ROWS):
+        yield from batch.to_pylist()
 
-    Spark's own timers fire only after all rows of a batch. Handlers need theirs between the rows.
-    """
 
-    def __init__(self, process: KeyedProcess) -> None:
-        self._process = process
-        self._position = itemgetter(*process.record_order())
-        self._fields = StructType.fromDDL(process.state_schema).names
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._handle = handle
-        self._state = handle.getValueState("state", self._process.state_schema)
-        self._timers = handle.getValueState("pending", "times ARRAY<BIGINT>")
-
-    def handleInputRows(
-        self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
-    ) -> Iterator[Row]:
-        records = (row.asDict() for row in sorted(rows, key=self._position))
-        return self._resume(key[0], records, timerValues.getCurrentWatermarkInMs())
-
-    def handleExpiredTimer(
-        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
-    ) -> Iterator[Row]:
-        return self._resume(key[0], (), timerValues.getCurrentWatermarkInMs())
-
-    def close(self) -> None:
-        """Nothing is held open."""
-
-    def _resume(self, key: str | None, records: Iterable[Fields], now_ms: int) -> Iterator[Row]:
-        saved_state, saved_timers = self._state.get(), self._timers.get()
-        state = dict(zip(self._fields, saved_state)) if saved_state else None
-        timers = saved_timers[0] if saved_timers else []
-
-        context = KeyContext(key, self._process.lag_ms, state, timers)
-        for output in handle(self._process, context, records, now_ms):
-            yield Row(**output)
-
-        if context.state is not None:
-            self._state.update(tuple(context.state[name] for name in self._fields))
-        elif saved_state:
-            self._state.clear()
-        self._replace_timers(timers, sorted(context.timers))
-
-    def _replace_timers(self, old: list[int], new: list[int]) -> None:
-        if old == new:
-            return
-        if old:
-            self._handle.deleteTimer(old[0] + 1)
-        if new:
-            self._handle.registerTimer(new[0] + 1)
-            self._timers.update((new,))
-        else:
-            self._timers.clear()
+def _merge_within_tasks(feed: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    """Sum ``amounts`` per key and millisecond without a shuffle, and so without any state."""
+    sums = [("seq", "min"), *((name, "sum") for name in amounts)]
+    columns = (or_zero(F.when(is_record(), value)).alias(name) for name, value in amounts.items())
+    entries = feed.select("key", "arrival_ms", "seq", *columns)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for buffer in chunks(batches, _BATCHES_PER_MERGE):
+            table = pa.Table.from_batches(buffer)
+            merged = table.group_by(["key", "arrival_ms"], use_threads=False).aggregate(sums)
+            yield from merged.rename_columns(table.schema.names).to_batches(CHUNK_ROWS)
+
+    return entries.mapInArrow(merge, entries.schema)

@@ -1,5 +1,6 @@
 """Running a stream into several outputs, each exactly once, with restarts."""
 
+import threading
 from collections.abc import Callable
 from contextlib import ExitStack, nullcontext
 
@@ -16,17 +17,26 @@ from keytally.streaming.settings import Settings
 
 CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
-# State grows with the keys, so it is kept off the heap and each batch uploads only its changes.
-# A session that sets either of these keeps its own choice.
+# State grows with the keys, so it is kept off the heap, each batch uploads only its changes, and
+# writes skip the extra read that counting its rows takes. A session's own choices are kept.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     CHANGELOG_CONF: "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Spark turns adaptive execution off for a stateful stream, but the work on a batch is a plain job.
-_BATCH_CONF = {"spark.sql.adaptive.enabled": "true"}
+# Its caches live for seconds, and compressing them would take longer than all that reads them.
+_BATCH_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
+# A query copies the session's settings as it starts, so jobs in several threads start in turn.
+_STARTING = threading.Lock()
 
 
 def carried_folder(checkpoint: str, batch_id: int) -> str:
@@ -40,12 +50,18 @@ class MicroBatch:
     def __init__(self, rows: DataFrame, batch_id: int, run: "_Run", cleanup: ExitStack) -> None:
         self.rows = rows
         self.batch_id = batch_id
-        self.has_written = False
+        self.was_read = False
         self._run = run
         self._cleanup = cleanup
         self._spark = rows.sparkSession
         self._query_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
+    def load(self) -> DataFrame:
+        """The batch's ``rows``, cached now, so that reading them twice updates state only once."""
+        _read_through(self.cache(self.rows))
+        self.was_read = True
+        return self.rows
+
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` until the batch ends, for use in more than one job."""
         self._cleanup.callback(rows.unpersist)
@@ -89,7 +105,7 @@ class MicroBatch:
             self._announce(table)
 
     def _announce(self, path: str) -> None:
-        self.has_written = True
+        self.was_read = True
         if self._run.settings.on_write:
             self._run.settings.on_write(path, self.batch_id)
 
@@ -118,9 +134,9 @@ class _Run:
             with scoped_conf(rows.sparkSession, _BATCH_CONF), ExitStack() as cleanup:
                 batch = MicroBatch(rows, batch_id, self, cleanup)
                 self._write(batch)
-                if not batch.has_written:
+                if not batch.was_read:
                     # The batch's state is saved only if something reads all of its rows.
-                    rows.write.format("noop").mode("append").save()
+                    _read_through(rows)
         except Exception as error:
             self.batch_error = error
             raise
@@ -156,8 +172,7 @@ def run_stream(
 
         def attempt() -> None:
             run.batch_error = None
-            # A query keeps the settings with which it started.
-            with scoped_conf(spark, _query_conf(spark, settings)):
+            with _STARTING, scoped_conf(spark, _query_conf(spark, settings)):
                 query = writer.start()
             try:
                 settings.until(query)
@@ -182,6 +197,10 @@ def upsert_stream(stream: DataFrame, table: UpsertTable, output: str, settings:
     run_stream(stream, output, settings, lambda batch: batch.upsert(table, batch.rows), "update")
 
 
+def _read_through(rows: DataFrame) -> None:
+    rows.write.format("noop").mode("append").save()
+
+
 def _query_conf(spark: SparkSession, settings: Settings) -> dict[str, str]:
     conf = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
     if settings.state_shards:

@@ -55,14 +55,14 @@ class TimedTotals:
 
     def play(self, batch: MicroBatch) -> PlayedBatch:
         """Take in a micro-batch: fire the timers that are due and carry out the others."""
-        rows = batch.cache(batch.rows)
+        rows = batch.load()
         pending = batch.carried_in(PENDING_TIMER_SCHEMA)
         readings = rows.select("arrival_ms").union(pending.select("now_ms"))
         now_ms = readings.agg(F.max("arrival_ms")).first()[0] or 0
 
         entries = timeline(rows.where(is_record()), self.timer)
         waiting = pending.select("key", F.col("fire_ms").alias("clock_ms"), "timer_ms")
-        for more in (waiting, self._openings(rows, pending)):
+        for more in (waiting, batch.cache(self._openings(rows, pending))):
             entries = entries.unionByName(more, allowMissingColumns=True)
         played = batch.cache(play(entries, self.clearing, now_ms))
 
