@@ -60,10 +60,12 @@ def cumulative_totals(records: DataFrame, cycle: Cycle = HOURS_OF_DAY) -> DataFr
 def dense_cumulative_totals(records: DataFrame, cycle: Cycle = HOURS_OF_DAY) -> DataFrame:
     """Like ``cumulative_totals``, with the empty steps up to the period's end filled in."""
     own_end, filled_end = F.col("window_end_ms"), F.col("filled_end_ms")
-    before_next = F.lead(own_end).over(steps_of_period(cycle, "key")) - cycle.step_ms
+    steps = steps_of_period(cycle, "key")
+    before_next = F.lead(own_end).over(steps) - cycle.step_ms
+    holds_until = F.coalesce(before_next, cycle.last_step_end(own_end))
     return (
-        cumulative_totals(records, cycle)
-        .withColumn("holds_until_ms", F.coalesce(before_next, cycle.last_step_end(own_end)))
+        step_sums(records, cycle)
+        .withColumns({"total": F.sum("step_sum").over(steps), "holds_until_ms": holds_until})
         .withColumn(
             "filled_end_ms", F.explode(F.sequence(own_end, "holds_until_ms", F.lit(cycle.step_ms)))
         )

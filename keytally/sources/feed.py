@@ -70,7 +70,7 @@ class FeedFolder:
             split_by: A date that rises with ``arrival_ms``; each date gets a folder of its own.
         """
         if complete_before_ms is not None:
-            rows = rows.unionByName(self._heartbeat(complete_before_ms), allowMissingColumns=True)
+            rows = rows.unionByName(self._heartbeat(complete_before_ms))
         span = Observation()
         ranged = (
             rows.withColumn(COPY, F.spark_partition_id())
@@ -96,8 +96,9 @@ class FeedFolder:
         self.heartbeat(END_OF_TIME_MS)
 
     def _heartbeat(self, clock_ms: int) -> DataFrame:
-        one_row = self.spark.range(1, numPartitions=1)
-        return one_row.select(F.lit(clock_ms).cast("bigint").alias("arrival_ms"))
+        blank = F.from_json(F.lit("{}"), self.schema).alias("blank")
+        one_row = self.spark.range(1, numPartitions=1).select(blank).select("blank.*")
+        return one_row.withColumn("arrival_ms", F.lit(clock_ms).cast("bigint"))
 
     def _publish(self, staging: str, first_ms: int | None, last_ms: int | None) -> None:
         """Rename a staged delivery to ``<number>_<last arrival>_<last modification time>``."""

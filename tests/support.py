@@ -12,7 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from keytally.sources.feed import FeedFolder
 from keytally.sources.tables import RECORD_SCHEMA, Table
+from keytally.streaming.settings import Settings
+
+# Settings that keep a job on a few rows quick.
+QUICK = Settings(interval_ms=0, state_shards=2)
+
+# One key whose values are powers of two, so that a total names the records in it. The first two
+# share a timer, and the fifth arrives when its timer is already due.
+TIMER_RECORDS = [
+    (1, "k", 1, 1_000, 1_000),
+    (2, "k", 2, 1_000, 2_000),
+    (3, "k", 4, 9_000, 9_000),
+    (4, "k", 8, 12_000, 12_000),
+    (5, "k", 16, 3_000, 20_000),
+    (6, "k", 32, 21_000, 21_000),
+]
+# Their firings in order, as (timer_ms, fire_ms, total, amount that a clearing timer takes).
+TIMER_FIRINGS = [
+    (6_000, 11_000, 7, 7),
+    (14_000, 19_000, 15, 8),
+    (8_000, 20_000, 31, 16),
+    (17_000, 22_000, 63, 32),
+    (26_000, 31_000, 63, 0),
+]
 
 
 def shared_data(scale: str) -> str:
@@ -70,3 +94,31 @@ def assert_same_rows(result: DataFrame, database: duckdb.DuckDBPyConnection, sql
             pairs = zip(actual.to_pylist(), expected.to_pylist())
             first = next(pair for pair in pairs if pair[0][name] != pair[1][name])
             pytest.fail(f"got {first[0]}, expected {first[1]}")
+
+
+def land(feed: FeedFolder, *deliveries: Iterable[tuple]) -> None:
+    """Land each list of records as one file, and so as one micro-batch."""
+    for rows in deliveries:
+        feed.land(frame(feed.spark, rows, feed.schema), files=1)
+
+
+def table_rows(output: str, name: str, *columns: str) -> list[tuple]:
+    """The sorted rows that jobs have written to a Parquet table, read without Spark."""
+    rows = pq.read_table(f"{output}/{name}", columns=list(columns)).to_pylist()
+    return sorted_rows(row.values() for row in rows)
+
+
+def text_lines(output: str, name: str) -> list[str]:
+    """The sorted lines that jobs have printed to a text output."""
+    files = Path(output, name).rglob("part-*")
+    return sorted(line for file in files for line in file.read_text("utf-8").splitlines())
+
+
+def folder_contents(folder: str) -> dict[Path, bytes]:
+    """Every file under ``folder``, to tell whether anything in it changes."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def state_rows(spark: SparkSession, checkpoint: str, operator_id: int = 0) -> int:
+    """How many rows a stateful operator holds in a checkpoint."""
+    return spark.read.load(checkpoint, "statestore", operatorId=operator_id).count()
