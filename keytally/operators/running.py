@@ -13,18 +13,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from keytally.functions.records import KEY, join_on_keys, or_zero
 from keytally.session import estimated_bytes, shuffle_partitions
 
-# A key with fewer rows than this is not worth cutting.
+# Blocks have about this many rows or more.
 MIN_BLOCK_ROWS_CONF = "spark.keytally.minBlockRows"
-DEFAULT_MIN_BLOCK_ROWS = 1_000_000
+DEFAULT_MIN_BLOCK_ROWS = 100_000
 
-# About the size of a record, by which a small input is recognised without counting it.
+# Input that is estimated at no more than a few blocks of rows of this size is not even sampled.
+_FEW_BLOCKS = 10
 _ROW_BYTES = 32
-_BLOCKS_PER_PARTITION = 4
+
+_BLOCKS_PER_PARTITION = 8
 _SAMPLES_PER_BLOCK = 32
 _BLOCK = "_block"
 _KEY_HASH = "_key_hash"
@@ -118,9 +120,10 @@ def running(
     # Keys often share their first bytes, so sorting by the hash first saves most comparisons.
     rows, by = rows.select("*", key_hash), (_KEY_HASH, *by)
     if cuts:
-        rows = rows.withColumn(_BLOCK, _block_number(cuts, positions.schema))
+        is_cut = F.col(_KEY_HASH).isin(sorted({cut[_KEY_HASH] for cut in cuts}))
+        rows = _number_blocks(rows, is_cut, cuts, positions.schema)
         for measures in passes:
-            rows = _run_in_blocks(rows, by, order, measures)
+            rows = _run_in_blocks(rows, is_cut, by, order, measures)
     else:
         whole_key = Window.partitionBy(*by).orderBy(*order)
         for measures in passes:
@@ -129,12 +132,16 @@ def running(
 
 
 def _run_in_blocks(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+    rows: DataFrame,
+    is_cut: Column,
+    by: Sequence[str],
+    order: Sequence[str],
+    measures: Mapping[str, Measure],
 ) -> DataFrame:
     earlier = {name: f"_earlier_{name}" for name in measures}
     position = F.struct(*order)
     summaries = (
-        rows.where(F.col(_BLOCK).isNotNull())
+        rows.where(is_cut)
         .groupBy(*by, _BLOCK)
         .agg(*(m.summarise(m.value, position).alias(name) for name, m in measures.items()))
     )
@@ -156,12 +163,12 @@ def _run_in_blocks(
 def _find_cuts(positions: DataFrame, order: Sequence[str]) -> list[Row]:
     """The positions at which blocks begin.
 
-    Blocks grow with the data, so the sample and the cuts do not: there are at most about four cuts
+    Blocks grow with the data, so the sample and the cuts do not: there are about eight cuts at most
     for each shuffle partition. They become a literal, so that retried tasks see the same ones.
     """
     spark = positions.sparkSession
     min_rows = int(spark.conf.get(MIN_BLOCK_ROWS_CONF, str(DEFAULT_MIN_BLOCK_ROWS)))
-    if estimated_bytes(positions) < min_rows * _ROW_BYTES:
+    if estimated_bytes(positions) < _FEW_BLOCKS * min_rows * _ROW_BYTES:
         return []
     row_count = positions.count()
     block_rows = max(min_rows, row_count // (_BLOCKS_PER_PARTITION * shuffle_partitions(spark)))
@@ -178,16 +185,23 @@ def _find_cuts(positions: DataFrame, order: Sequence[str]) -> list[Row]:
     )
 
 
-def _block_number(cuts: list[Row], schema: StructType) -> Column:
-    """How many cuts lie at or before a row, by binary search; null for keys that are left whole."""
-    position = F.struct(*schema.names)
-    as_json = F.lit(json.dumps([cut.asDict() for cut in cuts]))
-    in_order = F.sort_array(F.from_json(as_json, ArrayType(schema)))
-    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-
-    def advance(count: Column, stride: Column) -> Column:
-        reached = F.get(in_order, count + stride - 1) <= position
-        return F.when(reached, count + stride).otherwise(count)
+def _number_blocks(
+    rows: DataFrame, is_cut: Column, cuts: list[Row], schema: StructType
+) -> DataFrame:
+    """Give each row of a key that is cut the number of cuts at or before it, by binary search.
 
-    is_cut = F.col(_KEY_HASH).isin(sorted({cut[_KEY_HASH] for cut in cuts}))
-    return F.when(is_cut, F.aggregate(strides, F.lit(0), advance))
+    Each step is a projection of its own, which compiles to plain Java. The same search written
+    with ``aggregate`` is interpreted and several times slower.
+    """
+    position_type = schema.simpleString()
+    as_json = F.lit(json.dumps([cut.asDict() for cut in cuts]))
+    in_order = F.sort_array(F.from_json(as_json, f"array<{position_type}>"))
+
+    block, position = F.col(_BLOCK), F.struct(*schema.names).cast(position_type)
+    rows = rows.withColumns({_BLOCK: F.when(is_cut, 0), "_position": F.when(is_cut, position)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        reached = F.get(in_order, block + (2**bit - 1)) <= F.col("_position")
+        rows = rows.withColumn(_BLOCK, block + F.when(reached, 2**bit).otherwise(0))
+    # The optimizer cannot see through a generator. Otherwise it would trace the join key back
+    # through all steps, doubling the expression with each.
+    return rows.drop("_position").withColumn(_BLOCK, F.explode(F.array(block)))
