@@ -12,6 +12,7 @@ from keytally.checkpoints.metadata import (
     stored,
 )
 from keytally.functions.records import total_of
+from keytally.operators.joins import join_summary
 from keytally.operators.running import last_before, running
 
 
@@ -54,7 +55,9 @@ def upload_sizes(checkpoints: DataFrame, runs: DataFrame) -> DataFrame:
 
     files = distinct_files(readable, all_files())
     base_files = files.select(
-        F.col("checkpoint_id").alias("base_checkpoint_id"), "file_path", F.lit(True).alias("in_base")
+        F.col("checkpoint_id").alias("base_checkpoint_id"),
+        "file_path",
+        F.lit(True).alias("in_base"),
     )
     compared = bases.join(files, "checkpoint_id", "left").join(
         base_files, ["base_checkpoint_id", "file_path"], "left"
@@ -132,13 +135,13 @@ def damaged_files(checkpoints: DataFrame, listing: DataFrame) -> DataFrame:
     listed_paths = listing.groupBy("file_path").agg(
         F.bool_or(F.col("size_bytes").isNull()).alias("matches_any_size")
     )
-    unmatched = named.join(listed_sizes, ["file_path", "size_bytes"], "left_anti")
+    unmatched = join_summary(named, listed_sizes, ["file_path", "size_bytes"], "left_anti")
     matches_any_size = F.col("matches_any_size")
     problem = F.when(matches_any_size.isNull(), "missing").when(
         F.col("size_bytes").isNotNull() & ~matches_any_size, "wrong_size"
     )
     return (
-        unmatched.join(listed_paths, "file_path", "left")
+        join_summary(unmatched, listed_paths, "file_path", "left")
         .where(problem.isNotNull())
         .select("checkpoint_id", "run_id", "file_path", "size_bytes", problem.alias("problem"))
     )
@@ -153,14 +156,19 @@ def latest_restorable(checkpoints: DataFrame, runs: DataFrame, listing: DataFram
 
     is_restorable = F.col("is_readable") & F.col("count").isNull()
     candidate = F.when(is_restorable, F.struct("completed_ms", "checkpoint_id", "run_id"))
+    by_run = verdicts.groupBy("run_id").agg(
+        F.count("*").alias("checkpoints"),
+        F.count_if(is_restorable).alias("restorable"),
+        F.max(candidate).alias("latest"),
+    )
     jobs = (
         runs.where(F.col("job_name").isNotNull())
-        .join(verdicts, "run_id", "left")
+        .join(by_run, "run_id", "left")
         .groupBy("job_name")
         .agg(
-            F.count("checkpoint_id").alias("checkpoints"),
-            F.count_if(is_restorable).alias("restorable_checkpoints"),
-            F.max(candidate).alias("latest"),
+            total_of("checkpoints").alias("checkpoints"),
+            total_of("restorable").alias("restorable_checkpoints"),
+            F.max("latest").alias("latest"),
         )
     )
     latest = ("latest.checkpoint_id", "latest.run_id", "latest.completed_ms")

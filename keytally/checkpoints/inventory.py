@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from keytally.functions.records import total_of
 from keytally.session import send_code_with_tasks
+from keytally.sources.tables import null_row
 from keytally.storage import exists, qualified
 
 # Spark's layout: <checkpoint>/state/<operator>/<shard>[/<store>][/SSTs]/<file>. A version is saved
@@ -41,12 +42,13 @@ def stored_state_files(spark: SparkSession, checkpoints: Sequence[str]) -> DataF
     )
     kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
     kind = F.try_element_at(kinds, F.substring_index(name, ".", -1))
+    version = F.when(kind != "sst", F.regexp_extract(name, r"^\d+", 0))
     return files.where(kind.isNotNull()).select(
         checkpoint.alias("checkpoint"),
         operator.cast("bigint").alias("operator_id"),
         shard.cast("int").alias("shard"),
         F.when(store == "", "default").otherwise(store).alias("store"),
-        F.when(kind != "sst", F.regexp_extract(name, r"^\d+", 0)).try_cast("bigint").alias("version"),
+        version.try_cast("bigint").alias("version"),
         kind.alias("kind"),
         name.alias("file_name"),
         F.col("path").alias("file_path"),
@@ -148,10 +150,6 @@ def _operator_names(spark: SparkSession, checkpoints: Sequence[str]) -> DataFram
         operators = spark.read.format("state-metadata").load(checkpoint)
         return operators.select(F.lit(qualified(spark, checkpoint)), "operatorId", "operatorName")
 
-    none = spark.range(0).select(
-        F.lit("").alias("checkpoint"),
-        F.col("id").alias("operator_id"),
-        F.lit("").alias("operator_name"),
-    )
+    none = null_row(spark, "checkpoint STRING, operator_id BIGINT, operator_name STRING").limit(0)
     stateful = (path for path in checkpoints if exists(spark, f"{path}/state"))
     return reduce(DataFrame.union, map(names_in, stateful), none).distinct()

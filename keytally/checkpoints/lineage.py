@@ -13,6 +13,7 @@ from keytally.checkpoints.metadata import (
 )
 from keytally.functions.records import total_of
 from keytally.operators.graphs import connected_components, trace_roots
+from keytally.operators.joins import join_summary
 from keytally.storage import materialize, scratch_folder
 
 
@@ -26,10 +27,8 @@ def compare_restores(checkpoints: DataFrame, runs: DataFrame) -> DataFrame:
     firsts = readable.groupBy("run_id").agg(F.min(completion_order()).alias("first"))
     starting_points = readable.select(F.col("checkpoint_id").alias("restored_from"))
     restores = runs.join(firsts, "run_id").join(starting_points, "restored_from", "left_semi")
-    sides = restores.select(
-        "run_id",
-        F.posexplode(F.array("restored_from", "first.checkpoint_id")).alias("side", "checkpoint_id"),
-    )
+    old_and_new = F.array("restored_from", "first.checkpoint_id")
+    sides = restores.select("run_id", F.posexplode(old_and_new).alias("side", "checkpoint_id"))
     operators = (
         operator_entries(readable)
         .where(F.col("operator_id").isNotNull())
@@ -99,7 +98,7 @@ def file_sharing_groups(checkpoints: DataFrame) -> DataFrame:
         scratch_folder(checkpoints.sparkSession, "file-uses"),
     )
     first_users = uses.dropna().groupBy("file_path").agg(F.min("run_id").alias("first_user"))
-    links = uses.join(first_users, "file_path").select(
+    links = join_summary(uses, first_users, "file_path").select(
         F.col("run_id").alias("a"), F.col("first_user").alias("b")
     )
     components = connected_components(links).withColumnRenamed("node", "run_id")
@@ -116,4 +115,4 @@ def file_sharing_groups(checkpoints: DataFrame) -> DataFrame:
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_runs"), F.sum("files").alias("group_files")
     )
-    return members.join(groups, "group_id").select("run_id", *groups.columns)
+    return join_summary(members, groups, "group_id").select("run_id", *groups.columns)

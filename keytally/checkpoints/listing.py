@@ -53,10 +53,8 @@ def unreadable(checkpoints: DataFrame) -> DataFrame:
 
 
 def _item(item: str, **fields: Column) -> Column:
-    values = {"item": F.lit(item), **fields}
-    return F.struct(
-        *(values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _ITEM_TYPES.items())
-    )
+    values = dict.fromkeys(_ITEM_TYPES, F.lit(None)) | {"item": F.lit(item)} | fields
+    return F.struct(*(values[name].cast(kind).alias(name) for name, kind in _ITEM_TYPES.items()))
 
 
 def _handles(subtask: Column, kind: str) -> Column:

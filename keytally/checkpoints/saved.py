@@ -1,24 +1,27 @@
 """The checkpoint folder of a stopped Spark job, read as tables. Nothing in it is changed."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions.records import is_record
 from keytally.functions.text import without_scheme
-from keytally.storage import child_names
+from keytally.storage import child_names, exists
 from keytally.streaming.runner import carried_folder
 from keytally.streaming.timers import PENDING_TIMER_SCHEMA
 
 _SOURCE_ENTRY = "path STRING, timestamp BIGINT, batchId BIGINT"
 _COMPACT_SUFFIX = ".compact"
+_NO_OFFSET = "-"
 
 
-def last_committed_batch(spark: SparkSession, checkpoint: str) -> int:
-    """The number of the last micro-batch whose output, state and progress were all saved."""
-    batches = [int(name) for name in child_names(spark, f"{checkpoint}/commits") if name.isdigit()]
-    if not batches:
-        raise FileNotFoundError(f"{checkpoint} holds no committed batch")
-    return max(batches)
+def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
+    """The last micro-batch whose output, state and progress were all saved; None if none was."""
+    if not exists(spark, f"{checkpoint}/metadata"):
+        raise FileNotFoundError(f"{checkpoint} is not a checkpoint folder")
+    names = child_names(spark, f"{checkpoint}/commits")
+    return max((int(name) for name in names if name.isdigit()), default=None)
 
 
 def saved_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -34,8 +37,9 @@ def saved_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 def pending_timers(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The timers that the job's clock had not reached, each with its key's saved ``total``."""
-    folder = carried_folder(checkpoint, last_committed_batch(spark, checkpoint))
-    timers = spark.read.schema(PENDING_TIMER_SCHEMA).parquet(folder)
+    batch_id = last_committed_batch(spark, checkpoint)
+    folders = [] if batch_id is None else [carried_folder(checkpoint, batch_id)]
+    timers = spark.read.schema(PENDING_TIMER_SCHEMA).parquet(*folders)
     return timers.where(F.col("fire_ms") > F.col("now_ms")).drop("now_ms")
 
 
@@ -45,17 +49,7 @@ def committed_files(spark: SparkSession, checkpoint: str) -> DataFrame:
     This covers the job's first source. ``batch_no`` counts the batches that took files from it.
     Spark logs a batch's files before it runs the batch, so only the commit shows which are done.
     """
-    offsets = spark.read.text(f"{checkpoint}/offsets/{last_committed_batch(spark, checkpoint)}")
-    # After a version line and a line of settings, the file has one line per source.
-    done_through = offsets.select(F.get_json_object("value", "$.logOffset")).head(3)[-1][0]
-
-    log = f"{checkpoint}/sources/0"
-    logged = {int(name.removesuffix(_COMPACT_SUFFIX)): name for name in child_names(spark, log)}
-    done = [number for number in logged if done_through and number <= int(done_through)]
-    # A compact file repeats all entries before it.
-    compacted = max((n for n in done if logged[n].endswith(_COMPACT_SUFFIX)), default=0)
-    lines = spark.read.text([f"{log}/{logged[number]}" for number in done if number >= compacted])
-
+    lines = spark.read.text(_committed_source_logs(spark, checkpoint))
     entry = F.from_json("value", _SOURCE_ENTRY)
     return lines.where(F.col("value").startswith("{")).select(
         without_scheme(entry["path"]).alias("file_path"),
@@ -82,3 +76,21 @@ def delivery_progress(landed: DataFrame, checkpoint: str, delivery: str) -> Data
             F.when(committed, F.max("batch_no")).alias("batch_no"),
         )
     )
+
+
+def _committed_source_logs(spark: SparkSession, checkpoint: str) -> list[str]:
+    """The log files that between them name each committed input file once."""
+    batch_id = last_committed_batch(spark, checkpoint)
+    if batch_id is None:
+        return []
+    offsets = spark.read.text(f"{checkpoint}/offsets/{batch_id}", wholetext=True).first().value
+    _version, _settings, first_source, *_ = offsets.splitlines()
+    if first_source == _NO_OFFSET:
+        return []
+
+    log = f"{checkpoint}/sources/0"
+    logged = {int(name.removesuffix(_COMPACT_SUFFIX)): name for name in child_names(spark, log)}
+    done = [number for number in logged if number <= json.loads(first_source)["logOffset"]]
+    # A compact file repeats all entries before it.
+    compacted = max((n for n in done if logged[n].endswith(_COMPACT_SUFFIX)), default=0)
+    return [f"{log}/{logged[number]}" for number in done if number >= compacted]

@@ -18,6 +18,7 @@ from keytally.functions.clock import DAY_MS
 from keytally.functions.records import or_zero, total_of
 
 _OPERATOR = ("checkpoint_id", "operator_id")
+_EXACT = "decimal(19, 0)"
 
 
 def operator_sizes(checkpoints: DataFrame) -> DataFrame:
@@ -95,21 +96,34 @@ def forecast_growth(checkpoints: DataFrame, ahead_ms: int = DAY_MS) -> DataFrame
     State that is never cleared shows as a forecast well above ``last_bytes``. Runs with fewer than
     three distinct checkpoint times are left out.
     """
-    readable = checkpoints.where(has_operators())
-    size = sum_over(F.col("operators"), operator_bytes).alias("size")
-    spans = readable.groupBy("run_id").agg(
-        F.min("completed_ms").alias("first_ms"), F.max("completed_ms").alias("last_ms")
+    size = sum_over(F.col("operators"), operator_bytes)
+    x, y = F.col("completed_ms").cast(_EXACT), F.col("size").cast(_EXACT)
+    sums = {"x": x, "y": y, "xx": x * x, "xy": x * y}
+    runs = (
+        checkpoints.where(has_operators())
+        .withColumn("size", size)
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("checkpoints"),
+            F.min("completed_ms").alias("first_ms"),
+            F.max("completed_ms").alias("last_ms"),
+            F.max_by("size", completion_order()).alias("last_bytes"),
+            *(F.sum(term).alias(name) for name, term in sums.items()),
+        )
     )
-    points = readable.select("run_id", "checkpoint_id", "completed_ms", size).join(spans, "run_id")
 
-    # Counting time from the last checkpoint keeps the doubles in the fit small, and so precise.
-    time_ms = F.col("completed_ms") - F.col("last_ms")
-    forecast = F.regr_intercept("size", time_ms) + F.regr_slope("size", time_ms) * ahead_ms
-    is_third_time = (F.col("completed_ms") > F.col("first_ms")) & (time_ms < 0)
-    fits = points.groupBy("run_id").agg(
-        F.count("*").alias("checkpoints"),
-        F.max_by("size", completion_order()).alias("last_bytes"),
-        forecast.alias("forecast_bytes"),
-        F.bool_or(is_third_time).alias("has_trend"),
+    # Squared epoch times are beyond a double's precision. So the sums are exact, and are moved to
+    # have the last checkpoint as their origin before any of them becomes a double.
+    n, x0, y0 = F.col("checkpoints").cast(_EXACT), F.col("last_ms"), F.col("last_bytes")
+    sum_x, sum_y = F.col("x") - n * x0, F.col("y") - n * y0
+    sum_xx = F.col("xx") - x0 * (F.col("x") + sum_x)
+    sum_xy = F.col("xy") - x0 * F.col("y") - y0 * sum_x
+    mean_x, mean_y = sum_x.cast("double") / n, sum_y.cast("double") / n
+    slope = (sum_xy - mean_x * sum_y) / (sum_xx - mean_x * sum_x)
+    forecast = y0 + mean_y + slope * (ahead_ms - mean_x)
+
+    # The sum of (time - first) * (last - time) is positive only if some time lies between them.
+    has_third_time = (F.col("first_ms") - x0) * sum_x > sum_xx
+    return runs.where(has_third_time).select(
+        "run_id", "checkpoints", "last_bytes", forecast.alias("forecast_bytes")
     )
-    return fits.where("has_trend").drop("has_trend")

@@ -21,9 +21,10 @@ from keytally.functions.rules import VALUE_RULE
 from keytally.jobs import ingest, loads, monitoring, restatement, timers, totals, upgrades, windows
 from keytally.operators.timers import EVENT_TIMER
 from keytally.sources.feed import END_OF_TIME_MS, FeedFolder
+from keytally.sources.generators import STANDARD_COUNTERS, counter_stream
 from keytally.sources.tables import CHECKPOINT_SCHEMA, LINE_SCHEMA, RECORD_SCHEMA
 from keytally.streaming.restart import NO_RESTART, FailureRate, FixedDelay, Unlimited
-from keytally.streaming.settings import Settings, cancelled, idle_for
+from keytally.streaming.settings import Settings, cancelled
 
 # Each job with the schema of its input: a feed folder here, a Parquet table in BATCH_JOBS.
 STREAM_JOBS = {
@@ -65,6 +66,9 @@ BATCH_JOBS = {
     "list-checkpoints": (loads.list_checkpoints, CHECKPOINT_SCHEMA),
 }
 
+# Endless made-up feeds that a streaming job can take in place of a folder, to try it out.
+GENERATED_INPUTS = {f"generate:{name}": counter for name, counter in STANDARD_COUNTERS.items()}
+
 RESTART_POLICIES = {
     "none": NO_RESTART,
     "fixed-delay": FixedDelay(),
@@ -139,11 +143,14 @@ def build_parser() -> ArgumentParser:
 
 
 def _run_stream_job(job: Callable, schema: str, spark: SparkSession, args: Namespace) -> None:
-    feed = FeedFolder(spark, args.input, args.files_per_batch, schema)
+    if args.input in GENERATED_INPUTS:
+        feed = counter_stream(spark, GENERATED_INPUTS[args.input])
+    else:
+        feed = FeedFolder(spark, args.input, args.files_per_batch, schema).stream()
     options = _read_options(spark, job, args)
     if defaults := _default_settings(job):
         options["settings"] = read_settings(defaults, args)
-    job(feed.stream(), args.output, **options)
+    job(feed, args.output, **options)
 
 
 def _run_batch_job(job: Callable, schema: str, spark: SparkSession, args: Namespace) -> None:
@@ -187,9 +194,7 @@ def _add_settings(command: ArgumentParser) -> None:
     group.add_argument("--checkpoint", metavar="PATH", help="by default OUTPUT/_checkpoint")
     group.add_argument("--interval-ms", type=int, metavar="N", help="time between micro-batches")
     group.add_argument("--state-shards", type=int, metavar="N", help="fixed by the first run")
-    ending = group.add_mutually_exclusive_group()
-    ending.add_argument("--follow", action="store_true", help="keep running after catching up")
-    ending.add_argument("--idle-ms", type=int, metavar="N", help="stop after this long idle")
+    group.add_argument("--follow", action="store_true", help="keep running after catching up")
     group.add_argument("--restart", choices=RESTART_POLICIES, help="replaces the job's own policy")
     for name, kind in _restart_fields().items():
         _add_flag(group, f"restart_{name}", kind)
@@ -202,8 +207,8 @@ def read_settings(defaults: Settings, args: Namespace) -> Settings:
     if unknown := limits.keys() - {field.name for field in fields(policy)}:
         raise SystemExit(f"{type(policy).__name__} has no setting {', '.join(sorted(unknown))}")
     changes = _given(args, ("checkpoint", "interval_ms", "state_shards"))
-    if args.follow or args.idle_ms is not None:
-        changes["until"] = cancelled if args.follow else idle_for(args.idle_ms)
+    if args.follow or args.input in GENERATED_INPUTS:
+        changes["until"] = cancelled
     return replace(defaults, restart=replace(policy, **limits), **changes)
 
 

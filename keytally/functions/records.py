@@ -1,9 +1,5 @@
 """Expressions that spell out the record conventions once."""
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,11 +43,3 @@ def or_zero(amount: Column | str) -> Column:
 def total_of(amount: Column | str = "value") -> Column:
     """The aggregate sum of ``amount``, in which nulls add 0 and which is never null."""
     return or_zero(F.sum(amount))
-
-
-def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A join on columns of the same names in which null matches null; keeps the left keys."""
-    renamed = {name: f"_right_{name}" for name in keys}
-    matches = (F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), reduce(operator.and_, matches), how)
-    return joined.drop(*renamed.values())

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions.clock import HOURS_OF_DAY, LAG_MS, Cycle, arrival_day, utc_date
-from keytally.functions.records import has_event_time, join_on_keys, or_zero, total_of
+from keytally.functions.records import has_event_time, or_zero, total_of
 from keytally.jobs.windows import period_totals_table
+from keytally.operators.joins import join_on_keys
 from keytally.operators.windows import cumulative_totals, missed_its_step, restate_totals
 from keytally.sinks.append import read_appended
 from keytally.sinks.upsert import UpsertTable

@@ -1,5 +1,8 @@
 """Streaming jobs with timers. Pending timers survive a stop, and fire for silent keys too."""
 
+import threading
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +13,8 @@ from keytally.operators.timers import EVENT_TIMER, Timer
 from keytally.sources.feed import on_wall_clock
 from keytally.streaming.process import process_stream_by_key
 from keytally.streaming.runner import MicroBatch, append_stream, run_stream
-from keytally.streaming.settings import DEFAULT_SETTINGS, Settings, cancelled
-from keytally.streaming.timers import TimedTotals
+from keytally.streaming.settings import DEFAULT_SETTINGS, Settings, cancelled, signalled
+from keytally.streaming.timers import PlayedBatch, TimedTotals
 
 LIVE_SETTINGS = Settings(until=cancelled)
 
@@ -41,7 +44,7 @@ def print_running_totals(
         batch.append("totals", played.records.select(*columns))
         batch.print_lines("lines", played.records, line)
         batch.print_lines("timer_log", played.firings, log_line)
-        batch.append("rejected", timed.rejected(batch))
+        batch.append("rejected", played.rejected)
 
     run_stream(timed.stream(feed), output, settings, write, "update")
 
@@ -60,8 +63,9 @@ def append_firings(
     timed = TimedTotals(timer)
 
     def write(batch: MicroBatch) -> None:
-        batch.append("firings", timed.play(batch).firings)
-        batch.append("rejected", timed.rejected(batch))
+        played = timed.play(batch)
+        batch.append("firings", played.firings)
+        batch.append("rejected", played.rejected)
 
     run_stream(timed.stream(feed), output, settings, write, "update")
 
@@ -84,7 +88,7 @@ def clear_totals_on_timer(
         played = timed.play(batch)
         batch.append("totals", played.records.select("seq", "key", "total"))
         batch.append("cleared", played.firings.withColumnRenamed("total", "cleared"))
-        batch.append("rejected", timed.rejected(batch))
+        batch.append("rejected", played.rejected)
 
     run_stream(timed.stream(feed), output, settings, write, "update")
 
@@ -95,28 +99,28 @@ def run_on_wall_clock(
     settings: Settings = LIVE_SETTINGS,
     *,
     timer: Timer = EVENT_TIMER,
+    max_idle_ms: int | None = None,
 ) -> None:
     """Keep running totals and fire timers by the real clock, also while no input arrives.
 
     ``events`` gets a row of ``kind`` ``record`` or ``timer`` for each, with the key's ``total``,
     the clock when the job handled it (``clock_ms``, and as text ``stamped``) and the watermark
-    then. Records that cannot set the timer go to ``rejected``.
+    then. Records that cannot set the timer go to ``rejected``. With ``max_idle_ms``, the job stops
+    once its clock has run on for longer than that without a record.
     """
-    timed = TimedTotals(timer)
+    timed, gone_idle, busy_ms = TimedTotals(timer), threading.Event(), None
+    if max_idle_ms is not None:
+        settings = replace(settings, until=signalled(gone_idle))
 
     def write(batch: MicroBatch) -> None:
+        nonlocal busy_ms
         played = timed.play(batch)
-        arrivals = played.records.select(F.lit("record").alias("kind"), "key", "total", "seq")
-        firings = played.firings.select(F.lit("timer").alias("kind"), "key", "total", "timer_ms")
-        now_ms = F.lit(played.now_ms).cast("bigint")
-        clock = {
-            "clock_ms": now_ms,
-            "stamped": stamp_text(now_ms),
-            "watermark_ms": now_ms - timer.lag_ms,
-        }
-        events = arrivals.unionByName(firings, allowMissingColumns=True)
-        batch.append("events", events.withColumns(clock))
-        batch.append("rejected", timed.rejected(batch))
+        batch.append("events", _stamped_events(played, timer), skip_empty=not played.arrivals)
+        if played.arrivals or busy_ms is None:
+            batch.append("rejected", played.rejected)
+            busy_ms = played.now_ms
+        elif max_idle_ms is not None and played.now_ms - busy_ms > max_idle_ms:
+            gone_idle.set()
 
     run_stream(timed.stream(on_wall_clock(records)), output, settings, write, "update")
 
@@ -126,3 +130,12 @@ def run_keyed_process(
 ) -> None:
     """Append to ``emitted`` whatever the handlers of ``process`` emit."""
     append_stream(process_stream_by_key(feed, process), "emitted", output, settings)
+
+
+def _stamped_events(played: PlayedBatch, timer: Timer) -> DataFrame:
+    arrivals = played.records.select(F.lit("record").alias("kind"), "key", "total", "seq")
+    firings = played.firings.select(F.lit("timer").alias("kind"), "key", "total", "timer_ms")
+    now_ms = F.lit(played.now_ms).cast("bigint")
+    return arrivals.unionByName(firings, allowMissingColumns=True).withColumns(
+        {"clock_ms": now_ms, "stamped": stamp_text(now_ms), "watermark_ms": now_ms - timer.lag_ms}
+    )

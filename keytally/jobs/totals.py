@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions.clock import HOUR_MS
-from keytally.functions.records import KEY, arrival_position, has_event_time, is_record, total_of
+from keytally.functions.records import (
+    KEY,
+    arrival_position,
+    has_event_time,
+    is_record,
+    or_zero,
+    total_of,
+)
 from keytally.functions.rules import Rule
 from keytally.functions.text import time_of_day, total_line
 from keytally.operators.resends import CONTENT, flag_resends, totals_without_resends
@@ -115,9 +122,9 @@ def tally_without_resends(
     """
 
     def write(batch: MicroBatch) -> None:
-        rows = batch.load()
-        seen = rows.unionByName(batch.carried_in(_RECENT_RECORD_SCHEMA), allowMissingColumns=True)
-        now_ms = seen.agg(F.max("arrival_ms")).first()[0] or 0
+        [now_ms] = batch.load(or_zero(F.max("arrival_ms")))
+        remembered = batch.carried_in(_RECENT_RECORD_SCHEMA)
+        seen = batch.rows.unionByName(remembered, allowMissingColumns=True)
         recent = seen.where(has_event_time() & (F.col("arrival_ms") >= now_ms - within_ms))
         batch.carry_out(recent.groupBy(*CONTENT).agg(F.max("arrival_ms").alias("arrival_ms")))
         flagged = flag_resends(seen, within_ms).where(is_record())

@@ -36,10 +36,10 @@ def publish_period_totals(
     uncounted = feed.where(is_record() & (~has_event_time() | missed_its_step(cycle, lag_ms)))
 
     def write(batch: MicroBatch) -> None:
-        rows = batch.load()
-        records = rows.where(is_record()).select(*feed.columns)
+        batch.load()
+        records = batch.rows.where(is_record()).select(*feed.columns)
         late = records.where(has_event_time())
-        batch.append("totals", rows.where(~is_record()).select(*totals.columns))
+        batch.append("totals", batch.rows.where(~is_record()).select(*totals.columns))
         batch.append("late", late.withColumn("window_end_ms", cycle.step_end(F.col("ts_ms"))))
         batch.append("rejected", records.where(~has_event_time()))
 
@@ -89,9 +89,9 @@ def upsert_totals_from_lines(
     table = period_totals_table(lines.sparkSession, output)
 
     def write(batch: MicroBatch) -> None:
-        rows = batch.load()
-        batch.append("quarantine", rows.where(is_refused).select(*refused.columns))
-        batch.upsert(table, rows.where(~is_refused).select(*totals.columns))
+        batch.load()
+        batch.append("quarantine", batch.rows.where(is_refused).select(*refused.columns))
+        batch.upsert(table, batch.rows.where(~is_refused).select(*totals.columns))
 
     stream = totals.unionByName(refused, allowMissingColumns=True)
     run_stream(stream, output, settings, write, "update")

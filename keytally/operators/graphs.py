@@ -4,19 +4,20 @@ Each pass is written to the shared scratch folder, which keeps plans short and m
 executor costs at most one pass.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from keytally.operators.joins import join_summary
 from keytally.storage import RollingFolders, scratch_folder
 
 
 class _Passes:
     """Saves the result of each pass, and counts in the same job the rows that call for another."""
 
-    def __init__(self, first: DataFrame, label: str) -> None:
-        self._spark = first.sparkSession
-        self._folder = scratch_folder(self._spark, label)
-        self._saved = RollingFolders(self._spark, keep=2)
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._folder = scratch_folder(spark, label)
+        self._saved = RollingFolders(spark, keep=2)
         self._count = 0
 
     def save(self, rows: DataFrame, unfinished: Column) -> tuple[DataFrame, int]:
@@ -28,14 +29,14 @@ class _Passes:
 
 
 def trace_roots(nodes: DataFrame) -> DataFrame:
-    """For rows of ``node`` and ``parent`` (null or another node), each node's ``root`` and ``depth``.
+    """Each ``node``'s ``root`` and ``depth``, given its ``parent``: another node, or null.
 
     Both are null for a node whose parents lead into a cycle. Every pass replaces a node's known
     ancestor by that ancestor's own, which doubles the distance covered. Nodes that have reached
     their root stay out of the join, so a root with many descendants is no hot key.
     """
     is_root, reached = F.col("parent").isNull(), F.col("reached")
-    passes = _Passes(nodes, "roots")
+    passes = _Passes(nodes.sparkSession, "roots")
     paths, searching = passes.save(
         nodes.select(
             "node",
@@ -75,7 +76,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lower")
     )
-    passes = _Passes(links, "components")
+    passes = _Passes(links.sparkSession, "components")
     edges, moved = passes.save(edges.distinct(), F.lit(True))
     while moved:
         edges, moved = passes.save(_small_star(_large_star(edges)), F.col("moved"))
@@ -89,7 +90,7 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge to that end's own least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "lower")
-    return edges.join(onward, "lower", "left").select(
+    return join_summary(edges, onward, "lower", "left").select(
         "node",
         F.coalesce("least", "lower").alias("lower"),
         F.col("least").isNotNull().alias("moved"),
@@ -100,7 +101,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Leave every node only the edge to its least neighbour, and link its others to that one."""
     is_least = F.col("lower") == F.col("least")
     return (
-        edges.join(_least_neighbours(edges), "node")
+        join_summary(edges, _least_neighbours(edges), "node")
         .groupBy(
             F.when(is_least, F.col("node")).otherwise(F.col("lower")).alias("node"),
             F.col("least").alias("lower"),

@@ -15,6 +15,7 @@ from keytally.functions.clock import (
 )
 from keytally.functions.records import arrival_order, has_event_time, total_of
 from keytally.operators.running import max_before, running
+from keytally.storage import materialize, scratch_folder
 
 # Quantile summaries miss the wanted rank by at most one part in this many.
 _DAILY_ACCURACY = 10_000
@@ -113,8 +114,8 @@ def learn_key_lags(
     Only records that arrived before ``train_before_ms`` are learned from. A key's own high
     quantile would be a poor forecast, because a single held-back burst decides it. The lower half
     of its delays is steady, so the model is ``median + tail_ratio * (median - low quantile)``,
-    with one ``tail_ratio`` learned as the median over all keys. Keys with too short a history get
-    the quantile of all delays together.
+    with one ``tail_ratio`` learned as the median over all keys. Keys with too short a history keep
+    the default lag.
     """
     clipped = F.least(F.greatest(arrival_delay_ms(), F.lit(0)), F.lit(max_lag_ms))
     delays = records.where(has_event_time()).select(
@@ -124,12 +125,12 @@ def learn_key_lags(
     profiles = delays.groupBy("key").agg(
         F.count("delay_ms").alias("training_records"), quantiles.alias("quantiles")
     )
+    profiles = materialize(profiles, scratch_folder(records.sparkSession, "delay-profiles"))
     low, median, high = (F.col("quantiles")[index] for index in range(3))
     has_history = F.col("training_records") >= _MIN_TRAINING_RECORDS
 
     ratios = F.when(has_history, F.try_divide(high - median, median - low))
-    tail_ratio = profiles.agg(F.coalesce(F.percentile_approx(ratios, 0.5), F.lit(1.0))).scalar()
-    pooled = delays.agg(F.coalesce(F.percentile_approx("delay_ms", coverage), F.lit(LAG_MS)))
-    lag_ms = F.when(has_history, median + tail_ratio * (median - low)).otherwise(pooled.scalar())
+    tail_ratio = profiles.agg(F.coalesce(F.percentile_approx(ratios, 0.5), F.lit(1.0))).first()[0]
+    lag_ms = F.when(has_history, median + tail_ratio * (median - low)).otherwise(LAG_MS)
     capped = F.least(F.ceil(lag_ms), F.lit(max_lag_ms))
     return profiles.select("key", "training_records", capped.alias("lag_ms"))

@@ -23,7 +23,7 @@ def flag_resends(records: DataFrame, within_ms: int = HOUR_MS) -> DataFrame:
 
 
 def totals_without_resends(flagged: DataFrame) -> DataFrame:
-    """Per key of flagged records, how many were ``kept`` and ``dropped``, and the kept ``total``."""
+    """Per key: how many flagged records were ``kept`` and ``dropped``, and the kept ``total``."""
     is_resend = F.col("is_resend")
     return flagged.groupBy("key").agg(
         F.count_if(~is_resend).alias("kept"),

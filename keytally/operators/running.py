@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keytally.functions.records import KEY, join_on_keys, or_zero
+from keytally.functions.records import KEY, or_zero
+from keytally.operators.joins import join_on_keys
 from keytally.session import estimated_bytes, shuffle_partitions
 
 # Blocks have about this many rows or more.

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytally.functions.clock import arrival_day
-from keytally.functions.records import ARRIVAL_ORDER, join_on_keys
+from keytally.functions.records import ARRIVAL_ORDER
 from keytally.functions.rules import Rule
+from keytally.operators.joins import join_on_keys
 
 _DELIVERY = ("key", "arrival_day")
 

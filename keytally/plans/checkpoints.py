@@ -194,7 +194,8 @@ def orphan_state_files(spark: SparkSession, data_dir: str) -> DataFrame:
 _DAMAGED = """
     damaged AS (
         SELECT DISTINCT checkpoint_id, run_id, file_path, size_bytes,
-               if(file_path IN (SELECT file_path FROM stored_files), 'wrong_size', 'missing') problem
+               if(file_path IN (SELECT file_path FROM stored_files), 'wrong_size', 'missing')
+                   AS problem
         FROM paths WHERE NOT EXISTS (
             FROM stored_files listed WHERE listed.file_path = paths.file_path
             AND coalesce(listed.size_bytes = paths.size_bytes, true)))
@@ -279,7 +280,8 @@ def restore_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FILE_SHARING_GROUPS_SQL = f"""{_LEVELS},
     uses AS (SELECT DISTINCT run_id, file_path FROM paths WHERE keyed),
-    links AS (SELECT DISTINCT x.run_id AS a, y.run_id AS b FROM uses x JOIN uses y USING (file_path)),
+    links AS (
+        SELECT DISTINCT x.run_id AS a, y.run_id AS b FROM uses x JOIN uses y USING (file_path)),
     reach AS (
         SELECT run_id, run_id AS other FROM checkpoint_meta
         UNION SELECT run_id, b FROM reach JOIN links ON other = a),

@@ -1,4 +1,4 @@
-"""Recovery drills: each runs an ingest job through faults or stops and gives what it left behind."""
+"""Recovery drills: each runs an ingest job through faults or stops, and gives what it wrote."""
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions.clock import HOUR_MS
-from keytally.functions.rules import VALUE_RULE
+from keytally.functions.rules import RECORD_RULE, VALUE_RULE
 from keytally.jobs import ingest
-from keytally.operators.validation import BadRecordError
+from keytally.operators.validation import BadRecordError, bad_records
 from keytally.plans import sql
 from keytally.plans.replay import STOP_MS, Replay, before_stop, failing_after
 from keytally.sources.tables import COUNTERS, TICKS
@@ -156,13 +156,22 @@ DESTINATIONS_SQL = f"""
 
 
 def ingest_repair_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each record ends up when a strict ingest fails and is resumed with a quarantine."""
+    """Where each record ends up when a strict ingest fails and is resumed with a quarantine.
+
+    What arrives before the first bad record is delivered on its own, so that the strict ingest has
+    rows and progress to hand over.
+    """
     replay = Replay(spark, data_dir, TICKS)
-    replay.deliver()
-    with suppress(BadRecordError):
-        replay.run(ingest.strict_ingest)
+    first_bad_ms = bad_records(replay.rows, RECORD_RULE).agg(F.min("arrival_ms")).first()[0]
+    is_before_bad = F.col("arrival_ms") < (first_bad_ms or STOP_MS)
+    for part in (is_before_bad, ~is_before_bad):
+        replay.deliver(part)
+        with suppress(BadRecordError):
+            replay.run(ingest.strict_ingest)
     replay.run(ingest.quarantining_ingest)
 
     columns = ("seq", "key", "value", "ts_ms")
     table = replay.table("records").select(*columns, F.lit("table").alias("destination"))
+    if first_bad_ms is None:
+        return table
     return table.union(replay.table("quarantine").select(*columns, F.lit("quarantine")))

@@ -20,6 +20,7 @@ STOP_MS = 1_730_030_400_000
 
 _MIN_FILE_BYTES = 1 << 20
 _MAX_FILE_BYTES = 64 << 20
+_TABLE_BYTES_PER_SHARD = 768 << 10
 
 
 def before_stop() -> Column:
@@ -31,7 +32,8 @@ class Replay:
     """Lands all rows of a table, unchanged, in a scratch feed folder, and runs jobs on that feed.
 
     A micro-batch gives each core at most one file of bounded size, so a larger table means more
-    micro-batches rather than larger ones. There are at least ``min_batches`` of them.
+    micro-batches rather than larger ones. There are at least ``min_batches`` of them. The number of
+    state ``shards`` grows with the table too, up to one per core.
     """
 
     def __init__(
@@ -47,7 +49,7 @@ class Replay:
         self._batches = max(min_batches, math.ceil(table_bytes / cores / _MAX_FILE_BYTES))
         files_per_batch = min(cores, table_bytes // self._batches // _MIN_FILE_BYTES + 1)
 
-        self.shards = cores
+        self.shards = min(cores, 2 + table_bytes // _TABLE_BYTES_PER_SHARD)
         self.folder = scratch_folder(spark, "replay")
         self.output = f"{self.folder}/output"
         self.checkpoint = DEFAULT_SETTINGS.checkpoint_for(self.output)
@@ -70,7 +72,7 @@ class Replay:
         output: str | None = None,
         **options: Any,
     ) -> None:
-        """Run ``job`` until it has caught up with the feed, by default with a shard per core."""
+        """Run ``job`` until it has caught up with the feed."""
         settings = replace(settings, state_shards=settings.state_shards or self.shards)
         job(self.feed.stream(), output or self.output, settings, **options)
 

@@ -7,7 +7,6 @@ from keytally.operators.timers import PROCESSING_TIMER, Timer, timer_firings
 from keytally.plans import sql
 from keytally.plans.replay import Replay, before_stop
 from keytally.sources.tables import TICKS
-from keytally.streaming.settings import Settings, idle_for
 
 _TIMED_TICKS = "(FROM ticks WHERE ts_ms IS NOT NULL)"
 
@@ -119,6 +118,5 @@ def wall_clock_job_live(spark: SparkSession, data_dir: str) -> DataFrame:
     timer = Timer(delay_ms=1_000, lag_ms=1_000, base="arrival_ms")
     replay = Replay(spark, data_dir, TICKS)
     replay.deliver()
-    settings = Settings(until=idle_for(timer.delay_ms + timer.lag_ms))
-    replay.run(jobs.run_on_wall_clock, settings, timer=timer)
+    replay.run(jobs.run_on_wall_clock, timer=timer, max_idle_ms=timer.delay_ms + timer.lag_ms)
     return replay.table("events")

@@ -67,7 +67,7 @@ TOTALS_WITH_ADDED_RESET_SQL = f"""
 
 
 def upgrade_add_midnight_reset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running totals of a job that never cleared them and, after an upgrade, does at midnight."""
+    """The running totals of a job that is upgraded to clear them at midnight."""
     replay = Replay(spark, data_dir, TICKS)
     replay.deliver(before_stop())
     replay.run(totals.append_running_totals, Settings(labels={"job_version": 1}))

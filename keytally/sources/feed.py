@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from keytally import storage
 from keytally.functions.records import ARRIVAL_ORDER, COPY
 from keytally.session import shuffle_partitions
-from keytally.sources.tables import RECORD_SCHEMA
+from keytally.sources.tables import RECORD_SCHEMA, null_row
 
 # 9999-01-01. A heartbeat for this time ends a feed: everything that is pending falls due.
 END_OF_TIME_MS = 253_370_764_800_000
@@ -96,9 +96,8 @@ class FeedFolder:
         self.heartbeat(END_OF_TIME_MS)
 
     def _heartbeat(self, clock_ms: int) -> DataFrame:
-        blank = F.from_json(F.lit("{}"), self.schema).alias("blank")
-        one_row = self.spark.range(1, numPartitions=1).select(blank).select("blank.*")
-        return one_row.withColumn("arrival_ms", F.lit(clock_ms).cast("bigint"))
+        clock = F.lit(clock_ms).cast("bigint")
+        return null_row(self.spark, self.schema).withColumn("arrival_ms", clock)
 
     def _publish(self, staging: str, first_ms: int | None, last_ms: int | None) -> None:
         """Rename a staged delivery to ``<number>_<last arrival>_<last modification time>``."""
@@ -110,10 +109,8 @@ class FeedFolder:
                 raise ValueError(f"the delivery begins at {first_ms}; the feed is at {clock_ms}")
             clock_ms = last_ms
 
-        stamp_ms = max(stamp_ms, time.time_ns() // 1_000_000)
-        for file in self._files_in_order(staging):
-            stamp_ms += 1
-            storage.set_modified_ms(self.spark, file, stamp_ms)
+        after_ms = max(stamp_ms, time.time_ns() // 1_000_000)
+        stamp_ms = storage.stamp_in_order(self.spark, list(self._files_in_order(staging)), after_ms)
         storage.rename(self.spark, staging, f"{self.path}/{number + 1:010d}_{clock_ms}_{stamp_ms}")
 
     def _files_in_order(self, folder: str) -> Iterator[str]:

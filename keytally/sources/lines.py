@@ -1,6 +1,6 @@
 """Records that were captured as text."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytally.functions.text import NULL_TEXT
@@ -22,19 +22,20 @@ def parse_tuple_lines(lines: DataFrame) -> DataFrame:
     value_fits = value_text.try_cast("int").isNotNull() | (value_text == NULL_TEXT)
     has_form = line.startswith("(") & (tail != line) & tail.rlike(_VALUE_AND_TIME)
 
-    def if_valid(field: Column) -> Column:
-        return F.when(F.col("is_valid"), field)
-
     time_text = F.substring_index(F.substring_index(tail, ",", -1), ")", 1)
-    fields = {
-        "key": if_valid(F.substring(line, 2, F.length(line) - F.length(tail) - len("(,"))),
-        "value": if_valid(value_text.try_cast("int")),
-        "ts_ms": if_valid(time_text.try_cast("bigint")),
-    }
-    return (
-        lines.withColumn("_tail", F.substring_index(line, ",", -2))
-        .withColumn("is_valid", F.coalesce(has_form & value_fits, F.lit(False)))
-        .withColumns(fields)
-        .withColumn("key", F.nullif("key", F.lit(NULL_TEXT)))
-        .drop("_tail")
+    fields = F.struct(
+        F.substring(line, 2, F.length(line) - F.length(tail) - len("(,")).alias("key"),
+        value_text.try_cast("int").alias("value"),
+        time_text.try_cast("bigint").alias("ts_ms"),
+    )
+    # Coming from a generator, the fields are parsed once rather than again in each filter on them.
+    parsed = lines.withColumn("_tail", F.substring_index(line, ",", -2)).withColumn(
+        "_fields", F.explode(F.array(F.when(has_form & value_fits, fields)))
+    )
+    return parsed.select(
+        *lines.columns,
+        F.col("_fields").isNotNull().alias("is_valid"),
+        F.nullif("_fields.key", F.lit(NULL_TEXT)).alias("key"),
+        "_fields.value",
+        "_fields.ts_ms",
     )

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RECORD_SCHEMA = "seq BIGINT, key STRING, value INT, ts_ms BIGINT, arrival_ms BIGINT"
 
@@ -26,6 +27,12 @@ CHECKPOINT_SCHEMA = f"""
     checkpoint_id BIGINT, run_id BIGINT, completed_ms BIGINT, operators ARRAY<{_OPERATOR}>"""
 
 
+def null_row(spark: SparkSession, schema: str) -> DataFrame:
+    """One row of ``schema`` in which every field is null."""
+    row = F.lit(None).cast(f"STRUCT<{schema}>").alias("row")
+    return spark.range(1, numPartitions=1).select(row).select("row.*")
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet file or folder called ``<name>.parquet`` in a data folder."""

@@ -7,7 +7,7 @@ see all of it or none, and the only folders ever removed are ones made here in t
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -60,12 +60,17 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def set_modified_ms(spark: SparkSession, path: str, time_ms: int) -> None:
-    """Set the modification time of ``path``, failing on stores that silently ignore it."""
-    file_system, location = _locate(spark, path)
-    file_system.setTimes(location, time_ms, -1)
-    if file_system.getFileStatus(location).getModificationTime() != time_ms:
-        raise OSError(f"the file system of {path} does not keep modification times")
+def stamp_in_order(spark: SparkSession, files: Sequence[str], after_ms: int) -> int:
+    """Give ``files`` the modification times that follow ``after_ms``, and return the last."""
+    if not files:
+        return after_ms
+    file_system, last = _locate(spark, files[-1])
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    for time_ms, file in enumerate(files, start=after_ms + 1):
+        file_system.setTimes(as_path(file), time_ms, -1)
+    if file_system.getFileStatus(last).getModificationTime() != after_ms + len(files):
+        raise OSError(f"the file system of {files[-1]} does not keep modification times")
+    return after_ms + len(files)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -50,9 +50,8 @@ def bring_forward(
     That row has no ``seq`` or ``arrival_ms``, so it sorts first. It keeps the balance's
     ``remembered`` columns. ``leave_out`` marks records that the balances did not count.
     """
-    rows = batch.load()
-    if leave_out is not None:
-        rows = rows.where(~leave_out)
+    batch.load()
+    rows = batch.rows if leave_out is None else batch.rows.where(~leave_out)
     from_balance = (F.max(F.when(~is_record(), F.col(name))).alias(name) for name in remembered)
     openings = rows.groupBy(*by).agg(opening_balance(amount).alias(amount), *from_balance)
     records = rows.where(is_record()).drop(BALANCE)

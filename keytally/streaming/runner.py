@@ -5,12 +5,13 @@ from collections.abc import Callable
 from contextlib import ExitStack, nullcontext
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.session import SHUFFLE_PARTITIONS, scoped_conf
 from keytally.sinks.append import append_once
 from keytally.sinks.upsert import UpsertTable
+from keytally.sources.tables import null_row
 from keytally.storage import RollingFolders, temporary_folder
 from keytally.streaming.restart import run_with_restarts
 from keytally.streaming.settings import Settings
@@ -56,19 +57,27 @@ class MicroBatch:
         self._spark = rows.sparkSession
         self._query_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
-    def load(self) -> DataFrame:
-        """The batch's ``rows``, cached now, so that reading them twice updates state only once."""
-        _read_through(self.cache(self.rows))
+    def load(self, *aggregates: Column) -> Row:
+        """Cache ``rows`` now, so that however often they are read, state is updated only once.
+
+        Returns the ``aggregates`` over them, which come out of the same job.
+        """
+        self.cache(self.rows)
         self.was_read = True
-        return self.rows
+        if aggregates:
+            return self.rows.agg(*aggregates).first()
+        _read_through(self.rows)
+        return Row()
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` until the batch ends, for use in more than one job."""
         self._cleanup.callback(rows.unpersist)
         return rows.persist()
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Append ``rows`` to the Parquet table ``<output>/<name>``."""
+    def append(self, name: str, rows: DataFrame, skip_empty: bool = False) -> None:
+        """Append ``rows`` to the Parquet table ``<output>/<name>``; the first batch creates it."""
+        if skip_empty and self.batch_id > 0 and rows.isEmpty():
+            return
         labels = {column: F.lit(value) for column, value in self._run.settings.labels.items()}
         self._append(name, rows.withColumns(labels), "parquet")
 
@@ -85,8 +94,7 @@ class MicroBatch:
     def carried_in(self, schema: str) -> DataFrame:
         """The rows that the batch before this one carried out; none for the first."""
         if self.batch_id == 0:
-            nothing = F.lit(None).cast(f"STRUCT<{schema}>").alias("row")
-            return self._spark.range(0).select(nothing).select("row.*").limit(0)
+            return null_row(self._spark, schema).limit(0)
         folder = carried_folder(self._run.checkpoint, self.batch_id - 1)
         return self._spark.read.schema(schema).parquet(folder)
 

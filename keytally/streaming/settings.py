@@ -1,8 +1,8 @@
 """The settings that every streaming job takes."""
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,27 +21,13 @@ def cancelled(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
-def idle_for(idle_ms: int) -> Callable[[StreamingQuery], None]:
-    """Run until a micro-batch begins more than ``idle_ms`` after the last one that had records.
-
-    For feeds on the wall clock, whose heartbeats never let a job catch up.
-    """
+def signalled(stop: threading.Event) -> Callable[[StreamingQuery], None]:
+    """Run until ``stop`` is set."""
 
     def wait(query: StreamingQuery) -> None:
-        busy_at = None
-        seen_batch = -1
         while not query.awaitTermination(_POLL_SECONDS):
-            latest = query.lastProgress
-            if latest is None or latest.batchId == seen_batch:
-                continue
-            for progress in query.recentProgress:
-                if progress.batchId <= seen_batch or "addBatch" not in progress.durationMs:
-                    continue
-                seen_batch, began = progress.batchId, datetime.fromisoformat(progress.timestamp)
-                if busy_at is None or progress.sources[0].numInputRows:
-                    busy_at = began
-                elif began - busy_at > timedelta(milliseconds=idle_ms):
-                    return
+            if stop.is_set():
+                return
 
     return wait
 
@@ -56,7 +42,7 @@ class Settings:
             restarts and is removed when it ends, so that the next run starts from nothing.
         interval_ms: How often a micro-batch starts; each one saves state and progress.
         restart: What to do after a failure.
-        until: Returns when the job should stop: ``caught_up``, ``cancelled`` or ``idle_for(ms)``.
+        until: Returns when the job should stop: ``caught_up``, ``cancelled`` or ``signalled``.
         state_shards: The number of state partitions, fixed by a checkpoint's first run. By
             default it is the session's number of shuffle partitions.
         labels: Constant columns, such as a run number, added to every table row this run appends.

@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keytally.functions.records import is_record
+from keytally.functions.records import COPY, is_record, or_zero
 from keytally.operators.timers import Timer, firings_of, play, records_of, timeline
-from keytally.streaming.balances import closing_balances, opening_balance, with_balances
+from keytally.streaming.balances import BALANCE, closing_balances, opening_balance, with_balances
 from keytally.streaming.runner import MicroBatch
 
 PENDING_TIMER_SCHEMA = "key STRING, timer_ms BIGINT, fire_ms BIGINT, total BIGINT, now_ms BIGINT"
@@ -20,14 +20,21 @@ PENDING_TIMER_SCHEMA = "key STRING, timer_ms BIGINT, fire_ms BIGINT, total BIGIN
 
 @dataclass(frozen=True)
 class PlayedBatch:
-    """A micro-batch's accepted records and its firings, all with their key's ``total``.
-
-    ``now_ms`` is the arrival clock at the end of the batch.
+    """What a micro-batch came to.
+
+    Attributes:
+        records: The accepted records, each with its key's ``total``.
+        firings: The timers that fired, each with its key's ``total``.
+        rejected: The records that lack the time from which the timer is set.
+        now_ms: The arrival clock at the end of the batch.
+        arrivals: How many records came, accepted or not.
     """
 
     records: DataFrame
     firings: DataFrame
+    rejected: DataFrame
     now_ms: int
+    arrivals: int
 
 
 @dataclass(frozen=True)
@@ -48,17 +55,12 @@ class TimedTotals:
         accepted = feed.where(is_record() & self.timer.set_for().isNotNull())
         return with_balances(feed, closing_balances(accepted))
 
-    def rejected(self, batch: MicroBatch) -> DataFrame:
-        """The batch's records that lack the time from which the timer is set."""
-        rejected = batch.rows.where(is_record() & self.timer.set_for().isNull())
-        return rejected.select("seq", "key", "value", "ts_ms", "arrival_ms")
-
     def play(self, batch: MicroBatch) -> PlayedBatch:
         """Take in a micro-batch: fire the timers that are due and carry out the others."""
-        rows = batch.load()
-        pending = batch.carried_in(PENDING_TIMER_SCHEMA)
-        readings = rows.select("arrival_ms").union(pending.select("now_ms"))
-        now_ms = readings.agg(F.max("arrival_ms")).first()[0] or 0
+        rows, pending = batch.rows, batch.carried_in(PENDING_TIMER_SCHEMA)
+        now_ms, arrivals = batch.load(F.max("arrival_ms"), F.count("seq"))
+        if now_ms is None:
+            now_ms = pending.agg(or_zero(F.max("now_ms"))).first()[0]
 
         entries = timeline(rows.where(is_record()), self.timer)
         waiting = pending.select("key", F.col("fire_ms").alias("clock_ms"), "timer_ms")
@@ -69,7 +71,9 @@ class TimedTotals:
         # More records may yet arrive in the clock's present millisecond, so its timers wait.
         timers, is_due = firings_of(played), F.col("fire_ms") < now_ms
         batch.carry_out(timers.where(~is_due).withColumn("now_ms", F.lit(now_ms).cast("bigint")))
-        return PlayedBatch(records_of(played).where(is_record()), timers.where(is_due), now_ms)
+        accepted = records_of(played).where(is_record())
+        rejected = rows.where(is_record() & self.timer.set_for().isNull()).drop(BALANCE, COPY)
+        return PlayedBatch(accepted, timers.where(is_due), rejected, now_ms, arrivals)
 
     def _openings(self, rows: DataFrame, pending: DataFrame) -> DataFrame:
         """Each key's total before the batch, as the ``value`` of an entry that precedes all."""

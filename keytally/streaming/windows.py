@@ -1,4 +1,4 @@
-"""Windows of event time on a stream, as streaming aggregations that are combined before shuffles."""
+"""Windows of event time on a stream, as aggregations that are combined before the shuffle."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
