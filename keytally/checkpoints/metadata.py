@@ -19,13 +19,13 @@ def entries(items: Column) -> Column:
 
 def children(parents: Column, field: str) -> Column:
     """The entries of the list ``field`` of all ``parents``, as one list."""
-    return F.flatten(F.transform(entries(parents), lambda parent: entries(parent[field])))
+    return F.array_compact(F.flatten(entries(parents[field])))
 
 
 def sum_over(items: Column, amount: Callable[[Column], Column]) -> Column:
     """The sum of ``amount`` over a list."""
     zero = F.lit(0).cast("bigint")
-    return F.aggregate(entries(items), zero, lambda total, item: total + or_zero(amount(item)))
+    return or_zero(F.aggregate(items, zero, lambda total, item: total + or_zero(amount(item))))
 
 
 def file_bytes(files: Column) -> Column:

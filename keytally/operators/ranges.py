@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keytally.session import shuffle_partitions
+from keytally.session import task_slots
 
 _CHUNK_ROWS = 100_000
 
@@ -18,7 +18,7 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     return (
         rows.where(first <= last)
         .withColumn("_chunk_start", F.explode(F.sequence(first, last, F.lit(_CHUNK_ROWS))))
-        .repartition(shuffle_partitions(rows.sparkSession))
+        .repartition(task_slots(rows.sparkSession))
         .withColumn(name, F.explode(F.sequence(start, F.least(start + _CHUNK_ROWS - 1, last))))
         .drop("_chunk_start")
     )

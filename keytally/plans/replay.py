@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions.records import ARRIVAL_ORDER
+from keytally.session import task_slots
 from keytally.sinks.append import read_appended
 from keytally.sources.feed import END_OF_TIME_MS, FeedFolder
 from keytally.sources.tables import Table
@@ -44,7 +45,7 @@ class Replay:
         min_batches: int = 2,
         order: tuple[str, ...] = ARRIVAL_ORDER,
     ) -> None:
-        cores = spark.sparkContext.defaultParallelism
+        cores = task_slots(spark)
         table_bytes = size_bytes(spark, table.path(data_dir))
         self._batches = max(min_batches, math.ceil(table_bytes / cores / _MAX_FILE_BYTES))
         files_per_batch = min(cores, table_bytes // self._batches // _MIN_FILE_BYTES + 1)

@@ -16,6 +16,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def task_slots(spark: SparkSession) -> int:
+    """About how many tasks can run at once. A cluster may not have its executors yet."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, shuffle_partitions(spark))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of ``rows``, which is huge where it knows nothing."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -57,19 +57,33 @@ def feeds_like(
     return numbered.select(F.inline(F.array(*generated)))
 
 
-def counter_stream(spark: SparkSession, counter: Counter, sources: int = 1) -> DataFrame:
-    """An endless stream of records from ``sources`` counters that tick on the real clock.
+def counter_table(
+    spark: SparkSession, counter: Counter, records: int, sources: int = 1, started_ms: int = 0
+) -> DataFrame:
+    """The first ``records`` records of each of ``sources`` counters, from ``started_ms`` on."""
+    seq = F.col("id")
+    sent_ms = counter.ts_ms(_record_no(seq, sources), F.lit(started_ms))
+    return spark.range(records * sources).select(*_record(counter, sources, seq, sent_ms))
+
 
-    A single source has the key ``key``; several have ``key-0``, ``key-1`` and so on.
-    """
+def counter_stream(spark: SparkSession, counter: Counter, sources: int = 1) -> DataFrame:
+    """An endless feed of records from ``sources`` counters that tick on the real clock."""
     rows_per_second = max(1, sources * SECOND_MS // counter.period_ms)
     ticks = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
-    seq, now_ms = F.col("value"), F.unix_millis("timestamp")
+    return ticks.select(*_record(counter, sources, F.col("value"), F.unix_millis("timestamp")))
+
+
+def _record_no(seq: Column, sources: int) -> Column:
+    return F.call_function("div", seq, F.lit(sources))
+
+
+def _record(counter: Counter, sources: int, seq: Column, sent_ms: Column) -> list[Column]:
+    """The sources take turns. A single one has the key ``key``; several ``key-0`` and so on."""
     key = F.lit("key") if sources == 1 else F.concat(F.lit("key-"), seq % sources)
-    return ticks.select(
+    return [
         seq.alias("seq"),
         key.alias("key"),
-        counter.value(F.call_function("div", seq, F.lit(sources))).alias("value"),
-        now_ms.alias("ts_ms"),
-        now_ms.alias("arrival_ms"),
-    )
+        counter.value(_record_no(seq, sources)).alias("value"),
+        sent_ms.alias("ts_ms"),
+        sent_ms.alias("arrival_ms"),
+    ]

@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 RECORD_SCHEMA = "seq BIGINT, key STRING, value INT, ts_ms BIGINT, arrival_ms BIGINT"
 
@@ -27,6 +28,19 @@ CHECKPOINT_SCHEMA = f"""
     checkpoint_id BIGINT, run_id BIGINT, completed_ms BIGINT, operators ARRAY<{_OPERATOR}>"""
 
 
+def as_records(rows: DataFrame, **columns: Column | str) -> DataFrame:
+    """Any table or stream in the record's shape, given the source of each column that it lacks.
+
+    For example ``as_records(events, key="user_id", ts_ms=F.unix_millis("ts"))``. A null ``seq`` or
+    ``arrival_ms`` fails the job, since such a row has no place in the arrival order.
+    """
+    named = {name: F.col(c) if isinstance(c, str) else c for name, c in columns.items()}
+    typed = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(RECORD_SCHEMA))
+    records = rows.withColumns(named).select(*typed)
+    is_placed = F.col("seq").isNotNull() & F.col("arrival_ms").isNotNull()
+    return records.where(F.assert_true(is_placed, "seq and arrival_ms must not be null").isNull())
+
+
 def null_row(spark: SparkSession, schema: str) -> DataFrame:
     """One row of ``schema`` in which every field is null."""
     row = F.lit(None).cast(f"STRUCT<{schema}>").alias("row")

@@ -13,6 +13,8 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from keytally.session import is_local
+
 SHARED_FOLDER_CONF = "spark.checkpoint.dir"
 
 
@@ -109,7 +111,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path for working data, in the shared folder named by ``spark.checkpoint.dir``."""
     root = spark.conf.get(SHARED_FOLDER_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root is None:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError(f"set {SHARED_FOLDER_CONF} to a folder that all executors can reach")
         root = os.path.join(tempfile.gettempdir(), "keytally")
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"

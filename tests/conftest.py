@@ -1,13 +1,10 @@
 """Fixtures that the tests share."""
 
-from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from keytally.operators.running import MIN_BLOCK_ROWS_CONF
-from keytally.session import scoped_conf
 from keytally.sources.feed import FeedFolder
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
@@ -30,13 +27,6 @@ def spark() -> SparkSession:
     return session
 
 
-@pytest.fixture
-def small_blocks(spark: SparkSession) -> Iterator[None]:
-    """Makes keys of a few rows count as hot, so that small inputs take the path of large ones."""
-    with scoped_conf(spark, {MIN_BLOCK_ROWS_CONF: "1"}):
-        yield
-
-
 @pytest.fixture
 def feed(spark: SparkSession, tmp_path: Path) -> FeedFolder:
     """An empty feed that is read one file per micro-batch."""

@@ -2,6 +2,7 @@
 
 import pytest
 
+from keytally.operators.joins import join_summary
 from keytally.plans import checkpoints, loads, monitoring, timers, totals, windows
 from keytally.session import scoped_conf
 
@@ -24,7 +25,7 @@ SHUFFLES = {
     monitoring.counter_restart_audit: 3,
     checkpoints.operator_state_sizes: 1,
     checkpoints.key_group_coverage: 1,
-    checkpoints.state_growth_forecast: 2,
+    checkpoints.state_growth_forecast: 1,
     checkpoints.shared_file_usage: 2,
 }
 
@@ -52,3 +53,17 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "PushedFilters: [IsNotNull(ts_ms)]" in plan
     assert "ReadSchema: struct<key:string,value:int,ts_ms:bigint>" in plan
     assert "partial_sum" in plan
+
+
+def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, capsys):
+    tiny_partitions = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    with scoped_conf(spark, tiny_partitions):
+        rows = spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 9 > 0, 0, id) AS k")
+        joined = join_summary(rows, rows.groupBy("k").count(), "k")
+        assert len(joined.collect()) == 30_000
+        joined.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -1,7 +1,10 @@
 """Every ready-made query whose result is fixed gives exactly the rows of its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from keytally.operators.running import MIN_BLOCK_ROWS_CONF
 from keytally.plans import (
     checkpoints,
     ingest,
@@ -14,6 +17,7 @@ from keytally.plans import (
     user_code,
     windows,
 )
+from keytally.session import scoped_conf
 from tests.support import assert_same_rows, open_tables, shared_data
 
 SQL_OF = {
@@ -81,18 +85,28 @@ SQL_OF = {
     checkpoints.shared_file_groups: checkpoints.FILE_SHARING_GROUPS_SQL,
 }
 
-every_query = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd rows, split keys"])
+def data_dir(request, spark):
+    if request.param.startswith("sf"):
+        yield shared_data(request.param)
+    else:
+        # Keys of a few rows count as hot, so that this small input takes the path of a large one.
+        with scoped_conf(spark, {MIN_BLOCK_ROWS_CONF: "1"}):
+            yield request.getfixturevalue("odd_data")
 
-@every_query
-def test_query_matches_its_sql(spark, query):
-    data_dir = shared_data("sf0.001")
-    with open_tables(data_dir) as database:
-        assert_same_rows(query(spark, data_dir), database, SQL_OF[query])
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, started side by side: on so few rows each leaves most cores idle."""
+    tests = (test for test in request.session.items if test.module is request.module)
+    queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {query: pool.submit(query, spark, data_dir) for query in queries}
+        pool.shutdown(cancel_futures=True)
 
-@every_query
-@pytest.mark.usefixtures("small_blocks")
-def test_query_matches_its_sql_on_odd_rows_with_split_keys(spark, odd_data, query):
-    with open_tables(odd_data) as database:
-        assert_same_rows(query(spark, odd_data), database, SQL_OF[query])
+
+@pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(results, data_dir, query):
+    with open_tables(data_dir) as database:
+        assert_same_rows(results[query].result(), database, SQL_OF[query])

@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from keytally.functions.clock import arrival_day
-from keytally.sources.generators import Counter, counter_stream
+from keytally.sources.generators import STANDARD_COUNTERS, Counter, counter_stream, counter_table
 from keytally.sources.lines import parse_tuple_lines
+from keytally.sources.tables import as_records
 from tests.odd_tables import odd_records
 from tests.support import frame, land, sorted_rows
 
@@ -66,6 +68,19 @@ def test_lines_are_split_at_their_last_two_commas(spark):
     assert {row[0]: row[1:] for row in parsed.collect()} == expected
 
 
+def test_any_table_can_be_read_as_records_if_its_rows_have_an_order(spark):
+    events = frame(spark, [(1, 7, 5, 9), (None, 7, 5, 9)], "id INT, user INT, value INT, at INT")
+    columns = {"seq": "id", "key": "user", "ts_ms": "at", "arrival_ms": F.col("at") + 1}
+    assert as_records(events.dropna(), **columns).collect() == [(1, "7", 5, 9, 10)]
+    with pytest.raises(SparkRuntimeException, match="must not be null"):
+        as_records(events, **columns).count()
+
+
+def test_the_counter_table_ticks_at_the_counters_period(spark):
+    table = counter_table(spark, STANDARD_COUNTERS["counter_from_2"], records=2, started_ms=7)
+    assert table.collect() == [(0, "key", 2, 7, 7), (1, "key", 3, 507, 507)]
+
+
 def test_a_counter_wraps_at_32_bits(spark):
     values = spark.range(2**31 - 2, 2**31).select(Counter().value(F.col("id")))
     assert values.collect() == [(2**31 - 1,), (-(2**31),)]
