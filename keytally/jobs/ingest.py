@@ -13,12 +13,7 @@ from keytally.functions.records import is_record
 from keytally.functions.rules import RECORD_RULE, VALUE_RULE, RefuseMultiples, Rule
 from keytally.functions.text import BAD_DATA_UNSPACED, stamp_text, stamped_line, tuple_line
 from keytally.operators.totals import running_totals
-from keytally.operators.validation import (
-    bad_records,
-    fail_on_bad_records,
-    good_records,
-    reporting_bad_records,
-)
+from keytally.operators.validation import bad_records, good_records, require_good_records
 from keytally.streaming.balances import bring_forward, closing_balances, with_balances
 from keytally.streaming.restart import FailureRate, FixedDelay, Unlimited
 from keytally.streaming.runner import MicroBatch, run_stream
@@ -76,15 +71,15 @@ def strict_ingest(
     rule: Rule = RECORD_RULE,
     shape: Shape = unchanged,
 ) -> None:
-    """Write records to the table ``records``, and fail with ``BadRecordError`` on a bad one.
+    """Write to the table ``records``, and fail with ``BadRecordError`` at the first bad record.
 
     Nothing of the failing micro-batch is written, and every restart meets the same record. To get
     past it, run ``quarantining_ingest`` with the same output and settings: it resumes from there.
     """
 
     def write(batch: MicroBatch) -> None:
-        with reporting_bad_records():
-            batch.append("records", shape(fail_on_bad_records(batch.rows, rule)))
+        require_good_records(batch.rows, rule)
+        batch.append("records", shape(batch.rows))
 
     run_stream(feed.where(is_record()), output, settings, write)
 

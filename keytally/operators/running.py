@@ -8,6 +8,7 @@ work is spread: any cuts give the same result.
 """
 
 import json
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -27,8 +28,11 @@ DEFAULT_MIN_BLOCK_ROWS = 100_000
 _FEW_BLOCKS = 10
 _ROW_BYTES = 32
 
+# Several blocks per shuffle partition even out the tasks. Past _MAX_BLOCKS, blocks grow instead.
 _BLOCKS_PER_PARTITION = 8
+_MAX_BLOCKS = 65_536
 _SAMPLES_PER_BLOCK = 32
+
 _BLOCK = "_block"
 _KEY_HASH = "_key_hash"
 
@@ -162,28 +166,30 @@ def _run_in_blocks(
 
 
 def _find_cuts(positions: DataFrame, order: Sequence[str]) -> list[Row]:
-    """The positions at which blocks begin.
+    """The positions at which blocks begin, in ascending order.
 
-    Blocks grow with the data, so the sample and the cuts do not: there are about eight cuts at most
-    for each shuffle partition. They become a literal, so that retried tasks see the same ones.
+    Blocks grow with the data, so the sample and the cuts do not: there are at most about
+    ``_MAX_BLOCKS`` cuts. They become literals, so that retried tasks see the same ones.
     """
     spark = positions.sparkSession
     min_rows = int(spark.conf.get(MIN_BLOCK_ROWS_CONF, str(DEFAULT_MIN_BLOCK_ROWS)))
     if estimated_bytes(positions) < _FEW_BLOCKS * min_rows * _ROW_BYTES:
         return []
     row_count = positions.count()
-    block_rows = max(min_rows, row_count // (_BLOCKS_PER_PARTITION * shuffle_partitions(spark)))
+    most_blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(spark), _MAX_BLOCKS)
+    block_rows = max(min_rows, math.ceil(row_count / most_blocks))
     if row_count <= block_rows:
         return []
     samples_per_block = min(_SAMPLES_PER_BLOCK, block_rows)
     rank = F.row_number().over(Window.partitionBy(_KEY_HASH).orderBy(*order))
-    return (
+    cuts = (
         positions.sample(samples_per_block / block_rows, seed=0)
         .withColumn("_rank", rank)
         .where(F.col("_rank") % samples_per_block == 0)
         .drop("_rank")
         .collect()
     )
+    return sorted(cuts, key=lambda cut: [(field is not None, field) for field in cut])
 
 
 def _number_blocks(
@@ -195,14 +201,14 @@ def _number_blocks(
     with ``aggregate`` is interpreted and several times slower.
     """
     position_type = schema.simpleString()
-    as_json = F.lit(json.dumps([cut.asDict() for cut in cuts]))
-    in_order = F.sort_array(F.from_json(as_json, f"array<{position_type}>"))
-
     block, position = F.col(_BLOCK), F.struct(*schema.names).cast(position_type)
     rows = rows.withColumns({_BLOCK: F.when(is_cut, 0), "_position": F.when(is_cut, position)})
     for bit in reversed(range(len(cuts).bit_length())):
-        reached = F.get(in_order, block + (2**bit - 1)) <= F.col("_position")
-        rows = rows.withColumn(_BLOCK, block + F.when(reached, 2**bit).otherwise(0))
+        # The bits found so far select the cut that decides this one.
+        deciding = json.dumps([cut.asDict() for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)]])
+        cut = F.get(F.from_json(F.lit(deciding), f"array<{position_type}>"), block)
+        is_past_cut = F.when(cut <= F.col("_position"), 1).otherwise(0)
+        rows = rows.withColumn(_BLOCK, 2 * block + is_past_cut)
     # The optimizer cannot see through a generator. Otherwise it would trace the join key back
     # through all steps, doubling the expression with each.
     return rows.drop("_position").withColumn(_BLOCK, F.explode(F.array(block)))

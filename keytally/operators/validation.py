@@ -1,9 +1,5 @@
 """Three answers to a bad record: fail, set it aside, or refuse the delivery it came in."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,22 +16,18 @@ class BadRecordError(ValueError):
 
 
 def fail_on_bad_records(records: DataFrame, rule: Rule) -> DataFrame:
-    """The same records, but reading a bad one fails the job with the rule's message.
+    """The same table or stream, but reading a bad record fails the job with the rule's message.
 
     The check is a filter because Spark would prune a checking column that nobody selects.
     """
     return records.where(F.when(rule.is_bad(), F.raise_error(rule.message())).otherwise(True))
 
 
-@contextmanager
-def reporting_bad_records() -> Iterator[None]:
-    """Raise a failure from ``fail_on_bad_records`` as a ``BadRecordError``; let others pass."""
-    try:
-        yield
-    except PySparkException as error:
-        if error.getCondition() != "USER_RAISED_EXCEPTION":
-            raise
-        raise BadRecordError(error.getMessageParameters()["errorMessage"]) from error
+def require_good_records(records: DataFrame, rule: Rule) -> None:
+    """Check a table or micro-batch now, and raise ``BadRecordError`` for its first bad record."""
+    first_bad = bad_records(records, rule).orderBy(*ARRIVAL_ORDER).first()
+    if first_bad:
+        raise BadRecordError(first_bad.message)
 
 
 def good_records(records: DataFrame, rule: Rule) -> DataFrame:

@@ -118,6 +118,22 @@ def ingest_retained_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.table("records").select("run_no", "seq", "key", "value", "stamped")
 
 
+ATTEMPTS_SQL = f"""
+    WITH failure AS (
+        SELECT first(concat('Bad data [', {sql.VALUE_TEXT}, '] ...') ORDER BY arrival_ms, seq)
+                   AS message
+        FROM counters WHERE {sql.is_bad(20)})
+    SELECT policy, attempt::INT AS attempt,
+           CASE WHEN message IS NULL THEN 'finished' WHEN attempt < attempts THEN 'restarted'
+                ELSE 'gave_up' END AS outcome,
+           if(outcome = 'restarted', delay_ms, NULL)::BIGINT AS wait_ms, message
+    FROM failure,
+         (VALUES ('none', 1, 0), ('fixed_delay', 4, 2000), ('failure_rate', 3, 1000))
+             policies(policy, attempts, delay_ms),
+         generate_series(1, if(message IS NULL, 1, attempts)) numbers(attempt)
+"""
+
+
 def ingest_until_give_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attempts that each restart policy makes at a strict ingest before it gives up.
 

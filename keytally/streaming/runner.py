@@ -1,5 +1,6 @@
 """Running a stream into several outputs, each exactly once, with restarts."""
 
+import logging
 import threading
 from collections.abc import Callable
 from contextlib import ExitStack, nullcontext
@@ -16,6 +17,8 @@ from keytally.storage import RollingFolders, temporary_folder
 from keytally.streaming.restart import run_with_restarts
 from keytally.streaming.settings import Settings
 
+logger = logging.getLogger(__name__)
+
 CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 # State grows with the keys, so it is kept off the heap, each batch uploads only its changes, and
@@ -114,6 +117,7 @@ class MicroBatch:
 
     def _announce(self, path: str) -> None:
         self.was_read = True
+        logger.info("wrote batch %d to %s", self.batch_id, path)
         if self._run.settings.on_write:
             self._run.settings.on_write(path, self.batch_id)
 

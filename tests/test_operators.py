@@ -1,6 +1,7 @@
 """Hand-worked cases for the operators on stored records."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from keytally.functions.clock import DAY_MS, HOUR_MS, Cycle
@@ -11,7 +12,7 @@ from keytally.operators.ranges import explode_range
 from keytally.operators.resends import flag_resends
 from keytally.operators.timers import Timer, timer_firings, totals_since_clearing
 from keytally.operators.totals import rolling_sums, running_totals
-from keytally.operators.validation import BadRecordError, fail_on_bad_records, reporting_bad_records
+from keytally.operators.validation import BadRecordError, fail_on_bad_records, require_good_records
 from keytally.operators.windows import cumulative_totals, dense_cumulative_totals
 from tests.support import TIMER_FIRINGS, TIMER_RECORDS, frame, sorted_rows
 
@@ -90,8 +91,13 @@ def test_lag_costs_cover_every_choice_even_without_records(spark):
 
 def test_the_guard_fails_even_if_no_column_is_read(spark):
     assert fail_on_bad_records(one_key(spark, range(1, 20)), VALUE_RULE).count() == 19
-    with pytest.raises(BadRecordError) as failure, reporting_bad_records():
+    with pytest.raises(SparkRuntimeException, match=r"Bad data \[20\] \.\.\."):
         fail_on_bad_records(one_key(spark, range(1, 30)), VALUE_RULE).count()
+
+
+def test_a_check_names_the_first_of_several_bad_records(spark):
+    with pytest.raises(BadRecordError) as failure:
+        require_good_records(one_key(spark, range(1, 100)), VALUE_RULE)
     assert str(failure.value) == "Bad data [20] ..."
 
 

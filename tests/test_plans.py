@@ -58,6 +58,7 @@ SQL_OF = {
     ingest.ingest_default_restart: ingest.PRINTED_LINES_SQL,
     ingest.ingest_run_scoped_checkpoint: ingest.RELOADED_RUNS_SQL,
     ingest.ingest_retained_checkpoint: ingest.RESUMED_RUNS_SQL,
+    ingest.ingest_until_give_up: ingest.ATTEMPTS_SQL,
     ingest.ingest_repair_and_resume: ingest.DESTINATIONS_SQL,
     upgrades.upgrade_add_side_output: upgrades.SUMS_AND_DIVERTED_SQL,
     upgrades.upgrade_state_shape: upgrades.COUNTING_TOTALS_SQL,
