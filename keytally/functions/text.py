@@ -1,9 +1,11 @@
 """The text in which records, totals and times are printed."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keytally.functions.clock import SECOND_MS
+from keytally.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
 
 # Output formats that readers of the text outputs match exactly: the line for a running total,
 # and the two spellings of the message for a bad record.
@@ -45,13 +47,17 @@ def total_line(total: Column) -> Column:
 
 def stamp_text(ms: Column) -> Column:
     """An instant in UTC as ``2024-10-27 12:00:00.12``: no trailing zeros, but always a fraction."""
+    # A timestamp without a zone prints the same in every session; date_format would not.
+    instant = F.timestamp_add("MILLISECOND", ms, F.lit("1970-01-01").cast("timestamp_ntz"))
     whole_second = F.pmod(ms, F.lit(SECOND_MS)) == 0
-    return F.concat(_utc_text(ms), F.when(whole_second, ".0").otherwise(""))
+    return F.concat(instant.cast("string"), F.when(whole_second, ".0").otherwise(""))
 
 
 def time_of_day(ms: Column) -> Column:
     """An instant in UTC as ``HH:mm:ss``."""
-    return F.substring(F.substring_index(_utc_text(ms), " ", -1), 1, len("HH:mm:ss"))
+    units_ms = pairwise((DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS))
+    parts = (F.floor(F.pmod(ms, F.lit(larger)) / unit) for larger, unit in units_ms)
+    return F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in parts))
 
 
 def stamped_line() -> Column:
@@ -62,9 +68,3 @@ def stamped_line() -> Column:
 def without_scheme(path: Column) -> Column:
     """A path without its leading ``scheme:`` or ``scheme://authority``."""
     return F.regexp_replace(path, _SCHEME_AND_AUTHORITY, "")
-
-
-def _utc_text(ms: Column) -> Column:
-    # A timestamp without a zone prints the same in every session; date_format would not.
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MILLISECOND", ms, epoch).cast("string")

@@ -116,13 +116,14 @@ def key_group_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 GROWTH_FORECAST_SQL = f"""{_LEVELS},
     points AS (
         SELECT run_id, checkpoint_id, completed_ms,
-               completed_ms - max(completed_ms) OVER (PARTITION BY run_id) AS x,
+               completed_ms::HUGEINT - max(completed_ms) OVER (PARTITION BY run_id) - 86400000 AS x,
                (SELECT coalesce(sum(state_bytes), 0)::BIGINT FROM sized
                 WHERE sized.checkpoint_id = readable.checkpoint_id) AS y
         FROM readable)
     SELECT run_id, count(*) AS checkpoints,
            last(y ORDER BY completed_ms, checkpoint_id) AS last_bytes,
-           regr_intercept(y, x) + 86400000 * regr_slope(y, x) AS forecast_bytes
+           (sum(y) * sum(x * x) - sum(x) * sum(x * y)) / (count(*) * sum(x * x) - sum(x) * sum(x))
+               AS forecast_bytes
     FROM points GROUP BY run_id HAVING count(DISTINCT completed_ms) >= 3
 """
 

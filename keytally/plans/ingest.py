@@ -3,6 +3,8 @@
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import replace
+from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from keytally.functions.rules import RECORD_RULE, VALUE_RULE
 from keytally.jobs import ingest
 from keytally.operators.validation import BadRecordError, bad_records
 from keytally.plans import sql
-from keytally.plans.replay import STOP_MS, Replay, before_stop, failing_after
+from keytally.plans.replay import STOP_MS, Replay, before_stop, failing_after, replaying
 from keytally.sources.tables import COUNTERS, TICKS
 from keytally.storage import materialize
 from keytally.streaming.restart import NO_RESTART, Attempt, FailureRate, FixedDelay
@@ -38,9 +40,9 @@ BEFORE_FIRST_BAD_SQL = f"""
 
 def ingest_no_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each counter feed delivers before its first bad record ends it for good."""
-    replay = Replay(spark, data_dir, COUNTERS)
-    replay.deliver()
-    replay.run(ingest.feed_ending_ingest)
+    with replaying(spark, data_dir, COUNTERS) as replay:
+        replay.deliver()
+        replay.run(ingest.feed_ending_ingest)
     return replay.table("records")
 
 
@@ -49,9 +51,9 @@ GOOD_LINES_SQL = f"SELECT {_WITH_LINE} FROM counters WHERE NOT {sql.is_bad(20)}"
 
 def ingest_fixed_delay_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of an ingest that fails in two micro-batches and restarts after a fixed delay."""
-    replay = Replay(spark, data_dir, COUNTERS)
-    replay.deliver()
-    replay.run(ingest.fixed_delay_ingest, failing_after(ingest.FIXED_DELAY_SETTINGS, 1, 3))
+    with replaying(spark, data_dir, COUNTERS) as replay:
+        replay.deliver()
+        replay.run(ingest.fixed_delay_ingest, failing_after(ingest.FIXED_DELAY_SETTINGS, 1, 3))
     return replay.table("records")
 
 
@@ -60,9 +62,9 @@ GOOD_STAMPED_SQL = f"SELECT {_WITH_STAMP} FROM counters WHERE NOT {sql.is_bad(10
 
 def ingest_failure_rate_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of an ingest that fails once, stays within its failure rate, and restarts."""
-    replay = Replay(spark, data_dir, COUNTERS)
-    replay.deliver()
-    replay.run(ingest.failure_rate_ingest, failing_after(ingest.FAILURE_RATE_SETTINGS, 2))
+    with replaying(spark, data_dir, COUNTERS) as replay:
+        replay.deliver()
+        replay.run(ingest.failure_rate_ingest, failing_after(ingest.FAILURE_RATE_SETTINGS, 2))
     return replay.table("records")
 
 
@@ -76,9 +78,9 @@ PRINTED_LINES_SQL = f"""
 
 def ingest_default_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines printed by an ingest that fails four times and restarts without limit."""
-    replay = Replay(spark, data_dir, COUNTERS, min_batches=3)
-    replay.deliver()
-    replay.run(ingest.printing_ingest, failing_after(ingest.UNLIMITED_SETTINGS, 1, 3, 4, 5))
+    with replaying(spark, data_dir, COUNTERS, min_batches=3) as replay:
+        replay.deliver()
+        replay.run(ingest.printing_ingest, failing_after(ingest.UNLIMITED_SETTINGS, 1, 3, 4, 5))
     return replay.table("printed")
 
 
@@ -90,16 +92,15 @@ RELOADED_RUNS_SQL = f"""
 
 def ingest_run_scoped_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two runs that keep no checkpoint: the second loads everything, and survives a fault."""
-    replay = Replay(spark, data_dir, COUNTERS)
-    settings = ingest.RUN_SCOPED_SETTINGS
-    runs = ((before_stop(), settings), (~before_stop(), failing_after(settings, 3)))
-    tables = []
-    for run_no, (part, run_settings) in enumerate(runs, start=1):
-        output = f"{replay.folder}/run-{run_no}"
-        replay.deliver(part)
-        replay.run(ingest.run_scoped_ingest, run_settings, output)
-        tables.append(replay.table("records", output).select(F.lit(run_no).alias("run_no"), "*"))
-    return DataFrame.union(*tables)
+    first, second = (replace(ingest.RUN_SCOPED_SETTINGS, labels={"run_no": n}) for n in (1, 2))
+    with replaying(spark, data_dir, COUNTERS) as replay:
+        second_output = f"{replay.folder}/second-run"
+        replay.deliver(before_stop())
+        replay.run(ingest.run_scoped_ingest, first)
+        replay.deliver(~before_stop())
+        replay.run(ingest.run_scoped_ingest, failing_after(second, 3), second_output)
+    both = replay.table("records").union(replay.table("records", second_output))
+    return both.select("run_no", "seq", "key", "value", "stamped")
 
 
 RESUMED_RUNS_SQL = f"""
@@ -110,11 +111,11 @@ RESUMED_RUNS_SQL = f"""
 
 def ingest_retained_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two runs that share a checkpoint and a table: the second loads only what is new."""
-    replay = Replay(spark, data_dir, COUNTERS)
-    settings = replace(ingest.FIXED_DELAY_SETTINGS, checkpoint=f"{replay.folder}/kept")
-    for run_no, part in enumerate((before_stop(), ~before_stop()), start=1):
-        replay.deliver(part)
-        replay.run(ingest.resumable_ingest, replace(settings, labels={"run_no": run_no}))
+    with replaying(spark, data_dir, COUNTERS) as replay:
+        settings = replace(ingest.FIXED_DELAY_SETTINGS, checkpoint=f"{replay.folder}/kept")
+        for run_no, part in enumerate((before_stop(), ~before_stop()), start=1):
+            replay.deliver(part)
+            replay.run(ingest.resumable_ingest, replace(settings, labels={"run_no": run_no}))
     return replay.table("records").select("run_no", "seq", "key", "value", "stamped")
 
 
@@ -139,31 +140,30 @@ def ingest_until_give_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Restarting cannot get past a bad record. The policies run side by side, as they mostly wait.
     """
-    replay = Replay(spark, data_dir, COUNTERS)
-    replay.deliver()
-
-    def attempts_under(policy: str) -> list[dict]:
-        attempts: list[Attempt] = []
-        settings = Settings(restart=GIVE_UP_POLICIES[policy], on_attempt=attempts.append)
-        with suppress(BadRecordError):
-            replay.run(ingest.strict_ingest, settings, f"{replay.folder}/{policy}", rule=VALUE_RULE)
-        return [
-            {
-                "policy": policy,
-                "attempt": attempt.number,
-                "outcome": attempt.outcome,
-                "wait_ms": attempt.wait_ms,
-                "message": attempt.error and str(attempt.error),
-            }
-            for attempt in attempts
-        ]
-
-    with ThreadPoolExecutor() as pool:
-        rows = [row for rows in pool.map(attempts_under, GIVE_UP_POLICIES) for row in rows]
+    with replaying(spark, data_dir, COUNTERS) as replay, ThreadPoolExecutor() as pool:
+        replay.deliver()
+        rows = list(chain(*pool.map(partial(_attempts_under, replay), GIVE_UP_POLICIES)))
     report = spark.createDataFrame(pa.Table.from_pylist(rows), _ATTEMPT_SCHEMA)
     return materialize(report, f"{replay.output}/attempts")
 
 
+def _attempts_under(replay: Replay, policy: str) -> list[dict]:
+    attempts: list[Attempt] = []
+    settings = Settings(restart=GIVE_UP_POLICIES[policy], on_attempt=attempts.append)
+    with suppress(BadRecordError):
+        replay.run(ingest.strict_ingest, settings, f"{replay.folder}/{policy}", rule=VALUE_RULE)
+    return [
+        {
+            "policy": policy,
+            "attempt": attempt.number,
+            "outcome": attempt.outcome,
+            "wait_ms": attempt.wait_ms,
+            "message": attempt.error and str(attempt.error),
+        }
+        for attempt in attempts
+    ]
+
+
 DESTINATIONS_SQL = f"""
     SELECT seq, key, value, ts_ms,
            if({sql.is_bad(20)} OR ts_ms IS NULL, 'quarantine', 'table') AS destination
@@ -177,14 +177,14 @@ def ingest_repair_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     What arrives before the first bad record is delivered on its own, so that the strict ingest has
     rows and progress to hand over.
     """
-    replay = Replay(spark, data_dir, TICKS)
-    first_bad_ms = bad_records(replay.rows, RECORD_RULE).agg(F.min("arrival_ms")).first()[0]
-    is_before_bad = F.col("arrival_ms") < (first_bad_ms or STOP_MS)
-    for part in (is_before_bad, ~is_before_bad):
-        replay.deliver(part)
-        with suppress(BadRecordError):
-            replay.run(ingest.strict_ingest)
-    replay.run(ingest.quarantining_ingest)
+    with replaying(spark, data_dir, TICKS) as replay:
+        first_bad_ms = bad_records(replay.rows, RECORD_RULE).agg(F.min("arrival_ms")).first()[0]
+        is_before_bad = F.col("arrival_ms") < (first_bad_ms or STOP_MS)
+        for part in (is_before_bad, ~is_before_bad):
+            replay.deliver(part)
+            with suppress(BadRecordError):
+                replay.run(ingest.strict_ingest)
+        replay.run(ingest.quarantining_ingest)
 
     columns = ("seq", "key", "value", "ts_ms")
     table = replay.table("records").select(*columns, F.lit("table").alias("destination"))

@@ -8,7 +8,7 @@ from keytally.operators import lateness
 from keytally.operators.counters import counter_attempts
 from keytally.operators.windows import estimate_live_keys
 from keytally.plans import sql
-from keytally.plans.replay import STOP_MS, Replay
+from keytally.plans.replay import STOP_MS, replaying
 from keytally.sources.tables import COUNTERS, TICKS
 
 CANDIDATE_STEPS_MS = (5_000, 3_600_000)
@@ -77,17 +77,17 @@ FEED_HEALTH_SQL = f"""
 
 def feed_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly health counts that a monitoring stream keeps."""
-    replay = Replay(spark, data_dir, TICKS)
-    replay.deliver()
-    replay.run(jobs.watch_feed_health)
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver()
+        replay.run(jobs.watch_feed_health)
     return jobs.read_feed_health(spark, replay.output)
 
 
 def hot_keys_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that a stream with bounded memory finds to hold 1% of a day's records or more."""
-    replay = Replay(spark, data_dir, TICKS)
-    replay.deliver()
-    replay.run(jobs.watch_hot_keys)
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver()
+        replay.run(jobs.watch_hot_keys)
     return jobs.read_hot_keys(spark, replay.output)
 
 

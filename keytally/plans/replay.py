@@ -1,24 +1,27 @@
 """Rehearsing a streaming job on a stored table, with stops and faults if wanted."""
 
 import math
-from collections.abc import Callable
-from dataclasses import replace
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.functions.records import ARRIVAL_ORDER
 from keytally.session import task_slots
 from keytally.sinks.append import read_appended
 from keytally.sources.feed import END_OF_TIME_MS, FeedFolder
 from keytally.sources.tables import Table
-from keytally.storage import scratch_folder, size_bytes
+from keytally.storage import scratch_folder, size_bytes, temporary_folder
+from keytally.streaming.restart import FixedDelay
 from keytally.streaming.settings import DEFAULT_SETTINGS, Settings
 
 # 2024-10-27 12:00 UTC: the arrival time at which the queries stop, upgrade or hand over a job.
 STOP_MS = 1_730_030_400_000
 
+RESTART_ONCE = Settings(restart=FixedDelay(restarts=1, delay_ms=0))
+
 _MIN_FILE_BYTES = 1 << 20
 _MAX_FILE_BYTES = 64 << 20
 _TABLE_BYTES_PER_SHARD = 768 << 10
@@ -29,40 +32,54 @@ def before_stop() -> Column:
     return F.col("arrival_ms") < STOP_MS
 
 
-class Replay:
-    """Lands all rows of a table, unchanged, in a scratch feed folder, and runs jobs on that feed.
+@contextmanager
+def replaying(
+    spark: SparkSession, data_dir: str, table: Table, min_batches: int = 2
+) -> Iterator["Replay"]:
+    """Set up a replay of ``table``. Its feed is removed after the block; the outputs stay.
 
     A micro-batch gives each core at most one file of bounded size, so a larger table means more
-    micro-batches rather than larger ones. There are at least ``min_batches`` of them. The number of
-    state ``shards`` grows with the table too, up to one per core.
+    micro-batches rather than larger ones. State shards grow with the table, up to one per core.
     """
+    cores, table_bytes = task_slots(spark), size_bytes(spark, table.path(data_dir))
+    batches = max(min_batches, math.ceil(table_bytes / cores / _MAX_FILE_BYTES))
+    files_per_batch = min(cores, 1 + table_bytes // batches // _MIN_FILE_BYTES)
+    with temporary_folder(spark, "feed") as feed_folder:
+        yield Replay(
+            rows=table.read(spark, data_dir),
+            feed=FeedFolder(spark, feed_folder, files_per_batch, table.schema),
+            folder=scratch_folder(spark, "replay"),
+            batches=batches,
+            shards=min(cores, 2 + table_bytes // _TABLE_BYTES_PER_SHARD),
+        )
+
+
+@dataclass(frozen=True)
+class Replay:
+    """Lands a table's ``rows``, unchanged, in a ``feed``, and runs jobs on it into ``folder``."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        table: Table,
-        min_batches: int = 2,
-        order: tuple[str, ...] = ARRIVAL_ORDER,
-    ) -> None:
-        cores = task_slots(spark)
-        table_bytes = size_bytes(spark, table.path(data_dir))
-        self._batches = max(min_batches, math.ceil(table_bytes / cores / _MAX_FILE_BYTES))
-        files_per_batch = min(cores, table_bytes // self._batches // _MIN_FILE_BYTES + 1)
-
-        self.shards = min(cores, 2 + table_bytes // _TABLE_BYTES_PER_SHARD)
-        self.folder = scratch_folder(spark, "replay")
-        self.output = f"{self.folder}/output"
-        self.checkpoint = DEFAULT_SETTINGS.checkpoint_for(self.output)
-        self.rows = table.read(spark, data_dir)
-        self.feed = FeedFolder(spark, f"{self.folder}/feed", files_per_batch, table.schema, order)
+    rows: DataFrame
+    feed: FeedFolder
+    folder: str
+    batches: int
+    shards: int
+
+    @property
+    def output(self) -> str:
+        """The output folder of a job that is not given another."""
+        return f"{self.folder}/output"
+
+    @property
+    def checkpoint(self) -> str:
+        """That job's checkpoint."""
+        return DEFAULT_SETTINGS.checkpoint_for(self.output)
 
     def deliver(
         self, part: Column | None = None, close: bool = False, split_by: Column | None = None
     ) -> None:
         """Land the table, or one of two parts of it. With ``close``, the feed ends there."""
         rows = self.rows if part is None else self.rows.where(part)
-        batches = self._batches if part is None else math.ceil(self._batches / 2)
+        batches = self.batches if part is None else math.ceil(self.batches / 2)
         complete_before_ms = END_OF_TIME_MS if close else None
         self.feed.land(rows, batches * self.feed.files_per_batch, complete_before_ms, split_by)
 

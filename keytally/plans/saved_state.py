@@ -10,9 +10,10 @@ from keytally.jobs.monitoring import watch_feed_health
 from keytally.jobs.timers import append_firings
 from keytally.jobs.totals import upsert_sums
 from keytally.plans import sql
-from keytally.plans.replay import Replay
+from keytally.plans.replay import replaying
 from keytally.plans.timers import EVENT_FIRINGS_SQL
 from keytally.sources.tables import TICKS
+from keytally.storage import materialize
 from keytally.streaming.runner import CHANGELOG_CONF
 from keytally.streaming.settings import Settings
 
@@ -25,9 +26,9 @@ SAVED_TOTALS_SQL = f"SELECT key, {sql.VALUE_SUM} AS total FROM ticks GROUP BY ke
 
 def saved_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's total in a stopped stream's saved state, and the shard that holds it."""
-    replay = Replay(spark, data_dir, TICKS)
-    replay.deliver()
-    replay.run(upsert_sums)
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver()
+        replay.run(upsert_sums)
     return saved.saved_totals(spark, replay.checkpoint)
 
 
@@ -38,9 +39,9 @@ PENDING_TIMERS_SQL = f"""
 
 def saved_state_timers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timers still pending when a stream is stopped after its last record, with the totals."""
-    replay = Replay(spark, data_dir, TICKS)
-    replay.deliver()
-    replay.run(append_firings)
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver()
+        replay.run(append_firings)
     return saved.pending_timers(spark, replay.checkpoint)
 
 
@@ -54,13 +55,14 @@ DELIVERY_PROGRESS_SQL = f"""
 
 def saved_source_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which daily deliveries a stopped ingest has committed, and which landed after it stopped."""
-    replay = Replay(spark, data_dir, TICKS)
-    is_early = F.col("arrival_ms") < FIRST_WAITING_DAY_MS
-    replay.deliver(is_early, split_by=arrival_day())
-    replay.run(quarantining_ingest)
-    replay.deliver(~is_early, split_by=arrival_day())
-    landed = replay.feed.read().withColumn("arrival_day", arrival_day())
-    return saved.delivery_progress(landed, replay.checkpoint, "arrival_day")
+    with replaying(spark, data_dir, TICKS) as replay:
+        is_early = F.col("arrival_ms") < FIRST_WAITING_DAY_MS
+        replay.deliver(is_early, split_by=arrival_day())
+        replay.run(quarantining_ingest)
+        replay.deliver(~is_early, split_by=arrival_day())
+        landed = replay.feed.read().withColumn("arrival_day", arrival_day())
+        progress = saved.delivery_progress(landed, replay.checkpoint, "arrival_day")
+        return materialize(progress, f"{replay.folder}/progress")
 
 
 def saved_state_operators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +77,11 @@ def saved_state_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_several_jobs(spark: SparkSession, data_dir: str) -> list[str]:
     """The checkpoints of one job that saves whole snapshots and one that saves only changes."""
-    replay = Replay(spark, data_dir, TICKS)
-    replay.deliver()
-    checkpoints = []
-    for job, changelog in ((upsert_sums, "false"), (watch_feed_health, "true")):
-        checkpoint = f"{replay.folder}/checkpoints/{job.__name__}"
-        replay.run(job, Settings(checkpoint=checkpoint, spark_conf={CHANGELOG_CONF: changelog}))
-        checkpoints.append(checkpoint)
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver()
+        checkpoints = []
+        for job, changelog in ((upsert_sums, "false"), (watch_feed_health, "true")):
+            checkpoint = f"{replay.folder}/checkpoints/{job.__name__}"
+            replay.run(job, Settings(checkpoint=checkpoint, spark_conf={CHANGELOG_CONF: changelog}))
+            checkpoints.append(checkpoint)
     return checkpoints

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keytally.jobs import timers as jobs
 from keytally.operators.timers import PROCESSING_TIMER, Timer, timer_firings
 from keytally.plans import sql
-from keytally.plans.replay import Replay, before_stop
+from keytally.plans.replay import before_stop, replaying
 from keytally.sources.tables import TICKS
 
 _TIMED_TICKS = "(FROM ticks WHERE ts_ms IS NOT NULL)"
@@ -38,11 +38,11 @@ def event_timer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_timer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same firings from a stream that is stopped, with timers pending, and resumed."""
-    replay = Replay(spark, data_dir, TICKS)
-    replay.deliver(before_stop())
-    replay.run(jobs.append_firings)
-    replay.deliver(~before_stop(), close=True)
-    replay.run(jobs.append_firings)
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver(before_stop())
+        replay.run(jobs.append_firings)
+        replay.deliver(~before_stop(), close=True)
+        replay.run(jobs.append_firings)
     return replay.table("firings")
 
 
@@ -58,9 +58,9 @@ def processing_timer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processing_timer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same firings from a stream."""
-    replay = Replay(spark, data_dir, TICKS)
-    replay.deliver(close=True)
-    replay.run(jobs.append_firings, timer=PROCESSING_TIMER)
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver(close=True)
+        replay.run(jobs.append_firings, timer=PROCESSING_TIMER)
     return replay.table("firings").drop("timer_ms")
 
 
@@ -88,9 +88,9 @@ TOTALS_SINCE_CLEARING_SQL = f"""
 
 def clear_on_timer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's running total on a stream whose timers clear it."""
-    replay = Replay(spark, data_dir, TICKS)
-    replay.deliver(close=True)
-    replay.run(jobs.clear_totals_on_timer)
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver(close=True)
+        replay.run(jobs.clear_totals_on_timer)
     return replay.table("totals")
 
 
@@ -103,9 +103,9 @@ PRINTED_TOTALS_SQL = f"""
 
 def running_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals and lines of the stream that prints every record's total and logs its timers."""
-    replay = Replay(spark, data_dir, TICKS)
-    replay.deliver(close=True)
-    replay.run(jobs.print_running_totals)
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver(close=True)
+        replay.run(jobs.print_running_totals)
     return replay.table("totals")
 
 
@@ -116,7 +116,7 @@ def wall_clock_job_live(spark: SparkSession, data_dir: str) -> DataFrame:
     second. The job is left running past that, so the last timers fire with no input arriving.
     """
     timer = Timer(delay_ms=1_000, lag_ms=1_000, base="arrival_ms")
-    replay = Replay(spark, data_dir, TICKS)
-    replay.deliver()
-    replay.run(jobs.run_on_wall_clock, timer=timer, max_idle_ms=timer.delay_ms + timer.lag_ms)
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver()
+        replay.run(jobs.run_on_wall_clock, timer=timer, max_idle_ms=timer.delay_ms + timer.lag_ms)
     return replay.table("events")

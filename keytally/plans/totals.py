@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from keytally.jobs import totals as jobs
 from keytally.operators.totals import keyed_totals, rolling_sums, running_totals
 from keytally.plans import sql
-from keytally.plans.replay import STOP_MS, Replay, before_stop, failing_after
+from keytally.plans.replay import RESTART_ONCE, STOP_MS, before_stop, failing_after, replaying
 from keytally.sources.tables import COUNTERS, TICKS
-from keytally.streaming.restart import FixedDelay
 from keytally.streaming.settings import Settings
 
 KEYED_TOTAL_SQL = f"SELECT key, count(*) AS records, {sql.VALUE_SUM} AS total FROM ticks GROUP BY 1"
@@ -43,9 +42,9 @@ ROLLING_COUNTER_SUM_SQL = f"SELECT {_ROLLING_COLUMNS} FROM counters"
 
 def rolling_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling sums that a checkpointed stream emits for the counter feeds."""
-    replay = Replay(spark, data_dir, COUNTERS)
-    replay.deliver()
-    replay.run(jobs.append_rolling_sums)
+    with replaying(spark, data_dir, COUNTERS) as replay:
+        replay.deliver()
+        replay.run(jobs.append_rolling_sums)
     return replay.table("sums")
 
 
@@ -57,10 +56,10 @@ RESUMED_TOTALS_SQL = f"""
 
 def resume_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running totals of a stream that is stopped and resumed, with the run that gave each."""
-    replay = Replay(spark, data_dir, TICKS)
-    for run_no, part in enumerate((before_stop(), ~before_stop()), start=1):
-        replay.deliver(part)
-        replay.run(jobs.append_running_totals, Settings(labels={"run_no": run_no}))
+    with replaying(spark, data_dir, TICKS) as replay:
+        for run_no, part in enumerate((before_stop(), ~before_stop()), start=1):
+            replay.deliver(part)
+            replay.run(jobs.append_running_totals, Settings(labels={"run_no": run_no}))
     return replay.table("totals").select("seq", "key", "run_no", "total")
 
 
@@ -72,9 +71,9 @@ SUM_SIDE_OUTPUT_SQL = f"""
 
 def sum_side_output_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side output of clock times and totals from a stream whose main output is text."""
-    replay = Replay(spark, data_dir, TICKS)
-    replay.deliver()
-    replay.run(jobs.print_totals_with_side_output)
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver()
+        replay.run(jobs.print_totals_with_side_output)
     return replay.table(jobs.SUM_OUTPUT)
 
 
@@ -87,9 +86,9 @@ UPSERTED_TOTALS_SQL = f"""
 
 def keyed_total_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of current totals, kept by a stream that fails between an upsert and its commit."""
-    replay = Replay(spark, data_dir, TICKS)
-    replay.deliver()
-    replay.run(jobs.upsert_totals, failing_after(Settings(restart=FixedDelay(1, delay_ms=0)), 2))
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver()
+        replay.run(jobs.upsert_totals, failing_after(RESTART_ONCE, 2))
     return jobs.totals_table(spark, replay.output).read()
 
 
@@ -108,7 +107,7 @@ TOTALS_WITHOUT_RESENDS_SQL = """
 
 def totals_without_resends_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's total on a stream that drops the records sent again within an hour."""
-    replay = Replay(spark, data_dir, TICKS)
-    replay.deliver()
-    replay.run(jobs.tally_without_resends)
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver()
+        replay.run(jobs.tally_without_resends)
     return jobs.read_tallies(spark, replay.output)

@@ -7,7 +7,7 @@ from keytally.functions.clock import DAY_MS
 from keytally.functions.rules import VALUE_RULE
 from keytally.jobs import totals, upgrades
 from keytally.plans import sql
-from keytally.plans.replay import STOP_MS, Replay, before_stop
+from keytally.plans.replay import STOP_MS, before_stop, replaying
 from keytally.sources.tables import TICKS
 from keytally.streaming.settings import Settings
 
@@ -23,11 +23,11 @@ SUMS_AND_DIVERTED_SQL = f"""
 
 def upgrade_add_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both outputs of a rolling sum that gains a validation stage on its old checkpoint."""
-    replay = Replay(spark, data_dir, TICKS)
-    replay.deliver(before_stop())
-    replay.run(totals.append_rolling_sums)
-    replay.deliver(~before_stop())
-    replay.run(totals.append_rolling_sums, rule=VALUE_RULE)
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver(before_stop())
+        replay.run(totals.append_rolling_sums)
+        replay.deliver(~before_stop())
+        replay.run(totals.append_rolling_sums, rule=VALUE_RULE)
 
     main = replay.table("sums").withColumn("tag", F.lit("main"))
     side = replay.table(totals.SIDE_OUTPUT).withColumn("tag", F.lit(totals.SIDE_OUTPUT))
@@ -43,17 +43,17 @@ COUNTING_TOTALS_SQL = f"""
 
 def upgrade_state_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of a job whose state gained a field, and a shard, in mid-stream."""
-    replay = Replay(spark, data_dir, TICKS)
-    replay.deliver(before_stop())
-    replay.run(totals.upsert_sums)
-    replay.deliver(~before_stop())
-    new_output = f"{replay.folder}/version-2"
-    replay.run(
-        upgrades.upgrade_to_counting_totals,
-        Settings(state_shards=replay.shards + 1),
-        new_output,
-        old_checkpoint=replay.checkpoint,
-    )
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver(before_stop())
+        replay.run(totals.upsert_sums)
+        replay.deliver(~before_stop())
+        new_output = f"{replay.folder}/version-2"
+        replay.run(
+            upgrades.upgrade_to_counting_totals,
+            Settings(state_shards=replay.shards + 1),
+            new_output,
+            old_checkpoint=replay.checkpoint,
+        )
     return totals.totals_table(spark, new_output).read()
 
 
@@ -68,16 +68,16 @@ TOTALS_WITH_ADDED_RESET_SQL = f"""
 
 def upgrade_add_midnight_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running totals of a job that is upgraded to clear them at midnight."""
-    replay = Replay(spark, data_dir, TICKS)
-    replay.deliver(before_stop())
-    replay.run(totals.append_running_totals, Settings(labels={"job_version": 1}))
-    replay.deliver(~before_stop())
-    replay.run(
-        upgrades.upgrade_to_midnight_reset,
-        Settings(checkpoint=f"{replay.folder}/version-2", labels={"job_version": 2}),
-        old_checkpoint=replay.checkpoint,
-        upgraded_ms=STOP_MS,
-    )
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver(before_stop())
+        replay.run(totals.append_running_totals, Settings(labels={"job_version": 1}))
+        replay.deliver(~before_stop())
+        replay.run(
+            upgrades.upgrade_to_midnight_reset,
+            Settings(checkpoint=f"{replay.folder}/version-2", labels={"job_version": 2}),
+            old_checkpoint=replay.checkpoint,
+            upgraded_ms=STOP_MS,
+        )
     return replay.table("totals").select("seq", "key", "job_version", "total")
 
 
@@ -92,7 +92,7 @@ TOTALS_AFTER_BACKFILL_SQL = f"""
 
 def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running totals of a stream that starts from a batch job's totals of the history."""
-    replay = Replay(spark, data_dir, TICKS)
-    replay.deliver(~before_stop())
-    replay.run(upgrades.continue_from_history, history=replay.rows.where(before_stop()))
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver(~before_stop())
+        replay.run(upgrades.continue_from_history, history=replay.rows.where(before_stop()))
     return replay.table("totals")

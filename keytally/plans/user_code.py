@@ -13,7 +13,7 @@ from keytally.operators.mapping import map_records
 from keytally.operators.process import Fields, KeyContext, KeyedProcess, process_by_key
 from keytally.operators.timers import DELAY_MS
 from keytally.plans import sql
-from keytally.plans.replay import Replay
+from keytally.plans.replay import replaying
 from keytally.sources.tables import TICKS
 
 _EPOCH = datetime(1970, 1, 1)
@@ -102,7 +102,7 @@ def user_keyed_process(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_keyed_process_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the same handlers emit on a stream."""
-    replay = Replay(spark, data_dir, TICKS)
-    replay.deliver(close=True)
-    replay.run(run_keyed_process, process=FlushAfterDelay())
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver(close=True)
+        replay.run(run_keyed_process, process=FlushAfterDelay())
     return replay.table("emitted")

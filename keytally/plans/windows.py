@@ -9,11 +9,9 @@ from keytally.jobs import windows as jobs
 from keytally.operators import windows
 from keytally.plans import sql
 from keytally.plans.loads import PARSED_LINES_SQL
-from keytally.plans.replay import Replay, failing_after
+from keytally.plans.replay import RESTART_ONCE, failing_after, replaying
 from keytally.sources.tables import COUNTERS, TICK_LINES, TICKS
 from keytally.storage import scratch_folder
-from keytally.streaming.restart import FixedDelay
-from keytally.streaming.settings import Settings
 
 # One zone in which the clocks change and one whose offset is not a whole number of hours.
 TIME_ZONES = ("Europe/Berlin", "Asia/Kolkata")
@@ -61,9 +59,9 @@ ON_TIME_CUMULATIVE_SQL = _cumulative(_on_time("ticks"))
 
 def midnight_reset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those totals as a stream publishes them, without the records that missed their hour."""
-    replay = Replay(spark, data_dir, TICKS)
-    replay.deliver(close=True)
-    replay.run(jobs.publish_period_totals)
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver(close=True)
+        replay.run(jobs.publish_period_totals)
     return replay.table("totals")
 
 
@@ -80,9 +78,9 @@ ON_TIME_DENSE_CUMULATIVE_SQL = _cumulative(_padded(_on_time("ticks")))
 
 def cumulative_dense_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of a stream that publishes every key each hour until midnight, even if silent."""
-    replay = Replay(spark, data_dir, TICKS)
-    replay.deliver(close=True)
-    replay.run(jobs.publish_period_totals, dense=True)
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver(close=True)
+        replay.run(jobs.publish_period_totals, dense=True)
     return replay.table("totals")
 
 
@@ -116,9 +114,9 @@ SHORT_CYCLE_SQL = f"""
 
 def cumulative_short_cycle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals published every 5 s and cleared every 20 s, and the records that missed their step."""
-    replay = Replay(spark, data_dir, TICKS)
-    replay.deliver(close=True)
-    replay.run(jobs.publish_period_totals, cycle=SHORT_CYCLE)
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver(close=True)
+        replay.run(jobs.publish_period_totals, cycle=SHORT_CYCLE)
     steps = replay.table("totals").withColumn("tag", F.lit("step"))
     late = replay.table("late").withColumn("tag", F.lit("late"))
     both = steps.unionByName(late, allowMissingColumns=True)
@@ -147,9 +145,9 @@ ON_TIME_TUMBLING_SUM_SQL = f"""
 
 def tumbling_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counter feeds summed on a stream, in five-second windows that the clock closes."""
-    replay = Replay(spark, data_dir, COUNTERS)
-    replay.deliver(close=True)
-    replay.run(jobs.publish_tumbling_sums)
+    with replaying(spark, data_dir, COUNTERS) as replay:
+        replay.deliver(close=True)
+        replay.run(jobs.publish_tumbling_sums)
     return replay.table("sums")
 
 
@@ -193,8 +191,7 @@ CUMULATIVE_FROM_LINES_SQL = _cumulative(f"(FROM ({PARSED_LINES_SQL}) WHERE value
 
 def lines_to_hourly_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals kept from raw text by a stream that fails once between its two outputs."""
-    replay = Replay(spark, data_dir, TICK_LINES, order=("arrival_ms", "line_id"))
-    replay.deliver()
-    settings = failing_after(Settings(restart=FixedDelay(1, delay_ms=0)), 3)
-    replay.run(jobs.upsert_totals_from_lines, settings)
+    with replaying(spark, data_dir, TICK_LINES) as replay:
+        replay.deliver()
+        replay.run(jobs.upsert_totals_from_lines, failing_after(RESTART_ONCE, 3))
     return jobs.period_totals_table(spark, replay.output).read()

@@ -14,9 +14,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keytally import storage
-from keytally.functions.records import ARRIVAL_ORDER, COPY
+from keytally.functions.records import COPY
 from keytally.session import shuffle_partitions
 from keytally.sources.tables import RECORD_SCHEMA, null_row
 
@@ -33,14 +34,13 @@ class FeedFolder:
 
     Attributes:
         files_per_batch: The most files in one micro-batch; None takes all that have landed.
-        order: The columns that put the rows in arrival order.
+        schema: Has ``arrival_ms``, and begins with the column that orders rows that tie in it.
     """
 
     spark: SparkSession
     path: str
     files_per_batch: int | None = None
     schema: str = RECORD_SCHEMA
-    order: tuple[str, ...] = ARRIVAL_ORDER
 
     def stream(self) -> DataFrame:
         """The feed as a streaming DataFrame."""
@@ -71,10 +71,10 @@ class FeedFolder:
         """
         if complete_before_ms is not None:
             rows = rows.unionByName(self._heartbeat(complete_before_ms))
-        span = Observation()
+        order, span = ("arrival_ms", StructType.fromDDL(self.schema).names[0], COPY), Observation()
         ranged = (
             rows.withColumn(COPY, F.spark_partition_id())
-            .repartitionByRange(files or shuffle_partitions(self.spark), *self.order, COPY)
+            .repartitionByRange(files or shuffle_partitions(self.spark), *order)
             .drop(COPY)
             .observe(span, F.min("arrival_ms").alias("first"), F.max("arrival_ms").alias("last"))
         )

@@ -28,6 +28,7 @@ class Counter:
         return started_ms + self.period_ms * record_no
 
 
+# The start, step and period of the three standard sources.
 STANDARD_COUNTERS = {
     "counter": Counter(),
     "counter_from_2": Counter(start=2, period_ms=500),

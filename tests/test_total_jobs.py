@@ -32,6 +32,14 @@ def test_both_outputs_and_the_state_survive_a_fault_after_any_write(feed, output
     assert side == [("00:00:01", 1), ("00:00:02", 3)]
 
 
+def test_losing_a_batchs_cache_with_its_executors_counts_nothing_twice(spark, feed, output):
+    land(feed, [(1, "k", 1, 0, 1)], [(2, "k", 2, 0, 2)], [(3, "k", 4, 0, 3)])
+    forgetful = replace(QUICK, on_write=lambda *_: spark.catalog.clearCache())
+    totals.print_totals_with_side_output(feed.stream(), output, forgetful)
+    assert table_rows(output, "sum-output", "total") == [(1,), (3,), (7,)]
+    assert sorted_rows(saved_totals(spark, QUICK.checkpoint_for(output)), "total") == [(7,)]
+
+
 def test_the_upserted_table_is_current_after_every_batch(spark, feed, output):
     table, seen = totals.totals_table(spark, output), []
     settings = replace(QUICK, on_write=lambda *_: seen.append(sorted_rows(table.read())))

@@ -53,7 +53,7 @@ def test_a_clock_that_runs_years_ahead_closes_nobodys_window(spark, feed, output
 
 
 def test_a_late_line_corrects_the_later_hours_of_its_day(spark, feed, output):
-    lines = replace(feed, schema=LINE_SCHEMA, order=("arrival_ms", "line_id"))
+    lines = replace(feed, schema=LINE_SCHEMA)
     # Lines 3 to 5 are made up to be refused.
     land(lines, [(1, f"(k,1,{5 * HOUR_MS})", 0)])
     land(lines, [(2, "(k,2,0)", 1), (3, "(k,20,0)", 1), (4, "(k,1,null)", 1), (5, "(k,1", 1)])
