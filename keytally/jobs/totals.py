@@ -4,20 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions.clock import HOUR_MS
-from keytally.functions.records import (
-    KEY,
-    arrival_position,
-    has_event_time,
-    is_record,
-    or_zero,
-    total_of,
-)
+from keytally.functions.records import KEY, arrival_position, has_event_time, is_record, total_of
 from keytally.functions.rules import Rule
 from keytally.functions.text import time_of_day, total_line
 from keytally.operators.resends import CONTENT, flag_resends, totals_without_resends
 from keytally.operators.totals import rolling_sums, running_totals
 from keytally.sinks.append import read_appended
 from keytally.sinks.upsert import UpsertTable
+from keytally.sources.feed import START_OF_TIME_MS
 from keytally.streaming.balances import bring_forward, closing_balances, with_balances
 from keytally.streaming.runner import MicroBatch, run_stream, upsert_stream
 from keytally.streaming.settings import DEFAULT_SETTINGS, Settings
@@ -122,7 +116,7 @@ def tally_without_resends(
     """
 
     def write(batch: MicroBatch) -> None:
-        [now_ms] = batch.load(or_zero(F.max("arrival_ms")))
+        [now_ms] = batch.load(F.coalesce(F.max("arrival_ms"), F.lit(START_OF_TIME_MS)))
         remembered = batch.carried_in(_RECENT_RECORD_SCHEMA)
         seen = batch.rows.unionByName(remembered, allowMissingColumns=True)
         recent = seen.where(has_event_time() & (F.col("arrival_ms") >= now_ms - within_ms))

@@ -6,6 +6,7 @@ first, in parallel, and the handlers' work is bounded by the clock instead of by
 """
 
 import heapq
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby, islice
@@ -39,7 +40,7 @@ class KeyContext:
     """
 
     def __init__(
-        self, key: str | None, lag_ms: int, state: Fields | None, timers: Iterable[int]
+        self, key: str | None, lag_ms: int, state: Fields | None = None, timers: Iterable[int] = ()
     ) -> None:
         self.key = key
         self.state = state
@@ -138,16 +139,12 @@ def process_by_key(records: DataFrame, process: KeyedProcess) -> DataFrame:
         records = records.groupBy("key", "arrival_ms").agg(F.min("seq").alias("seq"), *sums)
     arrow_schema = to_arrow_schema(StructType.fromDDL(process.output_schema))
 
+    def outputs(rows: Iterable[Fields]) -> Iterator[Fields]:
+        for key, of_key in groupby(rows, itemgetter("key")):
+            yield from handle(process, KeyContext(key, process.lag_ms), of_key, math.inf)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        outputs = (
-            output
-            for key, group in groupby(rows, itemgetter("key"))
-            for output in handle(
-                process, KeyContext(key, process.lag_ms, None, ()), group, float("inf")
-            )
-        )
-        for chunk in chunks(outputs):
+        for chunk in chunks(outputs(row for batch in batches for row in batch.to_pylist())):
             yield pa.RecordBatch.from_pylist(chunk, schema=arrow_schema)
 
     ordered = records.repartition("key").sortWithinPartitions("key", *ARRIVAL_ORDER)

@@ -23,6 +23,8 @@ from keytally.sources.tables import RECORD_SCHEMA, null_row
 
 # 9999-01-01. A heartbeat for this time ends a feed: everything that is pending falls due.
 END_OF_TIME_MS = 253_370_764_800_000
+# What the clock reads before anything has arrived.
+START_OF_TIME_MS = -END_OF_TIME_MS
 
 
 @dataclass(frozen=True)
@@ -101,11 +103,11 @@ class FeedFolder:
 
     def _publish(self, staging: str, first_ms: int | None, last_ms: int | None) -> None:
         """Rename a staged delivery to ``<number>_<last arrival>_<last modification time>``."""
-        number, clock_ms, stamp_ms = 0, 0, 0
+        number, clock_ms, stamp_ms = 0, START_OF_TIME_MS, 0
         if deliveries := storage.child_names(self.spark, self.path):
             number, clock_ms, stamp_ms = map(int, deliveries[-1].split("_"))
         if first_ms is not None:
-            if deliveries and first_ms < clock_ms:
+            if first_ms < clock_ms:
                 raise ValueError(f"the delivery begins at {first_ms}; the feed is at {clock_ms}")
             clock_ms = last_ms
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 DUE = "due"
 
+# Spark's watermark starts at 1970 and would drop whatever is due by then, so that waits instead.
+EARLIEST_DUE_MS = 1
+
 
 def held_until(feed: DataFrame, due_ms: Column) -> DataFrame:
     """The rows that arrive before their ``due_ms``, with that time in the column ``DUE``.
@@ -27,5 +30,6 @@ def held_until(feed: DataFrame, due_ms: Column) -> DataFrame:
 def postpone(held: DataFrame, due_ms: Column) -> DataFrame:
     """Move the rows' due time to ``due_ms``, which must not be earlier."""
     # The column's metadata is what marks it as the one to compare with the watermark.
-    due = F.timestamp_millis(due_ms).alias(DUE, metadata=held.schema[DUE].metadata)
+    instant = F.timestamp_millis(F.greatest(due_ms, F.lit(EARLIEST_DUE_MS)))
+    due = instant.alias(DUE, metadata=held.schema[DUE].metadata)
     return held.select(*(due if name == DUE else name for name in held.columns))

@@ -1,5 +1,6 @@
 """Your own record and timer handlers on a stream, with their state in Spark's state store."""
 
+import math
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from keytally.functions.records import ARRIVAL_ORDER, is_record, or_zero
 from keytally.operators.process import CHUNK_ROWS, Fields, KeyContext, KeyedProcess, chunks, handle
 from keytally.session import send_code_with_tasks
-from keytally.streaming.clock import held_until
+from keytally.streaming.clock import EARLIEST_DUE_MS, held_until
 
 # How many Arrow batches a task gathers before it merges the rows of one key and millisecond.
 _BATCHES_PER_MERGE = 100
@@ -40,7 +41,8 @@ def process_stream_by_key(feed: DataFrame, process: KeyedProcess) -> DataFrame:
         state = None if values is None else dict(zip(state_fields, values))
         context = KeyContext(key[0], process.lag_ms, state, timers)
         records = () if saved.hasTimedOut else _in_arrival_order(frames, record_schema)
-        for chunk in chunks(handle(process, context, records, saved.getCurrentWatermarkMs())):
+        now_ms = saved.getCurrentWatermarkMs() or -math.inf
+        for chunk in chunks(handle(process, context, records, now_ms)):
             yield pd.DataFrame(chunk, columns=output_fields, dtype=object)
 
         if context.state is None and not context.timers:
@@ -49,7 +51,7 @@ def process_stream_by_key(feed: DataFrame, process: KeyedProcess) -> DataFrame:
         values = None if context.state is None else tuple(map(context.state.get, state_fields))
         saved.update((values, sorted(context.timers)))
         if context.timers:
-            saved.setTimeoutTimestamp(max(min(context.timers), 1))
+            saved.setTimeoutTimestamp(max(min(context.timers), EARLIEST_DUE_MS))
 
     # A record's millisecond is over once the clock has left it.
     records = held_until(feed, F.when(is_record(), F.col("arrival_ms") + 1))

@@ -12,7 +12,7 @@ BERLIN_CLOCK_CHANGE_MS = STOP_MS - 11 * HOUR_MS
 
 KEYS = ["hot"] * 5 + [None, "", "null", "Hot", "hot ", "a,b)", "café", "café", "x\ny"]
 VALUES = [None, 0, 1, 1, 2, 3, 7, 10, -20, 30, -1, INT_MIN, INT_MAX]
-ARRIVAL_ANCHORS = [BERLIN_CLOCK_CHANGE_MS, STOP_MS, STOP_MS + HOUR_MS, MIDNIGHT_MS]
+ARRIVAL_ANCHORS = [-DAY_MS, 0, BERLIN_CLOCK_CHANGE_MS, STOP_MS, STOP_MS + HOUR_MS, MIDNIGHT_MS]
 ARRIVAL_OFFSETS = [-10_000, -5_001, -5_000, -1, 0, 0, 1, 120, 4_999, 5_000, 5_001, 10_000, 20_000]
 DELAYS = [0, 0, 1, 4_999, 5_000, 10_000, 10_001, HOUR_MS, DAY_MS, -1, -HOUR_MS, -400 * DAY_MS]
 UNSET_CLOCKS = [None, None, 0, -1, -HOUR_MS, -DAY_MS - 1]
