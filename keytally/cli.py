@@ -22,42 +22,47 @@ from keytally.jobs import ingest, loads, monitoring, restatement, timers, totals
 from keytally.operators.timers import EVENT_TIMER
 from keytally.sources.feed import END_OF_TIME_MS, FeedFolder
 from keytally.sources.generators import STANDARD_COUNTERS, counter_stream
-from keytally.sources.tables import CHECKPOINT_SCHEMA, LINE_SCHEMA, RECORD_SCHEMA
+from keytally.sources.tables import CHECKPOINT_SCHEMA, LINE_SCHEMA, RECORD_SCHEMA, stream_files
 from keytally.streaming.restart import NO_RESTART, FailureRate, FixedDelay, Unlimited
 from keytally.streaming.settings import Settings, cancelled
 
-# Each job with the schema of its input: a feed folder here, a Parquet table in BATCH_JOBS.
+# Streaming jobs that depend on the arrival order, and so read a feed folder.
+FEED_JOBS = {
+    "running-totals": totals.append_running_totals,
+    "print-running-totals": timers.print_running_totals,
+    "totals-with-side-output": totals.print_totals_with_side_output,
+    "rolling-sums": totals.append_rolling_sums,
+    "totals-without-resends": totals.tally_without_resends,
+    "timers": timers.append_firings,
+    "clear-on-timer": timers.clear_totals_on_timer,
+    "keyed-process": timers.run_keyed_process,
+    "period-totals": windows.publish_period_totals,
+    "tumbling-sums": windows.publish_tumbling_sums,
+    "ingest-until-bad-record": ingest.feed_ending_ingest,
+    "continue-from-history": upgrades.continue_from_history,
+    "upgrade-to-counting": upgrades.upgrade_to_counting_totals,
+    "upgrade-to-midnight-reset": upgrades.upgrade_to_midnight_reset,
+    "feed-health": monitoring.watch_feed_health,
+    "hot-keys": monitoring.watch_hot_keys,
+}
+
+# Streaming jobs that take any folder of Parquet files, each with the schema of those files.
 STREAM_JOBS = {
-    "running-totals": (totals.append_running_totals, RECORD_SCHEMA),
-    "print-running-totals": (timers.print_running_totals, RECORD_SCHEMA),
-    "totals-with-side-output": (totals.print_totals_with_side_output, RECORD_SCHEMA),
-    "rolling-sums": (totals.append_rolling_sums, RECORD_SCHEMA),
     "upsert-sums": (totals.upsert_sums, RECORD_SCHEMA),
     "upsert-totals": (totals.upsert_totals, RECORD_SCHEMA),
-    "totals-without-resends": (totals.tally_without_resends, RECORD_SCHEMA),
-    "timers": (timers.append_firings, RECORD_SCHEMA),
-    "clear-on-timer": (timers.clear_totals_on_timer, RECORD_SCHEMA),
     "wall-clock": (timers.run_on_wall_clock, RECORD_SCHEMA),
-    "keyed-process": (timers.run_keyed_process, RECORD_SCHEMA),
-    "period-totals": (windows.publish_period_totals, RECORD_SCHEMA),
-    "tumbling-sums": (windows.publish_tumbling_sums, RECORD_SCHEMA),
     "totals-from-lines": (windows.upsert_totals_from_lines, LINE_SCHEMA),
     "ingest": (ingest.quarantining_ingest, RECORD_SCHEMA),
     "ingest-strict": (ingest.strict_ingest, RECORD_SCHEMA),
-    "ingest-until-bad-record": (ingest.feed_ending_ingest, RECORD_SCHEMA),
     "ingest-fixed-delay": (ingest.fixed_delay_ingest, RECORD_SCHEMA),
     "ingest-failure-rate": (ingest.failure_rate_ingest, RECORD_SCHEMA),
     "ingest-and-print": (ingest.printing_ingest, RECORD_SCHEMA),
     "ingest-run-scoped": (ingest.run_scoped_ingest, RECORD_SCHEMA),
     "ingest-resumable": (ingest.resumable_ingest, RECORD_SCHEMA),
-    "continue-from-history": (upgrades.continue_from_history, RECORD_SCHEMA),
-    "upgrade-to-counting": (upgrades.upgrade_to_counting_totals, RECORD_SCHEMA),
-    "upgrade-to-midnight-reset": (upgrades.upgrade_to_midnight_reset, RECORD_SCHEMA),
-    "feed-health": (monitoring.watch_feed_health, RECORD_SCHEMA),
-    "hot-keys": (monitoring.watch_hot_keys, RECORD_SCHEMA),
     "export-lines": (loads.export_lines, RECORD_SCHEMA),
 }
 
+# Jobs on a Parquet table, each with the table's schema.
 BATCH_JOBS = {
     "load-lines": (loads.load_lines, LINE_SCHEMA),
     "quarantine": (loads.split_off_bad_records, RECORD_SCHEMA),
@@ -124,7 +129,8 @@ def build_parser() -> ArgumentParser:
         _add_options(command, documented_by)
         return command
 
-    for name, (job, schema) in STREAM_JOBS.items():
+    on_feeds = {name: (job, RECORD_SCHEMA) for name, job in FEED_JOBS.items()}
+    for name, (job, schema) in (on_feeds | STREAM_JOBS).items():
         command = add_command(name, job, partial(_run_stream_job, job, schema))
         command.add_argument("--files-per-batch", type=int, default=_FILES_PER_BATCH, metavar="N")
         if _default_settings(job):
@@ -145,8 +151,10 @@ def build_parser() -> ArgumentParser:
 def _run_stream_job(job: Callable, schema: str, spark: SparkSession, args: Namespace) -> None:
     if args.input in GENERATED_INPUTS:
         feed = counter_stream(spark, GENERATED_INPUTS[args.input])
+    elif args.command in FEED_JOBS:
+        feed = FeedFolder(spark, args.input, args.files_per_batch).stream()
     else:
-        feed = FeedFolder(spark, args.input, args.files_per_batch, schema).stream()
+        feed = stream_files(spark, args.input, schema, args.files_per_batch)
     options = _read_options(spark, job, args)
     if defaults := _default_settings(job):
         options["settings"] = read_settings(defaults, args)

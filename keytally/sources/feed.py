@@ -11,6 +11,7 @@ time has arrived, which lets windows close and timers fire while the senders are
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 from keytally import storage
 from keytally.functions.records import COPY
 from keytally.session import shuffle_partitions
-from keytally.sources.tables import RECORD_SCHEMA, null_row
+from keytally.sources.tables import RECORD_SCHEMA, null_row, stream_files
 
 # 9999-01-01. A heartbeat for this time ends a feed: everything that is pending falls due.
 END_OF_TIME_MS = 253_370_764_800_000
@@ -27,6 +28,21 @@ END_OF_TIME_MS = 253_370_764_800_000
 START_OF_TIME_MS = -END_OF_TIME_MS
 
 
+class _Delivery(NamedTuple):
+    """What a delivery's folder name records: its number, last arrival and newest file's time."""
+
+    number: int
+    clock_ms: int
+    modified_ms: int
+
+    @classmethod
+    def named(cls, name: str) -> "_Delivery":
+        return cls(*map(int, name.split("_")))
+
+    def name(self) -> str:
+        return f"{self.number:010d}_{self.clock_ms}_{self.modified_ms}"
+
+
 @dataclass(frozen=True)
 class FeedFolder:
     """A folder in which deliveries of records land as Parquet files.
@@ -45,11 +61,9 @@ class FeedFolder:
     schema: str = RECORD_SCHEMA
 
     def stream(self) -> DataFrame:
-        """The feed as a streaming DataFrame."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path)
+        """The feed as a streaming DataFrame. A folder that ``land`` did not fill is refused."""
+        self._deliveries()
+        return stream_files(self.spark, self.path, self.schema, self.files_per_batch)
 
     def read(self) -> DataFrame:
         """Everything that has landed, as a table."""
@@ -101,19 +115,24 @@ class FeedFolder:
         clock = F.lit(clock_ms).cast("bigint")
         return null_row(self.spark, self.schema).withColumn("arrival_ms", clock)
 
+    def _deliveries(self) -> list[_Delivery]:
+        try:
+            return [_Delivery.named(name) for name in storage.child_names(self.spark, self.path)]
+        except (TypeError, ValueError):
+            raise ValueError(f"{self.path} holds files that were not landed in order") from None
+
     def _publish(self, staging: str, first_ms: int | None, last_ms: int | None) -> None:
-        """Rename a staged delivery to ``<number>_<last arrival>_<last modification time>``."""
-        number, clock_ms, stamp_ms = 0, START_OF_TIME_MS, 0
-        if deliveries := storage.child_names(self.spark, self.path):
-            number, clock_ms, stamp_ms = map(int, deliveries[-1].split("_"))
-        if first_ms is not None:
-            if first_ms < clock_ms:
-                raise ValueError(f"the delivery begins at {first_ms}; the feed is at {clock_ms}")
-            clock_ms = last_ms
-
-        after_ms = max(stamp_ms, time.time_ns() // 1_000_000)
-        stamp_ms = storage.stamp_in_order(self.spark, list(self._files_in_order(staging)), after_ms)
-        storage.rename(self.spark, staging, f"{self.path}/{number + 1:010d}_{clock_ms}_{stamp_ms}")
+        previous = max(self._deliveries(), default=_Delivery(0, START_OF_TIME_MS, 0))
+        if first_ms is None:
+            last_ms = previous.clock_ms
+        elif first_ms < previous.clock_ms:
+            raise ValueError(f"the delivery begins at {first_ms}, before {previous.clock_ms}")
+
+        after_ms = max(previous.modified_ms, time.time_ns() // 1_000_000)
+        files = list(self._files_in_order(staging))
+        modified_ms = storage.stamp_in_order(self.spark, files, after_ms)
+        delivery = _Delivery(previous.number + 1, last_ms, modified_ms)
+        storage.rename(self.spark, staging, f"{self.path}/{delivery.name()}")
 
     def _files_in_order(self, folder: str) -> Iterator[str]:
         # Past task 99999 the number in a file's name grows longer, so length sorts first.

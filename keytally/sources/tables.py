@@ -41,6 +41,16 @@ def as_records(rows: DataFrame, **columns: Column | str) -> DataFrame:
     return records.where(F.assert_true(is_placed, "seq and arrival_ms must not be null").isNull())
 
 
+def stream_files(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files at or under ``path`` as a stream, oldest file first."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
 def null_row(spark: SparkSession, schema: str) -> DataFrame:
     """One row of ``schema`` in which every field is null."""
     row = F.lit(None).cast(f"STRUCT<{schema}>").alias("row")
@@ -64,8 +74,7 @@ class Table:
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's rows as a stream, in no particular order."""
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(self.path(data_dir))
+        return stream_files(spark, self.path(data_dir), self.schema)
 
 
 TICKS = Table("ticks", RECORD_SCHEMA)

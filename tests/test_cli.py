@@ -2,7 +2,7 @@
 
 import pytest
 
-from keytally.cli import BATCH_JOBS, STREAM_JOBS, build_parser, main, read_settings
+from keytally.cli import BATCH_JOBS, FEED_JOBS, STREAM_JOBS, build_parser, main, read_settings
 from keytally.jobs.ingest import UNLIMITED_SETTINGS
 from keytally.sources.tables import TICKS
 from keytally.streaming.restart import FailureRate, Unlimited
@@ -27,7 +27,7 @@ def test_flags_change_only_the_settings_they_name():
 
 def test_every_job_explains_itself(capsys):
     parser = build_parser()
-    for command in [*STREAM_JOBS, *BATCH_JOBS]:
+    for command in [*FEED_JOBS, *STREAM_JOBS, *BATCH_JOBS]:
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([command, "--help"])
         assert "--output" in capsys.readouterr().out

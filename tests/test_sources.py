@@ -52,6 +52,12 @@ def test_a_delivery_from_the_past_is_refused_whole(feed):
     assert sorted_rows(feed.read(), "seq") == [(None,), (1,)]
 
 
+def test_a_plain_table_is_not_mistaken_for_a_feed(spark, feed):
+    frame(spark, [(1, "k", 1, 0, 0)]).write.parquet(feed.path)
+    with pytest.raises(ValueError, match="not landed in order"):
+        feed.stream()
+
+
 def test_lines_are_split_at_their_last_two_commas(spark):
     # The invalid lines are corrupted on purpose.
     expected = {
