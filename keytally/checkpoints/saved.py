@@ -24,6 +24,12 @@ def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
     return max((int(name) for name in names if name.isdigit()), default=None)
 
 
+def has_unfinished_batch(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether the job stopped within a micro-batch, some of whose output may thus be visible."""
+    committed = last_committed_batch(spark, checkpoint)
+    return exists(spark, f"{checkpoint}/offsets/{0 if committed is None else committed + 1}")
+
+
 def saved_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Each ``key`` with its saved ``total`` and the state ``shard`` that holds it.
 

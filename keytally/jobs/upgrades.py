@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.checkpoints.saved import committed_files, saved_totals
+from keytally.checkpoints.saved import committed_files, has_unfinished_batch, saved_totals
 from keytally.functions.clock import HOURS_OF_DAY, Cycle
 from keytally.functions.records import arrival_order, is_heartbeat, is_record, or_zero, total_of
 from keytally.jobs.totals import totals_table
@@ -79,8 +79,10 @@ def upgrade_to_midnight_reset(
 
     The inherited totals count until the first midnight after ``upgraded_ms`` on the arrival clock.
     At each midnight all state is dropped, that of silent keys too. Appends to ``totals``, which
-    may be the old job's table.
+    may be the old job's table; so the old job must have finished every batch that it began.
     """
+    if has_unfinished_batch(feed.sparkSession, old_checkpoint):
+        raise ValueError("run the old job until it has finished its last batch")
     entries = _take_over(feed, old_checkpoint, settings.checkpoint_for(output))
     cleared_ms = cycle.period_end(F.greatest("arrival_ms", F.lit(upgraded_ms)))
     dated = entries.drop("ts_ms").withColumns(
@@ -121,7 +123,7 @@ def _take_over(feed: DataFrame, old_checkpoint: str, checkpoint: str) -> DataFra
 
     A feed's files are read in order of modification time, so one time separates those that are
     done from those that wait, and Spark skips the former without opening them. That time is noted
-    in the new checkpoint, so later starts do not need the old one.
+    in the new checkpoint with the totals, so that it holds even if the old job is run again.
     """
     if checkpoint == old_checkpoint:
         raise ValueError("the new version needs a checkpoint of its own")

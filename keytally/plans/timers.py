@@ -10,7 +10,7 @@ from keytally.sources.tables import TICKS
 
 _TIMED_TICKS = "(FROM ticks WHERE ts_ms IS NOT NULL)"
 
-EVENT_TIMERS_SQL = f"""
+_EVENT_TIMERS = f"""
     SELECT DISTINCT key, ts_ms + 5000 AS timer_ms, greatest(ts_ms + 10000, arrival_ms) AS fire_ms
     FROM {_TIMED_TICKS}
 """
@@ -28,7 +28,7 @@ def _with_totals(timers: str, records: str) -> str:
     """
 
 
-EVENT_FIRINGS_SQL = _with_totals(EVENT_TIMERS_SQL, _TIMED_TICKS)
+EVENT_FIRINGS_SQL = _with_totals(_EVENT_TIMERS, _TIMED_TICKS)
 
 
 def event_timer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ TOTALS_SINCE_CLEARING_SQL = f"""
     SELECT seq, records.key,
            sum(coalesce(value, 0)) OVER (
                PARTITION BY records.key, fire_ms {sql.IN_ARRIVAL_ORDER})::BIGINT AS total
-    FROM {_TIMED_TICKS} records ASOF LEFT JOIN ({EVENT_TIMERS_SQL}) timers
+    FROM {_TIMED_TICKS} records ASOF LEFT JOIN ({_EVENT_TIMERS}) timers
     ON records.key IS NOT DISTINCT FROM timers.key AND arrival_ms > fire_ms
 """
 

@@ -87,7 +87,8 @@ class FeedFolder:
         """
         if complete_before_ms is not None:
             rows = rows.unionByName(self._heartbeat(complete_before_ms))
-        order, span = ("arrival_ms", StructType.fromDDL(self.schema).names[0], COPY), Observation()
+        order = ("arrival_ms", StructType.fromDDL(self.schema).names[0], COPY)
+        span = Observation()
         ranged = (
             rows.withColumn(COPY, F.spark_partition_id())
             .repartitionByRange(files or shuffle_partitions(self.spark), *order)

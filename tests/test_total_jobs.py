@@ -89,6 +89,17 @@ def test_an_upgrade_starts_after_the_last_commit_and_allows_a_rollback(spark, fe
     assert rolled_back == [row[:2] for row in upgraded]
 
 
+def test_an_upgrade_that_would_repeat_published_rows_is_refused(feed, output, tmp_path):
+    land(feed, [(1, "k", 1, 0, 1)])
+    with pytest.raises(TransientFault):
+        totals.append_running_totals(feed.stream(), output, failing_after(QUICK, 1))
+    settings, old = replace(QUICK, checkpoint=str(tmp_path / "new")), QUICK.checkpoint_for(output)
+    with pytest.raises(ValueError, match="finished its last batch"):
+        upgrades.upgrade_to_midnight_reset(
+            feed.stream(), output, settings, old_checkpoint=old, upgraded_ms=5
+        )
+
+
 def test_after_an_upgrade_midnight_drops_the_state_of_silent_keys(spark, feed, output, tmp_path):
     land(feed, [(1, "silent", 1, 0, 1), (2, "k", 2, 0, 1)])
     totals.append_running_totals(feed.stream(), output, QUICK)
