@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keytally.functions.records import total_of
 from keytally.session import send_code_with_tasks
-from keytally.sources.tables import null_row
+from keytally.sources.tables import empty_table
 from keytally.storage import exists, qualified
 
 # Spark's layout: <checkpoint>/state/<operator>/<shard>[/<store>][/SSTs]/<file>. A version is saved
@@ -104,7 +104,8 @@ def _needed_spans(stored: DataFrame) -> DataFrame:
     files = saves.unionByName(_files_in_snapshots(stored.where(is_snapshot)))
 
     store = Window.partitionBy(*_STORE)
-    # Newest first, and within a version so that its snapshot supersedes its changes alone.
+    # Going from new to old, a file is superseded by the last snapshot passed on the way to it. A
+    # version's SST files come before its snapshot, which needs them; its changes come after.
     rank = F.when(F.col("kind") == "sst", 0).when(is_snapshot, 1).otherwise(2)
     newer = store.orderBy(F.desc("version"), rank).rowsBetween(Window.unboundedPreceding, -1)
     superseded_at = F.min(F.when(is_snapshot, F.col("version"))).over(newer)
@@ -150,6 +151,6 @@ def _operator_names(spark: SparkSession, checkpoints: Sequence[str]) -> DataFram
         operators = spark.read.format("state-metadata").load(checkpoint)
         return operators.select(F.lit(qualified(spark, checkpoint)), "operatorId", "operatorName")
 
-    none = null_row(spark, "checkpoint STRING, operator_id BIGINT, operator_name STRING").limit(0)
+    none = empty_table(spark, "checkpoint STRING, operator_id BIGINT, operator_name STRING")
     stateful = (path for path in checkpoints if exists(spark, f"{path}/state"))
     return reduce(DataFrame.union, map(names_in, stateful), none).distinct()

@@ -10,9 +10,12 @@ from keytally.operators.joins import join_on_keys
 from keytally.operators.windows import cumulative_totals, missed_its_step, restate_totals
 from keytally.sinks.append import read_appended
 from keytally.sinks.upsert import UpsertTable
+from keytally.sources.tables import empty_table
 from keytally.storage import child_names, temporary_folder
 
 _DAILY_KEY = ("key", "event_day")
+_DAY_SUM_SCHEMA = "key STRING, event_day DATE, added BIGINT"
+_UPSERT_SCHEMA = f"{_DAY_SUM_SCHEMA}, total BIGINT, action STRING, version INT"
 
 
 def publish_on_time_totals(
@@ -48,20 +51,19 @@ def daily_totals_table(spark: SparkSession, output: str) -> UpsertTable:
     return UpsertTable(spark, f"{output}/daily_totals", _DAILY_KEY)
 
 
-def load_daily_totals(records: DataFrame, output: str) -> DataFrame:
+def load_daily_totals(records: DataFrame, output: str) -> None:
     """Load each arrival day of ``records`` that has not been loaded, in date order.
 
     A load upserts the daily totals table, and so restates the earlier days for which it brings
-    late records. A day is loaded once, so pass only days that are over. Returns the log of all
-    upserts, with what each ``added``.
+    late records. A day is loaded once, so pass only days that are over.
     """
     spark = records.sparkSession
     table = daily_totals_table(spark, output)
-    finished = table.versions()
-    load_no = F.unix_date(arrival_day())
+    # A load's version in the table is its day, counted from 1970.
+    loaded, version = table.versions(), F.unix_date(arrival_day())
     sums = (
-        records.where(has_event_time() & ~load_no.isin(finished))
-        .groupBy(load_no.alias("version"), "key", utc_date(F.col("ts_ms")).alias("event_day"))
+        records.where(has_event_time() & ~version.isin(loaded))
+        .groupBy(version.alias("version"), "key", utc_date(F.col("ts_ms")).alias("event_day"))
         .agg(total_of().alias("added"))
     )
 
@@ -69,13 +71,17 @@ def load_daily_totals(records: DataFrame, output: str) -> DataFrame:
     with temporary_folder(spark, "daily-sums") as staged:
         sums.write.partitionBy("version").parquet(staged)
         waiting = sorted(int(name.partition("=")[2]) for name in child_names(spark, staged))
-        if finished and waiting and waiting[0] < finished[-1]:
+        if loaded and waiting and waiting[0] < loaded[-1]:
             raise ValueError("there are records for a day before the last one that was loaded")
-        reader = spark.read.schema(sums.drop("version").schema)
-        for version in waiting:
-            table.upsert(_add_to(table, reader.parquet(f"{staged}/version={version}")), version)
+        for day in waiting:
+            day_sums = spark.read.schema(_DAY_SUM_SCHEMA).parquet(f"{staged}/version={day}")
+            table.upsert(_add_to(table, day_sums), version=day)
 
-    log = table.change_log() if finished or waiting else _add_to(table, sums)
+
+def read_daily_upserts(spark: SparkSession, output: str) -> DataFrame:
+    """The log of all loads: each row that one upserted, with its ``load_day``."""
+    table = daily_totals_table(spark, output)
+    log = table.change_log() if table.versions() else empty_table(spark, _UPSERT_SCHEMA)
     load_day = F.date_from_unix_date("version").alias("load_day")
     return log.select(load_day, *_DAILY_KEY, "added", "total", "action")
 

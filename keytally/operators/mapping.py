@@ -44,21 +44,23 @@ def map_records(
 def _apply(
     function: RecordFunction, records: list[dict], result_type: pa.StructType
 ) -> tuple[pa.StructArray, pa.StringArray]:
-    results: list[Any] = [None] * len(records)
-    errors: list[str | None] = [None] * len(records)
-
-    def attempt(step: Callable[[Any], Any], inputs: list) -> None:
-        for index, argument in enumerate(inputs):
-            try:
-                results[index] = step(argument)
-            except Exception as error:
-                results[index], errors[index] = None, str(error) or type(error).__name__
-
-    attempt(function, records)
+    results, errors = _call_on_each(function, records)
     try:
         converted = pa.array(results, result_type)
     except (pa.ArrowException, ArithmeticError, TypeError, ValueError):
         # Some result does not fit the declared type: convert them one by one to find which.
-        attempt(lambda result: pa.scalar(result, result_type).as_py(), results)
+        results, misfits = _call_on_each(lambda row: pa.scalar(row, result_type).as_py(), results)
+        errors = [error or misfit for error, misfit in zip(errors, misfits)]
         converted = pa.array(results, result_type)
     return converted, pa.array(errors, pa.string())
+
+
+def _call_on_each(function: Callable, arguments: list) -> tuple[list, list[str | None]]:
+    """The result of each call and the text of its error; one of the two is None."""
+    results, errors = [None] * len(arguments), [None] * len(arguments)
+    for index, argument in enumerate(arguments):
+        try:
+            results[index] = function(argument)
+        except Exception as error:
+            errors[index] = str(error) or type(error).__name__
+    return results, errors

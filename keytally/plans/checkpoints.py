@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keytally.checkpoints import files, lineage, sizes
+from keytally.checkpoints import files, lineage, restarts, sizes
 from keytally.jobs.loads import list_checkpoints
 from keytally.sources.tables import CHECKPOINT_META, JOB_RUNS, STORED_FILES
 from keytally.storage import scratch_folder
@@ -297,3 +297,37 @@ FILE_SHARING_GROUPS_SQL = f"""{_LEVELS},
 def shared_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of runs that share state files and so must be moved or deleted together."""
     return lineage.file_sharing_groups(CHECKPOINT_META.read(spark, data_dir))
+
+
+RESTORE_COSTS_SQL = """
+    SELECT run.run_id, run.job_name, used.run_id AS source_run_id,
+           run.started_ms - source.ended_ms AS downtime_ms,
+           source.ended_ms - used.completed_ms AS redone_ms,
+           (SELECT count(*) FROM checkpoint_meta other
+            WHERE other.run_id = used.run_id AND len(other.operators) > 0
+              AND [other.completed_ms, other.checkpoint_id]
+                  > [used.completed_ms, used.checkpoint_id]) AS newer_checkpoints
+    FROM job_runs run JOIN checkpoint_meta used ON run.restored_from = used.checkpoint_id
+    LEFT JOIN job_runs source ON used.run_id = source.run_id
+"""
+
+
+def restore_cost_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downtime and repeated work of each restore, for choosing a checkpoint interval."""
+    runs = JOB_RUNS.read(spark, data_dir)
+    return restarts.restore_costs(CHECKPOINT_META.read(spark, data_dir), runs)
+
+
+STOP_BURSTS_SQL = """
+    SELECT job_name, count(*) AS stops, max(recent) AS most_stops,
+           first(ended_ms ORDER BY recent DESC, ended_ms) AS burst_ended_ms
+    FROM (SELECT *, count(*) OVER (PARTITION BY job_name ORDER BY ended_ms RANGE 3600000 PRECEDING)
+                        AS recent
+          FROM job_runs WHERE job_name IS NOT NULL AND ended_ms IS NOT NULL)
+    GROUP BY job_name
+"""
+
+
+def failure_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most stops that each job had within an hour, for choosing its failure-rate limit."""
+    return restarts.stop_bursts(JOB_RUNS.read(spark, data_dir))

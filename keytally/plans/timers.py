@@ -37,7 +37,7 @@ def event_timer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_timer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same firings from a stream that is stopped, with timers pending, and resumed."""
+    """The event-time firings of a stream that is stopped, with timers pending, and resumed."""
     with replaying(spark, data_dir, TICKS) as replay:
         replay.deliver(before_stop())
         replay.run(jobs.append_firings)
@@ -57,7 +57,7 @@ def processing_timer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def processing_timer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same firings from a stream."""
+    """Each key's total as a stream fires a timer five seconds after every one of its arrivals."""
     with replaying(spark, data_dir, TICKS) as replay:
         replay.deliver(close=True)
         replay.run(jobs.append_firings, timer=PROCESSING_TIMER)

@@ -101,7 +101,7 @@ def user_keyed_process(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_keyed_process_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the same handlers emit on a stream."""
+    """What the handlers of ``FlushAfterDelay`` emit on a stream."""
     with replaying(spark, data_dir, TICKS) as replay:
         replay.deliver(close=True)
         replay.run(run_keyed_process, process=FlushAfterDelay())

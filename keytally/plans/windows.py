@@ -58,7 +58,7 @@ ON_TIME_CUMULATIVE_SQL = _cumulative(_on_time("ticks"))
 
 
 def midnight_reset_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those totals as a stream publishes them, without the records that missed their hour."""
+    """Each key's total so far today as a stream publishes it, with late records set aside."""
     with replaying(spark, data_dir, TICKS) as replay:
         replay.deliver(close=True)
         replay.run(jobs.publish_period_totals)
@@ -183,7 +183,8 @@ DAILY_UPSERTS_SQL = f"""
 def incremental_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upserts with which day-by-day loads keep a table of totals per key and event day."""
     output = scratch_folder(spark, "daily-totals")
-    return restatement.load_daily_totals(TICKS.read(spark, data_dir), output)
+    restatement.load_daily_totals(TICKS.read(spark, data_dir), output)
+    return restatement.read_daily_upserts(spark, output)
 
 
 CUMULATIVE_FROM_LINES_SQL = _cumulative(f"(FROM ({PARSED_LINES_SQL}) WHERE value % 20 <> 0)")

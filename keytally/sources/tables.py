@@ -57,6 +57,11 @@ def null_row(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1, numPartitions=1).select(row).select("row.*")
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows of ``schema``. Unlike one made from an empty list, it needs no Python worker."""
+    return null_row(spark, schema).limit(0)
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet file or folder called ``<name>.parquet`` in a data folder."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keytally.session import SHUFFLE_PARTITIONS, scoped_conf
 from keytally.sinks.append import append_once
 from keytally.sinks.upsert import UpsertTable
-from keytally.sources.tables import null_row
+from keytally.sources.tables import empty_table
 from keytally.storage import RollingFolders, temporary_folder
 from keytally.streaming.restart import run_with_restarts
 from keytally.streaming.settings import Settings
@@ -97,7 +97,7 @@ class MicroBatch:
     def carried_in(self, schema: str) -> DataFrame:
         """The rows that the batch before this one carried out; none for the first."""
         if self.batch_id == 0:
-            return null_row(self._spark, schema).limit(0)
+            return empty_table(self._spark, schema)
         folder = carried_folder(self._run.checkpoint, self.batch_id - 1)
         return self._spark.read.schema(schema).parquet(folder)
 

@@ -69,7 +69,7 @@ def odd_runs(chance: random.Random) -> list[tuple]:
             run_id,
             chance.choice([None, "sums", "Sums", "ingest", f"job-{run_id}"]),
             0,
-            chance.choice([None, 5]),
+            chance.choice([None, None, 5, 6, 5 + HOUR_MS, 6 + HOUR_MS, DAY_MS]),
             chance.choice([None, True, False]),
             None,
             chance.choice([None, *chance.sample(range(170), 4)]),

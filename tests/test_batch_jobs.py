@@ -57,9 +57,10 @@ def test_daily_loads_restate_earlier_days_and_are_not_repeated(spark, output):
     restatement.load_daily_totals(frame(spark, records[:1]), output)
     restatement.load_daily_totals(frame(spark, records), output)
     loaded = folder_contents(output)
-    log = restatement.load_daily_totals(frame(spark, records), output)
+    restatement.load_daily_totals(frame(spark, records), output)
 
     assert folder_contents(output) == loaded
+    log = restatement.read_daily_upserts(spark, output)
     assert sorted_rows(log, "total", "action") == [(1, "inserted"), (3, "updated")]
     table = restatement.daily_totals_table(spark, output).read()
     assert sorted_rows(table, "key", "event_day", "total") == [(None, date(1970, 1, 1), 3)]

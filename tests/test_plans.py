@@ -84,6 +84,8 @@ SQL_OF = {
     checkpoints.upgrade_state_match: checkpoints.RESTORE_COMPARISON_SQL,
     checkpoints.restore_lineage: checkpoints.RESTORE_ROOTS_SQL,
     checkpoints.shared_file_groups: checkpoints.FILE_SHARING_GROUPS_SQL,
+    checkpoints.restore_cost_audit: checkpoints.RESTORE_COSTS_SQL,
+    checkpoints.failure_rate_audit: checkpoints.STOP_BURSTS_SQL,
 }
 
 
