@@ -7,6 +7,8 @@ a flag per field, such as ``--rule-divisor`` or ``--cycle-step-ms``.
 import inspect
 import logging
 import pkgutil
+import signal
+import threading
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import fields, replace
@@ -24,7 +26,7 @@ from keytally.sources.feed import END_OF_TIME_MS, FeedFolder
 from keytally.sources.generators import STANDARD_COUNTERS, counter_stream
 from keytally.sources.tables import CHECKPOINT_SCHEMA, LINE_SCHEMA, RECORD_SCHEMA, stream_files
 from keytally.streaming.restart import NO_RESTART, FailureRate, FixedDelay, Unlimited
-from keytally.streaming.settings import Settings, cancelled
+from keytally.streaming.settings import Settings, cancelled, signalled
 
 # Streaming jobs that depend on the arrival order, and so read a feed folder.
 FEED_JOBS = {
@@ -157,10 +159,20 @@ def _run_stream_job(job: Callable, schema: str, spark: SparkSession, args: Names
         feed = stream_files(spark, args.input, schema, args.files_per_batch)
     options = _read_options(spark, job, args)
     if defaults := _default_settings(job):
-        options["settings"] = read_settings(defaults, args)
+        options["settings"] = _stopping_on_signal(read_settings(defaults, args))
     job(feed, args.output, **options)
 
 
+def _stopping_on_signal(settings: Settings) -> Settings:
+    """Have Ctrl-C or a termination request end an endless job cleanly."""
+    if settings.until is not cancelled:
+        return settings
+    stop = threading.Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: stop.set())
+    return replace(settings, until=signalled(stop))
+
+
 def _run_batch_job(job: Callable, schema: str, spark: SparkSession, args: Namespace) -> None:
     rows = spark.read.schema(schema).parquet(args.input)
     job(rows, args.output, **_read_options(spark, job, args))

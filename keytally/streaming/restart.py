@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from itertools import count
 from typing import Literal, NamedTuple, Protocol
 
+from py4j.protocol import Py4JError, Py4JJavaError
+
 from keytally.functions.clock import SECOND_MS
 
 logger = logging.getLogger(__name__)
@@ -100,7 +102,7 @@ def run_with_restarts(
             job()
         except Exception as error:
             failures_ms.append((clock() - started) * SECOND_MS)
-            wait_ms = policy.wait_ms(failures_ms)
+            wait_ms = None if _cut_off_from_spark(error) else policy.wait_ms(failures_ms)
             if wait_ms is None:
                 on_attempt(Attempt(number, "gave_up", error=error))
                 raise
@@ -109,3 +111,9 @@ def run_with_restarts(
         else:
             on_attempt(Attempt(number, "finished"))
             return
+
+
+def _cut_off_from_spark(error: Exception) -> bool:
+    """Whether a call into the JVM broke off, because it died or the user interrupted the call."""
+    broke_off = isinstance(error, Py4JError | ConnectionRefusedError)
+    return broke_off and not isinstance(error, Py4JJavaError)

@@ -1,6 +1,7 @@
 """Restart policies, on a clock that only the waits move."""
 
 import pytest
+from py4j.protocol import Py4JNetworkError
 
 from keytally.streaming.restart import (
     NO_RESTART,
@@ -50,9 +51,10 @@ def test_policy(policy, failures, waits, outcome):
     assert [attempt[:3] for attempt in attempts] == [*restarts, (len(waits) + 1, outcome, None)]
 
 
-def test_an_interrupt_is_not_a_failure():
+@pytest.mark.parametrize("error", [KeyboardInterrupt, Py4JNetworkError, ConnectionRefusedError])
+def test_neither_an_interrupt_nor_a_dead_session_is_restarted(error):
     def job():
-        raise KeyboardInterrupt
+        raise error
 
-    with pytest.raises(KeyboardInterrupt):
+    with pytest.raises(error):
         run_with_restarts(job, Unlimited())
