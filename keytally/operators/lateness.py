@@ -1,6 +1,7 @@
 """How late records are, and what that means for the choice of a watermark lag."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +16,11 @@ from keytally.functions.clock import (
 )
 from keytally.functions.records import arrival_order, has_event_time, total_of
 from keytally.operators.running import max_before, running
+from keytally.operators.sketches import sketch_by
 from keytally.storage import materialize, scratch_folder
 
-# Quantile summaries miss the wanted rank by at most one part in this many.
-_DAILY_ACCURACY = 10_000
-_PER_KEY_ACCURACY = 1_000
+# A KLL sketch of this size is exact up to as many values, and then off by about 0.01% in rank.
+_SKETCH_SIZE = 16_384
 
 _MIN_TRAINING_RECORDS = 10
 
@@ -90,18 +91,15 @@ def lag_costs(records: DataFrame, steps_ms: Sequence[int], lags_ms: Sequence[int
 
 
 def delay_quantiles(records: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
-    """Per arrival day and ``pct``, a ``delay_ms`` whose rank is within 0.01% of that quantile's.
+    """Per arrival day and ``pct``, a ``delay_ms`` whose rank is well within 0.1% of that share.
 
-    Each task shuffles one small summary per day, never the delays themselves.
+    Only sketches are shuffled, never the delays themselves.
     """
-    fractions = [percent / 100 for percent in percents]
-    quantiles = F.percentile_approx(arrival_delay_ms(), fractions, _DAILY_ACCURACY)
-    days = (
-        records.where(has_event_time())
-        .groupBy(arrival_day().alias("arrival_day"))
-        .agg(F.count("*").alias("records"), quantiles.alias("quantiles"))
-    )
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "quantiles"))
+    dated = records.where(has_event_time()).withColumn("arrival_day", arrival_day())
+    delays = F.kll_sketch_agg_bigint(arrival_delay_ms(), _SKETCH_SIZE)
+    days = sketch_by(dated, "arrival_day", delays, partial(F.kll_merge_agg_bigint, k=_SKETCH_SIZE))
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([pct / 100 for pct in percents]))
+    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), quantiles))
     rows = days.select("arrival_day", "records", by_percent.alias("pct", "delay_ms"))
     return rows.select("arrival_day", "pct", "records", "delay_ms")
 
@@ -121,9 +119,11 @@ def learn_key_lags(
     delays = records.where(has_event_time()).select(
         "key", F.when(F.col("arrival_ms") < train_before_ms, clipped).alias("delay_ms")
     )
-    quantiles = F.percentile_approx("delay_ms", [0.1, 0.5, coverage], _PER_KEY_ACCURACY)
-    profiles = delays.groupBy("key").agg(
-        F.count("delay_ms").alias("training_records"), quantiles.alias("quantiles")
+    # However hot a key is, it has at most one row here for each millisecond up to max_lag_ms.
+    histogram = delays.groupBy("key", "delay_ms").agg(F.count("delay_ms").alias("records"))
+    profiles = histogram.groupBy("key").agg(
+        F.sum("records").alias("training_records"),
+        F.percentile("delay_ms", [0.1, 0.5, coverage], F.col("records")).alias("quantiles"),
     )
     profiles = materialize(profiles, scratch_folder(records.sparkSession, "delay-profiles"))
     low, median, high = (F.col("quantiles")[index] for index in range(3))

@@ -95,7 +95,10 @@ class KeyedProcess(ABC):
         """Handle the key's next record in arrival order."""
 
     def on_timer(self, context: KeyContext) -> Iterable[Fields]:
-        """Handle the timer set for ``context.clock_ms``."""
+        """Handle the timer set for ``context.clock_ms``.
+
+        It may set another, but not for ever: when the input ends, timers fire until none is left.
+        """
         return ()
 
     def combine(self) -> Mapping[str, Column]:

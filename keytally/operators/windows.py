@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keytally.functions.clock import HOUR_MS, HOURS_OF_DAY, LAG_MS, Cycle, floor_to, watermark_ms
 from keytally.functions.records import has_event_time, total_of
+from keytally.operators.sketches import sketch_by
 
 # 2**14 registers keep the standard error of a distinct count below 1%.
 _HLL_PRECISION = 14
@@ -122,15 +123,14 @@ def restate_totals(published: DataFrame, late: DataFrame, cycle: Cycle = HOURS_O
 def estimate_live_keys(records: DataFrame, cycle: Cycle = HOURS_OF_DAY) -> DataFrame:
     """Per step, its ``records`` and about how many keys have had one so far in the period.
 
-    That is the number of keys for which a job on this cycle holds state. Only one HyperLogLog
-    sketch per step and task is shuffled.
+    That is the number of keys for which a job on this cycle holds state. Only HyperLogLog
+    sketches are shuffled, never the keys.
     """
     # The sketch skips null and empty strings, which are keys here; it does not skip their hashes.
     keys = F.hll_sketch_agg(F.xxhash64("key"), _HLL_PRECISION)
-    keys_so_far = F.hll_union_agg("keys").over(steps_of_period(cycle))
-    return (
-        records.where(has_event_time())
-        .groupBy(cycle.step_end(F.col("ts_ms")).alias("window_end_ms"))
-        .agg(F.count("*").alias("records"), keys.alias("keys"))
-        .select("window_end_ms", "records", F.hll_sketch_estimate(keys_so_far).alias("live_keys"))
+    stepped = records.where(has_event_time()).withColumn(
+        "window_end_ms", cycle.step_end(F.col("ts_ms"))
     )
+    steps = sketch_by(stepped, "window_end_ms", keys, F.hll_union_agg)
+    live_keys = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(steps_of_period(cycle)))
+    return steps.select("window_end_ms", "records", live_keys.alias("live_keys"))

@@ -9,6 +9,7 @@ from keytally.functions.clock import DAY_MS, HOUR_MS
 from keytally.operators.lateness import learn_key_lags
 from keytally.plans import monitoring, sql
 from keytally.plans.replay import STOP_MS
+from keytally.sources.feed import START_OF_TIME_MS
 from keytally.sources.tables import TICKS
 from tests.support import open_tables, shared_data, sorted_rows
 
@@ -112,4 +113,5 @@ def test_learned_lags_cover_every_key_and_ignore_the_held_out_delays(spark, odd_
     shift_ms = F.when(F.col("arrival_ms") >= STOP_MS, 30_000).otherwise(0)
     shifted = ticks.withColumn("ts_ms", F.col("ts_ms") - shift_ms)
     assert sorted_rows(learn_key_lags(shifted, STOP_MS)) == lags
-    assert {row.lag_ms for row in learn_key_lags(ticks, train_before_ms=0).collect()} == {5_000}
+    untrained = learn_key_lags(ticks, train_before_ms=START_OF_TIME_MS)
+    assert {row.lag_ms for row in untrained.collect()} == {5_000}

@@ -20,8 +20,8 @@ SHUFFLES = {
     loads.source_feeds: 2,
     monitoring.watermark_lateness: 1,
     monitoring.lag_tradeoff: 2,
-    monitoring.arrival_delay_quantiles: 1,
-    monitoring.live_keys_estimate: 2,
+    monitoring.arrival_delay_quantiles: 2,
+    monitoring.live_keys_estimate: 3,
     monitoring.counter_restart_audit: 3,
     checkpoints.operator_state_sizes: 1,
     checkpoints.key_group_coverage: 1,
