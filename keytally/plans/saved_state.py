@@ -1,12 +1,15 @@
 """Reading what a stopped job left in its checkpoint. Each query first runs the job."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.checkpoints import inventory, saved
 from keytally.functions.clock import arrival_day
 from keytally.jobs.ingest import quarantining_ingest
-from keytally.jobs.monitoring import watch_feed_health
+from keytally.jobs.monitoring import watch_feed_health, watch_hot_keys
 from keytally.jobs.timers import append_firings
 from keytally.jobs.totals import upsert_sums
 from keytally.plans import sql
@@ -76,12 +79,21 @@ def saved_state_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_several_jobs(spark: SparkSession, data_dir: str) -> list[str]:
-    """The checkpoints of one job that saves whole snapshots and one that saves only changes."""
-    with replaying(spark, data_dir, TICKS) as replay:
+    """Run three jobs side by side on one feed, and give their checkpoints.
+
+    The first saves a whole snapshot of each version of its state, and the others only the changes.
+    """
+    jobs = {
+        upsert_sums: Settings(spark_conf={CHANGELOG_CONF: "false"}),
+        watch_feed_health: Settings(),
+        watch_hot_keys: Settings(),
+    }
+    with replaying(spark, data_dir, TICKS) as replay, ThreadPoolExecutor() as pool:
+
+        def run(job: Callable[..., None], settings: Settings) -> str:
+            output = f"{replay.folder}/{job.__name__}"
+            replay.run(job, settings, output)
+            return settings.checkpoint_for(output)
+
         replay.deliver()
-        checkpoints = []
-        for job, changelog in ((upsert_sums, "false"), (watch_feed_health, "true")):
-            checkpoint = f"{replay.folder}/checkpoints/{job.__name__}"
-            replay.run(job, Settings(checkpoint=checkpoint, spark_conf={CHANGELOG_CONF: changelog}))
-            checkpoints.append(checkpoint)
-    return checkpoints
+        return list(pool.map(run, jobs.keys(), jobs.values()))
