@@ -128,9 +128,7 @@ def damaged_files(checkpoints: DataFrame, listing: DataFrame) -> DataFrame:
     One row per checkpoint, path and expected size. The ``problem`` is ``missing`` or
     ``wrong_size``. An unknown size, on either side, matches any.
     """
-    named = checkpoints.select(
-        "checkpoint_id", "run_id", F.inline(F.array_distinct(stored(all_files())))
-    )
+    named = checkpoints.select("checkpoint_id", "run_id", F.inline(stored(all_files())))
     listed_sizes = listing.select("file_path", "size_bytes").distinct()
     listed_paths = listing.groupBy("file_path").agg(
         F.bool_or(F.col("size_bytes").isNull()).alias("matches_any_size")
@@ -144,17 +142,18 @@ def damaged_files(checkpoints: DataFrame, listing: DataFrame) -> DataFrame:
         join_summary(unmatched, listed_paths, "file_path", "left")
         .where(problem.isNotNull())
         .select("checkpoint_id", "run_id", "file_path", "size_bytes", problem.alias("problem"))
+        .distinct()
     )
 
 
 def latest_restorable(checkpoints: DataFrame, runs: DataFrame, listing: DataFrame) -> DataFrame:
     """Per job: how many of its checkpoints have all their files whole, and the newest of those."""
-    damaged = damaged_files(checkpoints, listing).groupBy("checkpoint_id").count()
+    damaged = damaged_files(checkpoints, listing).select("checkpoint_id").distinct()
     verdicts = checkpoints.select(
         "checkpoint_id", "run_id", "completed_ms", has_operators().alias("is_readable")
-    ).join(damaged, "checkpoint_id", "left")
+    ).join(damaged.withColumn("is_damaged", F.lit(True)), "checkpoint_id", "left")
 
-    is_restorable = F.col("is_readable") & F.col("count").isNull()
+    is_restorable = F.col("is_readable") & F.col("is_damaged").isNull()
     candidate = F.when(is_restorable, F.struct("completed_ms", "checkpoint_id", "run_id"))
     by_run = verdicts.groupBy("run_id").agg(
         F.count("*").alias("checkpoints"),

@@ -53,7 +53,8 @@ def operator_bytes(operator: Column) -> Column:
 
 def has_operators() -> Column:
     """Whether a checkpoint's metadata could be read and lists anything."""
-    return F.coalesce(F.array_size("operators") > 0, F.lit(False))
+    # Counting one small field of the list spares the scan all the others.
+    return F.coalesce(F.array_size("operators.parallelism") > 0, F.lit(False))
 
 
 def completion_order() -> Column:

@@ -7,6 +7,11 @@ from keytally.jobs.loads import list_checkpoints
 from keytally.sources.tables import CHECKPOINT_META, JOB_RUNS, STORED_FILES
 from keytally.storage import scratch_folder
 
+# What each kind of audit can leave unread. Paths and names are most of the metadata.
+_NOT_FOR_SIZES = ("file_name", "file_path", "state_dir", "kind", "first_group", "last_group")
+_NOT_FOR_FILES = ("file_name", "state_dir", "operator_id", "own_bytes", "first_group", "last_group")
+_NOT_FOR_KEY_GROUPS = ("shared_files", "operator_files", "state_dir", "kind", "own_bytes")
+
 # The metadata with one relation per level. Operators and subtasks are numbered, as ids may repeat.
 _LEVELS = """
     WITH RECURSIVE readable AS (FROM checkpoint_meta WHERE len(operators) > 0),
@@ -85,7 +90,7 @@ OPERATOR_SIZES_SQL = f"""{_LEVELS},
 
 def operator_state_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed and non-keyed state size of every checkpointed operator."""
-    return sizes.operator_sizes(CHECKPOINT_META.read(spark, data_dir))
+    return sizes.operator_sizes(CHECKPOINT_META.read(spark, data_dir, skip=_NOT_FOR_SIZES))
 
 
 KEY_GROUP_COVERAGE_SQL = f"""{_LEVELS},
@@ -110,7 +115,7 @@ KEY_GROUP_COVERAGE_SQL = f"""{_LEVELS},
 
 def key_group_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every checkpointed operator's subtasks hold each key group exactly once."""
-    return sizes.check_key_groups(CHECKPOINT_META.read(spark, data_dir))
+    return sizes.check_key_groups(CHECKPOINT_META.read(spark, data_dir, skip=_NOT_FOR_KEY_GROUPS))
 
 
 GROWTH_FORECAST_SQL = f"""{_LEVELS},
@@ -130,7 +135,7 @@ GROWTH_FORECAST_SQL = f"""{_LEVELS},
 
 def state_growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's state size a day ahead, to spot state that is never cleared."""
-    return sizes.forecast_growth(CHECKPOINT_META.read(spark, data_dir))
+    return sizes.forecast_growth(CHECKPOINT_META.read(spark, data_dir, skip=_NOT_FOR_SIZES))
 
 
 FILE_USAGE_SQL = f"""{_LEVELS}
@@ -143,7 +148,7 @@ FILE_USAGE_SQL = f"""{_LEVELS}
 
 def shared_file_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many checkpoints and runs use each file of incremental state, and from when to when."""
-    return files.file_usage(CHECKPOINT_META.read(spark, data_dir))
+    return files.file_usage(CHECKPOINT_META.read(spark, data_dir, skip=_NOT_FOR_FILES))
 
 
 UPLOAD_SIZES_SQL = f"""{_LEVELS},
@@ -168,7 +173,8 @@ UPLOAD_SIZES_SQL = f"""{_LEVELS},
 
 def checkpoint_upload_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How incremental each checkpoint is: what it added, and what it reused from the one before."""
-    return files.upload_sizes(CHECKPOINT_META.read(spark, data_dir), JOB_RUNS.read(spark, data_dir))
+    checkpoints = CHECKPOINT_META.read(spark, data_dir, skip=_NOT_FOR_FILES)
+    return files.upload_sizes(checkpoints, JOB_RUNS.read(spark, data_dir))
 
 
 ORPHAN_FILES_SQL = f"""{_LEVELS},
@@ -188,8 +194,9 @@ ORPHAN_FILES_SQL = f"""{_LEVELS},
 
 def orphan_state_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored files that no checkpoint worth keeping names."""
-    tables = (table.read(spark, data_dir) for table in (CHECKPOINT_META, JOB_RUNS, STORED_FILES))
-    return files.orphan_files(*tables)
+    checkpoints = CHECKPOINT_META.read(spark, data_dir, skip=_NOT_FOR_FILES)
+    runs, listing = JOB_RUNS.read(spark, data_dir), STORED_FILES.read(spark, data_dir)
+    return files.orphan_files(checkpoints, runs, listing)
 
 
 _DAMAGED = """
@@ -207,8 +214,8 @@ DAMAGED_FILES_SQL = f"{_LEVELS}, {_DAMAGED} FROM damaged"
 
 def damaged_state_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and cut-short files that keep checkpoints from being restored."""
-    listing = STORED_FILES.read(spark, data_dir)
-    return files.damaged_files(CHECKPOINT_META.read(spark, data_dir), listing)
+    checkpoints = CHECKPOINT_META.read(spark, data_dir, skip=_NOT_FOR_FILES)
+    return files.damaged_files(checkpoints, STORED_FILES.read(spark, data_dir))
 
 
 LATEST_RESTORABLE_SQL = f"""{_LEVELS}, {_DAMAGED},
@@ -226,8 +233,9 @@ LATEST_RESTORABLE_SQL = f"""{_LEVELS}, {_DAMAGED},
 
 def latest_restorable_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's newest checkpoint whose files are all still in storage and whole."""
-    tables = (table.read(spark, data_dir) for table in (CHECKPOINT_META, JOB_RUNS, STORED_FILES))
-    return files.latest_restorable(*tables)
+    checkpoints = CHECKPOINT_META.read(spark, data_dir, skip=_NOT_FOR_FILES)
+    runs, listing = JOB_RUNS.read(spark, data_dir), STORED_FILES.read(spark, data_dir)
+    return files.latest_restorable(checkpoints, runs, listing)
 
 
 RESTORE_COMPARISON_SQL = f"""{_LEVELS},
@@ -252,8 +260,8 @@ RESTORE_COMPARISON_SQL = f"""{_LEVELS},
 
 def upgrade_state_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each restored run's operators differ from those it started from."""
-    runs = JOB_RUNS.read(spark, data_dir)
-    return lineage.compare_restores(CHECKPOINT_META.read(spark, data_dir), runs)
+    checkpoints = CHECKPOINT_META.read(spark, data_dir, skip=_NOT_FOR_SIZES)
+    return lineage.compare_restores(checkpoints, JOB_RUNS.read(spark, data_dir))
 
 
 RESTORE_ROOTS_SQL = """
@@ -296,7 +304,7 @@ FILE_SHARING_GROUPS_SQL = f"""{_LEVELS},
 
 def shared_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of runs that share state files and so must be moved or deleted together."""
-    return lineage.file_sharing_groups(CHECKPOINT_META.read(spark, data_dir))
+    return lineage.file_sharing_groups(CHECKPOINT_META.read(spark, data_dir, skip=_NOT_FOR_FILES))
 
 
 RESTORE_COSTS_SQL = """

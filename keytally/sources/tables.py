@@ -1,10 +1,11 @@
 """The standard tables and their declared schemas. Nothing is inferred from the files."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 RECORD_SCHEMA = "seq BIGINT, key STRING, value INT, ts_ms BIGINT, arrival_ms BIGINT"
 
@@ -62,6 +63,15 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return null_row(spark, schema).limit(0)
 
 
+def _without(data_type: DataType, names: Collection[str]) -> DataType:
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_without(data_type.elementType, names))
+    if isinstance(data_type, StructType):
+        kept = (field for field in data_type if field.name not in names)
+        return StructType([StructField(f.name, _without(f.dataType, names)) for f in kept])
+    return data_type
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet file or folder called ``<name>.parquet`` in a data folder."""
@@ -73,9 +83,13 @@ class Table:
         """Where the table lies in ``data_dir``."""
         return f"{data_dir}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table's rows."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+    def read(self, spark: SparkSession, data_dir: str, skip: Collection[str] = ()) -> DataFrame:
+        """The table's rows, without the fields named in ``skip`` at any depth.
+
+        Spark leaves unused columns unread by itself, but not fields within lists within lists.
+        """
+        schema = _without(StructType.fromDDL(self.schema), skip) if skip else self.schema
+        return spark.read.schema(schema).parquet(self.path(data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's rows as a stream, in no particular order."""

@@ -55,6 +55,13 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "partial_sum" in plan
 
 
+def test_size_audits_leave_the_file_paths_unread(spark, plan_of):
+    with scoped_conf(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = plan_of(checkpoints.operator_state_sizes)
+    assert "size_bytes:bigint" in plan
+    assert "file_path" not in plan
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, capsys):
     tiny_partitions = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
