@@ -9,6 +9,7 @@ work is spread: any cuts give the same result.
 
 import json
 import math
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -175,8 +176,8 @@ def _find_cuts(positions: DataFrame, order: Sequence[str]) -> list[Row]:
     min_rows = int(spark.conf.get(MIN_BLOCK_ROWS_CONF, str(DEFAULT_MIN_BLOCK_ROWS)))
     if estimated_bytes(positions) < _FEW_BLOCKS * min_rows * _ROW_BYTES:
         return []
-    row_count = positions.count()
-    most_blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(spark), _MAX_BLOCKS)
+    row_count, partitions = positions.count(), shuffle_partitions(spark)
+    most_blocks = min(_BLOCKS_PER_PARTITION * partitions, _MAX_BLOCKS)
     block_rows = max(min_rows, math.ceil(row_count / most_blocks))
     if row_count <= block_rows:
         return []
@@ -189,7 +190,11 @@ def _find_cuts(positions: DataFrame, order: Sequence[str]) -> list[Row]:
         .drop("_rank")
         .collect()
     )
-    return sorted(cuts, key=lambda cut: [(field is not None, field) for field in cut])
+    # Cutting a key costs a second pass over it, which pays only if it outweighs an average task.
+    cuts_per_key = Counter(cut[_KEY_HASH] for cut in cuts)
+    blocks_per_task = row_count / partitions / block_rows
+    worthwhile = (cut for cut in cuts if cuts_per_key[cut[_KEY_HASH]] >= blocks_per_task)
+    return sorted(worthwhile, key=lambda cut: [(field is not None, field) for field in cut])
 
 
 def _number_blocks(

@@ -10,7 +10,7 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 MIDNIGHT_MS = STOP_MS + 12 * HOUR_MS
 BERLIN_CLOCK_CHANGE_MS = STOP_MS - 11 * HOUR_MS
 
-KEYS = ["hot"] * 5 + [None, "", "null", "Hot", "hot ", "a,b)", "café", "café", "x\ny"]
+KEYS = ["hot"] * 5 + [None] * 4 + ["", "null", "Hot", "hot ", "a,b)", "café", "café", "x\ny"]
 VALUES = [None, 0, 1, 1, 2, 3, 7, 10, -20, 30, -1, INT_MIN, INT_MAX]
 ARRIVAL_ANCHORS = [-DAY_MS, 0, BERLIN_CLOCK_CHANGE_MS, STOP_MS, STOP_MS + HOUR_MS, MIDNIGHT_MS]
 ARRIVAL_OFFSETS = [-10_000, -5_001, -5_000, -1, 0, 0, 1, 120, 4_999, 5_000, 5_001, 10_000, 20_000]
@@ -109,7 +109,8 @@ def odd_checkpoints(chance: random.Random) -> list[tuple]:
 
         return checkpoint_id, run_id, STOP_MS + chance.randrange(5), some(operator, 4)
 
-    return [checkpoint(checkpoint_id, chance.randrange(40)) for checkpoint_id in range(160)]
+    run_ids = [*range(40), *[7] * 20]
+    return [checkpoint(checkpoint_id, chance.choice(run_ids)) for checkpoint_id in range(160)]
 
 
 def odd_listing(chance: random.Random) -> list[tuple]:
