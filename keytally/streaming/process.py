@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,7 +18,8 @@ from keytally.session import send_code_with_tasks
 from keytally.streaming.clock import EARLIEST_DUE_MS, held_until
 
 # How many Arrow batches a task gathers before it merges the rows of one key and millisecond.
-_BATCHES_PER_MERGE = 100
+_BATCHES_AT_ONCE = 100
+_CLOCK = "_clock_ms"
 
 
 def process_stream_by_key(feed: DataFrame, process: KeyedProcess) -> DataFrame:
@@ -28,8 +30,7 @@ def process_stream_by_key(feed: DataFrame, process: KeyedProcess) -> DataFrame:
     that share before the shuffle; without it, bound it with the feed's ``files_per_batch``.
     """
     send_code_with_tasks()
-    if amounts := process.combine():
-        feed = _merge_within_tasks(feed, amounts)
+    feed = _prepare_within_tasks(feed, process.combine())
     record_schema = to_arrow_schema(feed.schema)
     state_fields = StructType.fromDDL(process.state_schema).names
     output_fields = StructType.fromDDL(process.output_schema).names
@@ -40,8 +41,11 @@ def process_stream_by_key(feed: DataFrame, process: KeyedProcess) -> DataFrame:
         values, timers = saved.getOption or (None, ())
         state = None if values is None else dict(zip(state_fields, values))
         context = KeyContext(key[0], process.lag_ms, state, timers)
-        records = () if saved.hasTimedOut else _in_arrival_order(frames, record_schema)
-        now_ms = saved.getCurrentWatermarkMs() or -math.inf
+        records, now_ms = (), saved.getCurrentWatermarkMs() or -math.inf
+        if not saved.hasTimedOut:
+            table = _as_table(frames, record_schema)
+            records = _in_arrival_order(table.drop_columns(_CLOCK))
+            now_ms = max(now_ms, pc.max(table[_CLOCK]).as_py())
         for chunk in chunks(handle(process, context, records, now_ms)):
             yield pd.DataFrame(chunk, columns=output_fields, dtype=object)
 
@@ -64,24 +68,40 @@ def process_stream_by_key(feed: DataFrame, process: KeyedProcess) -> DataFrame:
     )
 
 
-def _in_arrival_order(frames: Iterator[pd.DataFrame], schema: pa.Schema) -> Iterator[Fields]:
-    """One key's records. Going through Arrow turns pandas' NaN back into None."""
-    batches = (pa.RecordBatch.from_pandas(frame, schema, nthreads=1) for frame in frames)
-    table = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in ARRIVAL_ORDER])
-    for batch in table.to_batches(CHUNK_ROWS):
+def _as_table(frames: Iterator[pd.DataFrame], schema: pa.Schema) -> pa.Table:
+    """One key's rows. Going back to Arrow turns pandas' NaN into null again."""
+
+    def as_batch(frame: pd.DataFrame) -> pa.RecordBatch:
+        columns = [pa.array(frame[f.name].to_numpy(), f.type, from_pandas=True) for f in schema]
+        return pa.record_batch(columns, schema=schema)
+
+    return pa.Table.from_batches(map(as_batch, frames))
+
+
+def _in_arrival_order(records: pa.Table) -> Iterator[Fields]:
+    ordered = records.sort_by([(name, "ascending") for name in ARRIVAL_ORDER])
+    for batch in ordered.to_batches(CHUNK_ROWS):
         yield from batch.to_pylist()
 
 
-def _merge_within_tasks(feed: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
-    """Sum ``amounts`` per key and millisecond without a shuffle, and so without any state."""
+def _prepare_within_tasks(feed: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    """Before the shuffle: sum any ``amounts`` per key and millisecond, and note the clock.
+
+    Spark's watermark is a micro-batch behind. The latest arrival that a task has seen lets most
+    timers fire with their key's records, which saves storing them and waking the key again.
+    """
     sums = [("seq", "min"), *((name, "sum") for name in amounts)]
-    columns = (or_zero(F.when(is_record(), value)).alias(name) for name, value in amounts.items())
-    entries = feed.select("key", "arrival_ms", "seq", *columns)
+    if merging := bool(amounts):
+        columns = (or_zero(F.when(is_record(), part)).alias(name) for name, part in amounts.items())
+        feed = feed.select("key", "arrival_ms", "seq", *columns)
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for buffer in chunks(batches, _BATCHES_PER_MERGE):
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for buffer in chunks(batches, _BATCHES_AT_ONCE):
             table = pa.Table.from_batches(buffer)
-            merged = table.group_by(["key", "arrival_ms"], use_threads=False).aggregate(sums)
-            yield from merged.rename_columns(table.schema.names).to_batches(CHUNK_ROWS)
+            if merging:
+                groups = table.group_by(["key", "arrival_ms"], use_threads=False)
+                table = groups.aggregate(sums).rename_columns(table.schema.names)
+            clock = pa.repeat(pc.max(table["arrival_ms"]), table.num_rows)
+            yield from table.append_column(_CLOCK, clock).to_batches(CHUNK_ROWS)
 
-    return entries.mapInArrow(merge, entries.schema)
+    return feed.mapInArrow(prepare, feed.withColumn(_CLOCK, F.col("arrival_ms")).schema)

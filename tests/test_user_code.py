@@ -1,9 +1,14 @@
 """A caller's own record function and keyed process."""
 
+import random
+from dataclasses import replace
+
 from keytally.jobs.timers import run_keyed_process
 from keytally.operators.mapping import map_records
 from keytally.operators.process import KeyedProcess, process_by_key
 from keytally.plans.user_code import FlushAfterDelay
+from keytally.sources.feed import END_OF_TIME_MS
+from tests.odd_tables import odd_records
 from tests.support import (
     QUICK,
     TIMER_FIRINGS,
@@ -74,3 +79,13 @@ def test_a_timer_waits_for_its_whole_millisecond_then_frees_the_state(spark, fee
     emitted = table_rows(output, "emitted", "at_ms", "kind", "records", "total")
     assert emitted == [(0, "open", 0, 0), (5_000, "flush", 3, 7)]
     assert state_rows(spark, QUICK.checkpoint_for(output)) == 0
+
+
+def test_a_stream_in_many_small_pieces_equals_the_stored_records(spark, feed, output):
+    records = frame(spark, odd_records(random.Random(2), 1_500))
+    feed.land(records, files=9, complete_before_ms=END_OF_TIME_MS)
+    settings = replace(QUICK, spark_conf={"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    stream = replace(feed, files_per_batch=3).stream()
+    run_keyed_process(stream, output, settings, process=FlushAfterDelay())
+    expected = process_by_key(records, FlushAfterDelay())
+    assert table_rows(output, "emitted", *expected.columns) == sorted_rows(expected)
