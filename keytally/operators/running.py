@@ -2,9 +2,9 @@
 
 A plain ``Window.partitionBy(key)`` sorts all of a key's rows in one task. Here a sample finds the
 keys that are too large for that and cuts each into blocks of consecutive rows. Every block is
-windowed on its own, and a small table of block summaries carries the earlier blocks into it. The
-rows are shuffled once, as they are for the plain window. The sample decides only how evenly the
-work is spread: any cuts give the same result.
+windowed on its own, and a small table of block summaries carries the earlier blocks into it. For
+one pass the rows are shuffled once, as they are for the plain window. The sample decides only how
+evenly the work is spread: any cuts give the same result.
 """
 
 import json
