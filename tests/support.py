@@ -122,3 +122,11 @@ def folder_contents(folder: str) -> dict[Path, bytes]:
 def state_rows(spark: SparkSession, checkpoint: str, operator_id: int = 0) -> int:
     """How many rows a stateful operator holds in a checkpoint."""
     return spark.read.load(checkpoint, "statestore", operatorId=operator_id).count()
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as if every executor had been lost."""
+    env = spark._jsc.sc().env()
+    env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+    for rdd_id in list(spark._jsc.getPersistentRDDs()):
+        env.blockManager().master().removeRdd(rdd_id, True)

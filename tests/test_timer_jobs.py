@@ -16,6 +16,7 @@ from tests.support import (
     TIMER_FIRINGS,
     TIMER_RECORDS,
     land,
+    lose_executor_data,
     sorted_rows,
     table_rows,
     text_lines,
@@ -33,6 +34,14 @@ def test_firings_depend_on_neither_batching_nor_faults(feed, output, files_per_b
     assert firings == sorted(firing[:3] for firing in TIMER_FIRINGS)
 
 
+def test_firings_are_recomputed_alike_after_executors_are_lost(spark, feed, output):
+    land(feed, TIMER_RECORDS[:4], TIMER_RECORDS[4:])
+    forgetful = replace(QUICK, on_write=lambda *_: lose_executor_data(spark))
+    timers.clear_totals_on_timer(feed.stream(), output, forgetful)
+    cleared = table_rows(output, "cleared", "fire_ms", "cleared")
+    assert cleared == [(fire_ms, amount) for _, fire_ms, _, amount in TIMER_FIRINGS[:3]]
+
+
 def test_a_silent_keys_timer_fires_when_other_keys_move_the_clock_past_it(feed, output):
     land(feed, [(1, "a", 1, 0, 0), (2, "b", 2, 0, 0), (3, "c", 4, 0, 5_000)])
     land(feed, [(4, "b", 8, 0, 5_000), (5, "c", 0, 0, 5_001)])

@@ -15,6 +15,7 @@ from tests.support import (
     folder_contents,
     frame,
     land,
+    lose_executor_data,
     sorted_rows,
     state_rows,
     table_rows,
@@ -32,9 +33,9 @@ def test_both_outputs_and_the_state_survive_a_fault_after_any_write(feed, output
     assert side == [("00:00:01", 1), ("00:00:02", 3)]
 
 
-def test_losing_a_batchs_cache_with_its_executors_counts_nothing_twice(spark, feed, output):
+def test_losing_executors_between_two_writes_counts_nothing_twice(spark, feed, output):
     land(feed, [(1, "k", 1, 0, 1)], [(2, "k", 2, 0, 2)], [(3, "k", 4, 0, 3)])
-    forgetful = replace(QUICK, on_write=lambda *_: spark.catalog.clearCache())
+    forgetful = replace(QUICK, on_write=lambda *_: lose_executor_data(spark))
     totals.print_totals_with_side_output(feed.stream(), output, forgetful)
     assert table_rows(output, "sum-output", "total") == [(1,), (3,), (7,)]
     assert sorted_rows(saved_totals(spark, QUICK.checkpoint_for(output)), "total") == [(7,)]
