@@ -54,6 +54,12 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[is_edge[:-1]], reach[is_edge[1:]]
 
 
+def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of ``size`` positions lie in at least one of the half-open spans."""
+    edges = np.concatenate([[0], np.column_stack(merge_spans(starts, ends)).ravel(), [size]])
+    return np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))
+
+
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of an Arrow array of strings or binaries without nulls, and their offsets."""
     wide = strings.cast(pa.large_binary())

@@ -45,9 +45,9 @@ def text_chunks(
             yield batch[rows]
 
 
-def arrow_schema(ddl: str) -> pa.Schema:
-    """The Arrow form of a Spark schema."""
-    return to_arrow_schema(StructType.fromDDL(ddl))
+def arrow_table(**columns: np.ndarray | pa.Array | pa.ChunkedArray) -> pa.Table:
+    """A table of the named columns."""
+    return pa.table(columns)
 
 
 def map_batches(
@@ -57,7 +57,7 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name, in any array form."""
     send_code_with_tasks()
-    result_schema = arrow_schema(schema)
+    result_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):

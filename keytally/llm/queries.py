@@ -3,16 +3,86 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keytally.llm.chats import format_chats
+from keytally.llm.decontamination import flag_contamination
+from keytally.llm.near_duplicates import near_duplicate_classes
 from keytally.llm.personal_data import RECOGNIZERS, find_personal_data
 from keytally.llm.piece_model import load_piece_model
 from keytally.llm.pieces import encode_documents
-from keytally.llm.tables import DOCUMENTS, tokenizer_file
+from keytally.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
+from keytally.llm.quality_rules import judge_quality, learn_references
+from keytally.llm.repeats import remove_repeats
+from keytally.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, LABELS, PAGES, tokenizer_file
 from keytally.llm.token_files import read_token_files, write_token_files
+from keytally.llm.url_filters import UrlRule, judge_urls, title_word_counts
 from keytally.storage import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
+
+def _is_held_out() -> Column:
+    """A fixed quarter of all documents, whose labels are kept back for measuring accuracy."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def standard_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality model of a data folder, fitted without the held-out labels."""
+    labels = LABELS.read(spark, data_dir).where(~_is_held_out())
+    return fit_quality_model(DOCUMENTS.read(spark, data_dir), labels)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds a copy of a benchmark item, and of which."""
+    return flag_contamination(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality score, and whether its label was kept from the model."""
+    scored = score_quality(DOCUMENTS.read(spark, data_dir), standard_quality_model(spark, data_dir))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, its distance from its language, and whether the rules keep it."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    return judge_quality(docs, learn_references(docs))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document an earlier one already has, and a digest of what remains."""
+    return remove_repeats(DOCUMENTS.read(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies."""
+    return near_duplicate_classes(DOCUMENTS.read(spark, data_dir))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations that are no snapshot of a longer one, rendered for training."""
+    return format_chats(CONVERSATIONS.read(spark, data_dir))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by a rule or else by the words in its URL."""
+    pages = PAGES.read(spark, data_dir)
+    return judge_urls(pages, URL_RULES, title_word_counts(pages))
+
 
 def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum as read back."""

@@ -1,0 +1,98 @@
+"""Counts that describe the form of texts, for many texts at once."""
+
+import unicodedata
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from keytally.llm.arrays import (
+    GOLDEN,
+    covered,
+    flat_bytes,
+    offsets_of,
+    ranges,
+    row_numbers,
+    run_offsets,
+)
+from keytally.llm.words import WHITE_SPACE, Words
+
+CHARACTER_CLASSES = (
+    "lower",
+    "upper",
+    "uncased",
+    "digit",
+    "space",
+    "newline",
+    "stop",
+    "punctuation",
+    "symbol",
+    "other",
+)
+
+# Single characters first; any other goes by its Unicode category, or that category's first letter.
+_CLASS_OF = {
+    **dict.fromkeys(WHITE_SPACE.decode(), "space"),
+    **dict.fromkeys("#*$%&|<>", "symbol"),
+    **dict.fromkeys(".,", "stop"),
+    "\n": "newline",
+}
+_CLASS_OF_CATEGORY = {
+    "Ll": "lower",
+    "Lu": "upper",
+    "L": "uncased",
+    "M": "uncased",
+    "N": "digit",
+    "P": "punctuation",
+}
+
+
+def _class_number(char: str) -> int:
+    category = unicodedata.category(char)
+    general = _CLASS_OF_CATEGORY.get(category) or _CLASS_OF_CATEGORY.get(category[0], "other")
+    return CHARACTER_CLASSES.index(_CLASS_OF.get(char, general))
+
+
+def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each row of a flat array of integers or flags."""
+    return np.diff(offsets_of(values)[offsets])
+
+
+def character_counts(texts: pa.Array) -> np.ndarray:
+    """A row per text with its number of code points in each of ``CHARACTER_CLASSES``."""
+    joined = flat_bytes(texts)[0].tobytes().decode()
+    points = np.frombuffer(joined.encode("utf-32-le"), dtype="<u4")
+    present = np.flatnonzero(np.bincount(points))
+    class_of = np.zeros(points.max(initial=0) + 1, dtype=np.uint8)
+    class_of[present] = [_class_number(chr(point)) for point in present]
+    width = len(CHARACTER_CLASSES)
+    cells = np.repeat(np.arange(len(texts)) * width, pc.utf8_length(texts).to_numpy())
+    cells += class_of[points]
+    return np.bincount(cells, minlength=len(texts) * width).reshape(-1, width)
+
+
+def line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of lines with a word, and how many of them equal an earlier line."""
+    split = pc.split_pattern(texts, "\n")
+    has_word = pc.match_substring_regex(split.flatten(), r"[^\x20\x09-\x0D]")
+    text = pc.list_parent_indices(split).filter(has_word).to_numpy()
+    line = pc.dictionary_encode(split.flatten().filter(has_word)).indices.to_numpy()
+    lines = np.bincount(text, minlength=len(texts))
+    return lines, lines - np.bincount(np.unique(text << 32 | line) >> 32, minlength=len(texts))
+
+
+def uses_in_row(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each element of a flat array of hashes, how often its row holds it."""
+    keys = hashes + row_numbers(offsets).view(np.uint64) * GOLDEN
+    order = np.argsort(keys)
+    sizes = np.diff(run_offsets(keys[order]))
+    uses = np.empty(len(keys), dtype=np.int64)
+    uses[order] = np.repeat(sizes, sizes)
+    return uses
+
+
+def words_in_repeats(words: Words, window: int) -> np.ndarray:
+    """Each text's number of words within ``window`` consecutive ones that it has twice or more."""
+    grams, offsets = words.ngrams(window)
+    starts = ranges(words.offsets[:-1], np.diff(offsets))[uses_in_row(grams, offsets) > 1]
+    return row_sums(covered(len(words.hashes), starts, starts + window), words.offsets)
