@@ -146,7 +146,7 @@ def write_token_files(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         encode = text_encoder(tokenizer_json, by_words)
-        for chunk in text_chunks(batches, LOOKUP_BYTES):
+        for chunk in text_chunks(batches, min(LOOKUP_BYTES, shard_tokens)):
             ids, offsets = flat_values(encode(chunk["text"]))
             ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
             yield chunk["doc_id"].to_numpy().copy(), np.diff(offsets) + 1, ended
