@@ -138,19 +138,16 @@ class PieceModel:
         """The text of each list of ids. A byte that is no part of a character becomes U+FFFD."""
         ids, offsets = flat_values(id_lists)
         data, byte_offsets = flat_bytes(self.surfaces.take(ids))
-        text_offsets = byte_offsets[offsets]
+
+        # A control id prints nothing, but the bytes on either side of it make no character.
+        cuts = np.union1d(offsets, np.flatnonzero(byte_offsets[1:] == byte_offsets[:-1]))
+        data, cut_offsets = flat_bytes(_as_text(binary_array(data, byte_offsets[cuts])))
+        texts = binary_array(data, cut_offsets[np.searchsorted(cuts, offsets)]).view(pa.string())
 
         # The first piece that prints anything loses the space that encoding put before the text.
-        padded = np.flatnonzero(np.diff(text_offsets))
-        first = np.searchsorted(byte_offsets, text_offsets[padded], side="right") - 1
-        spaces = text_offsets[padded[self.starts_word[ids[first]]]]
-        text_offsets = text_offsets - np.searchsorted(spaces, text_offsets)
-        texts = binary_array(np.delete(data, spaces), text_offsets)
-        try:
-            return texts.cast(pa.string())
-        except pa.ArrowInvalid:
-            escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
-            return pa.array([_ESCAPED_BYTE.sub("\ufffd", text) for text in escaped], pa.string())
+        first = np.searchsorted(byte_offsets, byte_offsets[offsets[:-1]], side="right") - 1
+        is_padded = self.starts_word[np.append(ids, self.end_id)[first]]
+        return pc.if_else(is_padded, pc.utf8_slice_codeunits(texts, 1), texts)
 
 
 def load_piece_model(path: str) -> PieceModel:
@@ -181,6 +178,14 @@ def load_piece_model(path: str) -> PieceModel:
     )
 
 
+def _as_text(binaries: pa.Array) -> pa.Array:
+    try:
+        return binaries.cast(pa.string())
+    except pa.ArrowInvalid:
+        escaped = (data.decode(errors="surrogateescape") for data in binaries.to_pylist())
+        return pa.array([_ESCAPED_BYTE.sub("\ufffd", text) for text in escaped], pa.string())
+
+
 def _surface(proto: ModelProto, piece: ModelProto.SentencePiece) -> bytes:
     """What decoding prints for a piece."""
     if piece.type == piece.BYTE:
