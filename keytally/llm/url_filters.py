@@ -127,8 +127,13 @@ def segment_names(names: DataFrame, vocabulary: DataFrame, total_uses: int) -> D
 def _host_words(
     hosts: DataFrame, vocabulary: DataFrame, spam_words: Sequence[str], folder: str
 ) -> DataFrame:
-    """Each ``host`` that has letters, with its ``host_words`` in order."""
-    vocabulary = save_step(vocabulary.select("word", "uses"), folder)
+    """Each ``host`` that has letters, with its ``host_words`` in order.
+
+    Labels with hyphens spell out their words, which therefore join the vocabulary.
+    """
+    labels = hosts.select(F.explode(F.split("host", r"\.")).alias("text"))
+    spelled = word_counts(labels.where(F.col("text").contains("-")))
+    vocabulary = save_step(vocabulary.select("word", "uses").union(spelled), folder)
     total = (vocabulary.agg(F.sum("uses")).first()[0] or 0) + round(1 / _SPAM_WORD_SHARE)
     spam = hosts.sparkSession.range(1).select(
         F.explode(F.lit(list(spam_words)).cast("array<string>")).alias("word"),
