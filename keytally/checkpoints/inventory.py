@@ -3,7 +3,6 @@
 import io
 import zipfile
 from collections.abc import Sequence
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,12 +10,17 @@ from pyspark.sql import functions as F
 
 from keytally.functions.records import total_of
 from keytally.session import send_code_with_tasks
-from keytally.sources.tables import empty_table
-from keytally.storage import exists, qualified
+
+# Spark numbers its operators from 0.
+CARRIED_OPERATOR_ID = -1
 
 # Spark's layout: <checkpoint>/state/<operator>/<shard>[/<store>][/SSTs]/<file>. A version is saved
 # as a snapshot or as the changes since the one before, in files that begin with its number.
 _STATE_FILE = r"^(.*)/state/(\d+)/(\d+)/(?:(?!SSTs/)([^/]+)/)?(?:SSTs/)?([^/]+)$"
+_OPERATOR_METADATA = r"^(.*)/state/(\d+)/_metadata/"
+_COMMIT = r"^(.*)/commits/(\d+)$"
+_CARRIED_FILE = r"^(.*)/carried/(?:index|rows)/(\d+)(?:/[^/]+)?$"
+_CARRIED_INDEX = "tables ARRAY<STRUCT<batch_id: BIGINT>>"
 _KINDS = {
     "zip": "snapshot",
     "snapshot": "snapshot",
@@ -33,10 +37,59 @@ _STORE = (*_OPERATOR, "shard", "store")
 _FILE = ("kind", "file_name", "file_path", "size_bytes")
 
 
-def stored_state_files(spark: SparkSession, checkpoints: Sequence[str]) -> DataFrame:
-    """Every state file under ``checkpoints``. A file is opened only if ``content`` is selected."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = listing.load(list(checkpoints)).where(F.col("path").rlike(_STATE_FILE))
+def _listing(spark: SparkSession, checkpoints: Sequence[str]) -> DataFrame:
+    """The files of state and commits. A file is opened only if ``content`` is selected."""
+    folders = [f"{checkpoint}/{{state,carried,commits}}" for checkpoint in checkpoints]
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
+
+
+def _named(listing: DataFrame, pattern: str, number: str) -> DataFrame:
+    """The files that match a pattern, with its groups as ``checkpoint`` and ``number``."""
+    parts = {
+        "checkpoint": F.regexp_extract("path", pattern, 1),
+        number: F.regexp_extract("path", pattern, 2).try_cast("bigint"),
+    }
+    return listing.where(F.col("path").rlike(pattern)).withColumns(parts)
+
+
+def _committed(files: DataFrame, listing: DataFrame) -> DataFrame:
+    """Leave out the versions of batches that were never committed; batch ``n`` saves ``n + 1``."""
+    commits = _named(listing, _COMMIT, "batch_id").groupBy("checkpoint")
+    last = commits.agg((F.max("batch_id") + 1).alias("committed_version"))
+    return files.join(last, "checkpoint").where("version <= committed_version")
+
+
+def _carried_files(listing: DataFrame) -> DataFrame:
+    """Every file of carried rows, in the columns of state files and with its ``batch_id``."""
+    is_index = F.col("path").rlike(r"/carried/index/\d+$")
+    return _named(listing, _CARRIED_FILE, "batch_id").select(
+        "checkpoint",
+        F.lit(CARRIED_OPERATOR_ID).cast("bigint").alias("operator_id"),
+        F.lit(0).alias("shard"),
+        F.lit("carried").alias("store"),
+        "batch_id",
+        F.when(is_index, "index").otherwise("rows").alias("kind"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("path").alias("file_path"),
+        F.col("length").alias("size_bytes"),
+        "content",
+    )
+
+
+def _carried_versions(listing: DataFrame) -> DataFrame:
+    """For each committed ``version``, its index and the files of the tables that this names."""
+    files = _carried_files(listing)
+    indexes = files.where("kind = 'index'").withColumn("version", F.col("batch_id") + 1)
+    tables = F.from_json(F.col("content").cast("string"), _CARRIED_INDEX)["tables"]["batch_id"]
+    named = indexes.select("checkpoint", "version", F.explode(tables).alias("batch_id"))
+    rows = files.where("kind = 'rows'").join(named, ["checkpoint", "batch_id"])
+    columns = (*_STORE, "version", *_FILE)
+    return _committed(indexes.select(*columns).union(rows.select(*columns)), listing)
+
+
+def _state_files(listing: DataFrame) -> DataFrame:
+    """Every file of Spark's state stores."""
+    files = listing.where(F.col("path").rlike(_STATE_FILE))
     checkpoint, operator, shard, store, name = (
         F.regexp_extract("path", _STATE_FILE, group) for group in range(1, 6)
     )
@@ -45,8 +98,8 @@ def stored_state_files(spark: SparkSession, checkpoints: Sequence[str]) -> DataF
     version = F.when(kind != "sst", F.regexp_extract(name, r"^\d+", 0))
     return files.where(kind.isNotNull()).select(
         checkpoint.alias("checkpoint"),
-        operator.cast("bigint").alias("operator_id"),
-        shard.cast("int").alias("shard"),
+        operator.try_cast("bigint").alias("operator_id"),
+        shard.try_cast("int").alias("shard"),
         F.when(store == "", "default").otherwise(store).alias("store"),
         version.try_cast("bigint").alias("version"),
         kind.alias("kind"),
@@ -58,34 +111,44 @@ def stored_state_files(spark: SparkSession, checkpoints: Sequence[str]) -> DataF
 
 
 def version_files(spark: SparkSession, checkpoints: Sequence[str]) -> DataFrame:
-    """For each saved ``version`` of each shard, the files from which it would be restored.
+    """For each committed ``version`` of each shard, the files from which it would be restored.
 
     Those are the newest snapshot up to that version, the SST files named in that snapshot, and
-    the change files since.
+    the change files since. Carried rows, such as pending timers, count as one more operator.
     """
-    spans = _needed_spans(stored_state_files(spark, checkpoints))
+    listing = _listing(spark, checkpoints)
+    spans = _needed_spans(_state_files(listing), listing)
     version = F.explode(F.sequence("version", "needed_through")).alias("version")
-    return spans.select(*_STORE, version, *_FILE)
+    carried = _carried_versions(listing).drop("committed_version")
+    return spans.select(*_STORE, version, *_FILE).unionByName(carried)
 
 
 def stateful_operators(spark: SparkSession, checkpoints: Sequence[str]) -> DataFrame:
     """One row per stateful operator of each job, with the size of its state.
 
-    ``state_bytes`` is what a restore of the newest version reads, and ``largest_shard_bytes`` the
-    most that one task does. ``stored_bytes`` includes the older versions that are still kept.
+    ``state_bytes`` is what a restore of the newest committed version reads, and
+    ``largest_shard_bytes`` the most of that in one shard. ``stored_bytes`` includes every other
+    version that is still there. Carried rows count as one more operator, of a single shard.
     """
-    stored = stored_state_files(spark, checkpoints)
-    newest = _needed_spans(stored).where(F.col("needed_through") == F.col("newest_version"))
-    sizes = newest.select(*_STORE, "newest_version", "size_bytes").unionByName(
-        stored.select(*_STORE, F.col("size_bytes").alias("stored_bytes")), allowMissingColumns=True
+    listing = _listing(spark, checkpoints)
+    stored = _state_files(listing)
+    newest = _needed_spans(stored, listing).where("needed_through = newest_version")
+    carried = _carried_versions(listing).where("version = committed_version")
+    needed = newest.select(*_STORE, "newest_version", "size_bytes").union(
+        carried.select(*_STORE, "version", "size_bytes")
     )
+    stored_size = (*_STORE, F.col("size_bytes").alias("stored_bytes"))
+    everything = stored.select(*stored_size).union(_carried_files(listing).select(*stored_size))
+    sizes = needed.unionByName(everything, allowMissingColumns=True)
     shards = sizes.groupBy(*_OPERATOR, "shard").agg(
         F.max("newest_version").alias("version"),
         total_of("size_bytes").alias("state_bytes"),
         total_of("stored_bytes").alias("stored_bytes"),
     )
-    named = shards.join(_operator_names(spark, checkpoints), list(_OPERATOR), "left")
-    return named.groupBy(*_OPERATOR, "operator_name").agg(
+    named = shards.join(_operator_names(listing), list(_OPERATOR), "left")
+    is_carried = F.col("operator_id") == CARRIED_OPERATOR_ID
+    name = F.when(is_carried, "carriedRows").otherwise(F.col("operator_name"))
+    return named.groupBy(*_OPERATOR, name.alias("operator_name")).agg(
         F.count("*").alias("shards"),
         F.max("version").alias("version"),
         F.sum("state_bytes").alias("state_bytes"),
@@ -94,14 +157,14 @@ def stateful_operators(spark: SparkSession, checkpoints: Sequence[str]) -> DataF
     )
 
 
-def _needed_spans(stored: DataFrame) -> DataFrame:
+def _needed_spans(stored: DataFrame, listing: DataFrame) -> DataFrame:
     """Each file with the versions that need it, from ``version`` to ``needed_through``.
 
     A store keeps only a set number of recent versions, which bounds the windows.
     """
     is_snapshot = F.col("kind") == "snapshot"
     saves = stored.where(F.col("version").isNotNull()).select(*_STORE, "version", *_FILE)
-    files = saves.unionByName(_files_in_snapshots(stored.where(is_snapshot)))
+    files = _committed(saves.unionByName(_files_in_snapshots(stored.where(is_snapshot))), listing)
 
     store = Window.partitionBy(*_STORE)
     # Going from new to old, a file is superseded by the last snapshot passed on the way to it. A
@@ -146,11 +209,8 @@ def _metadata_entry(archive: Column) -> Column:
     return read_all(archive)
 
 
-def _operator_names(spark: SparkSession, checkpoints: Sequence[str]) -> DataFrame:
-    def names_in(checkpoint: str) -> DataFrame:
-        operators = spark.read.format("state-metadata").load(checkpoint)
-        return operators.select(F.lit(qualified(spark, checkpoint)), "operatorId", "operatorName")
-
-    none = empty_table(spark, "checkpoint STRING, operator_id BIGINT, operator_name STRING")
-    stateful = (path for path in checkpoints if exists(spark, f"{path}/state"))
-    return reduce(DataFrame.union, map(names_in, stateful), none).distinct()
+def _operator_names(listing: DataFrame) -> DataFrame:
+    """Each operator's name, from the JSON that follows a version line in its metadata."""
+    info = F.substring_index(F.trim(F.col("content").cast("string"), F.lit("\n")), "\n", -1)
+    name = F.get_json_object(info, "$.operatorInfo.operatorName").alias("operator_name")
+    return _named(listing, _OPERATOR_METADATA, "operator_id").select(*_OPERATOR, name).distinct()

@@ -38,21 +38,23 @@ def restore_costs(checkpoints: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def stop_bursts(runs: DataFrame, interval_ms: int = HOUR_MS) -> DataFrame:
-    """Per job with a run that ended: its ``stops``, and the most that fell within ``interval_ms``.
+def stop_bursts(stops: DataFrame, runs: DataFrame, interval_ms: int = HOUR_MS) -> DataFrame:
+    """Per named job that has failed: its ``stops`` by failure, and the most within ``interval_ms``.
 
     A failure-rate policy with that interval needs ``max_failures`` of at least ``most_stops`` to
-    have ridden them all out. ``burst_ended_ms`` is when the first such burst was complete.
+    have ridden them all out. ``burst_ended_ms`` is when the first such burst was complete. A stop
+    that was logged twice counts once.
     """
-    ended_ms, is_stop = F.col("ended_ms"), F.col("change") > 0
-    enters = F.struct(ended_ms.alias("at_ms"), F.lit(1).alias("change"))
-    leaves = F.struct((ended_ms + interval_ms + 1).alias("at_ms"), F.lit(-1).alias("change"))
-    changes = runs.dropna(subset=["job_name", "ended_ms"]).select(
-        "job_name", "run_id", F.inline(F.array(enters, leaves))
+    stopped_ms, is_stop = F.col("stopped_ms"), F.col("change") > 0
+    enters = F.struct(stopped_ms.alias("at_ms"), F.lit(1).alias("change"))
+    leaves = F.struct((stopped_ms + interval_ms + 1).alias("at_ms"), F.lit(-1).alias("change"))
+    failures = stops.where("reason = 'failed'").select("stop_id", "run_id", stopped_ms).distinct()
+    changes = failures.join(runs.where("job_name IS NOT NULL"), "run_id").select(
+        "job_name", "stop_id", F.inline(F.array(enters, leaves))
     )
     recent = running(
         changes,
-        ("at_ms", "change", "run_id"),
+        ("at_ms", "change", "stop_id"),
         {"recent_stops": sum_so_far(F.col("change"))},
         by=("job_name",),
     )

@@ -5,11 +5,12 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.functions.records import is_record
+from keytally.functions.records import KEY, is_record, or_zero
 from keytally.functions.text import without_scheme
-from keytally.storage import child_names, exists
-from keytally.streaming.runner import carried_folder
-from keytally.streaming.timers import PENDING_TIMER_SCHEMA
+from keytally.operators.joins import join_on_keys
+from keytally.storage import child_names, exists, read_text
+from keytally.streaming.carried import Carried, CarriedLayout
+from keytally.streaming.timers import TIMER_LAYOUT
 
 _SOURCE_ENTRY = "path STRING, timestamp BIGINT, batchId BIGINT"
 _COMPACT_SUFFIX = ".compact"
@@ -30,23 +31,39 @@ def has_unfinished_batch(spark: SparkSession, checkpoint: str) -> bool:
     return exists(spark, f"{checkpoint}/offsets/{0 if committed is None else committed + 1}")
 
 
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id under which a checkpoint's job writes."""
+    return json.loads(read_text(spark, f"{checkpoint}/metadata"))["id"]
+
+
 def saved_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Each ``key`` with its saved ``total`` and the state ``shard`` that holds it.
 
-    Works for every job whose state is an aggregation by key that begins with a sum.
+    Raises ValueError unless the job's state is an aggregation by key alone that begins with a sum.
     """
+    if not exists(spark, f"{checkpoint}/state"):
+        raise ValueError(f"{checkpoint} holds no sum per key")
     state = spark.read.format("statestore").load(checkpoint)
-    saved_sum = F.col("value")[state.schema["value"].dataType.names[0]]
-    total = F.coalesce(saved_sum, F.lit(0))
-    return state.select("key.key", total.alias("total"), F.col("partition_id").alias("shard"))
+    keys, values = (state.schema[part].dataType.names for part in ("key", "value"))
+    if keys != ["key"] or values[0] != "sum":
+        raise ValueError(f"{checkpoint} holds no sum per key, but {values} per {keys}")
+    total = or_zero("value.sum").alias("total")
+    return state.select("key.key", total, F.col("partition_id").alias("shard"))
+
+
+def saved_carried(spark: SparkSession, checkpoint: str, layout: CarriedLayout) -> Carried:
+    """The carried rows from which the job would resume."""
+    batch_id = last_committed_batch(spark, checkpoint)
+    return Carried(spark, checkpoint, 0 if batch_id is None else batch_id + 1, layout)
 
 
 def pending_timers(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The timers that the job's clock had not reached, each with its key's saved ``total``."""
-    batch_id = last_committed_batch(spark, checkpoint)
-    folders = [] if batch_id is None else [carried_folder(checkpoint, batch_id)]
-    timers = spark.read.schema(PENDING_TIMER_SCHEMA).parquet(*folders)
-    return timers.where(F.col("fire_ms") > F.col("now_ms")).drop("now_ms")
+    carried = saved_carried(spark, checkpoint, TIMER_LAYOUT)
+    ahead = carried.held().where(F.col("due_ms") > carried.clock_ms)
+    timers = ahead.select("key", "timer_ms", F.col("due_ms").alias("fire_ms")).distinct()
+    totals = carried.keyed().select("key", "total").hint("rebalance")
+    return join_on_keys(timers, totals, KEY, "inner")
 
 
 def committed_files(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -89,7 +106,7 @@ def _committed_source_logs(spark: SparkSession, checkpoint: str) -> list[str]:
     batch_id = last_committed_batch(spark, checkpoint)
     if batch_id is None:
         return []
-    offsets = spark.read.text(f"{checkpoint}/offsets/{batch_id}", wholetext=True).first().value
+    offsets = read_text(spark, f"{checkpoint}/offsets/{batch_id}")
     _version, _settings, first_source, *_ = offsets.splitlines()
     if first_source == _NO_OFFSET:
         return []

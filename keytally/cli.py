@@ -12,19 +12,29 @@ import threading
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import fields, replace
+from datetime import date
 from functools import partial
 from typing import Any, get_args
 
 from pyspark.sql import SparkSession
 
 from keytally.checkpoints import inventory, saved
-from keytally.functions.clock import HOURS_OF_DAY
+from keytally.functions.clock import END_OF_TIME_MS, HOURS_OF_DAY
 from keytally.functions.rules import VALUE_RULE
 from keytally.jobs import ingest, loads, monitoring, restatement, timers, totals, upgrades, windows
+from keytally.jobs.reorder import reorder_by_event_time
 from keytally.operators.timers import EVENT_TIMER
-from keytally.sources.feed import END_OF_TIME_MS, FeedFolder
-from keytally.sources.generators import STANDARD_COUNTERS, counter_stream
-from keytally.sources.tables import CHECKPOINT_SCHEMA, LINE_SCHEMA, RECORD_SCHEMA, stream_files
+from keytally.sinks.append import compact
+from keytally.sources.feed import FeedFolder
+from keytally.sources.generators import STANDARD_COUNTERS, counter_stream, counter_table
+from keytally.sources.tables import (
+    CHECKPOINT_SCHEMA,
+    LINE_SCHEMA,
+    PLAIN_RECORD_SCHEMA,
+    RECORD_SCHEMA,
+    STORED_FILE_SCHEMA,
+    stream_files,
+)
 from keytally.streaming.restart import NO_RESTART, FailureRate, FixedDelay, Unlimited
 from keytally.streaming.settings import Settings, cancelled, signalled
 
@@ -36,6 +46,8 @@ FEED_JOBS = {
     "rolling-sums": totals.append_rolling_sums,
     "totals-without-resends": totals.tally_without_resends,
     "timers": timers.append_firings,
+    "timer-log": timers.log_timers,
+    "reorder": reorder_by_event_time,
     "clear-on-timer": timers.clear_totals_on_timer,
     "keyed-process": timers.run_keyed_process,
     "period-totals": windows.publish_period_totals,
@@ -44,6 +56,8 @@ FEED_JOBS = {
     "continue-from-history": upgrades.continue_from_history,
     "upgrade-to-counting": upgrades.upgrade_to_counting_totals,
     "upgrade-to-midnight-reset": upgrades.upgrade_to_midnight_reset,
+    "upgrade-amount": upgrades.upgrade_amount,
+    "roll-back": upgrades.roll_back,
     "feed-health": monitoring.watch_feed_health,
     "hot-keys": monitoring.watch_hot_keys,
 }
@@ -61,6 +75,7 @@ STREAM_JOBS = {
     "ingest-and-print": (ingest.printing_ingest, RECORD_SCHEMA),
     "ingest-run-scoped": (ingest.run_scoped_ingest, RECORD_SCHEMA),
     "ingest-resumable": (ingest.resumable_ingest, RECORD_SCHEMA),
+    "ingest-plain": (ingest.plain_ingest, PLAIN_RECORD_SCHEMA),
     "export-lines": (loads.export_lines, RECORD_SCHEMA),
 }
 
@@ -70,7 +85,9 @@ BATCH_JOBS = {
     "quarantine": (loads.split_off_bad_records, RECORD_SCHEMA),
     "gate-deliveries": (loads.gate_deliveries, RECORD_SCHEMA),
     "daily-totals": (restatement.load_daily_totals, RECORD_SCHEMA),
+    "replay-clearing-timers": (loads.replay_clearing_timers, RECORD_SCHEMA),
     "list-checkpoints": (loads.list_checkpoints, CHECKPOINT_SCHEMA),
+    "relocate-checkpoints": (loads.relocate_checkpoints, CHECKPOINT_SCHEMA),
 }
 
 # Endless made-up feeds that a streaming job can take in place of a folder, to try it out.
@@ -97,10 +114,12 @@ _STRUCTURED = {"rule": VALUE_RULE, "timer": EVENT_TIMER, "cycle": HOURS_OF_DAY}
 # Options that are given by name or path, each with its form and the way to load it.
 _LOADED = {
     "history": ("TABLE", lambda spark, path: spark.read.schema(RECORD_SCHEMA).parquet(path)),
+    "stored": ("TABLE", lambda spark, path: spark.read.schema(STORED_FILE_SCHEMA).parquet(path)),
     "process": ("MODULE:CLASS", lambda _, name: pkgutil.resolve_name(name)()),
     "shape": ("MODULE:FUNCTION", lambda _, name: pkgutil.resolve_name(name)),
 }
 
+_PATH_FLAGS = ("--input", "--output")
 _FILES_PER_BATCH = 1_000
 
 
@@ -117,7 +136,9 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="keytally")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add_command(name: str, documented_by: Callable, run: Callable) -> ArgumentParser:
+    def add_command(
+        name: str, documented_by: Callable, run: Callable, paths: Sequence[str] = _PATH_FLAGS
+    ) -> ArgumentParser:
         text = inspect.getdoc(documented_by).replace("``", "")
         command = commands.add_parser(
             name,
@@ -125,8 +146,8 @@ def build_parser() -> ArgumentParser:
             description=text,
             formatter_class=RawDescriptionHelpFormatter,
         )
-        command.add_argument("--input", required=True, metavar="PATH")
-        command.add_argument("--output", required=True, metavar="PATH")
+        for flag in paths:
+            command.add_argument(flag, required=True, metavar="PATH")
         command.set_defaults(run=run)
         _add_options(command, documented_by)
         return command
@@ -141,6 +162,11 @@ def build_parser() -> ArgumentParser:
         add_command(name, job, partial(_run_batch_job, job, schema))
 
     add_command("merge-late", restatement.merge_late_records, _merge_late)
+    add_command("compact", compact, _compact, paths=["--table"])
+    generate = add_command("generate", _generate, _generate, paths=["--output"])
+    generate.add_argument("counter", choices=STANDARD_COUNTERS)
+    generate.add_argument("--records", type=int, required=True, metavar="N", help="per source")
+    generate.add_argument("--sources", type=int, default=1, metavar="N")
     land = add_command("land", _land, _land)
     land.add_argument("--files", type=int, metavar="N", help="how many files to write")
     land.add_argument("--complete-before-ms", type=int, metavar="N", help="end with a heartbeat")
@@ -154,7 +180,8 @@ def _run_stream_job(job: Callable, schema: str, spark: SparkSession, args: Names
     if args.input in GENERATED_INPUTS:
         feed = counter_stream(spark, GENERATED_INPUTS[args.input])
     elif args.command in FEED_JOBS:
-        feed = FeedFolder(spark, args.input, args.files_per_batch).stream()
+        folder = FeedFolder(spark, args.input, args.files_per_batch)
+        feed = folder if job.__annotations__["feed"] is FeedFolder else folder.stream()
     else:
         feed = stream_files(spark, args.input, schema, args.files_per_batch)
     options = _read_options(spark, job, args)
@@ -183,6 +210,16 @@ def _merge_late(spark: SparkSession, args: Namespace) -> None:
     job(spark, args.input, args.output, **_read_options(spark, job, args))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    compact(spark, args.table, **_read_options(spark, compact, args))
+
+
+def _generate(spark: SparkSession, args: Namespace) -> None:
+    """Write a table of counter records, as load for the other jobs."""
+    counter = STANDARD_COUNTERS[args.counter]
+    counter_table(spark, counter, args.records, args.sources).write.parquet(args.output)
+
+
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Add a table of records to a feed folder, as its next delivery."""
     records = spark.read.schema(RECORD_SCHEMA).parquet(args.input)
@@ -274,7 +311,8 @@ def _add_flag(
 ) -> None:
     """Add a flag for a value of a plain or optional type. Left out, it parses as None."""
     kind = next(iter(get_args(annotation)), annotation)
-    parsing = {"type": kind, "metavar": "TEXT" if kind is str else "N"}
+    parse = date.fromisoformat if kind is date else kind
+    parsing = {"type": parse, "metavar": {str: "TEXT", date: "YYYY-MM-DD"}.get(kind, "N")}
     group.add_argument(
         f"--{name.replace('_', '-')}",
         required=required,

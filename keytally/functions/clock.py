@@ -1,5 +1,6 @@
 """Arithmetic on epoch milliseconds. No result depends on the session's time zone."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -10,6 +11,11 @@ MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 
+# 9999-01-01. A heartbeat for this time ends a feed: everything that is pending falls due.
+END_OF_TIME_MS = 253_370_764_800_000
+# What the clock reads before anything has arrived.
+START_OF_TIME_MS = -END_OF_TIME_MS
+
 # How far the watermark trails the arrival clock unless a caller says otherwise.
 LAG_MS = 5_000
 
@@ -19,9 +25,31 @@ def floor_to(ms: Column, size_ms: Column | int) -> Column:
     return ms - F.pmod(ms, F.lit(size_ms))
 
 
+def is_on_the_clock(ms: Column) -> Column:
+    """Whether a time is there and within the years that a job's clock can show; never null."""
+    return F.coalesce(ms.between(START_OF_TIME_MS, END_OF_TIME_MS - 1), F.lit(False))
+
+
+def clamped(ms: Column) -> Column:
+    """The nearest time that a job's clock can show, and that so fits a timestamp."""
+    early, late = ms < START_OF_TIME_MS, ms > END_OF_TIME_MS
+    return F.when(early, START_OF_TIME_MS).when(late, END_OF_TIME_MS).otherwise(ms)
+
+
+def to_local(ms: Column, time_zone: str | None) -> Column:
+    """What a wall clock in ``time_zone`` shows at an instant, in milliseconds since its 1970."""
+    return _shifted(ms, time_zone, F.from_utc_timestamp)
+
+
+def _shifted(ms: Column, time_zone: str | None, shift: Callable[[Column, str], Column]) -> Column:
+    if time_zone in (None, "UTC"):
+        return ms
+    return ms + (F.unix_millis(shift(F.timestamp_millis(clamped(ms)), time_zone)) - clamped(ms))
+
+
 def utc_date(ms: Column) -> Column:
-    """The UTC date of an instant."""
-    return F.date_from_unix_date((floor_to(ms, DAY_MS) / DAY_MS).cast("int"))
+    """The UTC date of an instant; null if no date is that far off."""
+    return F.date_from_unix_date((floor_to(ms, DAY_MS) / DAY_MS).try_cast("int"))
 
 
 def arrival_day() -> Column:
@@ -89,14 +117,10 @@ class Cycle:
         return utc_date(self._to_local(ms))
 
     def _to_local(self, ms: Column) -> Column:
-        if not self.time_zone:
-            return ms
-        return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ms), self.time_zone))
+        return to_local(ms, self.time_zone)
 
     def _from_local(self, local_ms: Column) -> Column:
-        if not self.time_zone:
-            return local_ms
-        return F.unix_millis(F.to_utc_timestamp(F.timestamp_millis(local_ms), self.time_zone))
+        return _shifted(local_ms, self.time_zone, F.to_utc_timestamp)
 
 
 HOURS_OF_DAY = Cycle()

@@ -9,10 +9,14 @@ ARRIVAL_ORDER = ("arrival_ms", "seq")
 # An optional column that tells exact copies of a record apart, so that they can be split up.
 COPY = "_copy"
 
+# An optional column with the arrival time that a record had before it was stamped anew.
+RECEIVED = "_received_ms"
+
 
 def arrival_order(records: DataFrame) -> tuple[str, ...]:
     """The columns that put ``records`` in arrival order."""
-    return (*ARRIVAL_ORDER, COPY) if COPY in records.columns else ARRIVAL_ORDER
+    present = {*ARRIVAL_ORDER, *records.columns}
+    return tuple(name for name in ("arrival_ms", RECEIVED, "seq", COPY) if name in present)
 
 
 def arrival_position() -> Column:
@@ -30,6 +34,11 @@ def is_heartbeat() -> Column:
     return ~is_record() & F.col("arrival_ms").isNotNull()
 
 
+def has_content() -> Column:
+    """Whether a row of a feed is more than a heartbeat, even if it lacks a ``seq``."""
+    return is_record() | F.col("key").isNotNull() | F.col("value").isNotNull() | has_event_time()
+
+
 def has_event_time() -> Column:
     """Whether the sender gave the record a time."""
     return F.col("ts_ms").isNotNull()

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keytally.functions.records import has_content, is_record
 from keytally.functions.text import BAD_DATA_SPACED, fill
 
 
@@ -48,5 +49,23 @@ class RefuseMultiples(Rule):
         return fill(self.template, F.col("value"))
 
 
+@dataclass(frozen=True)
+class Numbered(Rule):
+    """Refuses a record without a ``seq``, and whatever the ``further`` rule does."""
+
+    further: Rule | None = None
+
+    def reason(self) -> Column:
+        return self._first(F.lit("no_seq"), self.further and self.further.reason())
+
+    def message(self) -> Column:
+        own = fill("Record (%s,%s) has no seq", F.col("key"), F.col("value"))
+        return self._first(own, self.further and self.further.message())
+
+    @staticmethod
+    def _first(own: Column, further: Column | None) -> Column:
+        return F.when(~is_record() & has_content(), own).otherwise(further)
+
+
 VALUE_RULE = RefuseMultiples()
 RECORD_RULE = RefuseMultiples(needs_event_time=True)

@@ -5,11 +5,13 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keytally.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
+from keytally.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, to_local
 
 # Output formats that readers of the text outputs match exactly: the line for a running total,
-# and the two spellings of the message for a bad record.
+# the two lines for a timer's firing, and the two spellings of the message for a bad record.
 TOTAL_LINE = "当前currentValue : %s"
+TIMER_LINE = "onTimer-->%s Watermark -->%s"
+TIMER_TOTAL_LINE = "onTimer--sumState_value :%s"
 BAD_DATA_SPACED = "Bad data [%s] ..."
 BAD_DATA_UNSPACED = "Bad data [%s]..."
 
@@ -45,24 +47,26 @@ def total_line(total: Column) -> Column:
     return fill(TOTAL_LINE, total)
 
 
-def stamp_text(ms: Column) -> Column:
-    """An instant in UTC as ``2024-10-27 12:00:00.12``: no trailing zeros, but always a fraction."""
+def stamp_text(ms: Column, time_zone: str = "UTC") -> Column:
+    """An instant as ``2024-10-27 12:00:00.12``: no trailing zeros, but always a fraction."""
+    ms = to_local(ms, time_zone)
     # A timestamp without a zone prints the same in every session; date_format would not.
     instant = F.timestamp_add("MILLISECOND", ms, F.lit("1970-01-01").cast("timestamp_ntz"))
     whole_second = F.pmod(ms, F.lit(SECOND_MS)) == 0
     return F.concat(instant.cast("string"), F.when(whole_second, ".0").otherwise(""))
 
 
-def time_of_day(ms: Column) -> Column:
-    """An instant in UTC as ``HH:mm:ss``."""
+def time_of_day(ms: Column, time_zone: str = "UTC") -> Column:
+    """An instant as ``HH:mm:ss``."""
+    ms = to_local(ms, time_zone)
     units_ms = pairwise((DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS))
     parts = (F.floor(F.pmod(ms, F.lit(larger)) / unit) for larger, unit in units_ms)
     return F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in parts))
 
 
-def stamped_line() -> Column:
+def stamped_line(time_zone: str = "UTC") -> Column:
     """A record as ``(key,value,stamp)``, stamped with its arrival time."""
-    return tuple_line(F.col("key"), F.col("value"), stamp_text(F.col("arrival_ms")))
+    return tuple_line(F.col("key"), F.col("value"), stamp_text(F.col("arrival_ms"), time_zone))
 
 
 def without_scheme(path: Column) -> Column:

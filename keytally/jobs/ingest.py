@@ -1,19 +1,22 @@
 """Validated ingest that neither loses nor repeats a record, wherever it fails.
 
 Every job takes a feed, an output folder and settings. The named jobs at the end are the standard
-pairings of a rule, a row shape and a way to recover.
+pairings of a rule, a row shape and a way to recover. A record without a ``seq`` is bad under any
+rule, except in ``plain_ingest``, whose records have none.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keytally.functions.records import is_record
-from keytally.functions.rules import RECORD_RULE, VALUE_RULE, RefuseMultiples, Rule
+from keytally.functions.records import has_content, is_record
+from keytally.functions.rules import RECORD_RULE, VALUE_RULE, Numbered, RefuseMultiples, Rule
 from keytally.functions.text import BAD_DATA_UNSPACED, stamp_text, stamped_line, tuple_line
 from keytally.operators.totals import running_totals
 from keytally.operators.validation import bad_records, good_records, require_good_records
+from keytally.sources.feed import stamped_now
 from keytally.streaming.balances import bring_forward, closing_balances, with_balances
 from keytally.streaming.restart import FailureRate, FixedDelay, Unlimited
 from keytally.streaming.runner import MicroBatch, run_stream
@@ -29,6 +32,9 @@ FAILURE_RATE_SETTINGS = Settings(restart=FailureRate())
 UNLIMITED_SETTINGS = Settings(restart=Unlimited(), interval_ms=2_000)
 RUN_SCOPED_SETTINGS = Settings(restart=Unlimited(), keep_checkpoint=False)
 
+# A record without a number comes last in its millisecond.
+_LAST_SEQ = 2**63 - 1
+
 
 def unchanged(records: DataFrame) -> DataFrame:
     """The shape that keeps records as they are."""
@@ -41,9 +47,10 @@ def with_line(records: DataFrame) -> DataFrame:
     return records.select("seq", "key", "value", line.alias("line"))
 
 
-def with_stamp(records: DataFrame) -> DataFrame:
+def with_stamp(records: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """The shape that replaces the times by ``stamped``, the arrival time as text."""
-    return records.select("seq", "key", "value", stamp_text(F.col("arrival_ms")).alias("stamped"))
+    stamped = stamp_text(F.col("arrival_ms"), time_zone)
+    return records.select("seq", "key", "value", stamped.alias("stamped"))
 
 
 def quarantining_ingest(
@@ -57,10 +64,10 @@ def quarantining_ingest(
     """Write good records to the table ``records`` and bad ones, explained, to ``quarantine``."""
 
     def write(batch: MicroBatch) -> None:
-        batch.append("records", shape(good_records(batch.rows, rule)))
-        batch.append("quarantine", bad_records(batch.rows, rule))
+        batch.append("records", shape(good_records(batch.rows, Numbered(rule))))
+        batch.append("quarantine", bad_records(batch.rows, Numbered(rule)))
 
-    run_stream(feed.where(is_record()), output, settings, write)
+    run_stream(feed.where(has_content()), output, settings, write)
 
 
 def strict_ingest(
@@ -78,10 +85,10 @@ def strict_ingest(
     """
 
     def write(batch: MicroBatch) -> None:
-        require_good_records(batch.rows, rule)
+        require_good_records(batch.rows, Numbered(rule))
         batch.append("records", shape(batch.rows))
 
-    run_stream(feed.where(is_record()), output, settings, write)
+    run_stream(feed.where(has_content()), output, settings, write)
 
 
 def feed_ending_ingest(
@@ -92,17 +99,24 @@ def feed_ending_ingest(
     Writes the table ``records``, their text to ``lines``, and to ``log`` the message for each
     record that ended its key's feed.
     """
-    judged = feed.where(is_record()).withColumn("faults", rule.is_bad().cast("bigint"))
+    rule = Numbered(rule)
+    judged = feed.where(has_content()).withColumns(
+        {
+            "faults": rule.is_bad().cast("bigint"),
+            "message": F.when(rule.is_bad(), rule.message()),
+            "seq": F.coalesce("seq", F.lit(_LAST_SEQ)),
+        }
+    )
 
     def write(batch: MicroBatch) -> None:
         entries = bring_forward(batch, amount="faults")
         counted = running_totals(entries, amount="faults")
         had_no_fault_before = F.col("total") == F.col("faults")
         live = batch.cache(counted.where(is_record() & had_no_fault_before))
-        delivered = with_line(good_records(live, rule))
+        delivered = with_line(live.where("faults = 0"))
         batch.append("records", delivered)
         batch.print_lines("lines", delivered, F.col("line"))
-        batch.print_lines("log", bad_records(live, rule), F.col("message"))
+        batch.print_lines("log", live.where("faults > 0"), F.col("message"))
 
     stream = with_balances(judged, closing_balances(judged, amount="faults"))
     run_stream(stream, output, settings, write, "update")
@@ -114,13 +128,15 @@ def printing_ingest(
     settings: Settings = UNLIMITED_SETTINGS,
     *,
     rule: Rule = REFUSE_TENS,
+    time_zone: str = "UTC",
 ) -> None:
     """Print stamped records and bad-record messages to one text output, restarting without limit.
 
     The text goes to ``lines``. The table ``printed`` says which record each line stands for.
     """
-    line = F.when(rule.is_bad(), rule.message()).otherwise(stamped_line())
-    printed = feed.where(is_record()).select(
+    rule = Numbered(rule)
+    line = F.when(rule.is_bad(), rule.message()).otherwise(stamped_line(time_zone))
+    printed = feed.where(has_content()).select(
         "seq", rule.is_bad().alias("is_bad"), line.alias("line")
     )
 
@@ -148,9 +164,11 @@ def failure_rate_ingest(
     settings: Settings = FAILURE_RATE_SETTINGS,
     *,
     rule: Rule = REFUSE_TENS,
+    time_zone: str = "UTC",
 ) -> None:
     """Ingest stamped records, restarting for as long as failures stay within a rate limit."""
-    quarantining_ingest(feed, output, settings, rule=rule, shape=with_stamp)
+    shape = partial(with_stamp, time_zone=time_zone)
+    quarantining_ingest(feed, output, settings, rule=rule, shape=shape)
 
 
 def run_scoped_ingest(
@@ -159,12 +177,14 @@ def run_scoped_ingest(
     settings: Settings = RUN_SCOPED_SETTINGS,
     *,
     rule: Rule = REFUSE_THIRTIES,
+    time_zone: str = "UTC",
 ) -> None:
-    """Ingest stamped records from the feed's start in every run; give each run its own output.
+    """Ingest stamped records from the feed's start in every run, into an unused output.
 
     Saved progress serves the restarts within a run and is discarded when the run ends.
     """
-    quarantining_ingest(feed, output, settings, rule=rule, shape=with_stamp)
+    shape = partial(with_stamp, time_zone=time_zone)
+    quarantining_ingest(feed, output, settings, rule=rule, shape=shape)
 
 
 def resumable_ingest(
@@ -173,6 +193,31 @@ def resumable_ingest(
     settings: Settings = FIXED_DELAY_SETTINGS,
     *,
     rule: Rule = REFUSE_THIRTIES,
+    time_zone: str = "UTC",
 ) -> None:
     """Ingest stamped records and keep the checkpoint, so that the next run loads only new ones."""
-    quarantining_ingest(feed, output, settings, rule=rule, shape=with_stamp)
+    shape = partial(with_stamp, time_zone=time_zone)
+    quarantining_ingest(feed, output, settings, rule=rule, shape=shape)
+
+
+def plain_ingest(
+    records: DataFrame,
+    output: str,
+    settings: Settings = FIXED_DELAY_SETTINGS,
+    *,
+    rule: Rule = REFUSE_TENS,
+    time_zone: str = "UTC",
+) -> None:
+    """Ingest records of just ``key``, ``value`` and ``ts_ms``, stamped by the real clock.
+
+    Good ones go to ``records`` with ``stamped_ms`` and, as text in ``time_zone``, ``stamped``.
+    Bad ones go to ``quarantine``. A restart changes no stamp.
+    """
+    stamped_ms = F.col("arrival_ms").alias("stamped_ms")
+    columns = ("key", "value", stamped_ms, stamp_text(stamped_ms, time_zone).alias("stamped"))
+
+    def write(batch: MicroBatch) -> None:
+        batch.append("records", good_records(batch.rows, rule).select(*columns))
+        batch.append("quarantine", bad_records(batch.rows, rule))
+
+    run_stream(stamped_now(records), output, settings, write)

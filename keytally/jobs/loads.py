@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keytally.checkpoints import relocation
 from keytally.checkpoints.listing import list_contents, unreadable
 from keytally.functions.clock import arrival_day
-from keytally.functions.records import is_record
+from keytally.functions.records import has_content
 from keytally.functions.rules import RECORD_RULE, Rule
 from keytally.functions.text import stamped_line
+from keytally.operators.timers import EVENT_TIMER, Timer, totals_since_clearing
 from keytally.operators.validation import (
     accepted_records,
     bad_records,
@@ -15,7 +17,7 @@ from keytally.operators.validation import (
     good_records,
 )
 from keytally.sources.lines import parse_tuple_lines
-from keytally.storage import materialize
+from keytally.storage import materialize, temporary_folder
 
 
 def load_lines(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
@@ -54,7 +56,7 @@ def gate_deliveries(records: DataFrame, output: str, *, rule: Rule = RECORD_RULE
 def lines_by_day(records: DataFrame) -> DataFrame:
     """What ``export_lines`` writes: each record's ``arrival_day`` and its stamped ``line``."""
     day, line = arrival_day().alias("arrival_day"), stamped_line().alias("line")
-    return records.where(is_record()).select(day, line)
+    return records.where(has_content()).select(day, line)
 
 
 def export_lines(feed: DataFrame, output: str) -> None:
@@ -81,3 +83,28 @@ def list_checkpoints(checkpoints: DataFrame, output: str) -> DataFrame:
     """
     unreadable(checkpoints).write.parquet(f"{output}/unreadable")
     return materialize(list_contents(checkpoints), f"{output}/listing")
+
+
+def relocate_checkpoints(
+    checkpoints: DataFrame, output: str, *, stored: DataFrame, old_root: str, new_root: str
+) -> DataFrame:
+    """Prepare moving the files under ``old_root`` that the listing ``stored`` has to ``new_root``.
+
+    Writes the rewritten ``metadata``, the ``copy_list`` of ``old_path`` and ``new_path``, and the
+    ``stranded`` checkpoints that still name a path under the old root. Returns the last.
+    """
+    with temporary_folder(checkpoints.sparkSession, "paths") as work:
+        paths = materialize(relocation.paths_under(checkpoints, stored, old_root), work)
+        stranded = materialize(relocation.stranded_checkpoints(paths), f"{output}/stranded")
+        to_copy = paths.where("is_stored").select(F.col("file_path").alias("old_path")).distinct()
+        new_path = relocation.moved_path(F.col("old_path"), old_root, new_root)
+        to_copy.withColumn("new_path", new_path).write.parquet(f"{output}/copy_list")
+    metadata = relocation.relocated_metadata(checkpoints, stranded, old_root, new_root)
+    metadata.write.parquet(f"{output}/metadata")
+    return stranded
+
+
+def replay_clearing_timers(records: DataFrame, output: str, *, timer: Timer = EVENT_TIMER) -> None:
+    """From stored records, write the ``totals`` that a stream whose timers clear them would."""
+    totals = totals_since_clearing(records, timer)
+    totals.select("seq", "key", "total").write.parquet(f"{output}/totals")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from keytally.functions.clock import LAG_MS
 from keytally.functions.rules import VALUE_RULE, Rule
+from keytally.operators.validation import checked
 from keytally.sinks.upsert import UpsertTable
 from keytally.streaming.monitoring import HOT_SHARE, feed_health, hot_keys
 from keytally.streaming.runner import upsert_stream
@@ -21,7 +22,7 @@ def watch_feed_health(
 ) -> None:
     """Keep hourly counts of a feed's volume and of its bad, timeless, late and early records."""
     table = _health_table(feed.sparkSession, output)
-    upsert_stream(feed_health(feed, rule, lag_ms), table, output, settings)
+    upsert_stream(feed_health(checked(feed), rule, lag_ms), table, output, settings)
 
 
 def read_feed_health(spark: SparkSession, output: str) -> DataFrame:
@@ -33,7 +34,8 @@ def watch_hot_keys(
     feed: DataFrame, output: str, settings: Settings = DEFAULT_SETTINGS, *, share: float = HOT_SHARE
 ) -> None:
     """Keep a list of each day's hot keys, in memory that does not grow with the number of keys."""
-    upsert_stream(hot_keys(feed, share), _hot_table(feed.sparkSession, output), output, settings)
+    table = _hot_table(feed.sparkSession, output)
+    upsert_stream(hot_keys(checked(feed), share), table, output, settings)
 
 
 def read_hot_keys(spark: SparkSession, output: str) -> DataFrame:

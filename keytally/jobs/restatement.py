@@ -1,21 +1,37 @@
 """Batch jobs that correct published totals when late records come. Repeating them is harmless."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import date
+from itertools import groupby
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keytally.functions.clock import HOURS_OF_DAY, LAG_MS, Cycle, arrival_day, utc_date
-from keytally.functions.records import has_event_time, or_zero, total_of
+from keytally.functions.clock import (
+    DAY_MS,
+    HOURS_OF_DAY,
+    LAG_MS,
+    START_OF_TIME_MS,
+    Cycle,
+    arrival_day,
+    utc_date,
+)
+from keytally.functions.records import has_event_time, total_of
 from keytally.jobs.windows import period_totals_table
 from keytally.operators.joins import join_on_keys
-from keytally.operators.windows import cumulative_totals, missed_its_step, restate_totals
+from keytally.operators.windows import cumulative_totals, missed_its_step, restate_totals, step_sums
 from keytally.sinks.append import read_appended
 from keytally.sinks.upsert import UpsertTable
 from keytally.sources.tables import empty_table
-from keytally.storage import child_names, temporary_folder
+from keytally.storage import child_names, materialize, temporary_folder
 
 _DAILY_KEY = ("key", "event_day")
-_DAY_SUM_SCHEMA = "key STRING, event_day DATE, added BIGINT"
-_UPSERT_SCHEMA = f"{_DAY_SUM_SCHEMA}, total BIGINT, action STRING, version INT"
+_UPSERT_SCHEMA = "key STRING, event_day DATE, added BIGINT, total BIGINT, action STRING"
+_LOG_SCHEMA = f"{_UPSERT_SCHEMA}, version INT"
+_EPOCH = date(1970, 1, 1)
+
+# Up to this many event days are also named in a filter, which lets the scan skip all others.
+_MOST_LISTED_DAYS = 1_000
 
 
 def publish_on_time_totals(
@@ -33,15 +49,30 @@ def merge_late_records(
     """Merge the ``late`` records in the folder ``published`` with the ``totals`` beside them.
 
     The result is the period totals table in ``output``, which is returned. It starts as the
-    published rows, and each merge upserts only the rows that differ from what it holds.
+    published rows. A merge works out only those periods of a key that have late records or newly
+    published steps, and upserts only the rows that differ from what the table holds.
     """
     totals, late = (read_appended(spark, f"{published}/{name}") for name in ("totals", "late"))
-    table = period_totals_table(spark, output)
-    as_published = {"action": F.lit("kept"), "published_total": F.col("total")}
-    table.upsert(totals.withColumns(as_published), version=0)
+    table, touched = period_totals_table(spark, output), step_sums(late, cycle).drop("step_sum")
+    if table.versions():
+        # Steps are published in order, so the new ones are those after the last that was merged.
+        merged = table.change_log().where("published_total IS NOT NULL")
+        last_end = F.coalesce(F.max("window_end_ms"), F.lit(START_OF_TIME_MS))
+        is_new = F.col("window_end_ms") > merged.agg(last_end).first()[0]
+        touched = touched.union(totals.where(is_new).select(*touched.columns))
+    else:
+        as_published = {"action": F.lit("kept"), "published_total": F.col("total")}
+        table.upsert(totals.withColumns(as_published), version=0)
 
-    restated = restate_totals(totals, late, cycle)
-    changes = join_on_keys(restated, table.read(), restated.columns, "left_anti")
+    period = cycle.period_of_step(F.col("window_end_ms")).alias("period_ms")
+    periods = touched.select("key", period).distinct()
+
+    def affected(rows: DataFrame) -> DataFrame:
+        found = join_on_keys(rows.select("*", period), periods, periods.columns, "left_semi")
+        return found.drop("period_ms")
+
+    restated = restate_totals(affected(totals), late, cycle)
+    changes = join_on_keys(restated, table.read(only=affected), restated.columns, "left_anti")
     table.upsert(changes, version=table.versions()[-1] + 1)
     return table.read()
 
@@ -51,48 +82,70 @@ def daily_totals_table(spark: SparkSession, output: str) -> UpsertTable:
     return UpsertTable(spark, f"{output}/daily_totals", _DAILY_KEY)
 
 
-def load_daily_totals(records: DataFrame, output: str) -> None:
-    """Load each arrival day of ``records`` that has not been loaded, in date order.
+def waiting_records(records: DataFrame, loaded: Sequence[int], last_day: date) -> DataFrame:
+    """The records that arrived by ``last_day`` on a day, counted from 1970, that is not ``loaded``.
 
-    A load upserts the daily totals table, and so restates the earlier days for which it brings
-    late records. A day is loaded once, so pass only days that are over.
+    The filter is on ranges of ``arrival_ms``, so the scan skips the files of the loaded days.
+    """
+    arrival_ms = F.col("arrival_ms")
+    is_waiting = arrival_ms < ((last_day - _EPOCH).days + 1) * DAY_MS
+    for _, run in groupby(enumerate(sorted(loaded)), lambda numbered: numbered[1] - numbered[0]):
+        days = [day for _, day in run]
+        is_waiting &= (arrival_ms < days[0] * DAY_MS) | (arrival_ms >= (days[-1] + 1) * DAY_MS)
+    return records.where(is_waiting & has_event_time())
+
+
+def load_daily_totals(records: DataFrame, output: str, *, last_day: date) -> None:
+    """Load each arrival day up to ``last_day`` that has not been loaded, in date order.
+
+    A day is loaded once, so ``last_day`` is the last one that is over; later records wait. A load
+    upserts the daily totals table, and so restates the days for which it brings late records.
     """
     spark = records.sparkSession
     table = daily_totals_table(spark, output)
     # A load's version in the table is its day, counted from 1970.
     loaded, version = table.versions(), F.unix_date(arrival_day())
     sums = (
-        records.where(has_event_time() & ~version.isin(loaded))
+        waiting_records(records, loaded, last_day)
         .groupBy(version.alias("version"), "key", utc_date(F.col("ts_ms")).alias("event_day"))
         .agg(total_of().alias("added"))
     )
 
-    # One pass over the records sums all waiting days; each load then reads its own folder alone.
-    with temporary_folder(spark, "daily-sums") as staged:
-        sums.write.partitionBy("version").parquet(staged)
-        waiting = sorted(int(name.partition("=")[2]) for name in child_names(spark, staged))
+    # All waiting days are worked out together; each load then publishes its own folder alone.
+    with temporary_folder(spark, "daily-sums") as work:
+        upserts = _add_to(table, materialize(sums, f"{work}/sums") if loaded else sums)
+        upserts.write.partitionBy("version").parquet(f"{work}/upserts")
+        names = child_names(spark, f"{work}/upserts")
+        waiting = sorted(int(name.partition("=")[2]) for name in names)
         if loaded and waiting and waiting[0] < loaded[-1]:
             raise ValueError("there are records for a day before the last one that was loaded")
         for day in waiting:
-            day_sums = spark.read.schema(_DAY_SUM_SCHEMA).parquet(f"{staged}/version={day}")
-            table.upsert(_add_to(table, day_sums), version=day)
+            rows = spark.read.schema(_UPSERT_SCHEMA).parquet(f"{work}/upserts/version={day}")
+            table.upsert(rows.sortWithinPartitions("event_day"), version=day)
 
 
 def read_daily_upserts(spark: SparkSession, output: str) -> DataFrame:
     """The log of all loads: each row that one upserted, with its ``load_day``."""
     table = daily_totals_table(spark, output)
-    log = table.change_log() if table.versions() else empty_table(spark, _UPSERT_SCHEMA)
+    log = table.change_log() if table.versions() else empty_table(spark, _LOG_SCHEMA)
     load_day = F.date_from_unix_date("version").alias("load_day")
     return log.select(load_day, *_DAILY_KEY, "added", "total", "action")
 
 
 def _add_to(table: UpsertTable, sums: DataFrame) -> DataFrame:
     """The rows of ``sums`` with the ``total`` they bring the table to, and the ``action`` taken."""
+
+    def touched(rows: DataFrame) -> DataFrame:
+        days = [day for (day,) in sums.select("event_day").distinct().head(_MOST_LISTED_DAYS + 1)]
+        if len(days) <= _MOST_LISTED_DAYS:
+            rows = rows.where(F.col("event_day").isin(days) | F.col("event_day").isNull())
+        return join_on_keys(rows, sums.select(*_DAILY_KEY), _DAILY_KEY, "left_semi")
+
+    entries = sums
     if table.versions():
-        before = table.read().select(*_DAILY_KEY, F.col("total").alias("before"))
-        sums = join_on_keys(sums, before, _DAILY_KEY, "left")
-    else:
-        sums = sums.withColumn("before", F.lit(None).cast("bigint"))
-    action = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
-    total = or_zero("before") + F.col("added")
-    return sums.withColumns({"total": total, "action": action}).drop("before")
+        before = table.read(only=touched).select(*_DAILY_KEY, F.col("total").alias("added"))
+        entries = sums.unionByName(before, allowMissingColumns=True)
+    loads = Window.partitionBy(*_DAILY_KEY).orderBy("version")
+    action = F.when(F.row_number().over(loads) == 1, "inserted").otherwise("updated")
+    totalled = entries.withColumns({"total": F.sum("added").over(loads), "action": action})
+    return totalled.where("version IS NOT NULL")

@@ -7,19 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytally.functions.clock import is_late
-from keytally.functions.text import fill, stamp_text, time_of_day, total_line
+from keytally.functions.text import (
+    TIMER_LINE,
+    TIMER_TOTAL_LINE,
+    fill,
+    stamp_text,
+    time_of_day,
+    total_line,
+)
 from keytally.operators.process import KeyedProcess
 from keytally.operators.timers import EVENT_TIMER, Timer
+from keytally.operators.validation import checked
 from keytally.sources.feed import on_wall_clock
-from keytally.streaming.process import process_stream_by_key
-from keytally.streaming.runner import MicroBatch, append_stream, run_stream
+from keytally.streaming.process import process_batch
+from keytally.streaming.runner import MicroBatch, run_stream
 from keytally.streaming.settings import DEFAULT_SETTINGS, Settings, cancelled, signalled
 from keytally.streaming.timers import PlayedBatch, TimedTotals
 
 LIVE_SETTINGS = Settings(until=cancelled)
 
-_FIRING_LINE = "timer %s of key %s fired at %s with total %s"
-
 
 def print_running_totals(
     feed: DataFrame,
@@ -27,6 +33,7 @@ def print_running_totals(
     settings: Settings = DEFAULT_SETTINGS,
     *,
     timer: Timer = EVENT_TIMER,
+    time_zone: str = "UTC",
 ) -> None:
     """Print every record's running total, and log the key's total whenever a timer fires.
 
@@ -36,14 +43,37 @@ def print_running_totals(
     timed = TimedTotals(timer)
     line = total_line(F.col("total"))
     columns = ("seq", "key", "total", line.alias("line"), is_late(timer.lag_ms).alias("is_late"))
-    set_for, fired_at = time_of_day(F.col("timer_ms")), time_of_day(F.col("fire_ms"))
-    log_line = fill(_FIRING_LINE, set_for, F.col("key"), fired_at, F.col("total"))
 
     def write(batch: MicroBatch) -> None:
         played = timed.play(batch)
         batch.append("totals", played.records.select(*columns))
         batch.print_lines("lines", played.records, line)
-        batch.print_lines("timer_log", played.firings, log_line)
+        _print_timer_log(batch, _log_entries(played.firings, timer, time_zone))
+        batch.append("rejected", played.rejected)
+
+    run_stream(timed.stream(feed), output, settings, write, "update")
+
+
+def log_timers(
+    feed: DataFrame,
+    output: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    *,
+    timer: Timer = EVENT_TIMER,
+    time_zone: str = "UTC",
+) -> None:
+    """Log each firing in two lines: its time and the watermark, and then the key's total.
+
+    The text goes to ``timer_log``, and the table ``logged`` says which key each entry is for.
+    Records that cannot set the timer go to ``rejected``.
+    """
+    timed = TimedTotals(timer)
+
+    def write(batch: MicroBatch) -> None:
+        played = timed.play(batch)
+        entries = _log_entries(played.firings, timer, time_zone)
+        _print_timer_log(batch, entries)
+        batch.append("logged", entries)
         batch.append("rejected", played.rejected)
 
     run_stream(timed.stream(feed), output, settings, write, "update")
@@ -100,6 +130,7 @@ def run_on_wall_clock(
     *,
     timer: Timer = EVENT_TIMER,
     max_idle_ms: int | None = None,
+    time_zone: str = "UTC",
 ) -> None:
     """Keep running totals and fire timers by the real clock, also while no input arrives.
 
@@ -115,7 +146,7 @@ def run_on_wall_clock(
     def write(batch: MicroBatch) -> None:
         nonlocal busy_ms
         played = timed.play(batch)
-        batch.append("events", _stamped_events(played, timer), skip_empty=not played.arrivals)
+        batch.append("events", _stamped_events(played, timer, time_zone))
         if played.arrivals or busy_ms is None:
             batch.append("rejected", played.rejected)
             busy_ms = played.now_ms
@@ -129,13 +160,37 @@ def run_keyed_process(
     feed: DataFrame, output: str, settings: Settings = DEFAULT_SETTINGS, *, process: KeyedProcess
 ) -> None:
     """Append to ``emitted`` whatever the handlers of ``process`` emit."""
-    append_stream(process_stream_by_key(feed, process), "emitted", output, settings)
+
+    def write(batch: MicroBatch) -> None:
+        batch.append("emitted", process_batch(batch, process))
+
+    run_stream(checked(feed), output, settings, write)
+
+
+def _log_entries(firings: DataFrame, timer: Timer, time_zone: str) -> DataFrame:
+    watermark_ms = F.col("fire_ms") - timer.lag_ms
+    times = (time_of_day(ms, time_zone) for ms in (F.col("timer_ms"), watermark_ms))
+    return firings.select(
+        "key",
+        "timer_ms",
+        watermark_ms.alias("watermark_ms"),
+        fill(TIMER_LINE, *times).alias("timer_line"),
+        fill(TIMER_TOTAL_LINE, F.col("total")).alias("total_line"),
+    )
+
+
+def _print_timer_log(batch: MicroBatch, entries: DataFrame) -> None:
+    batch.print_lines("timer_log", entries, F.concat_ws("\n", "timer_line", "total_line"))
 
 
-def _stamped_events(played: PlayedBatch, timer: Timer) -> DataFrame:
+def _stamped_events(played: PlayedBatch, timer: Timer, time_zone: str) -> DataFrame:
     arrivals = played.records.select(F.lit("record").alias("kind"), "key", "total", "seq")
     firings = played.firings.select(F.lit("timer").alias("kind"), "key", "total", "timer_ms")
     now_ms = F.lit(played.now_ms).cast("bigint")
     return arrivals.unionByName(firings, allowMissingColumns=True).withColumns(
-        {"clock_ms": now_ms, "stamped": stamp_text(now_ms), "watermark_ms": now_ms - timer.lag_ms}
+        {
+            "clock_ms": now_ms,
+            "stamped": stamp_text(now_ms, time_zone),
+            "watermark_ms": now_ms - timer.lag_ms,
+        }
     )

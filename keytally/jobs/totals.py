@@ -9,10 +9,12 @@ from keytally.functions.rules import Rule
 from keytally.functions.text import time_of_day, total_line
 from keytally.operators.resends import CONTENT, flag_resends, totals_without_resends
 from keytally.operators.totals import rolling_sums, running_totals
+from keytally.operators.validation import checked, records_in
 from keytally.sinks.append import read_appended
 from keytally.sinks.upsert import UpsertTable
-from keytally.sources.feed import START_OF_TIME_MS
+from keytally.sources.tables import PLAIN_RECORD_SCHEMA
 from keytally.streaming.balances import bring_forward, closing_balances, with_balances
+from keytally.streaming.carried import CarriedLayout
 from keytally.streaming.runner import MicroBatch, run_stream, upsert_stream
 from keytally.streaming.settings import DEFAULT_SETTINGS, Settings
 
@@ -20,7 +22,7 @@ from keytally.streaming.settings import DEFAULT_SETTINGS, Settings
 SUM_OUTPUT = "sum-output"
 SIDE_OUTPUT = "side-output"
 
-_RECENT_RECORD_SCHEMA = "key STRING, value INT, ts_ms BIGINT, arrival_ms BIGINT"
+RECENT_RECORD_LAYOUT = CarriedLayout(f"{PLAIN_RECORD_SCHEMA}, arrival_ms BIGINT", by=CONTENT)
 
 
 def append_running_totals(
@@ -35,13 +37,13 @@ def append_running_totals(
 
 
 def print_totals_with_side_output(
-    feed: DataFrame, output: str, settings: Settings = DEFAULT_SETTINGS
+    feed: DataFrame, output: str, settings: Settings = DEFAULT_SETTINGS, *, time_zone: str = "UTC"
 ) -> None:
     """Print each running total to ``lines``, and write it with its clock time to ``sum-output``."""
 
     def write(batch: MicroBatch) -> None:
         totals = batch.cache(_running_totals(batch).select("seq", "arrival_ms", "total"))
-        clock = time_of_day(F.col("arrival_ms")).alias("clock")
+        clock = time_of_day(F.col("arrival_ms"), time_zone).alias("clock")
         batch.print_lines("lines", totals, total_line(F.col("total")))
         batch.append(SUM_OUTPUT, totals.select("seq", clock, "total"))
 
@@ -60,7 +62,7 @@ def append_rolling_sums(
     With a ``rule``, bad records go unchanged to ``side-output`` and count nowhere. The rule is no
     part of the state, so it can be added to a stopped job, which then resumes with its sums.
     """
-    records = feed.where(is_record())
+    records = records_in(feed)
     is_diverted = is_record() & rule.is_bad() if rule else F.lit(False)
     first_time = F.min_by("ts_ms", arrival_position()).alias("ts_ms")
     columns = ("seq", "key", F.col("value").cast("bigint"), "ts_ms")
@@ -82,7 +84,7 @@ def totals_table(spark: SparkSession, output: str) -> UpsertTable:
 
 def upsert_sums(feed: DataFrame, output: str, settings: Settings = DEFAULT_SETTINGS) -> None:
     """Keep each key's ``total`` up to date in the totals table; the sum is the only state."""
-    sums = feed.where(is_record()).groupBy("key").agg(total_of().alias("total"))
+    sums = records_in(feed).groupBy("key").agg(total_of().alias("total"))
     upsert_stream(sums, totals_table(feed.sparkSession, output), output, settings)
 
 
@@ -90,7 +92,7 @@ def upsert_totals(feed: DataFrame, output: str, settings: Settings = DEFAULT_SET
     """Keep each key's ``total`` up to date in the totals table, with the record that set it."""
     last = F.max(arrival_position())
     totals = (
-        feed.where(is_record())
+        records_in(feed)
         .groupBy("key")
         .agg(
             total_of().alias("total"),
@@ -116,15 +118,19 @@ def tally_without_resends(
     """
 
     def write(batch: MicroBatch) -> None:
-        [now_ms] = batch.load(F.coalesce(F.max("arrival_ms"), F.lit(START_OF_TIME_MS)))
-        remembered = batch.carried_in(_RECENT_RECORD_SCHEMA)
+        carried = batch.carried(RECENT_RECORD_LAYOUT)
+        [now_ms] = batch.load(F.coalesce(F.max("arrival_ms"), F.lit(carried.clock_ms)))
+        timed, forget_ms = batch.rows.where(has_event_time()), F.col("arrival_ms") + within_ms
+        may_repeat = timed.where(F.col("arrival_ms") <= carried.clock_ms + within_ms)
+        remembered = carried.keyed(may_repeat, batch.cache).drop("due_ms")
+        recent = timed.where(forget_ms >= now_ms).groupBy(*CONTENT)
+        recent = recent.agg(F.max("arrival_ms").alias("arrival_ms"))
+        batch.carry(carried, now_ms, keyed=recent.withColumn("due_ms", forget_ms))
         seen = batch.rows.unionByName(remembered, allowMissingColumns=True)
-        recent = seen.where(has_event_time() & (F.col("arrival_ms") >= now_ms - within_ms))
-        batch.carry_out(recent.groupBy(*CONTENT).agg(F.max("arrival_ms").alias("arrival_ms")))
         flagged = flag_resends(seen, within_ms).where(is_record())
         batch.append("tallies", totals_without_resends(flagged))
 
-    run_stream(feed, output, settings, write)
+    run_stream(checked(feed), output, settings, write)
 
 
 def read_tallies(spark: SparkSession, output: str) -> DataFrame:
@@ -134,7 +140,7 @@ def read_tallies(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _with_sums(feed: DataFrame) -> DataFrame:
-    records = feed.where(is_record()).drop("ts_ms")
+    records = records_in(feed).drop("ts_ms")
     return with_balances(records, closing_balances(records))
 
 

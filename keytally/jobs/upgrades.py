@@ -10,12 +10,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.checkpoints.saved import committed_files, has_unfinished_batch, saved_totals
+from keytally.checkpoints.saved import committed_files, has_unfinished_batch, query_id, saved_totals
 from keytally.functions.clock import HOURS_OF_DAY, Cycle
-from keytally.functions.records import arrival_order, is_heartbeat, is_record, or_zero, total_of
-from keytally.jobs.totals import totals_table
+from keytally.functions.records import arrival_order, is_heartbeat, is_record, total_of
+from keytally.jobs.totals import append_running_totals, totals_table
 from keytally.operators.running import first_so_far, running, sum_so_far
 from keytally.operators.totals import keyed_totals, running_totals
+from keytally.operators.validation import checked, records_in
+from keytally.sinks.append import move_writer
+from keytally.sources.feed import FeedFolder
 from keytally.storage import publish_once
 from keytally.streaming.balances import bring_forward, closing_balances, with_balances
 from keytally.streaming.clock import DUE, held_until
@@ -30,7 +33,7 @@ def continue_from_history(
 
     ``totals`` gets each streamed record's ``total`` and its key's ``opening_total``.
     """
-    records = feed.where(is_record()).drop("ts_ms")
+    records = records_in(feed).drop("ts_ms")
     checkpoint = settings.checkpoint_for(output)
     openings = _opening_entries(feed.sparkSession, checkpoint, lambda: keyed_totals(history))
     opening_total = total_of(F.when(~is_record(), F.col("value"))).alias("opening_total")
@@ -50,7 +53,7 @@ def continue_from_history(
 
 
 def upgrade_to_counting_totals(
-    feed: DataFrame, output: str, settings: Settings = DEFAULT_SETTINGS, *, old_checkpoint: str
+    feed: FeedFolder, output: str, settings: Settings = DEFAULT_SETTINGS, *, old_checkpoint: str
 ) -> None:
     """Take over a stopped job's sums, and from here on count each key's records as well.
 
@@ -63,11 +66,11 @@ def upgrade_to_counting_totals(
         .groupBy("key")
         .agg(total_of().alias("total"), F.count("seq").alias("records_since_upgrade"))
     )
-    upsert_stream(totals, totals_table(feed.sparkSession, output), output, settings)
+    upsert_stream(totals, totals_table(feed.spark, output), output, settings)
 
 
 def upgrade_to_midnight_reset(
-    feed: DataFrame,
+    feed: FeedFolder,
     output: str,
     settings: Settings = DEFAULT_SETTINGS,
     *,
@@ -81,9 +84,7 @@ def upgrade_to_midnight_reset(
     At each midnight all state is dropped, that of silent keys too. Appends to ``totals``, which
     may be the old job's table; so the old job must have finished every batch that it began.
     """
-    if has_unfinished_batch(feed.sparkSession, old_checkpoint):
-        raise ValueError("run the old job until it has finished its last batch")
-    entries = _take_over(feed, old_checkpoint, settings.checkpoint_for(output))
+    entries = _take_over(feed, old_checkpoint, settings.checkpoint_for(output), appends=True)
     cleared_ms = cycle.period_end(F.greatest("arrival_ms", F.lit(upgraded_ms)))
     dated = entries.drop("ts_ms").withColumns(
         {
@@ -102,6 +103,47 @@ def upgrade_to_midnight_reset(
     run_stream(stream, output, settings, write, "update")
 
 
+def upgrade_amount(
+    feed: FeedFolder,
+    output: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    *,
+    old_checkpoint: str,
+    amount: str = "value",
+) -> None:
+    """Take over a stopped job's running totals, and from here on add ``amount`` for each record.
+
+    ``amount`` is an SQL expression. Appends to ``totals``, which may be the old job's table.
+    """
+    entries = _take_over(feed, old_checkpoint, settings.checkpoint_for(output), appends=True)
+    added = F.when(is_record(), F.expr(amount)).otherwise(F.col("value"))
+    entries = entries.where(~is_heartbeat()).withColumn("value", added).drop("ts_ms")
+
+    def write(batch: MicroBatch) -> None:
+        totals = running_totals(bring_forward(batch))
+        batch.append("totals", totals.where(is_record()).select("seq", "key", "total"))
+
+    stream = with_balances(entries.where(is_record()), closing_balances(entries))
+    run_stream(stream, output, settings, write, "update")
+
+
+def roll_back(
+    feed: DataFrame, output: str, settings: Settings = DEFAULT_SETTINGS, *, faulty_checkpoint: str
+) -> None:
+    """Undo a faulty upgrade of the running totals, and have the old version do its input again.
+
+    What the version with ``faulty_checkpoint`` appended to ``totals`` moves, in one step, to the
+    table ``withdrawn``. The old version then resumes from its kept checkpoint, which ``settings``
+    name. Repeating a rollback is harmless.
+    """
+    spark = feed.sparkSession
+    faulty = query_id(spark, faulty_checkpoint)
+    if faulty == query_id(spark, settings.checkpoint_for(output)):
+        raise ValueError("the faulty checkpoint is the one to go back to")
+    move_writer(spark, faulty, f"{output}/totals", f"{output}/withdrawn")
+    append_running_totals(feed, output, settings)
+
+
 def _opening_entries(
     spark: SparkSession, checkpoint: str, totals: Callable[[], DataFrame]
 ) -> DataFrame:
@@ -118,24 +160,29 @@ def _opening_entries(
     return spark.readStream.schema("key STRING, value BIGINT").parquet(folder)
 
 
-def _take_over(feed: DataFrame, old_checkpoint: str, checkpoint: str) -> DataFrame:
+def _take_over(
+    feed: FeedFolder, old_checkpoint: str, checkpoint: str, appends: bool = False
+) -> DataFrame:
     """The old job's totals, and the part of its feed folder that it had not committed.
 
-    A feed's files are read in order of modification time, so one time separates those that are
-    done from those that wait, and Spark skips the former without opening them. That time is noted
-    in the new checkpoint with the totals, so that it holds even if the old job is run again.
+    A feed's files are in one strict order, so the last committed file separates those that are done
+    from those that wait. It is noted in the new checkpoint with the totals, so that it holds even
+    if the old job is run again.
     """
+    if not isinstance(feed, FeedFolder):
+        raise TypeError("only a FeedFolder can tell which of its files follow the committed ones")
     if checkpoint == old_checkpoint:
         raise ValueError("the new version needs a checkpoint of its own")
-    spark, note = feed.sparkSession, f"{checkpoint}/taken_over"
+    if appends and has_unfinished_batch(feed.spark, old_checkpoint):
+        raise ValueError("run the old job until it has finished its last batch")
+    spark, note = feed.spark, f"{checkpoint}/taken_over"
 
     def save(path: str) -> None:
         done = committed_files(spark, old_checkpoint)
-        done.agg(or_zero(F.max("modified_ms")).alias("done_ms")).write.parquet(path)
+        done.orderBy(F.desc("modified_ms")).limit(1).write.parquet(path)
 
     publish_once(spark, note, save)
-    done_ms = spark.read.schema("done_ms BIGINT").parquet(note).first().done_ms
-    modified = feed.metadataColumn("_metadata")["file_modification_time"]
-    waiting = feed.where(modified > F.timestamp_millis(F.lit(done_ms)))
+    last = spark.read.schema("file_path STRING, modified_ms BIGINT").parquet(note).first()
+    waiting = feed.stream() if last is None else feed.stream_after(*last)
     openings = _opening_entries(spark, checkpoint, lambda: saved_totals(spark, old_checkpoint))
-    return waiting.unionByName(openings, allowMissingColumns=True)
+    return checked(waiting).unionByName(openings, allowMissingColumns=True)

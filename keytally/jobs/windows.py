@@ -3,16 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.functions.clock import HOURS_OF_DAY, LAG_MS, Cycle
+from keytally.functions.clock import HOURS_OF_DAY, LAG_MS, Cycle, is_on_the_clock
 from keytally.functions.records import has_event_time, is_record
-from keytally.functions.rules import RECORD_RULE, Rule
+from keytally.functions.rules import RECORD_RULE, Numbered, Rule
+from keytally.operators.validation import checked, fail_on_bad_records
 from keytally.operators.windows import missed_its_step
 from keytally.sinks.upsert import UpsertTable
 from keytally.sources.lines import parse_tuple_lines
 from keytally.streaming.clock import DUE
 from keytally.streaming.runner import MicroBatch, append_stream, run_stream
 from keytally.streaming.settings import DEFAULT_SETTINGS, Settings
-from keytally.streaming.windows import closed_period_totals, closed_steps, restated_period_totals
+from keytally.streaming.windows import (
+    add_period_totals,
+    closed_steps,
+    closed_steps_and_periods,
+    dense_period_totals,
+    restated_period_totals,
+)
 
 TUMBLING_SIZE_MS = 5_000
 
@@ -29,21 +36,27 @@ def publish_period_totals(
     """Publish each key's total so far today as every hour closes, and start again at midnight.
 
     Each step's row is appended to ``totals`` once; with ``dense``, also for the steps in which the
-    key was silent. Records for a closed step go to ``late``, and records without an event time to
-    ``rejected``. ``cycle`` sets other steps and periods than hours and days.
+    key was silent. Records for a closed step go to ``late``, and those with a missing or absurd
+    event time to ``rejected``. ``cycle`` sets other steps and periods than hours and days.
     """
-    totals = closed_period_totals(feed, cycle, lag_ms, dense)
-    uncounted = feed.where(is_record() & (~has_event_time() | missed_its_step(cycle, lag_ms)))
+    steps = (dense_period_totals if dense else closed_steps_and_periods)(feed, cycle, lag_ms)
+    has_time = is_on_the_clock(F.col("ts_ms"))
+    is_uncounted = F.when(has_time, missed_its_step(cycle, lag_ms)).otherwise(is_record())
+    uncounted = fail_on_bad_records(feed, Numbered(), keep=is_uncounted)
 
     def write(batch: MicroBatch) -> None:
-        batch.load()
+        if dense:
+            batch.load()
+            totals = batch.rows.where(~is_record()).select(*steps.columns)
+        else:
+            totals = add_period_totals(batch, cycle)
         records = batch.rows.where(is_record()).select(*feed.columns)
-        late = records.where(has_event_time())
-        batch.append("totals", batch.rows.where(~is_record()).select(*totals.columns))
-        batch.append("late", late.withColumn("window_end_ms", cycle.step_end(F.col("ts_ms"))))
-        batch.append("rejected", records.where(~has_event_time()))
+        late = records.where(has_time).withColumn("window_end_ms", cycle.step_end(F.col("ts_ms")))
+        batch.append("totals", totals)
+        batch.append("late", late)
+        batch.append("rejected", records.where(~has_time))
 
-    run_stream(totals.unionByName(uncounted, allowMissingColumns=True), output, settings, write)
+    run_stream(steps.unionByName(uncounted, allowMissingColumns=True), output, settings, write)
 
 
 def publish_tumbling_sums(
@@ -55,7 +68,7 @@ def publish_tumbling_sums(
     lag_ms: int = LAG_MS,
 ) -> None:
     """Append each key's count and sum per window to ``sums``, once, when the window closes."""
-    windows = closed_steps(feed, Cycle(size_ms, size_ms), lag_ms)
+    windows = closed_steps(checked(feed), Cycle(size_ms, size_ms), lag_ms)
     append_stream(windows.drop(DUE), "sums", output, settings)
 
 

@@ -12,6 +12,7 @@ from keytally.functions.clock import (
     arrival_delay_ms,
     floor_to,
     is_late,
+    is_on_the_clock,
     watermark_ms,
 )
 from keytally.functions.records import arrival_order, has_event_time, total_of
@@ -29,12 +30,12 @@ def flag_lateness(records: DataFrame, lag_ms: int = LAG_MS) -> DataFrame:
     """Add ``event_time``, ``watermark_ms``, ``is_late`` and ``is_out_of_order``; drop nothing.
 
     A record is out of order if one of its key's earlier arrivals has a greater event time. Both
-    flags are null for a record without an event time.
+    flags are null for a record without an event time, and ``event_time`` also for an absurd one.
     """
     newest = running(records, arrival_order(records), {"newest_ms": max_before(F.col("ts_ms"))})
     return newest.withColumns(
         {
-            "event_time": F.timestamp_millis("ts_ms"),
+            "event_time": F.when(is_on_the_clock(F.col("ts_ms")), F.timestamp_millis("ts_ms")),
             "watermark_ms": watermark_ms(lag_ms),
             "is_late": is_late(lag_ms),
             "is_out_of_order": F.coalesce("newest_ms", "ts_ms") > F.col("ts_ms"),

@@ -1,26 +1,30 @@
 """Your own record and timer handlers, run per key.
 
-Handlers are arbitrary Python, so a key's records can only be handled one after the other. For a
-hot key, give the process a ``combine``: Spark then merges the key's records of each millisecond
-first, in parallel, and the handlers' work is bounded by the clock instead of by the volume.
+Handlers are arbitrary Python, so a key's records can only be handled one after the other. There
+are two ways to keep a hot key cheap. With ``combine``, Spark first merges the key's records of each
+millisecond, in parallel. With ``absorb``, the process takes all records up to the key's next timer
+as one Arrow batch. Either way its work is bounded by the clock instead of by the volume.
 """
 
 import heapq
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 from typing import Any, TypeVar
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from keytally.functions.clock import LAG_MS
-from keytally.functions.records import ARRIVAL_ORDER, total_of
+from keytally.functions.clock import LAG_MS, START_OF_TIME_MS
+from keytally.functions.records import total_of
+from keytally.operators.validation import records_in
 from keytally.session import send_code_with_tasks
 
 Fields = dict[str, Any]
@@ -29,6 +33,11 @@ Item = TypeVar("Item")
 # How many rows pass between Spark and the handlers at a time.
 CHUNK_ROWS = 10_000
 
+# Fewer records than this are quicker to handle one by one than as a batch.
+_SHORTEST_RUN = 256
+
+STATE = "_state"
+
 
 class KeyContext:
     """What the handlers can see and do for one key.
@@ -36,18 +45,20 @@ class KeyContext:
     Attributes:
         state: The key's state as a dict of the fields in ``state_schema``. None means no state.
         clock_ms: The arrival time of the record at hand, or the time of the timer that is firing.
-        timers: The times of the key's pending timers.
     """
 
-    def __init__(
-        self, key: str | None, lag_ms: int, state: Fields | None = None, timers: Iterable[int] = ()
-    ) -> None:
+    def __init__(self, key: str | None, lag_ms: int) -> None:
         self.key = key
-        self.state = state
-        self.clock_ms = 0
-        self.timers = set(timers)
+        self.state: Fields | None = None
+        self.clock_ms = START_OF_TIME_MS
         self._lag_ms = lag_ms
-        self._timer_heap = sorted(self.timers)
+        self._timers: set[int] = set()
+        self._timer_heap: list[int] = []
+
+    @property
+    def next_timer_ms(self) -> float:
+        """When the key's next timer fires, as far as it matters to the records at hand."""
+        return self._timer_heap[0] if self._timer_heap else math.inf
 
     @property
     def watermark_ms(self) -> int:
@@ -60,8 +71,8 @@ class KeyContext:
         Timers for the same time merge, and a time in the past means now.
         """
         at_ms = max(at_ms, self.clock_ms)
-        if at_ms not in self.timers:
-            self.timers.add(at_ms)
+        if at_ms not in self._timers:
+            self._timers.add(at_ms)
             heapq.heappush(self._timer_heap, at_ms)
 
     def set_event_timer(self, ts_ms: int) -> None:
@@ -73,7 +84,7 @@ class KeyContext:
         if not self._timer_heap or self._timer_heap[0] >= before_ms:
             return False
         self.clock_ms = heapq.heappop(self._timer_heap)
-        self.timers.remove(self.clock_ms)
+        self._timers.remove(self.clock_ms)
         return True
 
 
@@ -101,6 +112,15 @@ class KeyedProcess(ABC):
         """
         return ()
 
+    def absorb(self, records: pa.RecordBatch, context: KeyContext) -> bool:
+        """Take many consecutive records, between which no timer fires, into the state at once.
+
+        Return True if that is done, with the effect that ``on_record`` would have had on each.
+        Return False, with nothing changed, to get them one by one, as when they must emit or set
+        a timer.
+        """
+        return False
+
     def combine(self) -> Mapping[str, Column]:
         """The amounts to take from each record, by name, if the handlers only ever add them up.
 
@@ -117,38 +137,98 @@ def chunks(items: Iterable[Item], size: int = CHUNK_ROWS) -> Iterator[list[Item]
         yield chunk
 
 
-def handle(
-    process: KeyedProcess, context: KeyContext, records: Iterable[Fields], now_ms: float
-) -> Iterator[Fields]:
-    """Run the handlers over one key's ordered ``records`` and its timers before ``now_ms``."""
-    for record in records:
-        while context.advance(record["arrival_ms"]):
-            yield from process.on_timer(context)
-        context.clock_ms = record["arrival_ms"]
-        yield from process.on_record(record, context)
-    while context.advance(now_ms):
-        yield from process.on_timer(context)
-
+def _key_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Cut a sorted timeline where the key changes, into ``(key, saved rows, records)``."""
+    for batch in batches:
+        keys = pc.dictionary_encode(batch["key"], null_encoding="encode")
+        is_record = batch["seq"].is_valid().to_numpy(zero_copy_only=False)
+        records = batch.drop_columns(STATE).filter(is_record)
+        saved = batch.select(["arrival_ms", STATE]).filter(~is_record).to_pylist()
+        numbers, edges = keys.indices.to_numpy(), np.arange(len(keys.dictionary) + 1)
+        spans = (np.searchsorted(numbers[rows], edges).tolist() for rows in (~is_record, is_record))
+        for key, before, arrived in zip(keys.dictionary.to_pylist(), *map(pairwise, spans)):
+            yield key, saved[slice(*before)], records[slice(*arrived)]
 
-def process_by_key(records: DataFrame, process: KeyedProcess) -> DataFrame:
-    """Run ``process`` over stored records; timers pending after a key's last record fire too.
 
-    Spark sorts the records, and they pass through the handlers one Arrow batch at a time, so no
-    key has to fit in memory.
+def _handle_records(
+    process: KeyedProcess, context: KeyContext, records: pa.RecordBatch
+) -> Iterator[Fields]:
+    while len(records):
+        for record in records[:_SHORTEST_RUN].to_pylist():
+            while context.advance(record["arrival_ms"]):
+                yield from process.on_timer(context)
+            context.clock_ms = record["arrival_ms"]
+            yield from process.on_record(record, context)
+        records = records[_SHORTEST_RUN:]
+        if len(records) >= _SHORTEST_RUN:
+            arrivals = records["arrival_ms"].to_numpy()
+            run = np.searchsorted(arrivals, context.next_timer_ms, side="right")
+            if run >= _SHORTEST_RUN and process.absorb(records[:run], context):
+                context.clock_ms, records = int(arrivals[run - 1]), records[run:]
+
+
+def _handle_key(
+    process: KeyedProcess, key: str | None, slices: Iterable[tuple], now_ms: float
+) -> Iterator[Fields]:
+    context, had_state = KeyContext(key, process.lag_ms), False
+    for _, saved, records in slices:
+        for row in saved:
+            if row["arrival_ms"] is None:
+                context.state, had_state = row[STATE], True
+            else:
+                context.set_timer(row["arrival_ms"])
+        yield from ({"emitted": row} for row in _handle_records(process, context, records))
+        while saved and context.advance(saved[-1]["arrival_ms"] or -math.inf):
+            yield from ({"emitted": row} for row in process.on_timer(context))
+    while context.advance(now_ms):
+        yield from ({"emitted": row} for row in process.on_timer(context))
+    while context.advance(math.inf):
+        yield {"key": key, "due_ms": context.clock_ms}
+    if had_state or context.state is not None:
+        yield {"key": key, STATE: context.state}
+
+
+def run_handlers(
+    records: DataFrame,
+    process: KeyedProcess,
+    now_ms: float = math.inf,
+    timers: DataFrame | None = None,
+    states: DataFrame | None = None,
+) -> DataFrame:
+    """Handle ``records``, and the timers before ``now_ms``, starting from saved ones and states.
+
+    A result row has what was ``emitted``, or a ``key`` with the ``due_ms`` of a timer that is still
+    pending, or a ``key`` with its ``STATE``. Spark sorts and spills the rows, and they pass through
+    the handlers one Arrow batch at a time, so no key has to fit in memory.
     """
     send_code_with_tasks()
     if amounts := process.combine():
         sums = (total_of(amount).alias(name) for name, amount in amounts.items())
         records = records.groupBy("key", "arrival_ms").agg(F.min("seq").alias("seq"), *sums)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(process.output_schema))
-
-    def outputs(rows: Iterable[Fields]) -> Iterator[Fields]:
-        for key, of_key in groupby(rows, itemgetter("key")):
-            yield from handle(process, KeyContext(key, process.lag_ms), of_key, math.inf)
+    state_type = f"STRUCT<{process.state_schema}>"
+    entries = records.withColumn(STATE, F.lit(None).cast(state_type))
+    if timers is not None:
+        due = timers.select("key", F.col("due_ms").alias("arrival_ms"))
+        entries = entries.unionByName(due, allowMissingColumns=True)
+    if states is not None:
+        entries = entries.unionByName(states.select("key", STATE), allowMissingColumns=True)
+    schema = StructType.fromDDL(
+        f"emitted STRUCT<{process.output_schema}>, key STRING, due_ms BIGINT, {STATE} {state_type}"
+    )
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
+        for key, slices in groupby(_key_slices(batches), itemgetter(0)):
+            yield from _handle_key(process, key, slices, now_ms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(outputs(row for batch in batches for row in batch.to_pylist())):
-            yield pa.RecordBatch.from_pylist(chunk, schema=arrow_schema)
+        for chunk in chunks(results(batches)):
+            yield pa.RecordBatch.from_pylist(chunk, schema=to_arrow_schema(schema))
+
+    order = "key", "arrival_ms", F.asc_nulls_last("seq")
+    return entries.repartition("key").sortWithinPartitions(*order).mapInArrow(run, schema)
 
-    ordered = records.repartition("key").sortWithinPartitions("key", *ARRIVAL_ORDER)
-    return ordered.mapInArrow(run, process.output_schema)
+
+def process_by_key(records: DataFrame, process: KeyedProcess) -> DataFrame:
+    """Run ``process`` over stored records; timers pending after a key's last record fire too."""
+    results = run_handlers(records_in(records), process)
+    return results.where("emitted IS NOT NULL").select("emitted.*")

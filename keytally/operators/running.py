@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 from keytally.functions.records import KEY, or_zero
 from keytally.operators.joins import join_on_keys
 from keytally.session import estimated_bytes, shuffle_partitions
+from keytally.storage import materialize, scratch_folder
+
+Keep = Callable[[DataFrame], DataFrame]
 
 # Blocks have about this many rows or more.
 MIN_BLOCK_ROWS_CONF = "spark.keytally.minBlockRows"
@@ -103,12 +106,18 @@ def max_before(value: Column) -> Measure:
     )
 
 
+def keep_in_shared_folder(rows: DataFrame) -> DataFrame:
+    """``rows`` computed now and saved, so that reading them twice does not compute them twice."""
+    return materialize(rows, scratch_folder(rows.sparkSession, "pass"))
+
+
 def running(
     rows: DataFrame,
     order: Sequence[str],
     *passes: Mapping[str, Measure],
     by: Sequence[str] = KEY,
     sample_from: DataFrame | None = None,
+    keep: Keep = keep_in_shared_folder,
 ) -> DataFrame:
     """Add running aggregates over each key's rows, taken in ``order``.
 
@@ -118,6 +127,7 @@ def running(
         passes: New columns by name. A pass may use the columns of the passes before it.
         by: The columns that make up the key.
         sample_from: Similar rows in which to look for hot keys, if ``rows`` is costly to compute.
+        keep: Saves a pass over keys that are cut, since the next pass reads its result twice.
     """
     key_hash = F.xxhash64(*by).alias(_KEY_HASH)
     positions = (rows if sample_from is None else sample_from).select(key_hash, *order)
@@ -128,8 +138,8 @@ def running(
     if cuts:
         is_cut = F.col(_KEY_HASH).isin(sorted({cut[_KEY_HASH] for cut in cuts}))
         rows = _number_blocks(rows, is_cut, cuts, positions.schema)
-        for measures in passes:
-            rows = _run_in_blocks(rows, is_cut, by, order, measures)
+        for number, measures in enumerate(passes):
+            rows = _run_in_blocks(keep(rows) if number else rows, is_cut, by, order, measures)
     else:
         whole_key = Window.partitionBy(*by).orderBy(*order)
         for measures in passes:

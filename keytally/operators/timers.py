@@ -9,15 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keytally.functions.clock import LAG_MS
-from keytally.functions.records import or_zero
-from keytally.operators.running import last_before, running, sum_so_far
+from keytally.functions.clock import LAG_MS, is_on_the_clock
+from keytally.functions.records import RECEIVED, or_zero
+from keytally.operators.running import Keep, keep_in_shared_folder, last_before, running, sum_so_far
 
 # How long after a record its timer is due unless a caller says otherwise.
 DELAY_MS = 5_000
 
 # A record has no timer_ms, which puts it before the timers that fire in its millisecond.
-_TIMELINE_ORDER = ("clock_ms", "timer_ms", "seq")
+_TIMELINE_ORDER = ("clock_ms", "timer_ms", RECEIVED, "seq")
 
 
 @dataclass(frozen=True)
@@ -33,8 +33,9 @@ class Timer:
     base: str = "ts_ms"
 
     def set_for(self) -> Column:
-        """The time on the timer; null if the record cannot set one and must be rejected."""
-        return F.col(self.base).cast("bigint") + self.delay_ms
+        """The time on the timer; null if the record's is missing or absurd, and it is rejected."""
+        base_ms = F.col(self.base).cast("bigint")
+        return F.when(is_on_the_clock(base_ms), base_ms + self.delay_ms)
 
     def fires_at(self) -> Column:
         """The reading of the arrival clock at which the timer fires."""
@@ -67,11 +68,17 @@ def timeline(records: DataFrame, timer: Timer) -> DataFrame:
             "seq",
             F.when(~firing, F.col("value")).alias("value"),
             F.when(~firing, F.col("ts_ms")).alias("ts_ms"),
+            *{RECEIVED}.intersection(records.columns),
         )
     )
 
 
-def play(entries: DataFrame, clearing: bool = False, now_ms: int | None = None) -> DataFrame:
+def play(
+    entries: DataFrame,
+    clearing: bool = False,
+    now_ms: int | None = None,
+    keep: Keep = keep_in_shared_folder,
+) -> DataFrame:
     """Add to a timeline the key's ``total`` at each entry, and merge timers that are the same.
 
     With ``clearing``, a timer resets the total after reading it. Timers at or after ``now_ms``
@@ -91,7 +98,8 @@ def play(entries: DataFrame, clearing: bool = False, now_ms: int | None = None)
         total = total - or_zero("_cleared")
 
     repeated = (clock_ms == F.col("_last_fire_ms")) & (timer_ms == F.col("_last_timer_ms"))
-    played = running(entries, _TIMELINE_ORDER, *passes).where(~repeated.eqNullSafe(True))
+    order = sorted(set(_TIMELINE_ORDER).intersection(entries.columns), key=_TIMELINE_ORDER.index)
+    played = running(entries, order, *passes, keep=keep).where(~repeated.eqNullSafe(True))
     return played.select(*entries.columns, total.alias("total"))
 
 

@@ -1,11 +1,11 @@
 """Three answers to a bad record: fail, set it aside, or refuse the delivery it came in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keytally.functions.clock import arrival_day
-from keytally.functions.records import ARRIVAL_ORDER
-from keytally.functions.rules import Rule
+from keytally.functions.records import ARRIVAL_ORDER, is_record
+from keytally.functions.rules import Numbered, Rule
 from keytally.operators.joins import join_on_keys
 
 _DELIVERY = ("key", "arrival_day")
@@ -15,12 +15,23 @@ class BadRecordError(ValueError):
     """A strict job met a bad record. The text is the rule's message for it."""
 
 
-def fail_on_bad_records(records: DataFrame, rule: Rule) -> DataFrame:
-    """The same table or stream, but reading a bad record fails the job with the rule's message.
+def fail_on_bad_records(records: DataFrame, rule: Rule, keep: Column | bool = True) -> DataFrame:
+    """The rows to ``keep``, but reading a bad record fails the job with the rule's message.
 
-    The check is a filter because Spark would prune a checking column that nobody selects.
+    The check is a filter because Spark would prune a checking column that nobody selects, and
+    ``keep`` is part of it because Spark might run a separate filter first.
     """
-    return records.where(F.when(rule.is_bad(), F.raise_error(rule.message())).otherwise(True))
+    return records.where(F.when(rule.is_bad(), F.raise_error(rule.message())).otherwise(keep))
+
+
+def checked(feed: DataFrame) -> DataFrame:
+    """A feed that fails at a record without a ``seq``, rather than take it for a heartbeat."""
+    return fail_on_bad_records(feed, Numbered())
+
+
+def records_in(feed: DataFrame) -> DataFrame:
+    """A ``checked`` feed without its heartbeats."""
+    return fail_on_bad_records(feed, Numbered(), keep=is_record())
 
 
 def require_good_records(records: DataFrame, rule: Rule) -> None:

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keytally.checkpoints import files, lineage, restarts, sizes
-from keytally.jobs.loads import list_checkpoints
-from keytally.sources.tables import CHECKPOINT_META, JOB_RUNS, STORED_FILES
+from keytally.checkpoints import files, lineage, relocation, restarts, sizes
+from keytally.jobs.loads import list_checkpoints, relocate_checkpoints
+from keytally.sources.tables import CHECKPOINT_META, JOB_RUNS, RUN_STOPS, STORED_FILES
 from keytally.storage import scratch_folder
 
 # What each kind of audit can leave unread. Paths and names are most of the metadata.
@@ -327,15 +327,44 @@ def restore_cost_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STOP_BURSTS_SQL = """
+    WITH failures AS (
+        SELECT DISTINCT stop_id, job_name, stopped_ms FROM run_stops JOIN job_runs USING (run_id)
+        WHERE reason = 'failed' AND job_name IS NOT NULL)
     SELECT job_name, count(*) AS stops, max(recent) AS most_stops,
-           first(ended_ms ORDER BY recent DESC, ended_ms) AS burst_ended_ms
-    FROM (SELECT *, count(*) OVER (PARTITION BY job_name ORDER BY ended_ms RANGE 3600000 PRECEDING)
-                        AS recent
-          FROM job_runs WHERE job_name IS NOT NULL AND ended_ms IS NOT NULL)
+           first(stopped_ms ORDER BY recent DESC, stopped_ms) AS burst_ended_ms
+    FROM (SELECT *, count(*) OVER last_hour AS recent FROM failures
+          WINDOW last_hour AS (PARTITION BY job_name ORDER BY stopped_ms RANGE 3600000 PRECEDING))
     GROUP BY job_name
 """
 
 
 def failure_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most stops that each job had within an hour, for choosing its failure-rate limit."""
-    return restarts.stop_bursts(JOB_RUNS.read(spark, data_dir))
+    """The most failures that each job had within an hour, for choosing its failure-rate limit."""
+    return restarts.stop_bursts(RUN_STOPS.read(spark, data_dir), JOB_RUNS.read(spark, data_dir))
+
+
+OLD_ROOT, NEW_ROOT = "hdfs://store-a.invalid:8020/", "hdfs://store-c.invalid/moved/"
+
+RELOCATED_FILES_SQL = f"""{_LEVELS},
+    judged AS (
+        SELECT *, CASE WHEN file_path IS NULL THEN 'inline'
+                       WHEN NOT starts_with(file_path, '{OLD_ROOT}') THEN 'elsewhere'
+                       WHEN file_path IN (SELECT file_path FROM stored_files) THEN 'moved'
+                       ELSE 'missing' END AS action
+        FROM files)
+    SELECT checkpoint_id, operator_id, subtask_index, file_name,
+           if(action = 'moved', '{NEW_ROOT}' || file_path[{len(OLD_ROOT) + 1}:], file_path)
+               AS file_path,
+           size_bytes, action
+    FROM judged
+"""
+
+
+def checkpoint_relocation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of every file entry when the metadata is rewritten for a move to new storage."""
+    checkpoints, stored = CHECKPOINT_META.read(spark, data_dir), STORED_FILES.read(spark, data_dir)
+    output = scratch_folder(spark, "relocation")
+    stranded = relocate_checkpoints(
+        checkpoints, output, stored=stored, old_root=OLD_ROOT, new_root=NEW_ROOT
+    )
+    return relocation.relocated_files(checkpoints, stranded, OLD_ROOT, NEW_ROOT)

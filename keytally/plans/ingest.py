@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions.clock import HOUR_MS
-from keytally.functions.rules import RECORD_RULE, VALUE_RULE
+from keytally.functions.rules import RECORD_RULE, VALUE_RULE, Numbered
 from keytally.jobs import ingest
 from keytally.operators.validation import BadRecordError, bad_records
 from keytally.plans import sql
-from keytally.plans.replay import STOP_MS, Replay, before_stop, failing_after, replaying
+from keytally.plans.replay import STOP_MS, before_stop, failing_after, replaying
+from keytally.sinks.append import compact, is_compacted
 from keytally.sources.tables import COUNTERS, TICKS
-from keytally.storage import materialize
+from keytally.storage import materialize, scratch_folder
 from keytally.streaming.restart import NO_RESTART, Attempt, FailureRate, FixedDelay
 from keytally.streaming.settings import Settings
 
@@ -51,7 +52,7 @@ GOOD_LINES_SQL = f"SELECT {_WITH_LINE} FROM counters WHERE NOT {sql.is_bad(20)}"
 
 def ingest_fixed_delay_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of an ingest that fails in two micro-batches and restarts after a fixed delay."""
-    with replaying(spark, data_dir, COUNTERS) as replay:
+    with replaying(spark, data_dir, COUNTERS, in_order=False) as replay:
         replay.deliver()
         replay.run(ingest.fixed_delay_ingest, failing_after(ingest.FIXED_DELAY_SETTINGS, 1, 3))
     return replay.table("records")
@@ -62,7 +63,7 @@ GOOD_STAMPED_SQL = f"SELECT {_WITH_STAMP} FROM counters WHERE NOT {sql.is_bad(10
 
 def ingest_failure_rate_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of an ingest that fails once, stays within its failure rate, and restarts."""
-    with replaying(spark, data_dir, COUNTERS) as replay:
+    with replaying(spark, data_dir, COUNTERS, in_order=False) as replay:
         replay.deliver()
         replay.run(ingest.failure_rate_ingest, failing_after(ingest.FAILURE_RATE_SETTINGS, 2))
     return replay.table("records")
@@ -78,7 +79,7 @@ PRINTED_LINES_SQL = f"""
 
 def ingest_default_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines printed by an ingest that fails four times and restarts without limit."""
-    with replaying(spark, data_dir, COUNTERS, min_batches=3) as replay:
+    with replaying(spark, data_dir, COUNTERS, min_batches=3, in_order=False) as replay:
         replay.deliver()
         replay.run(ingest.printing_ingest, failing_after(ingest.UNLIMITED_SETTINGS, 1, 3, 4, 5))
     return replay.table("printed")
@@ -93,10 +94,10 @@ RELOADED_RUNS_SQL = f"""
 def ingest_run_scoped_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two runs that keep no checkpoint: the second loads everything, and survives a fault."""
     first, second = (replace(ingest.RUN_SCOPED_SETTINGS, labels={"run_no": n}) for n in (1, 2))
-    with replaying(spark, data_dir, COUNTERS) as replay:
+    with replaying(spark, data_dir, COUNTERS, in_order=False) as replay:
         second_output = f"{replay.folder}/second-run"
         replay.deliver(before_stop())
-        replay.run(ingest.run_scoped_ingest, first)
+        replay.run(ingest.run_scoped_ingest, failing_after(first))
         replay.deliver(~before_stop())
         replay.run(ingest.run_scoped_ingest, failing_after(second, 3), second_output)
     both = replay.table("records").union(replay.table("records", second_output))
@@ -111,7 +112,7 @@ RESUMED_RUNS_SQL = f"""
 
 def ingest_retained_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two runs that share a checkpoint and a table: the second loads only what is new."""
-    with replaying(spark, data_dir, COUNTERS) as replay:
+    with replaying(spark, data_dir, COUNTERS, in_order=False) as replay:
         settings = replace(ingest.FIXED_DELAY_SETTINGS, checkpoint=f"{replay.folder}/kept")
         for run_no, part in enumerate((before_stop(), ~before_stop()), start=1):
             replay.deliver(part)
@@ -140,18 +141,19 @@ def ingest_until_give_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Restarting cannot get past a bad record. The policies run side by side, as they mostly wait.
     """
-    with replaying(spark, data_dir, COUNTERS) as replay, ThreadPoolExecutor() as pool:
-        replay.deliver()
-        rows = list(chain(*pool.map(partial(_attempts_under, replay), GIVE_UP_POLICIES)))
+    output = scratch_folder(spark, "give-up")
+    attempts_under = partial(_attempts_under, COUNTERS.stream(spark, data_dir), output)
+    with ThreadPoolExecutor() as pool:
+        rows = list(chain(*pool.map(attempts_under, GIVE_UP_POLICIES)))
     report = spark.createDataFrame(pa.Table.from_pylist(rows), _ATTEMPT_SCHEMA)
-    return materialize(report, f"{replay.output}/attempts")
+    return materialize(report, f"{output}/attempts")
 
 
-def _attempts_under(replay: Replay, policy: str) -> list[dict]:
+def _attempts_under(feed: DataFrame, output: str, policy: str) -> list[dict]:
     attempts: list[Attempt] = []
     settings = Settings(restart=GIVE_UP_POLICIES[policy], on_attempt=attempts.append)
     with suppress(BadRecordError):
-        replay.run(ingest.strict_ingest, settings, f"{replay.folder}/{policy}", rule=VALUE_RULE)
+        ingest.strict_ingest(feed, f"{output}/{policy}", settings, rule=VALUE_RULE)
     return [
         {
             "policy": policy,
@@ -191,3 +193,32 @@ def ingest_repair_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     if first_bad_ms is None:
         return table
     return table.union(replay.table("quarantine").select(*columns, F.lit("quarantine")))
+
+
+# The stamps come from the real clock, so this leaves them out.
+GOOD_PLAIN_RECORDS_SQL = f"SELECT key, value FROM counters WHERE NOT {sql.is_bad(10)}"
+
+
+def ingest_plain_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of an ingest that stamps plain records with the time in India, and fails once."""
+    with replaying(spark, data_dir, COUNTERS, in_order=False) as replay:
+        replay.deliver()
+        records = replay.feed.stream().select("key", "value", "ts_ms")
+        settings = failing_after(ingest.FIXED_DELAY_SETTINGS, 1)
+        ingest.plain_ingest(records, replay.output, settings, time_zone="Asia/Kolkata")
+    return replay.table("records")
+
+
+PARTLY_COMPACTED_SQL = f"SELECT *, arrival_ms < {STOP_MS} AS is_compacted FROM counters"
+
+
+def compact_output_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of an ingest that is stopped, has its small files merged, and carries on."""
+    with replaying(spark, data_dir, COUNTERS, min_batches=4) as replay:
+        replay.deliver(before_stop())
+        replay.run(ingest.quarantining_ingest, rule=Numbered())
+        compact(spark, f"{replay.output}/records")
+        replay.deliver(~before_stop())
+        replay.run(ingest.quarantining_ingest, rule=Numbered())
+    records = replay.table("records")
+    return records.withColumn("is_compacted", is_compacted(records))

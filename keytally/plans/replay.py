@@ -9,9 +9,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keytally.functions.clock import END_OF_TIME_MS
 from keytally.session import task_slots
 from keytally.sinks.append import read_appended
-from keytally.sources.feed import END_OF_TIME_MS, FeedFolder
+from keytally.sources.feed import DropFolder, FeedFolder
 from keytally.sources.tables import Table
 from keytally.storage import scratch_folder, size_bytes, temporary_folder
 from keytally.streaming.restart import FixedDelay
@@ -19,6 +20,7 @@ from keytally.streaming.settings import DEFAULT_SETTINGS, Settings
 
 # 2024-10-27 12:00 UTC: the arrival time at which the queries stop, upgrade or hand over a job.
 STOP_MS = 1_730_030_400_000
+NEXT_MIDNIGHT_MS = 1_730_073_600_000
 
 RESTART_ONCE = Settings(restart=FixedDelay(restarts=1, delay_ms=0))
 
@@ -34,20 +36,22 @@ def before_stop() -> Column:
 
 @contextmanager
 def replaying(
-    spark: SparkSession, data_dir: str, table: Table, min_batches: int = 2
+    spark: SparkSession, data_dir: str, table: Table, min_batches: int = 2, in_order: bool = True
 ) -> Iterator["Replay"]:
     """Set up a replay of ``table``. Its feed is removed after the block; the outputs stay.
 
     A micro-batch gives each core at most one file of bounded size, so a larger table means more
     micro-batches rather than larger ones. State shards grow with the table, up to one per core.
+    Only a replay ``in_order`` sorts the table.
     """
     cores, table_bytes = task_slots(spark), size_bytes(spark, table.path(data_dir))
     batches = max(min_batches, math.ceil(table_bytes / cores / _MAX_FILE_BYTES))
     files_per_batch = min(cores, 1 + table_bytes // batches // _MIN_FILE_BYTES)
+    folder_type = FeedFolder if in_order else DropFolder
     with temporary_folder(spark, "feed") as feed_folder:
         yield Replay(
             rows=table.read(spark, data_dir),
-            feed=FeedFolder(spark, feed_folder, files_per_batch, table.schema),
+            feed=folder_type(spark, feed_folder, files_per_batch, table.schema),
             folder=scratch_folder(spark, "replay"),
             batches=batches,
             shards=min(cores, 2 + table_bytes // _TABLE_BYTES_PER_SHARD),
@@ -59,7 +63,7 @@ class Replay:
     """Lands a table's ``rows``, unchanged, in a ``feed``, and runs jobs on it into ``folder``."""
 
     rows: DataFrame
-    feed: FeedFolder
+    feed: FeedFolder | DropFolder
     folder: str
     batches: int
     shards: int
@@ -74,14 +78,13 @@ class Replay:
         """That job's checkpoint."""
         return DEFAULT_SETTINGS.checkpoint_for(self.output)
 
-    def deliver(
-        self, part: Column | None = None, close: bool = False, split_by: Column | None = None
-    ) -> None:
+    def deliver(self, part: Column | None = None, close: bool = False, **landing: Any) -> None:
         """Land the table, or one of two parts of it. With ``close``, the feed ends there."""
         rows = self.rows if part is None else self.rows.where(part)
         batches = self.batches if part is None else math.ceil(self.batches / 2)
-        complete_before_ms = END_OF_TIME_MS if close else None
-        self.feed.land(rows, batches * self.feed.files_per_batch, complete_before_ms, split_by)
+        if close:
+            landing["complete_before_ms"] = END_OF_TIME_MS
+        self.feed.land(rows, batches * self.feed.files_per_batch, **landing)
 
     def run(
         self,
@@ -107,6 +110,7 @@ def failing_after(settings: Settings, *write_numbers: int) -> Settings:
     """Settings under which a job fails right after the given writes, counted from 1.
 
     That is the hardest moment to recover from: output is visible but progress is not yet saved.
+    Any failure but these is a real one, and ends the job whatever its restart policy.
     """
     writes = 0
 
@@ -116,4 +120,4 @@ def failing_after(settings: Settings, *write_numbers: int) -> Settings:
         if writes in write_numbers:
             raise TransientFault(f"after writing batch {batch_id} to {path}")
 
-    return replace(settings, on_write=on_write)
+    return replace(settings, on_write=on_write, restart_on=TransientFault)

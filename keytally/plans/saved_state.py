@@ -9,27 +9,24 @@ from pyspark.sql import functions as F
 from keytally.checkpoints import inventory, saved
 from keytally.functions.clock import arrival_day
 from keytally.jobs.ingest import quarantining_ingest
-from keytally.jobs.monitoring import watch_feed_health, watch_hot_keys
+from keytally.jobs.monitoring import watch_feed_health
 from keytally.jobs.timers import append_firings
 from keytally.jobs.totals import upsert_sums
 from keytally.plans import sql
-from keytally.plans.replay import replaying
+from keytally.plans.replay import NEXT_MIDNIGHT_MS, replaying
 from keytally.plans.timers import EVENT_FIRINGS_SQL
 from keytally.sources.tables import TICKS
 from keytally.storage import materialize
 from keytally.streaming.runner import CHANGELOG_CONF
 from keytally.streaming.settings import Settings
 
-# 2024-10-28 00:00 UTC: the ingest whose progress is read was stopped before this day's delivery.
-FIRST_WAITING_DAY_MS = 1_730_073_600_000
-
 # Which shard holds a key is Spark's choice, so this leaves out the column shard.
 SAVED_TOTALS_SQL = f"SELECT key, {sql.VALUE_SUM} AS total FROM ticks GROUP BY key"
 
 
 def saved_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's total in a stopped stream's saved state, and the shard that holds it."""
-    with replaying(spark, data_dir, TICKS) as replay:
+    with replaying(spark, data_dir, TICKS, in_order=False) as replay:
         replay.deliver()
         replay.run(upsert_sums)
     return saved.saved_totals(spark, replay.checkpoint)
@@ -51,7 +48,7 @@ def saved_state_timers(spark: SparkSession, data_dir: str) -> DataFrame:
 # How the deliveries fall into batches depends on their size, so this leaves out batch_no.
 DELIVERY_PROGRESS_SQL = f"""
     SELECT {sql.ARRIVAL_DAY} AS arrival_day, count(*) AS records,
-           bool_and(arrival_ms < {FIRST_WAITING_DAY_MS}) AS committed
+           bool_and(arrival_ms < {NEXT_MIDNIGHT_MS}) AS committed
     FROM ticks GROUP BY 1
 """
 
@@ -59,7 +56,7 @@ DELIVERY_PROGRESS_SQL = f"""
 def saved_source_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which daily deliveries a stopped ingest has committed, and which landed after it stopped."""
     with replaying(spark, data_dir, TICKS) as replay:
-        is_early = F.col("arrival_ms") < FIRST_WAITING_DAY_MS
+        is_early = F.col("arrival_ms") < NEXT_MIDNIGHT_MS
         replay.deliver(is_early, split_by=arrival_day())
         replay.run(quarantining_ingest)
         replay.deliver(~is_early, split_by=arrival_day())
@@ -82,11 +79,12 @@ def _run_several_jobs(spark: SparkSession, data_dir: str) -> list[str]:
     """Run three jobs side by side on one feed, and give their checkpoints.
 
     The first saves a whole snapshot of each version of its state, and the others only the changes.
+    The last is stopped with timers pending.
     """
     jobs = {
         upsert_sums: Settings(spark_conf={CHANGELOG_CONF: "false"}),
         watch_feed_health: Settings(),
-        watch_hot_keys: Settings(),
+        append_firings: Settings(),
     }
     with replaying(spark, data_dir, TICKS) as replay, ThreadPoolExecutor() as pool:
 

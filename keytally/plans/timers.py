@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keytally.jobs import timers as jobs
+from keytally.jobs.reorder import reorder_by_event_time
 from keytally.operators.timers import PROCESSING_TIMER, Timer, timer_firings
 from keytally.plans import sql
 from keytally.plans.replay import before_stop, replaying
@@ -109,6 +110,45 @@ def running_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.table("totals")
 
 
+def _berlin_clock(ms: str) -> str:
+    return f"strftime(timezone('Europe/Berlin', timezone('UTC', epoch_ms({ms}))), '%H:%M:%S')"
+
+
+TIMER_LOG_SQL = f"""
+    SELECT key, timer_ms, fire_ms - 5000 AS watermark_ms,
+           'onTimer-->' || {_berlin_clock("timer_ms")}
+               || ' Watermark -->' || {_berlin_clock("watermark_ms")} AS timer_line,
+           'onTimer--sumState_value :' || total AS total_line
+    FROM ({EVENT_FIRINGS_SQL})
+"""
+
+
+def timer_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two lines that a stream logs for each firing, with the times as in Berlin."""
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver(close=True)
+        replay.run(jobs.log_timers, time_zone="Europe/Berlin")
+    return replay.table("logged")
+
+
+RELEASED_RECORDS_SQL = f"""
+    SELECT seq, key, value, ts_ms, greatest(ts_ms + 5000, arrival_ms) AS release_ms,
+           row_number() OVER (PARTITION BY key ORDER BY release_ms, ts_ms, seq) AS position,
+           ts_ms <= arrival_ms - 5000 AS is_late
+    FROM {_TIMED_TICKS}
+"""
+
+
+def event_time_reorder_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records in the order in which the watermark releases them, over a stop of the stream."""
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver(before_stop())
+        replay.run(reorder_by_event_time)
+        replay.deliver(~before_stop(), close=True)
+        replay.run(reorder_by_event_time)
+    return replay.table("released")
+
+
 def wall_clock_job_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and firings of a short run on the real clock.
 

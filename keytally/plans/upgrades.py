@@ -1,5 +1,7 @@
 """Changing a job in mid-stream without losing its totals."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from keytally.functions.clock import DAY_MS
 from keytally.functions.rules import VALUE_RULE
 from keytally.jobs import totals, upgrades
 from keytally.plans import sql
-from keytally.plans.replay import STOP_MS, before_stop, replaying
+from keytally.plans.replay import NEXT_MIDNIGHT_MS, STOP_MS, Replay, before_stop, replaying
 from keytally.sources.tables import TICKS
 from keytally.streaming.settings import Settings
 
@@ -48,10 +50,10 @@ def upgrade_state_shape(spark: SparkSession, data_dir: str) -> DataFrame:
         replay.run(totals.upsert_sums)
         replay.deliver(~before_stop())
         new_output = f"{replay.folder}/version-2"
-        replay.run(
-            upgrades.upgrade_to_counting_totals,
-            Settings(state_shards=replay.shards + 1),
+        upgrades.upgrade_to_counting_totals(
+            replay.feed,
             new_output,
+            Settings(state_shards=replay.shards + 1),
             old_checkpoint=replay.checkpoint,
         )
     return totals.totals_table(spark, new_output).read()
@@ -72,9 +74,10 @@ def upgrade_add_midnight_reset(spark: SparkSession, data_dir: str) -> DataFrame:
         replay.deliver(before_stop())
         replay.run(totals.append_running_totals, Settings(labels={"job_version": 1}))
         replay.deliver(~before_stop())
-        replay.run(
-            upgrades.upgrade_to_midnight_reset,
-            Settings(checkpoint=f"{replay.folder}/version-2", labels={"job_version": 2}),
+        upgrades.upgrade_to_midnight_reset(
+            replay.feed,
+            replay.output,
+            replace(_second_version(replay), labels={"job_version": 2}),
             old_checkpoint=replay.checkpoint,
             upgraded_ms=STOP_MS,
         )
@@ -96,3 +99,34 @@ def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         replay.deliver(~before_stop())
         replay.run(upgrades.continue_from_history, history=replay.rows.where(before_stop()))
     return replay.table("totals")
+
+
+RESTORED_AND_WITHDRAWN_SQL = f"""
+    SELECT seq, key, {sql.RUNNING_SUM} AS total,
+           if(arrival_ms >= {STOP_MS} AND arrival_ms < {NEXT_MIDNIGHT_MS},
+              sum(if(arrival_ms < {STOP_MS}, coalesce(value, 0), 1))
+                  OVER (PARTITION BY key {sql.IN_ARRIVAL_ORDER}),
+              NULL)::BIGINT AS withdrawn_total
+    FROM ticks
+"""
+
+
+def rollback_and_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running totals after an upgrade that counted instead of adding was undone, and its totals."""
+    is_before_midnight = F.col("arrival_ms") < NEXT_MIDNIGHT_MS
+    with replaying(spark, data_dir, TICKS) as replay:
+        replay.deliver(before_stop())
+        replay.run(totals.append_running_totals)
+        replay.deliver(~before_stop() & is_before_midnight)
+        faulty = _second_version(replay)
+        upgrades.upgrade_amount(
+            replay.feed, replay.output, faulty, old_checkpoint=replay.checkpoint, amount="1"
+        )
+        replay.deliver(~is_before_midnight)
+        replay.run(upgrades.roll_back, faulty_checkpoint=faulty.checkpoint)
+    withdrawn = replay.table("withdrawn").select("seq", F.col("total").alias("withdrawn_total"))
+    return replay.table("totals").join(withdrawn, "seq", "left")
+
+
+def _second_version(replay: Replay) -> Settings:
+    return Settings(checkpoint=f"{replay.folder}/version-2", state_shards=replay.shards)

@@ -4,6 +4,8 @@ from collections.abc import Iterator, Mapping
 from datetime import datetime, timedelta
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +67,13 @@ class FlushAfterDelay(KeyedProcess):
         context.state["records"] += record["records"]
         context.state["total"] += record["value"]
 
+    def absorb(self, records: pa.RecordBatch, context: KeyContext) -> bool:
+        if context.state is None:
+            return False
+        context.state["records"] += pc.sum(records["records"]).as_py()
+        context.state["total"] += pc.sum(records["value"]).as_py()
+        return True
+
     def on_timer(self, context: KeyContext) -> Iterator[Fields]:
         yield self._report("flush", context)
         context.state = None

@@ -1,5 +1,7 @@
 """Windowed sums and totals with a periodic reset, over stored records and on streams."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -183,7 +185,8 @@ DAILY_UPSERTS_SQL = f"""
 def incremental_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upserts with which day-by-day loads keep a table of totals per key and event day."""
     output = scratch_folder(spark, "daily-totals")
-    restatement.load_daily_totals(TICKS.read(spark, data_dir), output)
+    # The stored table is complete, so all of its days are over.
+    restatement.load_daily_totals(TICKS.read(spark, data_dir), output, last_day=date.max)
     return restatement.read_daily_upserts(spark, output)
 
 
@@ -192,7 +195,7 @@ CUMULATIVE_FROM_LINES_SQL = _cumulative(f"(FROM ({PARSED_LINES_SQL}) WHERE value
 
 def lines_to_hourly_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals kept from raw text by a stream that fails once between its two outputs."""
-    with replaying(spark, data_dir, TICK_LINES) as replay:
+    with replaying(spark, data_dir, TICK_LINES, in_order=False) as replay:
         replay.deliver()
         replay.run(jobs.upsert_totals_from_lines, failing_after(RESTART_ONCE, 3))
     return jobs.period_totals_table(spark, replay.output).read()

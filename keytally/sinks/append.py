@@ -1,22 +1,104 @@
-"""Append-only tables with one folder per micro-batch.
+"""Append-only tables with one folder per micro-batch that has rows.
 
 The folders are named like partitions, ``writer=<query id>/batch=<n>``, so any Parquet reader can
 read a table, and several queries, such as the versions of one job, can append to the same one.
+``writer=<query id>-compacted/batch=<n>`` takes the place of that writer's batches up to ``n``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
 
-from keytally.storage import publish_once
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from keytally.session import estimated_bytes
+from keytally.storage import child_names, exists, make_folder, publish_once, rename, staging_folder
+
+_COMPACTED = "-compacted"
+
+
+def publish_rows(rows: DataFrame, folder: str, file_format: str = "parquet") -> bool:
+    """Make ``folder`` appear whole with ``rows``. Returns False if it has been published before.
+
+    No rows make no folder, except for the first in its parent, from which readers get the schema.
+    """
+    spark, parent, written = rows.sparkSession, folder.rpartition("/")[0], Observation()
+    if exists(spark, folder):
+        return False
+    with staging_folder(spark, parent) as staging:
+        rows.observe(written, F.count("*").alias("rows")).write.format(file_format).save(staging)
+        if written.get["rows"] or not exists(spark, f"{parent}/_has_schema"):
+            rename(spark, staging, folder)
+            make_folder(spark, f"{parent}/_has_schema")
+    return True
 
 
 def append_once(
     rows: DataFrame, table: str, writer: str, batch_id: int, file_format: str = "parquet"
 ) -> bool:
-    """Append a writer's batch, unless an earlier attempt did. Returns whether it was written."""
-    folder = f"{table}/writer={writer}/batch={batch_id}"
-    return publish_once(rows.sparkSession, folder, rows.write.format(file_format).save)
+    """Append a writer's batch. Returns False if an earlier attempt did."""
+    folder = f"{table}/writer={writer}"
+    if batch_id <= max(_batches(rows.sparkSession, folder + _COMPACTED), default=-1):
+        return False
+    return publish_rows(rows, f"{folder}/batch={batch_id}", file_format)
 
 
 def read_appended(spark: SparkSession, table: str, file_format: str = "parquet") -> DataFrame:
-    """All rows of all published batches."""
-    return spark.read.format(file_format).option("recursiveFileLookup", True).load(table)
+    """All rows of all published batches, each once even while the table is being compacted."""
+    folders = [
+        folder for writer in _writers(spark, table) for folder in _sorted_out(spark, writer)[0]
+    ]
+    return spark.read.format(file_format).option("recursiveFileLookup", True).load(folders or table)
+
+
+def is_compacted(rows: DataFrame) -> Column:
+    """For the rows of ``read_appended``, whether they are stored in a compacted folder."""
+    path = rows.metadataColumn("_metadata")["file_path"]
+    return path.rlike(rf"{_COMPACTED}/batch=\d+/[^/]+$")
+
+
+def compact(spark: SparkSession, table: str, *, file_bytes: int = 128 << 20) -> None:
+    """Rewrite the batches of a Parquet table into files of about ``file_bytes``.
+
+    Only batches that came since the last compaction are read. Their folders then leave the table
+    for its hidden ``_replaced``, which may be emptied once no reader is at work. Other readers than
+    ``read_appended`` should wait for that step; if it is interrupted, the next compaction ends it.
+    """
+    for writer in _writers(spark, table):
+        done = max(_batches(spark, writer + _COMPACTED), default=-1)
+        if new := [batch_id for batch_id in _batches(spark, writer) if batch_id > done]:
+            folders = [f"{writer}/batch={batch_id}" for batch_id in new]
+            rows = spark.read.option("recursiveFileLookup", True).parquet(*folders)
+            sized = rows.repartition(max(1, math.ceil(estimated_bytes(rows) / file_bytes)))
+            publish_once(spark, f"{writer}{_COMPACTED}/batch={max(new)}", sized.write.parquet)
+        aside = f"{table}/_replaced/{writer.rpartition('=')[2]}"
+        for folder in _sorted_out(spark, writer)[1]:
+            make_folder(spark, aside)
+            rename(spark, folder, f"{aside}/{folder.rpartition('=')[2]}")
+
+
+def move_writer(spark: SparkSession, writer: str, table: str, other_table: str) -> None:
+    """Move all of a writer's rows, if it has any here, to another table."""
+    for name in (f"writer={writer}", f"writer={writer}{_COMPACTED}"):
+        if exists(spark, f"{table}/{name}"):
+            make_folder(spark, other_table)
+            rename(spark, f"{table}/{name}", f"{other_table}/{name}")
+
+
+def _writers(spark: SparkSession, table: str) -> list[str]:
+    names = (name for name in child_names(spark, table) if name.startswith("writer="))
+    return sorted({f"{table}/{name.removesuffix(_COMPACTED)}" for name in names})
+
+
+def _batches(spark: SparkSession, folder: str) -> list[int]:
+    return [int(name.partition("=")[2]) for name in child_names(spark, folder)]
+
+
+def _sorted_out(spark: SparkSession, writer: str) -> tuple[list[str], list[str]]:
+    """A writer's folders that count, and those that a compaction has replaced."""
+    done = max(_batches(spark, writer + _COMPACTED), default=None)
+    if done is None:
+        return [writer], []
+    current, replaced = [writer + _COMPACTED], []
+    for batch_id in _batches(spark, writer):
+        (current if batch_id > done else replaced).append(f"{writer}/batch={batch_id}")
+    return current, replaced

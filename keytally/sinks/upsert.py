@@ -1,11 +1,12 @@
 """A table with one row per key, kept as plain Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.storage import RollingFolders, child_names, make_folder, publish_once
+from keytally.sinks.append import publish_rows
+from keytally.storage import RollingFolders, child_names, make_folder
 
 _VERSION = "version"
 _COMPACT_EVERY = 50
@@ -49,30 +50,36 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Insert or replace ``rows``, at most one per key. Returns False for a repeated version."""
-        written = publish_once(self._spark, self._folder("changes", version), rows.write.parquet)
+        written = publish_rows(rows, self._folder("changes", version))
         if (version + 1) % self._compact_every == 0:
-            snapshot = self.read(as_of=version)
-            self._snapshots.publish(self._folder("snapshots", version), snapshot.write.parquet)
+            changed = self._versions_in("changes", version)[-1]
+            snapshot = self.read(as_of=changed)
+            self._snapshots.publish(self._folder("snapshots", changed), snapshot.write.parquet)
         return written
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table now, or as it stood after version ``as_of``."""
+    def read(
+        self, as_of: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The table now, or as it stood after version ``as_of``.
+
+        ``only`` picks rows by their keys before the versions are merged, which saves the rest.
+        """
         snapshots = self._versions_in("snapshots", as_of)[-1:]
         changes = self._versions_in("changes", as_of)
         if not changes:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         newer = [version for version in changes if not snapshots or version > snapshots[0]]
         if not newer:
-            return self._read("snapshots", snapshots).drop(_VERSION)
+            return only(self._read("snapshots", snapshots).drop(_VERSION))
 
         rows = self._read("changes", newer)
         if snapshots:
             rows = rows.unionByName(self._read("snapshots", snapshots))
         elif len(newer) == 1:
-            return rows.drop(_VERSION)
+            return only(rows.drop(_VERSION))
         columns = rows.drop(_VERSION).columns
         values = F.struct(*(name for name in columns if name not in self._keys))
-        newest = rows.groupBy(*self._keys).agg(F.max_by(values, _VERSION).alias("newest"))
+        newest = only(rows).groupBy(*self._keys).agg(F.max_by(values, _VERSION).alias("newest"))
         return newest.select(*self._keys, "newest.*").select(*columns)
 
     def change_log(self) -> DataFrame:

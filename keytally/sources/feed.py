@@ -4,10 +4,11 @@ A feed makes one promise: no micro-batch holds a record that arrived before one
 micro-batch. Within a micro-batch the order is free. ``arrival_ms`` is the clock of every job that
 reads the feed, so results do not depend on how the feed is batched or on when it is replayed.
 
-A row with an ``arrival_ms`` and no ``seq`` is a *heartbeat*. It says that everything before that
+A row with nothing but an ``arrival_ms`` is a *heartbeat*. It says that everything before that
 time has arrived, which lets windows close and timers fire while the senders are silent.
 """
 
+import math
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,14 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keytally import storage
-from keytally.functions.records import COPY
+from keytally.functions.clock import END_OF_TIME_MS, START_OF_TIME_MS
+from keytally.functions.records import COPY, RECEIVED
 from keytally.session import shuffle_partitions
 from keytally.sources.tables import RECORD_SCHEMA, null_row, stream_files
 
-# 9999-01-01. A heartbeat for this time ends a feed: everything that is pending falls due.
-END_OF_TIME_MS = 253_370_764_800_000
-# What the clock reads before anything has arrived.
-START_OF_TIME_MS = -END_OF_TIME_MS
+_NUMBER_DIGITS = 10
 
 
 class _Delivery(NamedTuple):
@@ -40,7 +39,7 @@ class _Delivery(NamedTuple):
         return cls(*map(int, name.split("_")))
 
     def name(self) -> str:
-        return f"{self.number:010d}_{self.clock_ms}_{self.modified_ms}"
+        return f"{self.number:0{_NUMBER_DIGITS}d}_{self.clock_ms}_{self.modified_ms}"
 
 
 @dataclass(frozen=True)
@@ -65,6 +64,20 @@ class FeedFolder:
         self._deliveries()
         return stream_files(self.spark, self.path, self.schema, self.files_per_batch)
 
+    def stream_after(self, file_path: str, modified_ms: int) -> DataFrame:
+        """The rest of the feed after one of its files. Earlier deliveries are not even listed."""
+        names = set(file_path.split("/"))
+        holder = next((d for d in self._deliveries() if d.name() in names), None)
+        if holder is None:
+            raise ValueError(f"{file_path} is no file of the feed {self.path}")
+        is_last_file = modified_ms == holder.modified_ms
+        wanted = _numbers_from(holder.number + is_last_file)
+        rest = stream_files(self.spark, f"{self.path}/{wanted}", self.schema, self.files_per_batch)
+        if is_last_file:
+            return rest
+        modified = rest.metadataColumn("_metadata")["file_modification_time"]
+        return rest.where(modified > F.timestamp_millis(F.lit(modified_ms)))
+
     def read(self) -> DataFrame:
         """Everything that has landed, as a table."""
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
@@ -144,12 +157,46 @@ class FeedFolder:
                 yield from self._files_in_order(f"{folder}/{name}")
 
 
+def _numbers_from(first: int) -> str:
+    """A glob for the deliveries from number ``first`` on, including those yet to come."""
+    digits = f"{first:0{_NUMBER_DIGITS}d}"
+    larger = (f"{digits[:at]}[{int(own) + 1}-9]" for at, own in enumerate(digits) if own < "9")
+    return f"{{{','.join([digits, *larger])}}}*"
+
+
+@dataclass(frozen=True)
+class DropFolder:
+    """A folder in which Parquet files land in no order, for the jobs that need none."""
+
+    spark: SparkSession
+    path: str
+    files_per_batch: int | None = None
+    schema: str = RECORD_SCHEMA
+
+    def stream(self) -> DataFrame:
+        """The files as a streaming DataFrame."""
+        return stream_files(self.spark, self.path, self.schema, self.files_per_batch)
+
+    def land(self, rows: DataFrame, files: int = 1) -> None:
+        """Add ``rows`` in about that many ``files`` or more, without a shuffle."""
+        rows_per_file = math.ceil(rows.count() / files)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(self.path, mode="append")
+
+
+def stamped_now(records: DataFrame) -> DataFrame:
+    """A stream with the real clock as its ``arrival_ms``.
+
+    Spark saves each micro-batch's time in the checkpoint, so one that is run again gets the same.
+    """
+    return records.withColumn("arrival_ms", F.unix_millis(F.current_timestamp()))
+
+
 def on_wall_clock(records: DataFrame) -> DataFrame:
     """Make a feed of any stream of records, by stamping them with the real clock as they are read.
 
-    A heartbeat every second keeps that clock running while no records come. Spark saves each
-    micro-batch's time in the checkpoint, so a batch that is run again gets the same stamps.
+    A heartbeat every second keeps that clock running while no records come. Records that get the
+    same stamp keep their order, for which any earlier ``arrival_ms`` stays in ``RECEIVED``.
     """
     beats = records.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
-    with_beats = records.drop("arrival_ms").unionByName(beats.select(), allowMissingColumns=True)
-    return with_beats.withColumn("arrival_ms", F.unix_millis(F.current_timestamp()))
+    records = records.withColumnRenamed("arrival_ms", RECEIVED)
+    return stamped_now(records.unionByName(beats.select(), allowMissingColumns=True))

@@ -9,12 +9,18 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 RECORD_SCHEMA = "seq BIGINT, key STRING, value INT, ts_ms BIGINT, arrival_ms BIGINT"
 
+PLAIN_RECORD_SCHEMA = "key STRING, value INT, ts_ms BIGINT"
+
 LINE_SCHEMA = "line_id BIGINT, line STRING, arrival_ms BIGINT"
 
 JOB_RUN_SCHEMA = """
     run_id BIGINT, job_name STRING, started_ms BIGINT, ended_ms BIGINT,
     keep_checkpoints BOOLEAN, checkpoint_dir STRING, restored_from BIGINT"""
 
+RUN_STOP_SCHEMA = """
+    stop_id BIGINT, run_id BIGINT, stopped_ms BIGINT, reason STRING, error STRING,
+    restarted_ms BIGINT"""
+
 STORED_FILE_SCHEMA = "file_path STRING, size_bytes BIGINT, modified_ms BIGINT"
 
 _FILE = "STRUCT<file_name: STRING, file_path: STRING, size_bytes: BIGINT>"
@@ -46,7 +52,8 @@ def stream_files(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files at or under ``path`` as a stream, oldest file first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark ignores a file that is a week older than the newest, such as a backfill.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="365000d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
@@ -100,5 +107,6 @@ TICKS = Table("ticks", RECORD_SCHEMA)
 COUNTERS = Table("counters", RECORD_SCHEMA)
 TICK_LINES = Table("tick_lines", LINE_SCHEMA)
 JOB_RUNS = Table("job_runs", JOB_RUN_SCHEMA)
+RUN_STOPS = Table("run_stops", RUN_STOP_SCHEMA)
 CHECKPOINT_META = Table("checkpoint_meta", CHECKPOINT_SCHEMA)
 STORED_FILES = Table("stored_files", STORED_FILE_SCHEMA)

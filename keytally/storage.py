@@ -7,8 +7,9 @@ see all of it or none, and the only folders ever removed are ones made here in t
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from keytally.session import is_local
 
 SHARED_FOLDER_CONF = "spark.checkpoint.dir"
 
+_CALLS_AT_ONCE = 32
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of ``path`` and the path in its terms; PySpark wraps neither."""
@@ -62,14 +65,32 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as source:
+        return source.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as sink:
+        sink.write(text.encode())
+
+
 def stamp_in_order(spark: SparkSession, files: Sequence[str], after_ms: int) -> int:
     """Give ``files`` the modification times that follow ``after_ms``, and return the last."""
     if not files:
         return after_ms
     file_system, last = _locate(spark, files[-1])
     as_path = spark._jvm.org.apache.hadoop.fs.Path
-    for time_ms, file in enumerate(files, start=after_ms + 1):
-        file_system.setTimes(as_path(file), time_ms, -1)
+
+    def stamp(number: int) -> None:
+        file_system.setTimes(as_path(files[number]), after_ms + 1 + number, -1)
+
+    with ThreadPoolExecutor(min(_CALLS_AT_ONCE, 1 + len(files) // _CALLS_AT_ONCE)) as pool:
+        list(pool.map(stamp, range(len(files))))
     if file_system.getFileStatus(last).getModificationTime() != after_ms + len(files):
         raise OSError(f"the file system of {files[-1]} does not keep modification times")
     return after_ms + len(files)
@@ -133,17 +154,32 @@ def materialize(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-class RollingFolders:
-    """Publishes a series of folders and keeps only the newest few of those it published."""
+class OwnFolders:
+    """Publishes folders, and can remove those that it published and no others."""
 
-    def __init__(self, spark: SparkSession, keep: int) -> None:
+    def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._keep = keep
         self._published: list[str] = []
 
     def publish(self, folder: str, write: Callable[[str], None]) -> None:
-        """Publish the next folder. One that already existed is left alone, now and later."""
+        """Publish a folder. One that already existed is left alone, now and later."""
         if publish_once(self._spark, folder, write):
             self._published.append(folder)
-        while len(self._published) > self._keep:
-            _remove(self._spark, self._published.pop(0))
+
+    def keep_only(self, needed: Collection[str]) -> None:
+        """Remove the published folders that are not ``needed``."""
+        for folder in [folder for folder in self._published if folder not in needed]:
+            _remove(self._spark, folder)
+            self._published.remove(folder)
+
+
+class RollingFolders(OwnFolders):
+    """Publishes a series of folders and keeps only the newest few of those it published."""
+
+    def __init__(self, spark: SparkSession, keep: int) -> None:
+        super().__init__(spark)
+        self._keep = keep
+
+    def publish(self, folder: str, write: Callable[[str], None]) -> None:
+        super().publish(folder, write)
+        self.keep_only(self._published[-self._keep :])

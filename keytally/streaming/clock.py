@@ -8,6 +8,8 @@ the watermark is the arrival clock, and each row says for itself when it falls d
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keytally.functions.clock import clamped
+
 DUE = "due"
 
 # Spark's watermark starts at 1970 and would drop whatever is due by then, so that waits instead.
@@ -19,17 +21,17 @@ def held_until(feed: DataFrame, due_ms: Column) -> DataFrame:
 
     An aggregation that groups by ``DUE`` keeps a group until the arrival clock reaches that time,
     then drops its state and, in append mode, emits it. Rows that are already due or have a null
-    ``due_ms`` only move the clock.
+    ``due_ms`` only move the clock. Those due after the end of time are due then.
     """
     clocked = feed.withColumn(DUE, F.timestamp_millis("arrival_ms")).withWatermark(DUE, "0 seconds")
     # A test for null would be pushed below the watermark, which would then miss the heartbeats.
-    still_ahead = F.coalesce(F.timestamp_millis(due_ms), F.col(DUE)) > F.col(DUE)
+    still_ahead = F.coalesce(F.timestamp_millis(clamped(due_ms)), F.col(DUE)) > F.col(DUE)
     return postpone(clocked.where(still_ahead), due_ms)
 
 
 def postpone(held: DataFrame, due_ms: Column) -> DataFrame:
     """Move the rows' due time to ``due_ms``, which must not be earlier."""
     # The column's metadata is what marks it as the one to compare with the watermark.
-    instant = F.timestamp_millis(F.greatest(due_ms, F.lit(EARLIEST_DUE_MS)))
+    instant = F.timestamp_millis(F.greatest(clamped(due_ms), F.lit(EARLIEST_DUE_MS)))
     due = instant.alias(DUE, metadata=held.schema[DUE].metadata)
     return held.select(*(due if name == DUE else name for name in held.columns))

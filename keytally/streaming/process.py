@@ -1,107 +1,34 @@
-"""Your own record and timer handlers on a stream, with their state in Spark's state store."""
+"""Your own record and timer handlers on a stream.
 
-import math
-from collections.abc import Iterator, Mapping
+A micro-batch is handled just as stored records are. Spark sorts its records, the timers that fall
+due and the saved state of their keys into one timeline, which the handlers see in bounded chunks.
+"""
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
-from keytally.functions.records import ARRIVAL_ORDER, is_record, or_zero
-from keytally.operators.process import CHUNK_ROWS, Fields, KeyContext, KeyedProcess, chunks, handle
-from keytally.session import send_code_with_tasks
-from keytally.streaming.clock import EARLIEST_DUE_MS, held_until
+from keytally.functions.clock import END_OF_TIME_MS
+from keytally.functions.records import is_record
+from keytally.operators.process import STATE, KeyedProcess, run_handlers
+from keytally.streaming.carried import CarriedLayout
+from keytally.streaming.runner import MicroBatch
 
-# How many Arrow batches a task gathers before it merges the rows of one key and millisecond.
-_BATCHES_AT_ONCE = 100
-_CLOCK = "_clock_ms"
 
+def process_layout(process: KeyedProcess) -> CarriedLayout:
+    """What a process carries: a held row for each timer, and a keyed row for each state."""
+    schema = f"key STRING, {STATE} STRUCT<{process.state_schema}>"
+    return CarriedLayout(schema, is_void=f"{STATE} IS NULL")
 
-def process_stream_by_key(feed: DataFrame, process: KeyedProcess) -> DataFrame:
-    """The rows that ``process`` emits over a feed; run it in append mode.
 
-    Each key's state and timers are saved together, and Spark wakes a silent key for the earliest
-    of its timers. A key's share of a micro-batch is sorted in memory. ``process.combine`` shrinks
-    that share before the shuffle; without it, bound it with the feed's ``files_per_batch``.
-    """
-    send_code_with_tasks()
-    feed = _prepare_within_tasks(feed, process.combine())
-    record_schema = to_arrow_schema(feed.schema)
-    state_fields = StructType.fromDDL(process.state_schema).names
-    output_fields = StructType.fromDDL(process.output_schema).names
+def process_batch(batch: MicroBatch, process: KeyedProcess) -> DataFrame:
+    """The rows that ``process`` emits in a micro-batch of a feed; saves its state and timers."""
+    carried = batch.carried(process_layout(process))
+    [now_ms] = batch.load(F.coalesce(F.max("arrival_ms"), F.lit(carried.clock_ms)))
+    records, timers = batch.rows.where(is_record()), carried.held(before_ms=now_ms)
+    states = carried.keyed(records.select("key").union(timers.select("key")), batch.cache)
+    results = batch.cache(run_handlers(records, process, now_ms, timers, states))
 
-    def resume(
-        key: tuple, frames: Iterator[pd.DataFrame], saved: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        values, timers = saved.getOption or (None, ())
-        state = None if values is None else dict(zip(state_fields, values))
-        context = KeyContext(key[0], process.lag_ms, state, timers)
-        records, now_ms = (), saved.getCurrentWatermarkMs() or -math.inf
-        if not saved.hasTimedOut:
-            table = _as_table(frames, record_schema)
-            records = _in_arrival_order(table.drop_columns(_CLOCK))
-            now_ms = max(now_ms, pc.max(table[_CLOCK]).as_py())
-        for chunk in chunks(handle(process, context, records, now_ms)):
-            yield pd.DataFrame(chunk, columns=output_fields, dtype=object)
-
-        if context.state is None and not context.timers:
-            saved.remove()
-            return
-        values = None if context.state is None else tuple(map(context.state.get, state_fields))
-        saved.update((values, sorted(context.timers)))
-        if context.timers:
-            saved.setTimeoutTimestamp(max(min(context.timers), EARLIEST_DUE_MS))
-
-    # A record's millisecond is over once the clock has left it.
-    records = held_until(feed, F.when(is_record(), F.col("arrival_ms") + 1))
-    return records.groupBy("key").applyInPandasWithState(
-        resume,
-        process.output_schema,
-        f"state STRUCT<{process.state_schema}>, timers ARRAY<BIGINT>",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-
-
-def _as_table(frames: Iterator[pd.DataFrame], schema: pa.Schema) -> pa.Table:
-    """One key's rows. Going back to Arrow turns pandas' NaN into null again."""
-
-    def as_batch(frame: pd.DataFrame) -> pa.RecordBatch:
-        columns = [pa.array(frame[f.name].to_numpy(), f.type, from_pandas=True) for f in schema]
-        return pa.record_batch(columns, schema=schema)
-
-    return pa.Table.from_batches(map(as_batch, frames))
-
-
-def _in_arrival_order(records: pa.Table) -> Iterator[Fields]:
-    ordered = records.sort_by([(name, "ascending") for name in ARRIVAL_ORDER])
-    for batch in ordered.to_batches(CHUNK_ROWS):
-        yield from batch.to_pylist()
-
-
-def _prepare_within_tasks(feed: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
-    """Before the shuffle: sum any ``amounts`` per key and millisecond, and note the clock.
-
-    Spark's watermark is a micro-batch behind. The latest arrival that a task has seen lets most
-    timers fire with their key's records, which saves storing them and waking the key again.
-    """
-    sums = [("seq", "min"), *((name, "sum") for name in amounts)]
-    if merging := bool(amounts):
-        columns = (or_zero(F.when(is_record(), part)).alias(name) for name, part in amounts.items())
-        feed = feed.select("key", "arrival_ms", "seq", *columns)
-
-    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for buffer in chunks(batches, _BATCHES_AT_ONCE):
-            table = pa.Table.from_batches(buffer)
-            if merging:
-                groups = table.group_by(["key", "arrival_ms"], use_threads=False)
-                table = groups.aggregate(sums).rename_columns(table.schema.names)
-            clock = pa.repeat(pc.max(table["arrival_ms"]), table.num_rows)
-            yield from table.append_column(_CLOCK, clock).to_batches(CHUNK_ROWS)
-
-    return feed.mapInArrow(prepare, feed.withColumn(_CLOCK, F.col("arrival_ms")).schema)
+    is_emitted, is_timer = F.col("emitted").isNotNull(), F.col("due_ms").isNotNull()
+    changed = results.where(~is_emitted & ~is_timer).withColumn("due_ms", F.lit(END_OF_TIME_MS))
+    batch.carry(carried, now_ms, held=results.where(is_timer), keyed=changed)
+    return results.where(is_emitted).select("emitted.*")

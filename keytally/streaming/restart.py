@@ -93,8 +93,12 @@ def run_with_restarts(
     on_attempt: Callable[[Attempt], None] = log_attempt,
     clock: Callable[[], float] = time.monotonic,
     sleep: Callable[[float], None] = time.sleep,
+    restart_on: type[Exception] = Exception,
 ) -> None:
-    """Call ``job`` until it returns, or raise its last error once ``policy`` gives up."""
+    """Call ``job`` until it returns, or raise its last error once ``policy`` gives up.
+
+    An error that is no ``restart_on`` is raised at once.
+    """
     started = clock()
     failures_ms: list[float] = []
     for number in count(1):
@@ -102,7 +106,8 @@ def run_with_restarts(
             job()
         except Exception as error:
             failures_ms.append((clock() - started) * SECOND_MS)
-            wait_ms = None if _cut_off_from_spark(error) else policy.wait_ms(failures_ms)
+            may_pass = isinstance(error, restart_on) and not _cut_off_from_spark(error)
+            wait_ms = policy.wait_ms(failures_ms) if may_pass else None
             if wait_ms is None:
                 on_attempt(Attempt(number, "gave_up", error=error))
                 raise

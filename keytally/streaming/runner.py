@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from keytally.session import SHUFFLE_PARTITIONS, scoped_conf
 from keytally.sinks.append import append_once
 from keytally.sinks.upsert import UpsertTable
-from keytally.sources.tables import empty_table
-from keytally.storage import RollingFolders, temporary_folder
+from keytally.storage import OwnFolders, child_names, temporary_folder
+from keytally.streaming.carried import Carried, CarriedLayout
 from keytally.streaming.restart import run_with_restarts
 from keytally.streaming.settings import Settings
 
@@ -43,11 +43,6 @@ _BATCH_CONF = {
 _STARTING = threading.Lock()
 
 
-def carried_folder(checkpoint: str, batch_id: int) -> str:
-    """Where a micro-batch leaves the rows that it hands to the next one."""
-    return f"{checkpoint}/carried/{batch_id}"
-
-
 class MicroBatch:
     """One micro-batch and the means to write it. Writes that a failed attempt made are skipped."""
 
@@ -77,10 +72,8 @@ class MicroBatch:
         self._cleanup.callback(rows.unpersist)
         return rows.persist()
 
-    def append(self, name: str, rows: DataFrame, skip_empty: bool = False) -> None:
+    def append(self, name: str, rows: DataFrame) -> None:
         """Append ``rows`` to the Parquet table ``<output>/<name>``; the first batch creates it."""
-        if skip_empty and self.batch_id > 0 and rows.isEmpty():
-            return
         labels = {column: F.lit(value) for column, value in self._run.settings.labels.items()}
         self._append(name, rows.withColumns(labels), "parquet")
 
@@ -94,21 +87,19 @@ class MicroBatch:
         if table.upsert(rows, self.batch_id):
             self._announce(table.path)
 
-    def carried_in(self, schema: str) -> DataFrame:
-        """The rows that the batch before this one carried out; none for the first."""
-        if self.batch_id == 0:
-            return empty_table(self._spark, schema)
-        folder = carried_folder(self._run.checkpoint, self.batch_id - 1)
-        return self._spark.read.schema(schema).parquet(folder)
+    def carried(self, layout: CarriedLayout) -> Carried:
+        """What earlier batches have left for this one."""
+        return Carried(self._spark, self._run.checkpoint, self.batch_id, layout)
 
-    def carry_out(self, rows: DataFrame) -> None:
-        """Hand ``rows`` to the next batch, as a table in the checkpoint.
-
-        This suits short-lived state such as pending timers. Whatever begins and ends within one
-        batch is never stored, and the rest stays a table that all tasks can share.
-        """
-        folder = carried_folder(self._run.checkpoint, self.batch_id)
-        self._run.carried.publish(folder, rows.write.parquet)
+    def carry(
+        self,
+        carried: Carried,
+        now_ms: int,
+        held: DataFrame | None = None,
+        keyed: DataFrame | None = None,
+    ) -> None:
+        """Add to ``carried`` for later batches, and end what is due before ``now_ms``."""
+        carried.save(self._run.carried, now_ms, held, keyed)
 
     def _append(self, name: str, rows: DataFrame, file_format: str) -> None:
         table = f"{self._run.output}/{name}"
@@ -136,8 +127,7 @@ class _Run:
         self.output = output
         self.checkpoint = checkpoint
         self.settings = settings
-        # A batch that is run again reads what the batch before it carried out.
-        self.carried = RollingFolders(spark, keep=2)
+        self.carried = OwnFolders(spark)
         self.batch_error: Exception | None = None
         self._write = write
 
@@ -169,6 +159,8 @@ def run_stream(
     spark = stream.sparkSession
     if settings.keep_checkpoint:
         checkpoint_folder = nullcontext(settings.checkpoint_for(output))
+    elif child_names(spark, output):
+        raise FileExistsError(f"a run that keeps no checkpoint would repeat the rows in {output}")
     else:
         checkpoint_folder = temporary_folder(spark, "checkpoint")
 
@@ -196,7 +188,9 @@ def run_stream(
             finally:
                 query.stop()
 
-        run_with_restarts(attempt, settings.restart, settings.on_attempt)
+        run_with_restarts(
+            attempt, settings.restart, settings.on_attempt, restart_on=settings.restart_on
+        )
 
 
 def append_stream(stream: DataFrame, name: str, output: str, settings: Settings) -> None:

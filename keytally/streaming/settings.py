@@ -42,6 +42,7 @@ class Settings:
             restarts and is removed when it ends, so that the next run starts from nothing.
         interval_ms: How often a micro-batch starts; each one saves state and progress.
         restart: What to do after a failure.
+        restart_on: The failures to which that applies; any other ends the job.
         until: Returns when the job should stop: ``caught_up``, ``cancelled`` or ``signalled``.
         state_shards: The number of state partitions, fixed by a checkpoint's first run. By
             default it is the session's number of shuffle partitions.
@@ -55,6 +56,7 @@ class Settings:
     keep_checkpoint: bool = True
     interval_ms: int = 200
     restart: RestartPolicy = NO_RESTART
+    restart_on: type[Exception] = Exception
     until: Callable[[StreamingQuery], None] = caught_up
     state_shards: int | None = None
     labels: Mapping[str, int | str] = field(default_factory=dict)

@@ -1,8 +1,9 @@
 """Timers on a stream.
 
 Each micro-batch is played as a timeline, just as stored records are, so a timer sees exactly the
-records that arrived before it fired, however the stream is batched. Timers that the clock has not
-passed are carried to the next batch with their key's total, and so fire even if the key is silent.
+records that arrived before it fired, however the stream is batched. A timer that the clock has not
+passed is written once and read again when it is due. Its key's total is carried beside it, so that
+it fires even if the key is silent.
 """
 
 from dataclasses import dataclass
@@ -10,12 +11,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keytally.functions.records import COPY, is_record, or_zero
+from keytally.functions.records import COPY, RECEIVED, is_record
 from keytally.operators.timers import Timer, firings_of, play, records_of, timeline
+from keytally.operators.validation import checked
 from keytally.streaming.balances import BALANCE, closing_balances, opening_balance, with_balances
+from keytally.streaming.carried import CarriedLayout
 from keytally.streaming.runner import MicroBatch
 
-PENDING_TIMER_SCHEMA = "key STRING, timer_ms BIGINT, fire_ms BIGINT, total BIGINT, now_ms BIGINT"
+# A held row is a timer. A keyed row is the total of a key, until its last timer.
+TIMER_LAYOUT = CarriedLayout("key STRING, timer_ms BIGINT, total BIGINT")
+
+_STAND_IN_MS = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -51,36 +57,46 @@ class TimedTotals:
     def stream(self, feed: DataFrame) -> DataFrame:
         """The stream to run, in update mode."""
         if self.clearing:
-            return feed
+            return checked(feed)
         accepted = feed.where(is_record() & self.timer.set_for().isNotNull())
-        return with_balances(feed, closing_balances(accepted))
+        return with_balances(checked(feed), closing_balances(accepted))
 
     def play(self, batch: MicroBatch) -> PlayedBatch:
-        """Take in a micro-batch: fire the timers that are due and carry out the others."""
-        rows, pending = batch.rows, batch.carried_in(PENDING_TIMER_SCHEMA)
-        now_ms, arrivals = batch.load(F.max("arrival_ms"), F.count("seq"))
-        if now_ms is None:
-            now_ms = pending.agg(or_zero(F.max("now_ms"))).first()[0]
-
-        entries = timeline(rows.where(is_record()), self.timer)
-        waiting = pending.select("key", F.col("fire_ms").alias("clock_ms"), "timer_ms")
-        for more in (waiting, batch.cache(self._openings(rows, pending))):
-            entries = entries.unionByName(more, allowMissingColumns=True)
-        played = batch.cache(play(entries, self.clearing, now_ms))
-
-        # More records may yet arrive in the clock's present millisecond, so its timers wait.
+        """Take in a micro-batch: fire the timers that are due and carry the new ones that are not.
+
+        More records may yet arrive in the clock's present millisecond, so its timers wait.
+        """
+        rows, carried = batch.rows, batch.carried(TIMER_LAYOUT)
+        clock = F.coalesce(F.max("arrival_ms"), F.lit(carried.clock_ms))
+        now_ms, arrivals = batch.load(clock, F.count("seq"))
+        records, due = rows.where(is_record()), carried.held(before_ms=now_ms).drop("total")
+        saved = carried.keyed(records.select("key").union(due.select("key")), batch.cache)
+
+        entries = timeline(records, self.timer)
+        openings = batch.cache(self._openings(rows, saved))
+        # A stand-in for a key's last timer learns the total with which the batch leaves the key.
+        stand_ins = openings.where(F.col("due_ms") >= now_ms).drop("value")
+        stand_ins = stand_ins.withColumn("timer_ms", F.lit(_STAND_IN_MS))
+        for more in (openings.drop("due_ms"), due, stand_ins):
+            timed = more.withColumnRenamed("due_ms", "clock_ms")
+            entries = entries.unionByName(timed, allowMissingColumns=True)
+        played = batch.cache(play(entries, self.clearing, now_ms, batch.cache))
+
         timers, is_due = firings_of(played), F.col("fire_ms") < now_ms
-        batch.carry_out(timers.where(~is_due).withColumn("now_ms", F.lit(now_ms).cast("bigint")))
+        waiting = timers.where(~is_due).withColumnRenamed("fire_ms", "due_ms")
+        new_timers = waiting.where(F.col("timer_ms") != _STAND_IN_MS).drop("total")
+        totals = waiting.groupBy("key").agg(*(F.max(c).alias(c) for c in ("total", "due_ms")))
+        batch.carry(carried, now_ms, held=new_timers, keyed=totals)
+
         accepted = records_of(played).where(is_record())
-        rejected = rows.where(is_record() & self.timer.set_for().isNull()).drop(BALANCE, COPY)
+        rejected = records.where(self.timer.set_for().isNull()).drop(BALANCE, COPY, RECEIVED)
         return PlayedBatch(accepted, timers.where(is_due), rejected, now_ms, arrivals)
 
-    def _openings(self, rows: DataFrame, pending: DataFrame) -> DataFrame:
-        """Each key's total before the batch, as the ``value`` of an entry that precedes all."""
-        carried = pending.select("key", "total")
+    def _openings(self, rows: DataFrame, saved: DataFrame) -> DataFrame:
+        """Each key's total before the batch as its ``value``, and when its last timer is due."""
         if self.clearing:
-            return carried.groupBy("key").agg(F.max("total").alias("value"))
+            return saved.select("key", F.col("total").alias("value"), "due_ms")
         accepted_value = F.when(self.timer.set_for().isNotNull(), F.col("value"))
         opening = F.coalesce(F.max("total"), opening_balance(accepted_value))
-        together = rows.unionByName(carried, allowMissingColumns=True)
-        return together.groupBy("key").agg(opening.alias("value"))
+        together = rows.unionByName(saved, allowMissingColumns=True)
+        return together.groupBy("key").agg(opening.alias("value"), F.max("due_ms").alias("due_ms"))

@@ -1,11 +1,21 @@
 """Windows of event time on a stream, as aggregations that are combined before the shuffle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keytally.functions.clock import HOURS_OF_DAY, LAG_MS, Cycle
+from keytally.functions.clock import HOURS_OF_DAY, LAG_MS, Cycle, is_on_the_clock
 from keytally.functions.records import has_event_time, or_zero, total_of
+from keytally.streaming.carried import CarriedLayout
 from keytally.streaming.clock import DUE, held_until, postpone
+from keytally.streaming.runner import MicroBatch
+
+# A period is known by the time at which its total ends.
+PERIOD_TOTAL_LAYOUT = CarriedLayout("key STRING, total BIGINT", by=("key", "due_ms"))
+
+
+def _event_time() -> Column:
+    """``ts_ms``, or null if it is so absurd that no window could close on it."""
+    return F.when(is_on_the_clock(F.col("ts_ms")), F.col("ts_ms"))
 
 
 def closed_steps(feed: DataFrame, cycle: Cycle = HOURS_OF_DAY, lag_ms: int = LAG_MS) -> DataFrame:
@@ -13,7 +23,7 @@ def closed_steps(feed: DataFrame, cycle: Cycle = HOURS_OF_DAY, lag_ms: int = LAG
 
     A step closes when the arrival clock is ``lag_ms`` past its end. Later records are left out.
     """
-    stepped = feed.withColumn("window_end_ms", cycle.step_end(F.col("ts_ms")))
+    stepped = feed.withColumn("window_end_ms", cycle.step_end(_event_time()))
     return (
         held_until(stepped, F.col("window_end_ms") + lag_ms)
         .groupBy("key", "window_end_ms", DUE)
@@ -21,14 +31,62 @@ def closed_steps(feed: DataFrame, cycle: Cycle = HOURS_OF_DAY, lag_ms: int = LAG
     )
 
 
-def closed_period_totals(
-    feed: DataFrame, cycle: Cycle = HOURS_OF_DAY, lag_ms: int = LAG_MS, dense: bool = False
+def closed_steps_and_periods(
+    feed: DataFrame, cycle: Cycle = HOURS_OF_DAY, lag_ms: int = LAG_MS
+) -> DataFrame:
+    """Each key's ``step_sum`` as a step closes, and one row that ``ends_period`` as a period does.
+
+    Run it in append mode, and pass each micro-batch to ``add_period_totals``.
+    """
+    own_end = cycle.step_end(_event_time())
+
+    def entry(ends_period: bool, key: Column, end_ms: Column) -> Column:
+        flag = F.lit(ends_period).alias("ends_period")
+        return F.struct(flag, key.alias("key"), end_ms.alias("window_end_ms"))
+
+    step = entry(False, F.col("key"), own_end)
+    period = entry(True, F.lit(None).cast("string"), cycle.last_step_end(own_end))
+    entries = feed.select("arrival_ms", "value", F.inline(F.array(step, period)))
+    return (
+        held_until(entries, F.col("window_end_ms") + lag_ms)
+        .groupBy("key", "window_end_ms", "ends_period", DUE)
+        .agg(total_of().alias("step_sum"))
+        .drop(DUE)
+    )
+
+
+def add_period_totals(batch: MicroBatch, cycle: Cycle = HOURS_OF_DAY) -> DataFrame:
+    """The steps that a micro-batch closed, each with its key's ``total`` so far in the period.
+
+    One total is carried per key and period, until the period's last step has closed. Steps close in
+    order, so the end of the newest closed one serves as the clock.
+    """
+    carried, by = batch.carried(PERIOD_TOTAL_LAYOUT), PERIOD_TOTAL_LAYOUT.by
+    [closed_ms] = batch.load(F.coalesce(F.max("window_end_ms"), F.lit(carried.clock_ms)))
+    due_ms = (cycle.last_step_end(F.col("window_end_ms")) - 1).alias("due_ms")
+    steps = batch.rows.where("NOT ends_period").select("key", due_ms, "window_end_ms", "step_sum")
+    openings = carried.keyed(steps, batch.cache).withColumnRenamed("total", "step_sum")
+
+    period = Window.partitionBy(*by).orderBy("window_end_ms")
+    measures = {
+        "total": F.sum("step_sum").over(period.rowsBetween(Window.unboundedPreceding, 0)),
+        "next_end_ms": F.lead("window_end_ms").over(period),
+    }
+    entries = steps.unionByName(openings, allowMissingColumns=True)
+    totals = batch.cache(entries.withColumns(measures))
+    batch.carry(carried, closed_ms, keyed=totals.where("next_end_ms IS NULL"))
+    published = totals.where("window_end_ms IS NOT NULL")
+    return published.select("key", "window_end_ms", "step_sum", "total")
+
+
+def dense_period_totals(
+    feed: DataFrame, cycle: Cycle = HOURS_OF_DAY, lag_ms: int = LAG_MS
 ) -> DataFrame:
-    """Each key's total so far in the period, emitted as each step closes; run it in append mode.
+    """Each key's total so far at every step up to the period's end; run it in append mode.
 
     A closed step adds its sum to itself and to the period's remaining steps, and each of those
-    waits for its own close. So nothing of a period is left in the state after its last step, and
-    with ``dense`` a key is published to the period's end even while it is silent.
+    waits for its own close. So a key is published even while it is silent, and nothing of a period
+    is left in the state after its last step.
     """
     own_end = F.col("own_end_ms")
     remaining_ends = F.sequence(own_end, cycle.last_step_end(own_end), F.lit(cycle.step_ms))
@@ -38,14 +96,12 @@ def closed_period_totals(
         .withColumn("window_end_ms", F.explode(remaining_ends))
     )
     own_sum = F.when(F.col("window_end_ms") == own_end, F.col("step_sum"))
-    totals = (
+    return (
         postpone(spread, F.col("window_end_ms") + lag_ms)
         .groupBy("key", "window_end_ms", DUE)
-        .agg(F.sum(own_sum).alias("own_sum"), F.sum("step_sum").alias("total"))
+        .agg(total_of(own_sum).alias("step_sum"), F.sum("step_sum").alias("total"))
+        .drop(DUE)
     )
-    if not dense:
-        totals = totals.where(F.col("own_sum").isNotNull())
-    return totals.select("key", "window_end_ms", or_zero("own_sum").alias("step_sum"), "total")
 
 
 def restated_period_totals(records: DataFrame, cycle: Cycle = HOURS_OF_DAY) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 
 from keytally.functions.clock import DAY_MS, HOUR_MS
+from keytally.plans.checkpoints import OLD_ROOT
 from keytally.plans.replay import STOP_MS
 from keytally.sources import tables
 
@@ -29,6 +30,7 @@ def odd_tables(seed: int) -> dict[tables.Table, list[tuple]]:
         tables.JOB_RUNS: odd_runs(chance),
         tables.CHECKPOINT_META: odd_checkpoints(chance),
         tables.STORED_FILES: odd_listing(chance),
+        tables.RUN_STOPS: odd_stops(chance),
     }
 
 
@@ -122,6 +124,17 @@ def odd_listing(chance: random.Random) -> list[tuple]:
     ]
 
 
+def odd_stops(chance: random.Random) -> list[tuple]:
+    """Stops that tie, lie exactly an hour apart, are logged twice or name an unknown run."""
+    times = [5, 6, 5 + HOUR_MS, 6 + HOUR_MS, DAY_MS]
+    reasons = [None, "failed", "failed", "Failed", "cancelled"]
+    stops = [
+        (stop_id, chance.randrange(50), chance.choice(times), chance.choice(reasons))
+        for stop_id in range(200)
+    ]
+    return stops + stops[::9]
+
+
 def _path(number: int) -> str:
-    prefixes = ["hdfs://host:8020", "hdfs://host", "file://", "file:", ""]
+    prefixes = [OLD_ROOT[:-1], "hdfs://host", "file://", "file:", ""]
     return f"{prefixes[number % len(prefixes)]}/state/a:b/{number}"

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from keytally.sources.feed import FeedFolder
 from keytally.sources.tables import RECORD_SCHEMA, Table
+from keytally.streaming.carried import carried_folder
 from keytally.streaming.settings import Settings
 
 # Settings that keep a job on a few rows quick.
@@ -124,6 +125,12 @@ def state_rows(spark: SparkSession, checkpoint: str, operator_id: int = 0) -> in
     return spark.read.load(checkpoint, "statestore", operatorId=operator_id).count()
 
 
+def carried_rows_written(checkpoint: str) -> dict[int, int]:
+    """How many carried rows each batch wrote, of the batches whose tables are still there."""
+    tables = Path(carried_folder(checkpoint), "rows").glob("[0-9]*")
+    return {int(table.name): pq.read_table(table).num_rows for table in tables}
+
+
 def lose_executor_data(spark: SparkSession) -> None:
     """Forget all shuffle output and cached blocks, as if every executor had been lost."""
     env = spark._jsc.sc().env()

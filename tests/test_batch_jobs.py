@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 
 from keytally.functions.clock import DAY_MS
 from keytally.jobs import loads, restatement
-from keytally.sources.tables import CHECKPOINT_SCHEMA, LINE_SCHEMA
+from keytally.sources.tables import CHECKPOINT_SCHEMA, LINE_SCHEMA, TICKS
 from tests.support import folder_contents, frame, land, sorted_rows, table_rows, text_lines
 
 
@@ -52,17 +52,26 @@ def test_unreadable_checkpoints_are_reported(spark, output):
     assert table_rows(output, "listing", "checkpoint_id", "item") == [(3, "operator")]
 
 
-def test_daily_loads_restate_earlier_days_and_are_not_repeated(spark, output):
-    records = [(1, None, 1, 0, 0), (2, None, 2, 0, 2 * DAY_MS)]
-    restatement.load_daily_totals(frame(spark, records[:1]), output)
-    restatement.load_daily_totals(frame(spark, records), output)
+def test_daily_loads_restate_earlier_days_and_leave_an_unfinished_one_open(spark, output):
+    def load(records, last_day):
+        restatement.load_daily_totals(frame(spark, records), output, last_day=last_day)
+
+    records = [(1, None, 1, 0, 0), (2, None, 2, 0, 2 * DAY_MS), (3, None, 4, 0, 3 * DAY_MS - 1)]
+    load(records[:2], date(1970, 1, 2))
+    load(records, date(1970, 1, 3))
     loaded = folder_contents(output)
-    restatement.load_daily_totals(frame(spark, records), output)
+    load(records, date(1970, 1, 3))
 
     assert folder_contents(output) == loaded
     log = restatement.read_daily_upserts(spark, output)
-    assert sorted_rows(log, "total", "action") == [(1, "inserted"), (3, "updated")]
+    assert sorted_rows(log, "total", "action") == [(1, "inserted"), (7, "updated")]
     table = restatement.daily_totals_table(spark, output).read()
-    assert sorted_rows(table, "key", "event_day", "total") == [(None, date(1970, 1, 1), 3)]
+    assert sorted_rows(table, "key", "event_day", "total") == [(None, date(1970, 1, 1), 7)]
     with pytest.raises(ValueError, match="a day before"):
-        restatement.load_daily_totals(frame(spark, [(3, None, 4, 0, DAY_MS)]), output)
+        load([(4, None, 4, 0, DAY_MS)], date(1970, 1, 3))
+
+
+def test_a_daily_load_does_not_scan_the_loaded_days(spark, odd_data, capsys):
+    restatement.waiting_records(TICKS.read(spark, odd_data), [0, 1], date.max).explain("formatted")
+    [pushed] = (line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line)
+    assert f"Or(LessThan(arrival_ms,0),GreaterThanOrEqual(arrival_ms,{2 * DAY_MS}))" in pushed

@@ -7,7 +7,7 @@ from keytally.jobs.ingest import UNLIMITED_SETTINGS
 from keytally.sources.tables import TICKS
 from keytally.streaming.restart import FailureRate, Unlimited
 from keytally.streaming.settings import cancelled
-from tests.support import TIMER_RECORDS, table_rows, write_tables
+from tests.support import TIMER_RECORDS, table_rows, text_lines, write_tables
 
 
 def settings_from(flags):
@@ -45,7 +45,7 @@ def test_commands_chain_from_a_table_to_results(tmp_path):
     run(f"merge-late {cycle}", "published", "merged")
     assert table_rows(folder, "merged/period_totals/changes/version=1", "total")[0] == (19,)
     run("inspect operators", "published/_checkpoint", "operators")
-    assert table_rows(folder, "operators", "operator_id", "shards") == [(0, 1), (1, 1)]
+    assert table_rows(folder, "operators", "operator_id", "shards") == [(-1, 1), (0, 1)]
 
     process = "--process keytally.plans.user_code:FlushAfterDelay"
     run(f"keyed-process --state-shards 1 {process}", "feed", "flushed")
@@ -54,3 +54,24 @@ def test_commands_chain_from_a_table_to_results(tmp_path):
     assert table_rows(folder, "split/quarantine", "value") == [(16,), (32,)]
     run("query totals.keyed_total", "", "keyed")
     assert table_rows(folder, "keyed", "key", "total") == [("k", 63)]
+
+
+def test_commands_take_zones_dates_and_old_checkpoints(tmp_path):
+    def run(command):
+        main(command.replace("~", str(tmp_path)).split())
+
+    run("generate counter --records 10 --output ~/made")
+    run("ingest-plain --time-zone Asia/Kolkata --input ~/made --output ~/plain")
+    run("compact --table ~/plain/records")
+    assert table_rows(tmp_path, "plain/records", "value") == [(value,) for value in range(1, 10)]
+    run("daily-totals --last-day 1970-01-01 --input ~/made --output ~/daily")
+    assert table_rows(tmp_path, "daily/daily_totals/changes", "total") == [(55,)]
+    run("replay-clearing-timers --input ~/made --output ~/cleared")
+    assert table_rows(tmp_path, "cleared/totals", "total")[-1] == (55,)
+
+    run("land --complete-before-ms 10001 --files 1 --input ~/made --output ~/feed")
+    run("timer-log --state-shards 1 --time-zone Europe/Berlin --input ~/feed --output ~/log")
+    logged = text_lines(tmp_path, "log/timer_log")
+    assert logged == ["onTimer-->01:00:05 Watermark -->01:00:05", "onTimer--sumState_value :55"]
+    run("upgrade-to-counting --old-checkpoint ~/log/_checkpoint --input ~/feed --output ~/new")
+    assert table_rows(tmp_path, "new/totals/changes", "total") == [(55,)]

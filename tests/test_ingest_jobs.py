@@ -1,6 +1,9 @@
 """Ingest through faults, stops and bad records."""
 
+import os
+import time
 from dataclasses import replace
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -8,13 +11,28 @@ import pytest
 from keytally.functions.rules import VALUE_RULE
 from keytally.jobs import ingest
 from keytally.operators.validation import BadRecordError
-from keytally.plans.ingest import ingest_until_give_up
+from keytally.plans.ingest import (
+    GOOD_PLAIN_RECORDS_SQL,
+    ingest_plain_records_job,
+    ingest_until_give_up,
+)
 from keytally.plans.replay import TransientFault, failing_after
+from keytally.sinks import append
+from keytally.sources.feed import DropFolder
 from keytally.sources.tables import COUNTERS
 from keytally.storage import child_names, scratch_folder
 from keytally.streaming.restart import FixedDelay
 from keytally.streaming.settings import Settings
-from tests.support import QUICK, land, sorted_rows, table_rows, text_lines, write_tables
+from tests.support import (
+    QUICK,
+    assert_same_rows,
+    land,
+    open_tables,
+    sorted_rows,
+    table_rows,
+    text_lines,
+    write_tables,
+)
 
 RESTARTING = replace(QUICK, restart=FixedDelay(delay_ms=0))
 
@@ -88,6 +106,8 @@ def test_a_run_scoped_checkpoint_serves_restarts_and_is_then_discarded(spark, fe
     assert values(output, "records") == [1, 2, 3, 4]
     [checkpoint] = (name for name in during - before if name.startswith("checkpoint"))
     assert checkpoint not in child_names(spark, shared_folder)
+    with pytest.raises(FileExistsError, match="would repeat"):
+        ingest.run_scoped_ingest(feed.stream(), output, settings)
 
 
 def test_a_checkpoint_named_by_the_caller_cannot_be_discarded():
@@ -113,3 +133,74 @@ def test_each_policy_gives_up_on_a_bad_record_in_its_own_time(spark, tmp_path):
 def test_each_policy_finishes_at_once_on_clean_records(spark, tmp_path):
     attempts = ingest_until_give_up(spark, write_tables(tmp_path, {COUNTERS: counting(1, 19)}))
     assert [row[1:] for row in attempts.collect()] == [(1, "finished", None, None)] * 3
+
+
+def test_a_backfilled_file_is_ingested_however_old_it_is(spark, tmp_path, output):
+    folder = DropFolder(spark, str(tmp_path / "drop"))
+    land(folder, counting(1, 1))
+    ingest.resumable_ingest(folder.stream(), output, QUICK)
+    known = set(Path(folder.path).glob("part-*"))
+    land(folder, counting(2, 2))
+    for file in set(Path(folder.path).glob("part-*")) - known:
+        os.utime(file, (1, 1))
+    ingest.resumable_ingest(folder.stream(), output, QUICK)
+    assert values(output, "records") == [1, 2]
+
+
+def test_a_record_without_a_number_is_bad_and_a_heartbeat_is_not(feed, output):
+    land(feed, [(1, "k", 1, 1, 1), (None, "k", 7, 2, 2), (3, "k", 3, 3, 3), (None,) * 4 + (4,)])
+    message = "Record (k,7) has no seq"
+    ingest.quarantining_ingest(feed.stream(), f"{output}/a", QUICK)
+    assert table_rows(output, "a/quarantine", "reason", "message") == [("no_seq", message)]
+    with pytest.raises(BadRecordError, match="has no seq"):
+        ingest.strict_ingest(feed.stream(), f"{output}/b", QUICK)
+    ingest.feed_ending_ingest(feed.stream(), f"{output}/c", QUICK)
+    assert (values(output, "c/records"), text_lines(output, "c/log")) == ([1], [message])
+    ingest.printing_ingest(feed.stream(), f"{output}/d", QUICK)
+    assert text_lines(output, "d/lines")[2:] == [message]
+
+
+def test_a_drill_ends_at_a_fault_that_it_did_not_bring_about(feed, output):
+    land(feed, counting(20, 20))
+    with pytest.raises(BadRecordError):
+        ingest.strict_ingest(feed.stream(), output, failing_after(ingest.UNLIMITED_SETTINGS))
+
+
+def test_batches_without_rows_add_no_folders(feed, output):
+    land(feed, counting(1, 1), counting(2, 2), counting(20, 20))
+    ingest.quarantining_ingest(feed.stream(), output, QUICK)
+    folders = sorted(folder.name for folder in Path(output, "quarantine").glob("*/batch=*"))
+    assert folders == ["batch=0", "batch=2"]
+
+
+def test_plain_records_are_stamped_by_the_real_clock_in_the_given_zone(spark, odd_data):
+    started_ms = time.time() * 1_000
+    records = ingest_plain_records_job(spark, odd_data)
+    with open_tables(odd_data) as database:
+        assert_same_rows(records.select("key", "value"), database, GOOD_PLAIN_RECORDS_SQL)
+    for stamped_ms, stamped in records.select("stamped_ms", "stamped").distinct().collect():
+        assert started_ms <= stamped_ms <= time.time() * 1_000
+        in_india = datetime(1970, 1, 1, 5, 30) + timedelta(milliseconds=stamped_ms)
+        assert datetime.fromisoformat(stamped) == in_india
+
+
+def test_compaction_changes_no_row_when_interrupted_or_repeated(spark, feed, output, monkeypatch):
+    def interrupt(*_):
+        raise TransientFault
+
+    table, loaded = f"{output}/records", [(1,), (2,), (3,)]
+    land(feed, *(counting(value, value) for value in range(1, 5)))
+    with pytest.raises(TransientFault):
+        ingest.quarantining_ingest(feed.stream(), output, failing_after(QUICK, 5))
+    with monkeypatch.context() as patch, pytest.raises(TransientFault):
+        patch.setattr(append, "rename", interrupt)
+        append.compact(spark, table)
+    assert sorted_rows(append.read_appended(spark, table), "value") == loaded
+    append.compact(spark, table)
+    assert table_rows(output, "records", "value") == loaded
+    assert len(list(Path(table).glob("writer=*/*/part-*"))) == 1
+
+    ingest.quarantining_ingest(feed.stream(), output, QUICK)
+    assert values(output, "records") == [1, 2, 3, 4]
+    append.compact(spark, table)
+    assert sorted_rows(append.read_appended(spark, table), "value") == [*loaded, (4,)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from keytally.functions.clock import DAY_MS, HOUR_MS, Cycle
 from keytally.functions.rules import VALUE_RULE
 from keytally.operators.counters import counter_attempts
-from keytally.operators.lateness import lag_costs
+from keytally.operators.lateness import flag_lateness, lag_costs
 from keytally.operators.ranges import explode_range
 from keytally.operators.resends import flag_resends
 from keytally.operators.timers import Timer, timer_firings, totals_since_clearing
@@ -108,3 +108,11 @@ def test_a_wide_range_is_expanded_whole_and_by_several_tasks(spark):
         "min(n)", "max(n)", "count(*)", "count(DISTINCT n)", "count(DISTINCT task) > 1"
     )
     assert summary.first() == (-5, 450_000, 450_006, 450_006, True)
+
+
+def test_out_of_order_flags_by_hand(spark):
+    times = [("k", 5), ("k", 5), ("k", None), ("k", 4), (None, 10**17), (None, 9), ("k", 6)]
+    records = frame(spark, [(seq, key, 1, ms, seq // 2) for seq, (key, ms) in enumerate(times)])
+    flags = sorted_rows(flag_lateness(records), "seq", "is_out_of_order", "event_time")
+    assert [flag for _, flag, _ in flags] == [False, False, None, True, False, True, False]
+    assert [seq for seq, _, event_time in flags if event_time is None] == [2, 4]

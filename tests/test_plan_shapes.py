@@ -3,6 +3,7 @@
 import pytest
 
 from keytally.operators.joins import join_summary
+from keytally.operators.running import MIN_BLOCK_ROWS_CONF
 from keytally.plans import checkpoints, loads, monitoring, timers, totals, windows
 from keytally.session import scoped_conf
 
@@ -48,6 +49,17 @@ def test_the_plan_stays_parallel_and_in_the_jvm(plan_of, query):
         assert operator not in plan
 
 
+@pytest.mark.parametrize(
+    "query, shuffles",
+    [(totals.running_total, 3), (timers.clear_on_timer, 3), (monitoring.counter_restart_audit, 4)],
+)
+def test_splitting_keys_reads_each_pass_twice_and_computes_it_once(spark, plan_of, query, shuffles):
+    with scoped_conf(spark, {MIN_BLOCK_ROWS_CONF: "1"}):
+        plan = plan_of(query)
+    assert plan.count("FileScan ") == 2, plan
+    assert plan.count("Exchange hashpartitioning") <= shuffles, plan
+
+
 def test_filters_and_column_choices_reach_the_scan(plan_of):
     plan = plan_of(windows.cumulative_with_reset)
     assert "PushedFilters: [IsNotNull(ts_ms)]" in plan

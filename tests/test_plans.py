@@ -36,6 +36,8 @@ SQL_OF = {
     timers.clear_on_timer: timers.CLEARED_AMOUNTS_SQL,
     timers.clear_on_timer_stream: timers.TOTALS_SINCE_CLEARING_SQL,
     timers.running_total_job: timers.PRINTED_TOTALS_SQL,
+    timers.timer_log_job: timers.TIMER_LOG_SQL,
+    timers.event_time_reorder_job: timers.RELEASED_RECORDS_SQL,
     windows.cumulative_with_reset: windows.CUMULATIVE_SQL,
     windows.midnight_reset_job: windows.ON_TIME_CUMULATIVE_SQL,
     windows.cumulative_dense: windows.DENSE_CUMULATIVE_SQL,
@@ -60,6 +62,8 @@ SQL_OF = {
     ingest.ingest_retained_checkpoint: ingest.RESUMED_RUNS_SQL,
     ingest.ingest_until_give_up: ingest.ATTEMPTS_SQL,
     ingest.ingest_repair_and_resume: ingest.DESTINATIONS_SQL,
+    ingest.compact_output_job: ingest.PARTLY_COMPACTED_SQL,
+    upgrades.rollback_and_replay_job: upgrades.RESTORED_AND_WITHDRAWN_SQL,
     upgrades.upgrade_add_side_output: upgrades.SUMS_AND_DIVERTED_SQL,
     upgrades.upgrade_state_shape: upgrades.COUNTING_TOTALS_SQL,
     upgrades.upgrade_add_midnight_reset: upgrades.TOTALS_WITH_ADDED_RESET_SQL,
@@ -86,6 +90,7 @@ SQL_OF = {
     checkpoints.shared_file_groups: checkpoints.FILE_SHARING_GROUPS_SQL,
     checkpoints.restore_cost_audit: checkpoints.RESTORE_COSTS_SQL,
     checkpoints.failure_rate_audit: checkpoints.STOP_BURSTS_SQL,
+    checkpoints.checkpoint_relocation_job: checkpoints.RELOCATED_FILES_SQL,
 }
 
 

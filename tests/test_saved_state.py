@@ -1,5 +1,6 @@
 """Spark's own checkpoint folders, read as tables. These tests also pin the layout relied on."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -7,20 +8,23 @@ import pytest
 
 from keytally.checkpoints import inventory, saved
 from keytally.jobs.ingest import quarantining_ingest
-from keytally.jobs.timers import append_firings
+from keytally.jobs.timers import append_firings, clear_totals_on_timer
 from keytally.jobs.totals import upsert_sums
+from keytally.jobs.windows import publish_tumbling_sums
 from keytally.plans import saved_state
 from keytally.plans.replay import TransientFault, failing_after
 from keytally.sources.feed import FeedFolder
 from keytally.streaming.runner import CHANGELOG_CONF
 from tests.support import (
     QUICK,
+    TIMER_FIRINGS,
     TIMER_RECORDS,
     assert_same_rows,
     folder_contents,
     land,
     open_tables,
     sorted_rows,
+    table_rows,
 )
 
 HEAP_STORE = {
@@ -64,7 +68,7 @@ def test_reading_leaves_a_checkpoint_unchanged(spark, feed, output):
     pending = sorted_rows(saved.pending_timers(spark, checkpoint))
     assert pending == [("k", 17_000, 22_000, 63), ("k", 26_000, 31_000, 63)]
     assert saved.committed_files(spark, checkpoint).count() == 1
-    assert inventory.stateful_operators(spark, [checkpoint]).count() == 1
+    assert inventory.stateful_operators(spark, [checkpoint]).count() == 2
     assert folder_contents(checkpoint) == before
 
 
@@ -106,8 +110,10 @@ def test_a_snapshot_replaces_the_changes_up_to_its_version(spark, tmp_path):
     # A made-up checkpoint: only the names of these files are read.
     shard = tmp_path / "state" / "0" / "0" / "left-keyToNumValues"
     shard.mkdir(parents=True)
-    for name in ["1.delta", "2.delta", "2.snapshot", "3.delta", "3.delta.crc"]:
+    for name in ["1.delta", "2.delta", "2.snapshot", "3.delta", "3.delta.crc", "4.delta"]:
         (shard / name).write_text("x")
+    (tmp_path / "commits").mkdir()
+    (tmp_path / "commits" / "2").write_text("x")
     files = inventory.version_files(spark, [str(tmp_path)])
     assert {row.store for row in files.collect()} == {shard.name}
     assert sorted_rows(files, "version", "file_name") == [
@@ -131,5 +137,50 @@ def test_operators_are_sized_by_their_files_and_stateless_jobs_have_none(spark,
 
 
 @pytest.mark.parametrize("query", ["saved_state_operators", "saved_state_files"])
-def test_the_inventory_queries_cover_several_jobs(spark, odd_data, query):
-    assert getattr(saved_state, query)(spark, odd_data).select("checkpoint").distinct().count() > 1
+def test_the_inventory_queries_cover_several_jobs_and_their_timers(spark, odd_data, query):
+    rows = getattr(saved_state, query)(spark, odd_data).collect()
+    assert {(Path(row.checkpoint).parent.name, row.operator_id) for row in rows} == {
+        ("upsert_sums", 0),
+        ("watch_feed_health", 0),
+        ("append_firings", 0),
+        ("append_firings", inventory.CARRIED_OPERATOR_ID),
+    }
+
+
+def test_the_listed_files_and_the_logs_are_enough_to_resume(spark, feed, output, tmp_path):
+    land(feed, TIMER_RECORDS[:2], TIMER_RECORDS[2:3], TIMER_RECORDS[3:])
+    with pytest.raises(TransientFault):
+        append_firings(feed.stream(), output, failing_after(QUICK, 5))
+    checkpoint, copy = Path(QUICK.checkpoint_for(output)), tmp_path / "copy"
+    files = inventory.version_files(spark, [str(checkpoint)]).collect()
+    needed = [row for row in files if row.version == 2]
+    assert max(row.version for row in files) == 2
+    for operator in inventory.stateful_operators(spark, [str(checkpoint)]).collect():
+        sizes = [row.size_bytes for row in needed if row.operator_id == operator.operator_id]
+        assert (operator.version, operator.state_bytes) == (2, sum(sizes))
+
+    shutil.copytree(checkpoint, copy, ignore=shutil.ignore_patterns("state", "carried"))
+    for file in (Path(row.file_path.removeprefix("file:")) for row in needed):
+        target = copy / file.relative_to(checkpoint)
+        target.parent.mkdir(parents=True, exist_ok=True)
+        shutil.copy(file, target)
+    feed.close()
+    append_firings(feed.stream(), output, replace(QUICK, checkpoint=str(copy)))
+    firings = table_rows(output, "firings", "timer_ms", "fire_ms", "total")
+    assert firings == sorted(firing[:3] for firing in TIMER_FIRINGS)
+
+
+def test_the_inventorys_plan_does_not_grow_with_the_jobs(spark, checkpoints, capsys):
+    def scans(folders):
+        inventory.stateful_operators(spark, folders).explain()
+        return capsys.readouterr().out.count("Scan ")
+
+    assert scans(checkpoints) == scans(checkpoints[:1])
+
+
+@pytest.mark.parametrize("job", [publish_tumbling_sums, clear_totals_on_timer])
+def test_other_state_is_not_taken_for_totals(spark, feed, output, job):
+    land(feed, [(1, "k", 100, 0, 0), (2, "k", 200, 0, 0)])
+    job(feed.stream(), output, QUICK)
+    with pytest.raises(ValueError, match="no sum per key"):
+        saved.saved_totals(spark, QUICK.checkpoint_for(output))

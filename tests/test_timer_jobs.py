@@ -1,20 +1,25 @@
 """Timers on streams."""
 
+import random
 from dataclasses import replace
 
 import pytest
 
 from keytally.checkpoints.saved import pending_timers
 from keytally.jobs import timers
-from keytally.operators.timers import PROCESSING_TIMER
+from keytally.operators.timers import PROCESSING_TIMER, timer_firings
 from keytally.plans.replay import failing_after
 from keytally.plans.timers import wall_clock_job_live
 from keytally.sources.tables import TICKS
+from keytally.streaming import carried
 from keytally.streaming.restart import FixedDelay
+from tests.odd_tables import odd_records
 from tests.support import (
     QUICK,
     TIMER_FIRINGS,
     TIMER_RECORDS,
+    carried_rows_written,
+    frame,
     land,
     lose_executor_data,
     sorted_rows,
@@ -53,11 +58,11 @@ def test_the_running_total_job_prints_logs_and_carries_on(feed, output):
     land(feed, [(1, "k", 1, 1_000, 1_000), (2, "k", 64, None, 2_000)])
     timers.print_running_totals(feed.stream(), output, QUICK)
     land(feed, [(3, "k", 2, 7_000, 12_000)])
-    timers.print_running_totals(feed.stream(), output, QUICK)
+    timers.print_running_totals(feed.stream(), output, QUICK, time_zone="Asia/Kolkata")
     assert table_rows(output, "totals", "total", "is_late") == [(1, False), (3, True)]
     assert text_lines(output, "lines") == ["当前currentValue : 1", "当前currentValue : 3"]
     log = text_lines(output, "timer_log")
-    assert log == ["timer 00:00:06 of key k fired at 00:00:11 with total 1"]
+    assert log == ["onTimer-->05:30:06 Watermark -->05:30:06", "onTimer--sumState_value :1"]
     assert table_rows(output, "rejected", "seq", "value") == [(2, 64)]
 
 
@@ -83,3 +88,36 @@ def test_on_the_wall_clock_timers_fire_after_the_input_has_stopped(spark, tmp_pa
     last = max(firings, key=lambda event: (event.timer_ms, event.total))
     assert last.total == 63
     assert last.watermark_ms > max(event.clock_ms for event in arrivals)
+
+
+def test_on_the_wall_clock_records_of_one_batch_keep_their_arrival_order(feed, output):
+    land(feed, [(1, "k", 1, 0, 2_000), (2, "k", 10, 0, 1_000)])
+    settings = replace(QUICK, interval_ms=200)
+    timers.run_on_wall_clock(feed.stream(), output, settings, max_idle_ms=0)
+    assert table_rows(output, "events", "seq", "total")[-2:] == [(1, 11), (2, 10)]
+
+
+def test_timers_that_are_not_due_are_not_written_again(spark, feed, output):
+    far_ahead = spark.range(100_000).selectExpr(
+        "id AS seq", "string(id % 50000) AS key", "1 AS value", "id + 999999 AS ts_ms", "0L"
+    )
+    feed.land(far_ahead.toDF(*far_ahead.columns[:-1], "arrival_ms"), files=1)
+    land(feed, [(-1, "7", 5, 0, 1)])
+    timers.append_firings(feed.stream(), output, QUICK)
+    checkpoint = QUICK.checkpoint_for(output)
+    assert carried_rows_written(checkpoint) == {0: 150_000, 1: 2}
+    pending = pending_timers(spark, checkpoint).where("key = '7'")
+    assert sorted_rows(pending, "timer_ms", "total") == [(5_000, 7), (1_005_006, 7), (1_055_006, 7)]
+
+
+def test_merging_carried_tables_changes_no_firing(spark, feed, output, monkeypatch):
+    monkeypatch.setattr(carried, "_MERGED_AT_ONCE", 2)
+    records = frame(spark, odd_records(random.Random(3), 200))
+    feed.land(records, files=7)
+    settings = failing_after(replace(QUICK, restart=FixedDelay(delay_ms=0)), 10)
+    timers.clear_totals_on_timer(feed.stream(), output, settings)
+    assert 0 not in carried_rows_written(QUICK.checkpoint_for(output))
+    feed.close()
+    timers.clear_totals_on_timer(feed.stream(), output, QUICK)
+    cleared = table_rows(output, "cleared", "key", "timer_ms", "fire_ms", "cleared")
+    assert cleared == sorted_rows(timer_firings(records, clearing=True))

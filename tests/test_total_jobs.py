@@ -4,14 +4,16 @@ from dataclasses import replace
 
 import pytest
 
-from keytally.checkpoints.saved import last_committed_batch, saved_totals
+from keytally.checkpoints.saved import committed_files, saved_carried, saved_totals
 from keytally.functions.clock import DAY_MS, HOUR_MS
 from keytally.jobs import totals, upgrades
-from keytally.plans.replay import TransientFault, failing_after
+from keytally.plans.replay import STOP_MS, TransientFault, failing_after
+from keytally.plans.upgrades import upgrade_add_side_output
+from keytally.sources.tables import TICKS
 from keytally.streaming.restart import FixedDelay
-from keytally.streaming.runner import carried_folder
 from tests.support import (
     QUICK,
+    carried_rows_written,
     folder_contents,
     frame,
     land,
@@ -20,6 +22,7 @@ from tests.support import (
     state_rows,
     table_rows,
     text_lines,
+    write_tables,
 )
 
 RESTARTING = replace(QUICK, restart=FixedDelay(delay_ms=0))
@@ -55,8 +58,9 @@ def test_a_record_is_forgotten_once_no_resend_of_it_can_be_dropped(spark, feed,
     totals.tally_without_resends(feed.stream(), output, QUICK)
     assert sorted_rows(totals.read_tallies(spark, output)) == [("k", 2, 1, 12)]
     checkpoint = QUICK.checkpoint_for(output)
-    remembered = carried_folder(checkpoint, last_committed_batch(spark, checkpoint))
-    assert sorted_rows(spark.read.parquet(remembered)) == [("k", 5, 0, HOUR_MS)]
+    remembered = saved_carried(spark, checkpoint, totals.RECENT_RECORD_LAYOUT).keyed()
+    assert sorted_rows(remembered.drop("due_ms")) == [("k", 5, 0, HOUR_MS)]
+    assert carried_rows_written(checkpoint) == {0: 2, 1: 1}
 
 
 def test_history_is_counted_once_however_often_the_stream_starts(spark, feed, output):
@@ -77,9 +81,10 @@ def test_an_upgrade_starts_after_the_last_commit_and_allows_a_rollback(spark, fe
     feed.heartbeat(3)
 
     before, resharded = folder_contents(old_checkpoint), replace(QUICK, state_shards=3)
-    upgrades.upgrade_to_counting_totals(
-        feed.stream(), new, resharded, old_checkpoint=old_checkpoint
-    )
+    with pytest.raises(TypeError, match="only a FeedFolder"):
+        upgrades.upgrade_to_counting_totals(feed.stream(), new, old_checkpoint=old_checkpoint)
+    upgrades.upgrade_to_counting_totals(feed, new, resharded, old_checkpoint=old_checkpoint)
+    assert committed_files(spark, QUICK.checkpoint_for(new)).count() == 3
     upgraded = sorted_rows(totals.totals_table(spark, new).read())
     assert upgraded == [("k", 6, 1), ("new", 0, 1), ("silent", 1, 0)]
     assert spark.read.load(QUICK.checkpoint_for(new), "state-metadata").first().numPartitions == 3
@@ -97,7 +102,7 @@ def test_an_upgrade_that_would_repeat_published_rows_is_refused(feed, output, tm
     settings, old = replace(QUICK, checkpoint=str(tmp_path / "new")), QUICK.checkpoint_for(output)
     with pytest.raises(ValueError, match="finished its last batch"):
         upgrades.upgrade_to_midnight_reset(
-            feed.stream(), output, settings, old_checkpoint=old, upgraded_ms=5
+            feed, output, settings, old_checkpoint=old, upgraded_ms=5
         )
 
 
@@ -107,7 +112,51 @@ def test_after_an_upgrade_midnight_drops_the_state_of_silent_keys(spark, feed, o
     land(feed, [(3, "k", 4, 0, DAY_MS - 1), (4, "k", 8, 0, DAY_MS)])
     settings = replace(QUICK, checkpoint=str(tmp_path / "new"))
     upgrades.upgrade_to_midnight_reset(
-        feed.stream(), output, settings, old_checkpoint=QUICK.checkpoint_for(output), upgraded_ms=5
+        feed, output, settings, old_checkpoint=QUICK.checkpoint_for(output), upgraded_ms=5
     )
     assert table_rows(output, "totals", "seq", "total") == [(1, 1), (2, 2), (3, 6), (4, 8)]
     assert state_rows(spark, settings.checkpoint) == 1
+
+
+def test_an_upgrade_within_a_delivery_takes_the_rest_of_it(spark, feed, tmp_path):
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    feed.land(frame(spark, [(seq, "k", 2**seq, 0, 0) for seq in range(6)]), files=3)
+    with pytest.raises(TransientFault):
+        totals.upsert_sums(feed.stream(), old, failing_after(QUICK, 2))
+    upgrades.upgrade_to_counting_totals(feed, new, QUICK, old_checkpoint=QUICK.checkpoint_for(old))
+    assert sorted_rows(totals.totals_table(spark, new).read()) == [("k", 63, 4)]
+
+
+def test_an_upgrade_may_start_before_new_input_and_be_rolled_back_twice(feed, output, tmp_path):
+    faulty, old = replace(QUICK, checkpoint=str(tmp_path / "new")), QUICK.checkpoint_for(output)
+    land(feed, [(1, "k", 10, 0, 1)])
+    totals.append_running_totals(feed.stream(), output, QUICK)
+    upgrades.upgrade_amount(feed, output, faulty, old_checkpoint=old, amount="1")
+    land(feed, [(2, "k", 20, 0, 2)])
+    upgrades.upgrade_amount(feed, output, faulty, old_checkpoint=old, amount="1")
+    assert table_rows(output, "totals", "seq", "total") == [(1, 10), (2, 11)]
+    for _ in range(2):
+        upgrades.roll_back(feed.stream(), output, QUICK, faulty_checkpoint=faulty.checkpoint)
+        assert table_rows(output, "totals", "seq", "total") == [(1, 10), (2, 30)]
+        assert table_rows(output, "withdrawn", "seq", "total") == [(2, 11)]
+
+
+def test_a_record_without_a_number_fails_a_total_rather_than_vanish(feed, output):
+    land(feed, [(None, "k", 7, 2, 2)])
+    with pytest.raises(Exception, match=r"Record \(k,7\) has no seq"):
+        totals.upsert_sums(feed.stream(), output, QUICK)
+
+
+def test_adding_a_side_output_by_hand(spark, tmp_path):
+    ticks = [(2, "k", 20, None, 0), (1, "k", None, 5, 1), (3, "k", -20, 6, STOP_MS)]
+    ticks += [(4, "k", 1, 7, STOP_MS), (5, "k", 1, 7, STOP_MS)]
+    ticks += [(6, None, None, 8, STOP_MS), (7, None, 3, 9, STOP_MS)]
+    assert sorted_rows(upgrade_add_side_output(spark, write_tables(tmp_path, {TICKS: ticks}))) == [
+        (1, "main", "k", 20, None),
+        (2, "main", "k", 20, None),
+        (3, "side-output", "k", -20, 6),
+        (4, "main", "k", 21, None),
+        (5, "main", "k", 22, None),
+        (6, "side-output", None, None, 8),
+        (7, "main", None, 3, 9),
+    ]

@@ -3,11 +3,13 @@
 import random
 from dataclasses import replace
 
+from keytally.checkpoints.saved import saved_carried
+from keytally.functions.clock import END_OF_TIME_MS
 from keytally.jobs.timers import run_keyed_process
 from keytally.operators.mapping import map_records
 from keytally.operators.process import KeyedProcess, process_by_key
 from keytally.plans.user_code import FlushAfterDelay
-from keytally.sources.feed import END_OF_TIME_MS
+from keytally.streaming.process import process_layout
 from tests.odd_tables import odd_records
 from tests.support import (
     QUICK,
@@ -16,7 +18,6 @@ from tests.support import (
     frame,
     land,
     sorted_rows,
-    state_rows,
     table_rows,
 )
 
@@ -78,7 +79,8 @@ def test_a_timer_waits_for_its_whole_millisecond_then_frees_the_state(spark, fee
     run_keyed_process(feed.stream(), output, QUICK, process=FlushAfterDelay())
     emitted = table_rows(output, "emitted", "at_ms", "kind", "records", "total")
     assert emitted == [(0, "open", 0, 0), (5_000, "flush", 3, 7)]
-    assert state_rows(spark, QUICK.checkpoint_for(output)) == 0
+    saved = saved_carried(spark, QUICK.checkpoint_for(output), process_layout(FlushAfterDelay()))
+    assert saved.keyed().isEmpty() and saved.held().isEmpty()
 
 
 def test_a_stream_in_many_small_pieces_equals_the_stored_records(spark, feed, output):
@@ -89,3 +91,16 @@ def test_a_stream_in_many_small_pieces_equals_the_stored_records(spark, feed, ou
     run_keyed_process(stream, output, settings, process=FlushAfterDelay())
     expected = process_by_key(records, FlushAfterDelay())
     assert table_rows(output, "emitted", *expected.columns) == sorted_rows(expected)
+
+
+def test_a_hot_key_is_mostly_absorbed_in_batches_with_the_same_result(spark):
+    class CountingCalls(FlushAfterDelay):
+        def on_record(self, record, context):
+            yield from super().on_record(record, context)
+            yield {"kind": "call"}
+
+    records = spark.range(50_010).selectExpr("id AS seq", "'k' AS key", "2 AS value", "id AS ts_ms")
+    emitted = process_by_key(records.withColumn("arrival_ms", records.seq), CountingCalls())
+    flushes = sorted_rows(emitted.where("kind = 'flush'"), "at_ms", "records", "total")
+    assert flushes == [(at_ms, 5_001, 10_002) for at_ms in range(5_000, 50_010, 5_001)]
+    assert emitted.where("kind = 'call'").count() < 5_000

@@ -2,9 +2,11 @@
 
 from dataclasses import replace
 
-from keytally.functions.clock import HOUR_MS, Cycle
+from keytally.checkpoints.saved import saved_carried
+from keytally.functions.clock import DAY_MS, HOUR_MS, Cycle
 from keytally.jobs import monitoring, restatement, windows
 from keytally.sources.tables import LINE_SCHEMA
+from keytally.streaming.windows import PERIOD_TOTAL_LAYOUT
 from tests.support import QUICK, TIMER_RECORDS, land, sorted_rows, state_rows, table_rows
 
 SHORT = Cycle(5_000, 20_000)
@@ -77,3 +79,22 @@ def test_feed_health_ignores_heartbeats_and_keeps_only_the_open_hour(spark, feed
         (HOUR_MS, 1, 0, 0, 1, 0, HOUR_MS),
     ]
     assert state_rows(spark, QUICK.checkpoint_for(output)) == 1
+
+
+def test_a_period_keeps_one_total_per_key_until_its_last_step_closes(spark, feed, output):
+    def state_at(clock_ms):
+        feed.heartbeat(clock_ms)
+        windows.publish_period_totals(feed.stream(), output, QUICK, cycle=cycle)
+        carried = saved_carried(spark, checkpoint, PERIOD_TOTAL_LAYOUT).keyed()
+        return state_rows(spark, checkpoint), sorted_rows(carried, "key", "total")
+
+    cycle, checkpoint = Cycle(5_000, DAY_MS), QUICK.checkpoint_for(output)
+    land(feed, [(1, "k", 3, 0, 0), (2, "k", 1, 10**17, 0), (3, "k", 1, 2**63 - 1, 0)])
+    assert state_at(10_000) == (1, [("k", 3)])
+    assert table_rows(output, "rejected", "seq") == [(2,), (3,)]
+    assert restatement.merge_late_records(spark, output, output, cycle=cycle).count() == 1
+
+    land(feed, [(4, "k", 4, 20_000, 20_000)])
+    assert state_at(DAY_MS + 5_000) == (0, [])
+    merged = restatement.merge_late_records(spark, output, output, cycle=cycle)
+    assert sorted_rows(merged, "window_end_ms", "total") == [(5_000, 3), (25_000, 7)]
