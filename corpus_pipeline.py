@@ -45,7 +45,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``n_tokens``, its SentencePiece ``ids`` and the text they are ``decoded`` to."""
+    """Each document's ``n_tokens``, its SentencePiece ``ids`` and their ``decoded`` text."""
     return encode_documents(docs, load_piece_model(tokenizer_file(PIECE_MODEL)), decoded=True)
 
 

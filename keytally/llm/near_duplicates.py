@@ -52,8 +52,9 @@ def _sketches(docs: DataFrame, method: OrderMinHash) -> DataFrame:
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Each bucket's members but the first, with that ``pivot`` and the bucket's ``size``."""
     members = nodes.select("node", "weight", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    return join_summary(members, buckets.where("size > 1"), "bucket").where("node != pivot")
+    summary = F.min("node").alias("pivot"), F.count("*").alias("size")
+    shared = members.groupBy("bucket").agg(*summary).where("size > 1")
+    return join_summary(members, shared, "bucket").where("node != pivot")
 
 
 def _shingles_of(docs: DataFrame, members: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -197,7 +198,7 @@ def near_duplicate_classes(
         )
         merged = connected_components(save_step(links, f"{work}/tile-links"))
 
-    rows = sketches.select("doc_id", "digest").join(nodes.select("digest", "node"), "digest", "left")
+    rows = sketches.join(nodes.select("digest", "node"), "digest", "left")
     for step in (components, merged):
         rows = _with_components(rows, step).select("doc_id", F.col("component").alias("node"))
     class_id = F.when(F.col("doc_id").isNotNull(), F.col("node"))

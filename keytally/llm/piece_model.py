@@ -16,7 +16,6 @@ from keytally.llm.arrays import (
     flat_values,
     list_array,
     offsets_of,
-    ranges,
     row_numbers,
     run_offsets,
 )

@@ -35,7 +35,7 @@ class RepeatTree:
     left_diverse: np.ndarray
 
     def groups(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each maximal repeat with several owners: its length, and its positions as a flat array."""
+        """The lengths of the maximal repeats with several owners, and their positions, flat."""
         shared = _varies(self.owners, self.firsts, self.ends)
         repeats = np.flatnonzero(self.left_diverse & shared)
         counts = (self.ends - self.firsts)[repeats]
@@ -60,7 +60,7 @@ class RepeatTree:
 def repeat_tree(
     data: np.ndarray, offsets: np.ndarray, owners: np.ndarray, min_length: int
 ) -> RepeatTree:
-    """The repeats of ``min_length`` bytes or more among the rows of ``data``, each with an owner."""
+    """The repeats of ``min_length`` bytes or more among the rows of ``data``, which have owners."""
     # A symbol of its own before and after each row keeps matches within rows.
     symbols = np.insert(data.astype(np.int64), offsets, 256 + np.arange(len(offsets)))
     order, names = _sort_suffixes(symbols)

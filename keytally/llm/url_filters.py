@@ -192,8 +192,9 @@ def judge_urls(
     """
     folder = scratch_folder(pages.sparkSession, "urls")
     located = pages.select("page_id", "url").withColumns(_host_and_path(F.col("url")))
-    hosts = _host_words(located.select("host").distinct(), vocabulary, spam_words, f"{folder}/words")
-    urls = join_summary(located.select("host", "path").distinct(), hosts, "host", "left")
+    hosts = located.select("host").distinct()
+    split = _host_words(hosts, vocabulary, spam_words, f"{folder}/words")
+    urls = join_summary(located.select("host", "path").distinct(), split, "host", "left")
 
     host_words = F.coalesce("host_words", F.array())
     path_words = F.transform(_names(F.col("path")), lambda word: F.concat(F.lit("/"), word))

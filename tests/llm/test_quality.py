@@ -78,7 +78,8 @@ def test_the_classifier_is_right_on_documents_that_it_has_not_seen(spark):
     chance = random.Random(0)
     texts = [prose(chance, chance.randint(40, 200)) for _ in range(600)]
     texts[::4] = [chance.choice(SPOILERS)(text) for text in texts[::4]]
-    odd = [*enumerate(ODD_TEXTS, 600), (None, texts[1]), (1, texts[1]), (700, prose(chance, 300_000))]
+    odd = [*enumerate(ODD_TEXTS, 600), (None, texts[1]), (1, texts[1])]
+    odd.append((700, prose(chance, 300_000)))
     docs = documents(spark, [*enumerate(texts), *odd])
     labels = [(doc_id, int(doc_id % 4 > 0)) for doc_id in range(400)]
     labels += [(1, 1), (None, 0), (401, None), (402, 7), (9_999, 0)]

@@ -62,7 +62,8 @@ def texts():
 
 def test_contamination_flags_every_verbatim_item_and_little_else(results, texts):
     items = [" ".join(text.split()) for (text,) in stored(tables.BENCHMARK, "text")]
-    verbatim = {i for i, text in enumerate(texts) if any(x in " ".join(text.split()) for x in items)}
+    spaced = enumerate(" ".join(text.split()) for text in texts)
+    verbatim = {doc_id for doc_id, text in spaced if any(item in text for item in items)}
     flagged = {row.doc_id for row in results[queries.benchmark_contamination] if row.contaminated}
     assert verbatim <= flagged
     assert 0 < len(flagged) <= 2 * len(verbatim)
