@@ -6,10 +6,11 @@ be dealt to many small suffix arrays without losing a match:
 1. Documents are hashed into blocks. Each block reports its distinct anchors, a few bytes each.
 2. An anchor that occurs once is done with. The others get a *group*, named after the place where
    the anchor first occurs, so the anchors of a copied passage agree and it travels in one piece.
+   The more often an anchor occurs, the shorter the stretch of text whose anchors share its group.
 3. Blocks send the text under those anchors to their groups. Each group builds an enhanced suffix
    array and reads the maximal repeats off its interval tree.
-4. A *crowded* anchor, such as one in boilerplate, is spread over many groups. The windows that are
-   first within their group then meet in an ordinary aggregation, which Spark combines and splits.
+4. A *crowded* anchor, such as one in boilerplate, is spread over many groups. Only the windows that
+   are first within their group remain open, and these are dealt out once more, by their own hash.
 
 Hashes only decide where text goes. Every match is a comparison of bytes.
 """
@@ -20,6 +21,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -39,27 +42,27 @@ from keytally.llm.arrays import (
 from keytally.llm.batches import arrow_table, texts_of
 from keytally.llm.suffix_array import RepeatTree, repeat_tree
 from keytally.llm.tables import save_step
-from keytally.operators.joins import join_summary
+from keytally.llm.words import hash_spans
 from keytally.session import send_code_with_tasks, task_slots
 from keytally.storage import scratch_folder
 
-# A group takes the anchors of 4 KB stretches of text, and about 128 occurrences of each at most.
-_STRETCH_BITS = 12
-_CROWD = 128
+# Powers of two. A stretch has from 64 bytes to 4 KB, and brings its group about 512 KB at most.
+_SHORTEST_STRETCH, _LONGEST_STRETCH, _GROUP_LOAD = 6, 12, 19
 _LAST_ID = np.iinfo(np.int64).max
 
-_ANCHORS = "bucket BIGINT, block BIGINT, tags BINARY, counts BINARY, stretches BINARY"
+_ANCHORS = "bucket BIGINT, block BIGINT, tags BINARY, counts BINARY, places BINARY"
 _ROUTES = "block BIGINT, bucket BIGINT, tags BINARY, routes BINARY"
 _FRAGMENTS = """
     group BIGINT, crowded BOOLEAN, block BIGINT, start BIGINT, doc_id BIGINT, offset BIGINT,
     bytes BINARY"""
-_FINDINGS = "block BIGINT, start BIGINT, end BIGINT, owner BIGINT, open_window BINARY"
+_SPANS = "block BIGINT, start BIGINT, end BIGINT"
+_FINDINGS = f"{_SPANS}, bucket BIGINT, open_windows BINARY"
 _OCCURRENCES = "repeat_id STRING, n_bytes BIGINT, doc_id BIGINT, start BIGINT"
 _RESULT = """
     doc_id BIGINT, n_bytes BIGINT, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"""
 
 
-def _unpack(column: pa.ChunkedArray, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+def _unpack(column: pa.ChunkedArray, dtype: str | np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The numbers that are packed into each binary of a column, as a flat array."""
     data, offsets = flat_bytes(column.combine_chunks())
     return data.view(dtype), offsets // np.dtype(dtype).itemsize
@@ -104,21 +107,28 @@ class _Steps:
             block=np.full(len(buckets) - 1, block["block"][0].as_py()),
             tags=binary_array(distinct.astype("u4"), buckets),
             counts=binary_array(counts.astype("u2"), buckets),
-            stretches=binary_array((starts[first] >> _STRETCH_BITS).astype("u2"), buckets),
+            places=binary_array((starts[first] >> _SHORTEST_STRETCH).astype("u2"), buckets),
         )
 
     def route_anchors(self, bucket: pa.Table) -> pa.Table:
         """Tell each block its repeated anchors' routes: twice the group, plus one if crowded."""
         bucket = bucket.sort_by("block")
         tags, offsets = _unpack(bucket["tags"], "u4")
-        blocks = bucket["block"].to_numpy()[row_numbers(offsets)].astype(np.uint64)
+        blocks = bucket["block"].to_numpy()[row_numbers(offsets)]
         _, first, which = np.unique(tags, return_index=True, return_inverse=True)
         totals = np.bincount(which, _unpack(bucket["counts"], "u2")[0])[which]
         repeated = np.flatnonzero(totals > 1)
         origin = first[which[repeated]]
-        homes = mix(blocks[origin] << np.uint64(16) | _unpack(bucket["stretches"], "u2")[0][origin])
-        shares = np.exp2(np.ceil(np.log2(totals[repeated] / _CROWD)).clip(min=0)).astype(np.uint64)
-        groups = mix(homes + shares + blocks[repeated] % shares) % np.uint64(self.n_groups)
+        places = _unpack(bucket["places"], "u2")[0][origin].astype(np.int64) << _SHORTEST_STRETCH
+
+        room = _GROUP_LOAD - np.ceil(np.log2(totals[repeated])).astype(np.int64)
+        stretch = room.clip(_SHORTEST_STRETCH, _LONGEST_STRETCH)
+        shares = 1 << (stretch - room).clip(min=0)
+        groups = np.zeros(len(repeated), dtype=np.uint64)
+        share = shares + blocks[repeated] % shares
+        for part in (blocks[origin], stretch, places >> stretch, share):
+            groups = mix(groups + part.view(np.uint64))
+        groups %= np.uint64(self.n_groups)
         offsets = np.searchsorted(repeated, offsets)
         return arrow_table(
             block=bucket["block"],
@@ -167,18 +177,37 @@ class _Steps:
         crowded = ranges(offsets[:-1], window_counts)
         unsettled = crowded[~is_settled[crowded]]
 
+        blocks, shifts = group["block"].to_numpy(), group["start"].to_numpy() - offsets[:-1]
+        hashes = hash_spans(data, unsettled, np.full(len(unsettled), self.min_length))
+        buckets = hashes.view(np.int64) % self.n_buckets
+        unsettled, buckets = unsettled[np.argsort(buckets, kind="stable")], np.sort(buckets)
+        rows, edges = _rows_at(offsets, unsettled), run_offsets(buckets)
+        windows = np.empty(len(unsettled), self._window_type())
+        windows["bytes"] = sliding_window_view(data, self.min_length)[unsettled]
+        windows["owner"], windows["block"] = owners[rows], blocks[rows]
+        windows["start"] = unsettled + shifts[rows]
+        dealt = arrow_table(bucket=buckets[edges[:-1]], open_windows=binary_array(windows, edges))
+
         starts, ends = merge_spans(starts, ends)
-        windows = [None] * len(starts) + _slices(data, unsettled, unsettled + self.min_length)
-        starts, ends = np.append(starts, unsettled), np.append(ends, unsettled + self.min_length)
         rows = _rows_at(offsets, starts)
-        shift = group["start"].to_numpy()[rows] - offsets[rows]
-        return arrow_table(
-            block=group["block"].take(rows),
-            start=starts + shift,
-            end=ends + shift,
-            owner=owners[rows],
-            open_window=pa.array(windows, pa.binary()),
-        )
+        shift = shifts[rows]
+        spans = arrow_table(block=blocks[rows], start=starts + shift, end=ends + shift)
+        return pa.concat_tables([spans, dealt], promote_options="default")
+
+    def settle_windows(self, bucket: pa.Table) -> pa.Table:
+        """The spans of the open windows that a smaller owner has too."""
+        windows = _unpack(bucket["open_windows"], self._window_type())[0]
+        texts = binary_array(windows["bytes"], np.arange(len(windows) + 1) * self.min_length)
+        which = pc.dictionary_encode(texts).indices.to_numpy()
+        first_owners = np.full(len(windows), _LAST_ID)
+        np.minimum.at(first_owners, which, windows["owner"])
+        is_later = windows["owner"] > first_owners[which]
+        blocks, starts = windows["block"][is_later], windows["start"][is_later]
+        return arrow_table(block=blocks, start=starts, end=starts + self.min_length)
+
+    def _window_type(self) -> np.dtype:
+        place = [(name, "i8") for name in ("owner", "block", "start")]
+        return np.dtype([*place, ("bytes", "u1", self.min_length)])
 
     def list_occurrences(self, group: pa.Table) -> pa.Table:
         tree, data, offsets, _ = self._tree(group)
@@ -258,12 +287,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = 2 <
         groups.applyInArrow(lambda group: steps.find_later_copies(group), _FINDINGS),
         scratch_folder(docs.sparkSession, "repeats"),
     )
-    is_open = F.col("open_window").isNotNull()
-    firsts = findings.where(is_open).groupBy("open_window").agg(
-        F.min("owner").alias("first_owner"), F.max("owner").alias("last_owner")
+    still_open = findings.where("bucket IS NOT NULL").select("bucket", "open_windows")
+    later = still_open.groupBy("bucket").applyInArrow(
+        lambda bucket: steps.settle_windows(bucket), _SPANS
     )
-    shared = firsts.where(F.col("first_owner") < F.col("last_owner"))
-    later = join_summary(findings, shared, "open_window").where("owner > first_owner")
-    columns = ("block", "start", "end")
-    spans = findings.where(~is_open).select(*columns).unionByName(later.select(*columns))
+    spans = findings.where("bucket IS NULL").select(*later.columns).union(later)
     return blocks.cogroup(spans.groupBy("block")).applyInArrow(_cut_out, _RESULT)

@@ -58,7 +58,7 @@ def eight_byte_values(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), dtype="<u8", buffer=padded, strides=(1,))
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash each span as a sum over its eight-byte pieces, scrambled with their places in it."""
     piece_counts = (lengths + 7) >> 3
     offsets = offsets_of(piece_counts)
@@ -80,7 +80,7 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     joined[text_offsets] = False
     starts = np.flatnonzero(in_word & ~joined[:-1])
     lengths = np.flatnonzero(in_word & ~joined[1:]) + 1 - starts
-    return Words(_hash_spans(data, starts, lengths), lengths, np.searchsorted(starts, text_offsets))
+    return Words(hash_spans(data, starts, lengths), lengths, np.searchsorted(starts, text_offsets))
 
 
 def plain_words(texts: pa.Array) -> Words:

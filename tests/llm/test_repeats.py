@@ -109,6 +109,14 @@ def test_removal_matches_a_search_of_every_window(spark, length, block_bytes):
     assert sorted_rows(result) == sorted_rows(by_brute_force(rows, length))
 
 
+def test_a_passage_in_most_documents_is_shared_among_groups(spark):
+    chance = random.Random(0)
+    boilerplate = prose(chance, 9)[:45]
+    rows = [(i, f"{prose(chance, 1)} {boilerplate} {prose(chance, 1)}") for i in range(20_000)]
+    result = remove_repeats(documents(spark, rows), block_bytes=100_000)
+    assert sorted_rows(result) == sorted_rows(by_brute_force(rows, 50))
+
+
 def test_a_shared_passage_is_one_group_with_every_occurrence(spark):
     passage = prose(random.Random(1), 40)
     rows = [(1, f"A{passage}B"), (2, f"CC{passage}D"), (3, f"EEE{passage}F"), (4, "other")]
