@@ -22,7 +22,6 @@ from keytally.llm.alignment import MATCH, local_alignments
 from keytally.llm.arrays import (
     flat_values,
     list_array,
-    merge_spans,
     offsets_of,
     ranges,
     row_numbers,
@@ -124,7 +123,11 @@ def _seeds(items: DataFrame, word_rarities: np.ndarray, rule: CopyRule) -> DataF
 
 
 def _passages(docs: DataFrame, seeds: DataFrame, rule: CopyRule) -> DataFrame:
-    """The stretches of words around n-grams that pass the filter, with those n-grams."""
+    """The stretches of words around n-grams that pass the filter, with those n-grams.
+
+    Neighbouring n-grams share a passage, which is at most three times their reach. So the work on a
+    document that holds a whole benchmark grows with its length, not with the square of it.
+    """
     probes = (F.pmod(F.shiftright("seed", shift), 1 << _FILTER_BITS) for shift in _FILTER_SHIFTS)
     entries = seeds.select(F.explode(F.array(*probes).cast("array<int>")).alias("slot"), "reach")
     slots, reaches = (c.to_numpy() for c in entries.groupBy("slot").max("reach").toArrow().columns)
@@ -139,17 +142,17 @@ def _passages(docs: DataFrame, seeds: DataFrame, rule: CopyRule) -> DataFrame:
             reach = np.minimum.reduce(probed)
             hits = np.flatnonzero(reach)
             doc = np.searchsorted(offsets, hits, side="right") - 1
-            at, reach = hits - offsets[doc] + words.offsets[doc], 1 << reach[hits].astype(np.int64)
-            starts, ends = merge_spans(
-                np.maximum(at - reach, words.offsets[doc]),
-                np.minimum(at + reach, words.offsets[doc + 1]),
-            )
-            hit_offsets = np.append(np.searchsorted(at, starts), len(at))
-            doc = doc[hit_offsets[:-1]]
-            inside = words.hashes[ranges(starts, ends - starts)]
+            at, reach = hits - offsets[doc], 1 << reach[hits].astype(np.int64)
+            order = np.lexsort((at, reach, doc))
+            hits, doc, at, reach = hits[order], doc[order], at[order], reach[order]
+            hit_offsets = run_offsets(doc, reach, at // reach)
+            first, last = hit_offsets[:-1], hit_offsets[1:] - 1
+            doc, starts = doc[first], np.maximum(at - reach, 0)[first]
+            ends = np.minimum((at + reach)[last], words.counts[doc])
+            inside = words.hashes[ranges(words.offsets[doc] + starts, ends - starts)]
             yield {
                 "doc_id": chunk["doc_id"].take(doc),
-                "first_word": starts - words.offsets[doc],
+                "first_word": starts,
                 "words": list_array(inside.view(np.int64), offsets_of(ends - starts)),
                 "grams": list_array(grams[hits].view(np.int64), hit_offsets),
             }
@@ -179,12 +182,18 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
                 }
 
 
+def _best(copies: DataFrame, *by: str) -> DataFrame:
+    """The most similar of the copies that agree in ``by``."""
+    ranked = F.struct("similarity", *copies.drop("similarity", *by).columns)
+    return copies.groupBy(*by).agg(F.max(ranked).alias("best")).select(*by, "best.*")
+
+
 def find_item_copies(docs: DataFrame, items: DataFrame, rule: CopyRule = CopyRule()) -> DataFrame:
-    """A row for each passage that copies one of ``items``, a table of ``item_id`` and ``text``.
+    """A row for each ``doc_id`` and ``item_id`` that it copies; ``items`` also has a ``text``.
 
-    It gives ``doc_id``, ``item_id``, the alignment's ``score``, its ``similarity`` (1 for a whole
-    copy) and the half-open span from ``start_word`` to ``end_word``. Null and empty texts match
-    nothing, and a repeated row of ``items`` counts once.
+    It gives the best alignment's ``similarity`` (1 for a whole copy), its ``score`` and the
+    half-open span from ``start_word`` to ``end_word``. Null and empty texts match nothing, and
+    repeated rows count once.
     """
     spark = docs.sparkSession
     with temporary_folder(spark, "seeds") as work:
@@ -201,7 +210,7 @@ def find_item_copies(docs: DataFrame, items: DataFrame, rule: CopyRule = CopyRul
         )
         is_long = F.col("score") >= MATCH * rule.enough_words
         copies = scored.where(is_long | (F.col("similarity") >= rule.min_share))
-        return save_step(copies, scratch_folder(spark, "item-copies"))
+        return save_step(_best(copies, "doc_id", "item_id"), scratch_folder(spark, "item-copies"))
 
 
 def flag_contamination(docs: DataFrame, items: DataFrame, rule: CopyRule = CopyRule()) -> DataFrame:
@@ -209,10 +218,10 @@ def flag_contamination(docs: DataFrame, items: DataFrame, rule: CopyRule = CopyR
 
     Ties go to the larger ``item_id``. Rows with the same id, null included, are one document.
     """
-    copy = F.struct("similarity", "item_id", "score", "start_word", "end_word")
-    best = find_item_copies(docs, items, rule).groupBy("doc_id").agg(F.max(copy).alias("best"))
+    best = _best(find_item_copies(docs, items, rule), "doc_id")
     flagged = join_on_keys(docs.select("doc_id"), best, ["doc_id"], "left")
-    return flagged.select("doc_id", F.col("best").isNotNull().alias("contaminated"), "best.*")
+    contaminated = F.col("score").isNotNull().alias("contaminated")
+    return flagged.select("doc_id", contaminated, *best.drop("doc_id").columns)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: CopyRule = CopyRule()) -> DataFrame:

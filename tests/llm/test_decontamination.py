@@ -53,6 +53,14 @@ def test_formatting_odd_rows_and_mass_copying_hide_nothing(spark):
     ]
 
 
+def test_a_document_that_holds_a_whole_benchmark_copies_every_item(spark):
+    chance = random.Random(2)
+    items = [prose(chance, 20) for _ in range(2_000)]
+    docs = documents(spark, [(1, "\n".join(items))])
+    copies = find_item_copies(docs, items_of(spark, enumerate(items)))
+    assert sorted_rows(copies, "item_id", "start_word") == [(n, 20 * n) for n in range(2_000)]
+
+
 def test_without_items_every_document_stays(spark):
     docs = documents(spark, enumerate(ODD_TEXTS))
     assert sorted_rows(drop_contaminated(docs, items_of(spark, []))) == sorted_rows(docs)
