@@ -23,7 +23,7 @@ from keytally.llm.batches import (
     whole_text,
 )
 from keytally.llm.boosting import Boosting, Forest
-from keytally.llm.statistics import (
+from keytally.llm.text_statistics import (
     character_counts,
     line_counts,
     row_sums,

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from keytally.llm.arrays import row_numbers
 from keytally.llm.batches import Columns, map_batches, map_texts, text_chunks, whole_text
-from keytally.llm.statistics import (
+from keytally.llm.tables import save_step
+from keytally.llm.text_statistics import (
     CHARACTER_CLASSES,
     character_counts,
     line_counts,
     words_in_repeats,
 )
-from keytally.llm.tables import save_step
 from keytally.llm.words import Words, plain_words, split_words
 from keytally.storage import temporary_folder
 
