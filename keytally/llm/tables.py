@@ -16,7 +16,7 @@ BENCHMARK = Table("benchmark", "item_id BIGINT, text STRING")
 PAGES = Table("pages", "page_id BIGINT, url STRING, html STRING")
 CONVERSATIONS = Table("conversations", "conv_id BIGINT, turn BIGINT, role STRING, text STRING")
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,5 +26,5 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def save_step(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` to a new table and read it back, freeing the shuffle files that made it."""
-    with scoped_conf(rows.sparkSession, _RELEASE_SHUFFLES):
+    with scoped_conf(rows.sparkSession, RELEASE_SHUFFLES):
         return materialize(rows, folder)

@@ -11,6 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from keytally.llm import queries, tables
+from keytally.session import scoped_conf
 from tests.llm.test_near_duplicates import classes_by_brute_force
 from tests.llm.test_personal_data import CERTAIN_KINDS, certain_spans
 from tests.llm.test_quality import BASE_COLUMNS, base_counts
@@ -43,7 +44,7 @@ def sha256(data):
 
 
 def run_all(spark, data_dir):
-    with ThreadPoolExecutor(max_workers=3) as pool:
+    with scoped_conf(spark, tables.RELEASE_SHUFFLES), ThreadPoolExecutor(max_workers=3) as pool:
         rows = pool.map(lambda query: sorted(query(spark, data_dir).collect()), QUERIES)
         return dict(zip(QUERIES, rows))
 
