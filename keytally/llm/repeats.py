@@ -4,8 +4,8 @@ A *window* is ``min_length`` bytes of a text. Equal windows have the same anchor
 be dealt to many small suffix arrays without losing a match:
 
 1. Documents are hashed into blocks. Each block reports its distinct anchors, a few bytes each.
-2. An anchor that occurs once is done with. The others get a *group*, named after the place where
-   the anchor first occurs, so the anchors of a copied passage agree and it travels in one piece.
+2. An anchor of just one document is done with. The others get a *group*, named after where the
+   anchor first occurs, so the anchors of a copied passage agree and it travels in one piece.
    The more often an anchor occurs, the shorter the stretch of text whose anchors share its group.
 3. Blocks send the text under those anchors to their groups. Each group builds an enhanced suffix
    array and reads the maximal repeats off its interval tree.
@@ -15,236 +15,32 @@ be dealt to many small suffix arrays without losing a match:
 Hashes only decide where text goes. Every match is a comparison of bytes.
 """
 
-import hashlib
 import math
-from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from keytally.llm.anchors import SHORTEST_WINDOW, anchor_runs
-from keytally.llm.arrays import (
-    binary_array,
-    covered,
-    flat_bytes,
-    list_array,
-    merge_spans,
-    mix,
-    offsets_of,
-    ranges,
-    row_numbers,
-    run_offsets,
+from keytally.llm.anchors import SHORTEST_WINDOW
+from keytally.llm.batches import texts_of
+from keytally.llm.repeat_steps import (
+    ANCHORS,
+    FINDINGS,
+    FRAGMENTS,
+    OCCURRENCES,
+    REMAINDERS,
+    ROUTES,
+    SPANS,
+    Steps,
+    cut_out,
 )
-from keytally.llm.batches import arrow_table, texts_of
-from keytally.llm.suffix_array import RepeatTree, repeat_tree
 from keytally.llm.tables import save_step
-from keytally.llm.words import hash_spans
 from keytally.session import send_code_with_tasks, task_slots
 from keytally.storage import scratch_folder
 
-# Powers of two. A stretch has from 64 bytes to 4 KB, and brings its group about 512 KB at most.
-_SHORTEST_STRETCH, _LONGEST_STRETCH, _GROUP_LOAD = 6, 12, 19
-_LAST_ID = np.iinfo(np.int64).max
-
-_ANCHORS = "bucket BIGINT, block BIGINT, tags BINARY, counts BINARY, places BINARY"
-_ROUTES = "block BIGINT, bucket BIGINT, tags BINARY, routes BINARY"
-_FRAGMENTS = """
-    group BIGINT, crowded BOOLEAN, block BIGINT, start BIGINT, doc_id BIGINT, offset BIGINT,
-    bytes BINARY"""
-_SPANS = "block BIGINT, start BIGINT, end BIGINT"
-_FINDINGS = f"{_SPANS}, bucket BIGINT, open_windows BINARY"
-_OCCURRENCES = "repeat_id STRING, n_bytes BIGINT, doc_id BIGINT, start BIGINT"
-_RESULT = """
-    doc_id BIGINT, n_bytes BIGINT, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"""
-
-
-def _unpack(column: pa.ChunkedArray, dtype: str | np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers that are packed into each binary of a column, as a flat array."""
-    data, offsets = flat_bytes(column.combine_chunks())
-    return data.view(dtype), offsets // np.dtype(dtype).itemsize
-
-
-def _lay_out(block: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """A block's ids and its texts end to end, in an order that is the same in every pass."""
-    ordered = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return ordered["doc_id"].combine_chunks(), *_unpack(ordered["text"], "u1")
-
-
-def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-    whole = data.tobytes()
-    return [whole[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-
-
-def _rows_at(offsets: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    return np.searchsorted(offsets, positions, side="right") - 1
-
-
-@dataclass(frozen=True)
-class _Steps:
-    """The work on one block, one bucket of anchors or one group."""
-
-    min_length: int
-    n_buckets: int
-    n_groups: int
-
-    def _runs(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Runs of windows, with each anchor shortened to its bucket and a 32-bit tag."""
-        anchors, starts, windows = anchor_runs(data, offsets, self.min_length)
-        anchors = anchors.view(np.int64)
-        return (anchors >> 32) % self.n_buckets << 32 | anchors & 0xFFFFFFFF, starts, windows
-
-    def list_anchors(self, block: pa.Table) -> pa.Table:
-        anchors, starts, windows = self._runs(*_lay_out(block)[1:])
-        distinct, first, which = np.unique(anchors, return_index=True, return_inverse=True)
-        counts = np.bincount(which, 1 + windows // self.min_length).clip(max=0xFFFF)
-        buckets = run_offsets(distinct >> 32)
-        return arrow_table(
-            bucket=distinct[buckets[:-1]] >> 32,
-            block=np.full(len(buckets) - 1, block["block"][0].as_py()),
-            tags=binary_array(distinct.astype("u4"), buckets),
-            counts=binary_array(counts.astype("u2"), buckets),
-            places=binary_array((starts[first] >> _SHORTEST_STRETCH).astype("u2"), buckets),
-        )
-
-    def route_anchors(self, bucket: pa.Table) -> pa.Table:
-        """Tell each block its repeated anchors' routes: twice the group, plus one if crowded."""
-        bucket = bucket.sort_by("block")
-        tags, offsets = _unpack(bucket["tags"], "u4")
-        blocks = bucket["block"].to_numpy()[row_numbers(offsets)]
-        _, first, which = np.unique(tags, return_index=True, return_inverse=True)
-        totals = np.bincount(which, _unpack(bucket["counts"], "u2")[0])[which]
-        repeated = np.flatnonzero(totals > 1)
-        origin = first[which[repeated]]
-        places = _unpack(bucket["places"], "u2")[0][origin].astype(np.int64) << _SHORTEST_STRETCH
-
-        room = _GROUP_LOAD - np.ceil(np.log2(totals[repeated])).astype(np.int64)
-        stretch = room.clip(_SHORTEST_STRETCH, _LONGEST_STRETCH)
-        shares = 1 << (stretch - room).clip(min=0)
-        groups = np.zeros(len(repeated), dtype=np.uint64)
-        share = shares + blocks[repeated] % shares
-        for part in (blocks[origin], stretch, places >> stretch, share):
-            groups = mix(groups + part.view(np.uint64))
-        groups %= np.uint64(self.n_groups)
-        offsets = np.searchsorted(repeated, offsets)
-        return arrow_table(
-            block=bucket["block"],
-            bucket=bucket["bucket"],
-            tags=binary_array(tags[repeated], offsets),
-            routes=binary_array(2 * groups.astype("u4") + (shares > 1), offsets),
-        ).filter(np.diff(offsets) > 0)
-
-    def cut_fragments(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        """The text under repeated anchors; adjacent runs with one route make one fragment."""
-        doc_ids, data, offsets = _lay_out(block)
-        anchors, starts, windows = self._runs(data, offsets)
-        answers = answers.sort_by("bucket")
-        tags, tag_offsets = _unpack(answers["tags"], "u4")
-        repeated = answers["bucket"].to_numpy()[row_numbers(tag_offsets)] << 32 | tags
-        found = np.searchsorted(repeated, anchors)
-        is_repeated = np.append(repeated, -1)[found] == anchors
-        routes = _unpack(answers["routes"], "u4")[0][found[is_repeated]].astype(np.int64)
-        starts, windows = starts[is_repeated], windows[is_repeated]
-
-        edges = run_offsets(routes, starts - offsets_of(windows)[:-1], starts >> 15)
-        ends = (starts + windows)[edges[1:] - 1] + self.min_length - 1
-        routes, starts = routes[edges[:-1]], starts[edges[:-1]]
-        rows = _rows_at(offsets, starts)
-        return arrow_table(
-            group=routes >> 1,
-            crowded=routes & 1 == 1,
-            block=np.full(len(starts), block["block"][0].as_py()),
-            start=starts,
-            doc_id=doc_ids.take(rows),
-            offset=starts - offsets[rows],
-            bytes=pa.array(_slices(data, starts, ends), pa.binary()),
-        )
-
-    def _tree(self, group: pa.Table) -> tuple[RepeatTree, np.ndarray, np.ndarray, np.ndarray]:
-        data, offsets = _unpack(group["bytes"], "u1")
-        owners = group["doc_id"].fill_null(_LAST_ID).to_numpy()
-        return repeat_tree(data, offsets, owners, self.min_length), data, offsets, owners
-
-    def find_later_copies(self, group: pa.Table) -> pa.Table:
-        """The spans to remove, and the crowded windows that another group may have earlier."""
-        tree, data, offsets, owners = self._tree(group)
-        starts, ends = tree.later_occurrences()
-        is_settled = covered(len(data), starts, ends - self.min_length + 1)
-        window_counts = (np.diff(offsets) - self.min_length + 1) * group["crowded"].to_numpy()
-        crowded = ranges(offsets[:-1], window_counts)
-        unsettled = crowded[~is_settled[crowded]]
-
-        blocks, shifts = group["block"].to_numpy(), group["start"].to_numpy() - offsets[:-1]
-        hashes = hash_spans(data, unsettled, np.full(len(unsettled), self.min_length))
-        buckets = hashes.view(np.int64) % self.n_buckets
-        unsettled, buckets = unsettled[np.argsort(buckets, kind="stable")], np.sort(buckets)
-        rows, edges = _rows_at(offsets, unsettled), run_offsets(buckets)
-        windows = np.empty(len(unsettled), self._window_type())
-        windows["bytes"] = sliding_window_view(data, self.min_length)[unsettled]
-        windows["owner"], windows["block"] = owners[rows], blocks[rows]
-        windows["start"] = unsettled + shifts[rows]
-        dealt = arrow_table(bucket=buckets[edges[:-1]], open_windows=binary_array(windows, edges))
-
-        starts, ends = merge_spans(starts, ends)
-        rows = _rows_at(offsets, starts)
-        shift = shifts[rows]
-        spans = arrow_table(block=blocks[rows], start=starts + shift, end=ends + shift)
-        return pa.concat_tables([spans, dealt], promote_options="default")
-
-    def settle_windows(self, bucket: pa.Table) -> pa.Table:
-        """The spans of the open windows that a smaller owner has too."""
-        windows = _unpack(bucket["open_windows"], self._window_type())[0]
-        texts = binary_array(windows["bytes"], np.arange(len(windows) + 1) * self.min_length)
-        which = pc.dictionary_encode(texts).indices.to_numpy()
-        first_owners = np.full(len(windows), _LAST_ID)
-        np.minimum.at(first_owners, which, windows["owner"])
-        is_later = windows["owner"] > first_owners[which]
-        blocks, starts = windows["block"][is_later], windows["start"][is_later]
-        return arrow_table(block=blocks, start=starts, end=starts + self.min_length)
-
-    def _window_type(self) -> np.dtype:
-        place = [(name, "i8") for name in ("owner", "block", "start")]
-        return np.dtype([*place, ("bytes", "u1", self.min_length)])
-
-    def list_occurrences(self, group: pa.Table) -> pa.Table:
-        tree, data, offsets, _ = self._tree(group)
-        lengths, positions, repeat_offsets = tree.groups()
-        examples = positions[repeat_offsets[:-1]]
-        repeat_ids = [
-            hashlib.blake2b(data[start:end], digest_size=16).hexdigest()
-            for start, end in zip(examples, examples + lengths)
-        ]
-        repeat, rows = row_numbers(repeat_offsets), _rows_at(offsets, positions)
-        return arrow_table(
-            repeat_id=pa.array(repeat_ids, pa.string()).take(repeat),
-            n_bytes=lengths[repeat],
-            doc_id=group["doc_id"].take(rows),
-            start=positions - offsets[rows] + group["offset"].to_numpy()[rows],
-        )
-
-
-def _cut_out(block: pa.Table, spans: pa.Table) -> pa.Table:
-    doc_ids, data, offsets = _lay_out(block)
-    is_removed = covered(len(data), spans["start"].to_numpy(), spans["end"].to_numpy())
-    edges = np.union1d(run_offsets(is_removed), offsets)
-    is_run = is_removed[edges[:-1]]
-    starts, ends = edges[:-1][is_run], edges[1:][is_run]
-    text_starts, span_offsets = offsets[_rows_at(offsets, starts)], np.searchsorted(starts, offsets)
-    runs = pa.StructArray.from_arrays([starts - text_starts, ends - text_starts], ["start", "end"])
-    return arrow_table(
-        doc_id=doc_ids,
-        n_bytes=np.diff(offsets),
-        removed=list_array(runs, span_offsets),
-        kept=binary_array(data[~is_removed], offsets - offsets_of(ends - starts)[span_offsets]),
-    )
-
 
 def _deal_out(
     docs: DataFrame, min_length: int, block_bytes: int
-) -> tuple[_Steps, GroupedData, GroupedData]:
+) -> tuple[Steps, GroupedData, GroupedData]:
     """The steps for a corpus of this size, its blocks, and its groups of fragments."""
     if min_length < SHORTEST_WINDOW:
         raise ValueError(f"min_length must be at least {SHORTEST_WINDOW}")
@@ -252,13 +48,13 @@ def _deal_out(
     texts = texts_of(docs)
     total_bytes = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     n_blocks = max(math.ceil(total_bytes / block_bytes), task_slots(docs.sparkSession))
-    steps = _Steps(min_length, n_buckets=math.ceil(n_blocks / 4), n_groups=4 * n_blocks)
+    steps = Steps(min_length, n_buckets=math.ceil(n_blocks / 4), n_groups=4 * n_blocks)
 
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), n_blocks)).groupBy("block")
-    anchors = blocks.applyInArrow(lambda block: steps.list_anchors(block), _ANCHORS)
-    routes = anchors.groupBy("bucket").applyInArrow(lambda rows: steps.route_anchors(rows), _ROUTES)
+    anchors = blocks.applyInArrow(lambda block: steps.list_anchors(block), ANCHORS)
+    routes = anchors.groupBy("bucket").applyInArrow(lambda rows: steps.route_anchors(rows), ROUTES)
     fragments = blocks.cogroup(routes.groupBy("block")).applyInArrow(
-        lambda block, answers: steps.cut_fragments(block, answers), _FRAGMENTS
+        lambda block, answers: steps.cut_fragments(block, answers), FRAGMENTS
     )
     return steps, blocks, fragments.groupBy("group")
 
@@ -266,12 +62,12 @@ def _deal_out(
 def repeat_groups(docs: DataFrame, min_length: int = 50, block_bytes: int = 2 << 20) -> DataFrame:
     """Every occurrence of the maximal repeats that different documents share.
 
-    A row gives the ``repeat_id`` (a hash of its bytes), ``n_bytes``, ``doc_id`` and the byte at
-    which it starts. A repeat is maximal within the fragments of one suffix array, so a long one may
-    come in overlapping pieces, and a crowded one is listed by each array that holds it twice.
+    A row gives the ``repeat_id`` (a hash of its bytes), ``n_bytes``, ``doc_id`` and ``offset``.
+    A repeat is maximal within the fragments of one suffix array, so a long one may come in
+    overlapping pieces, and a crowded one is listed by each array that holds it twice.
     """
     steps, _, groups = _deal_out(docs, min_length, block_bytes)
-    return groups.applyInArrow(lambda group: steps.list_occurrences(group), _OCCURRENCES)
+    return groups.applyInArrow(lambda group: steps.list_occurrences(group), OCCURRENCES)
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = 2 << 20) -> DataFrame:
@@ -284,12 +80,12 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = 2 <
     """
     steps, blocks, groups = _deal_out(docs, min_length, block_bytes)
     findings = save_step(
-        groups.applyInArrow(lambda group: steps.find_later_copies(group), _FINDINGS),
+        groups.applyInArrow(lambda group: steps.find_later_copies(group), FINDINGS),
         scratch_folder(docs.sparkSession, "repeats"),
     )
-    still_open = findings.where("bucket IS NOT NULL").select("bucket", "open_windows")
+    still_open = findings.where("bucket IS NOT NULL").drop("block", "start", "end")
     later = still_open.groupBy("bucket").applyInArrow(
-        lambda bucket: steps.settle_windows(bucket), _SPANS
+        lambda bucket: steps.settle_windows(bucket), SPANS
     )
     spans = findings.where("bucket IS NULL").select(*later.columns).union(later)
-    return blocks.cogroup(spans.groupBy("block")).applyInArrow(_cut_out, _RESULT)
+    return blocks.cogroup(spans.groupBy("block")).applyInArrow(cut_out, REMAINDERS)

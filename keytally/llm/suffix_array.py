@@ -20,10 +20,12 @@ _ROOT = 0
 class RepeatTree:
     """The intervals that may hold a repeat of two owners, over the suffixes that lie in them.
 
-    The first three arrays describe suffixes, in sorted order. The others describe intervals, of
+    ``window_names`` is equal at those positions at which the same ``min_length`` bytes start.
+    The next three arrays describe suffixes, in sorted order. The others describe intervals, of
     which number 0 is the root.
     """
 
+    window_names: np.ndarray
     positions: np.ndarray
     owners: np.ndarray
     innermost: np.ndarray
@@ -66,26 +68,27 @@ def repeat_tree(
     order, names = _sort_suffixes(symbols)
     row_at = np.concatenate([[0], row_numbers(offsets + np.arange(len(offsets)))])
     order = order[: len(data)]
-    owners = np.unique(owners, return_inverse=True)[1][row_at[order]]
-    lefts = symbols[order - 1]
+    rows = row_at[order]
+    positions, lefts = order - rows - 1, symbols[order - 1]
+    owners = np.unique(owners, return_inverse=True)[1][rows]
 
-    # An outermost interval with one owner or one left extension has no repeat to give.
     is_edge = np.ones(len(order) + 1, dtype=bool)
     is_edge[1:-1] = ~_share_prefix(names, order[:-1], order[1:], min_length)
+    window_names = np.empty(len(data), dtype=np.int32)
+    window_names[positions] = np.cumsum(is_edge[:-1])
+
+    # An outermost interval with one owner or one left extension has no repeat to give.
     edges = np.flatnonzero(is_edge)
     matters = _varies(owners, edges[:-1], edges[1:]) & _varies(lefts, edges[:-1], edges[1:])
     kept = np.repeat(matters, np.diff(edges))
-    order, owners, lefts = order[kept], owners[kept], lefts[kept]
+    order, positions, owners, lefts = order[kept], positions[kept], owners[kept], lefts[kept]
 
     common = np.zeros(len(order), dtype=np.int64)
     common[:-1] = _common_prefix_lengths(names, order[:-1], order[1:])
     common[common < min_length] = 0
     innermost, lengths, firsts, ends, parents, least_owners = _scan_intervals(common, owners)
-    left_diverse = _varies(lefts, firsts, ends)
-    positions = order - row_at[order] - 1
-    return RepeatTree(
-        positions, owners, innermost, lengths, firsts, ends, parents, least_owners, left_diverse
-    )
+    intervals = lengths, firsts, ends, parents, least_owners, _varies(lefts, firsts, ends)
+    return RepeatTree(window_names, positions, owners, innermost, *intervals)
 
 
 def _varies(values: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -117,12 +117,18 @@ def test_a_passage_in_most_documents_is_shared_among_groups(spark):
     assert sorted_rows(result) == sorted_rows(by_brute_force(rows, 50))
 
 
+def test_very_long_periodic_texts_are_spread_over_groups(spark):
+    rows = [(1, "word " * 120_000), (2, f"X{'word ' * 240_000}Y"), (3, "other " * 500_000)]
+    result = remove_repeats(documents(spark, rows)).selectExpr("doc_id", "removed", "length(kept)")
+    assert sorted_rows(result) == [(1, [], 600_000), (2, [(1, 1_200_001)], 2), (3, [], 3_000_000)]
+
+
 def test_a_shared_passage_is_one_group_with_every_occurrence(spark):
     passage = prose(random.Random(1), 40)
     rows = [(1, f"A{passage}B"), (2, f"CC{passage}D"), (3, f"EEE{passage}F"), (4, "other")]
     groups = repeat_groups(documents(spark, rows))
     assert groups.select("repeat_id", "n_bytes").distinct().collect()[0][1] == len(passage)
-    assert sorted_rows(groups, "doc_id", "start") == [(1, 1), (2, 2), (3, 3)]
+    assert sorted_rows(groups, "doc_id", "offset") == [(1, 1), (2, 2), (3, 3)]
 
 
 def test_an_empty_table_has_no_repeats(spark):
