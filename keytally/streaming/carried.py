@@ -12,7 +12,6 @@ alive are merged sixteen at a time, which keeps that index short.
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -102,21 +101,13 @@ class Carried:
         while len(alike := [t for t in alive if t.merges == merges]) >= _MERGED_AT_ONCE - 1:
             alive, merged, merges = [t for t in alive if t not in alike], merged + alike, merges + 1
 
-        parts = [self._read(merged), held]
-        if keyed is not None:
-            parts.append(keyed.withColumn(_WRITTEN_BY, F.lit(self._batch_id)))
-        rows = reduce(_union, (part for part in parts if part is not None)).to(parts[0].schema)
-        if merged:
-            is_held = F.col(_WRITTEN_BY).isNull()
-            newest = self._newest(rows.where(~is_held))
-            newest = newest if alive else newest.where(~F.expr(self._layout.is_void))
-            rows = _union(rows.where(is_held), newest)
-
-        folder = self._rows_path(self._batch_id)
-        own.publish(folder, lambda path: _write(rows.where(F.col("due_ms") >= now_ms), path))
-        span = json.loads(read_text(self._spark, f"{folder}/_span"))
-        if span["last_due_ms"] is not None:
-            alive.append(_Table(self._batch_id, merges, **span))
+        if merged or held is not None or keyed is not None:
+            rows = self._combined(merged, held, keyed, is_everything=not alive)
+            folder = self._rows_path(self._batch_id)
+            own.publish(folder, lambda path: _write(rows.where(F.col("due_ms") >= now_ms), path))
+            span = json.loads(read_text(self._spark, f"{folder}/_span"))
+            if span["last_due_ms"] is not None:
+                alive.append(_Table(self._batch_id, merges, **span))
         index = json.dumps({"clock_ms": now_ms, "tables": [table._asdict() for table in alive]})
         own.publish(self._index_path(self._batch_id), lambda p: write_text(self._spark, p, index))
 
@@ -124,6 +115,27 @@ class Carried:
         indexes = map(self._index_path, (self._batch_id - 1, self._batch_id))
         own.keep_only([*indexes, *(self._rows_path(t.batch_id) for t in self._tables + alive)])
 
+    def _combined(
+        self,
+        merged: Sequence[_Table],
+        held: DataFrame | None,
+        keyed: DataFrame | None,
+        is_everything: bool,
+    ) -> DataFrame:
+        """The rows of a new table. Void ones can go once they have no other table to hide."""
+        rows = old = self._read(merged)
+        if held is not None:
+            rows = _union(rows, held)
+        if keyed is not None:
+            rows = _union(rows, keyed.withColumn(_WRITTEN_BY, F.lit(self._batch_id)))
+        rows, is_held = rows.to(old.schema), F.col(_WRITTEN_BY).isNull()
+        if not merged:
+            return rows
+        newest = self._newest(rows.where(~is_held))
+        if is_everything:
+            newest = newest.where(~F.expr(self._layout.is_void))
+        return _union(rows.where(is_held), newest)
+
     def _index_path(self, batch_id: int) -> str:
         return f"{self._folder}/index/{batch_id}"
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from keytally.functions.clock import HOURS_OF_DAY, LAG_MS, Cycle, is_on_the_clock
 from keytally.functions.records import has_event_time, or_zero, total_of
+from keytally.sources.tables import empty_table
 from keytally.streaming.carried import CarriedLayout
 from keytally.streaming.clock import DUE, held_until, postpone
 from keytally.streaming.runner import MicroBatch
@@ -12,6 +13,8 @@ from keytally.streaming.runner import MicroBatch
 # A period is known by the time at which its total ends.
 PERIOD_TOTAL_LAYOUT = CarriedLayout("key STRING, total BIGINT", by=("key", "due_ms"))
 
+_PERIOD_TOTAL_SCHEMA = "key STRING, window_end_ms BIGINT, step_sum BIGINT, total BIGINT"
+
 
 def _event_time() -> Column:
     """``ts_ms``, or null if it is so absurd that no window could close on it."""
@@ -63,6 +66,10 @@ def add_period_totals(batch: MicroBatch, cycle: Cycle = HOURS_OF_DAY) -> DataFra
     """
     carried, by = batch.carried(PERIOD_TOTAL_LAYOUT), PERIOD_TOTAL_LAYOUT.by
     [closed_ms] = batch.load(F.coalesce(F.max("window_end_ms"), F.lit(carried.clock_ms)))
+    if closed_ms == carried.clock_ms:
+        batch.carry(carried, closed_ms)
+        return empty_table(batch.rows.sparkSession, _PERIOD_TOTAL_SCHEMA)
+
     due_ms = (cycle.last_step_end(F.col("window_end_ms")) - 1).alias("due_ms")
     steps = batch.rows.where("NOT ends_period").select("key", due_ms, "window_end_ms", "step_sum")
     openings = carried.keyed(steps, batch.cache).withColumnRenamed("total", "step_sum")
