@@ -25,7 +25,8 @@ def encode_texts(texts: pa.Array, model: PieceModel, cache: WordCache) -> pa.Arr
     data = np.insert(data, offsets[:-1][lengths > 0], ord(" "))
     is_space = data == ord(" ")
     cuts = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
-    ids, offsets = flat_values(cache.encode(data, offsets_of(lengths + (lengths > 0)), cuts))
+    offsets = offsets_of(lengths + (lengths > 0))
+    ids, offsets = flat_values(cache.encode(data, offsets, cuts, model.encode_words))
     marks = np.tile([model.begin_id, model.end_id], len(texts))
     marked = np.insert(ids, np.repeat(offsets, 2)[1:-1], marks)
     return list_array(marked, offsets_of(np.diff(offsets) + 2))
@@ -41,7 +42,7 @@ def encode_documents(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        cache = WordCache(model.encode_words)
+        cache = WordCache()
         for chunk in text_chunks(batches, LOOKUP_BYTES):
             ids = encode_texts(chunk["text"], model, cache)
             columns = {

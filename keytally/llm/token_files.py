@@ -11,11 +11,9 @@ A token folder holds shards whose names sort in ``doc_id`` order, and a table th
 """
 
 import io
-import json
-import os
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import chain
 from pathlib import Path
@@ -28,11 +26,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from keytally.llm.arrays import binary_array, flat_bytes, flat_values, list_array, offsets_of
+from keytally.llm.arrays import binary_array, flat_values, list_array, offsets_of
 from keytally.llm.batches import Columns, chunk_slices, map_batches, text_chunks, texts_of
 from keytally.llm.elias_fano import EliasFano
 from keytally.llm.tables import save_step
-from keytally.llm.word_cache import LOOKUP_BYTES, WordCache
+from keytally.llm.text_encoder import TextEncoder, splits_at_spaces
+from keytally.llm.word_cache import LOOKUP_BYTES
 from keytally.session import shuffle_partitions
 from keytally.storage import exists, make_folder, qualified
 
@@ -41,46 +40,6 @@ _SHARD_SCHEMA = (
     "shard STRING, first_doc_id BIGINT, last_doc_id BIGINT, n_docs BIGINT, n_tokens BIGINT"
 )
 
-# Whether a byte may begin a white-space character: ASCII up to the space, and four UTF-8 leads.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-
-
-def _splits_at_spaces(spec: dict) -> bool:
-    """Whether a space before a visible character always begins a new token."""
-    splitter = spec.get("pre_tokenizer") or {}
-    return (
-        spec.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not spec["model"].get("dropout")
-        and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in spec["added_tokens"])
-    )
-
-
-def text_encoder(tokenizer_json: str, by_words: bool) -> Callable[[pa.Array], pa.Array]:
-    """A function from texts to lists of ids. ``by_words`` encodes each distinct word only once."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_whole(texts: pa.Array) -> pa.Array:
-        parts = []
-        for start in range(0, len(texts), 4096):
-            strings = texts[start : start + 4096].to_pylist()
-            encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
-        return pa.concat_arrays(parts)
-
-    cache = WordCache(encode_whole)
-
-    def encode_by_words(texts: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        return cache.encode(data, offsets, spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]])
-
-    return encode_by_words if by_words else encode_whole
-
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:"):
@@ -138,14 +97,15 @@ def write_token_files(
     if exists(spark, folder):
         raise FileExistsError(folder)
     tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
-    by_words = _splits_at_spaces(json.loads(tokenizer_json))
+    by_words = splits_at_spaces(tokenizer_json)
     largest_id = max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values())
     id_type = "<u2" if largest_id < 1 << 16 else "<u4"
     make_folder(spark, folder)
     folder = qualified(spark, folder)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-        encode = text_encoder(tokenizer_json, by_words)
+        encoder = TextEncoder(tokenizer_json)
+        encode = encoder.by_words if by_words else encoder.whole
         for chunk in text_chunks(batches, min(LOOKUP_BYTES, shard_tokens)):
             ids, offsets = flat_values(encode(chunk["text"]))
             ended = np.insert(ids.astype(id_type), offsets[1:], end_id)

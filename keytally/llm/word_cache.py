@@ -15,14 +15,10 @@ LOOKUP_BYTES = 4 << 20
 class WordCache:
     """Encodes texts word by word, and remembers the ids of the words that it has met.
 
-    ``encode_words`` turns an array of strings into an array of id lists. The memory starts afresh
-    when it has outgrown ``max_bytes``, which changes only the speed.
+    The memory starts afresh when it has outgrown ``max_bytes``, which changes only the speed.
     """
 
-    def __init__(
-        self, encode_words: Callable[[pa.Array], pa.Array], max_bytes: int = 24 << 20
-    ) -> None:
-        self._encode_words = encode_words
+    def __init__(self, max_bytes: int = 24 << 20) -> None:
         self._max_bytes = max_bytes
         self._forget()
 
@@ -30,8 +26,17 @@ class WordCache:
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
-    def encode(self, data: np.ndarray, text_offsets: np.ndarray, cuts: np.ndarray) -> pa.Array:
-        """The ids of each text in the UTF-8 ``data``. No token may span a position in ``cuts``."""
+    def encode(
+        self,
+        data: np.ndarray,
+        text_offsets: np.ndarray,
+        cuts: np.ndarray,
+        encode_words: Callable[[pa.Array], pa.Array],
+    ) -> pa.Array:
+        """The ids of each text in the UTF-8 ``data``. No token may span a position in ``cuts``.
+
+        ``encode_words`` gives the id lists of the words that are new, and is the same in all calls.
+        """
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._forget()
         is_edge = np.zeros(len(data) + 1, dtype=bool)
@@ -44,7 +49,7 @@ class WordCache:
         numbered = pc.dictionary_encode(words)
         self._words = numbered.dictionary
         if len(self._words) > known:
-            new_ids = self._encode_words(self._words[known:].cast(pa.string()))
+            new_ids = encode_words(self._words[known:].cast(pa.string()))
             self._ids = pa.concat_arrays([self._ids, new_ids])
 
         ids, id_offsets = flat_values(self._ids.take(numbered.indices[known:]))

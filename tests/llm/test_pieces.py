@@ -28,7 +28,7 @@ def library():
 
 @pytest.mark.parametrize("cache_bytes", [0, 1 << 20])
 def test_random_texts_encode_and_decode_as_in_the_library(model, library, cache_bytes):
-    chance, cache = random.Random(cache_bytes), WordCache(model.encode_words, cache_bytes)
+    chance, cache = random.Random(cache_bytes), WordCache(cache_bytes)
     for letters in ["a", " ", "ab ", "=-. \n", "theingr ", "aé▁ \t\0日本𠜎🙂\ufffd<s>"] * 2:
         sizes = [*range(40), 127, 128, 129, 130, 500, 0]
         texts = ["".join(chance.choices(letters, k=size)) for size in sizes]

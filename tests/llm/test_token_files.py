@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 from keytally.llm.elias_fano import EliasFano
 from keytally.llm.queries import BYTE_TOKENIZER
 from keytally.llm.tables import tokenizer_file
-from keytally.llm.token_files import TokenShard, read_token_files, text_encoder, write_token_files
+from keytally.llm.text_encoder import TextEncoder, splits_at_spaces
+from keytally.llm.token_files import TokenShard, read_token_files, write_token_files
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import sorted_rows
 
@@ -56,7 +57,9 @@ def test_encoding_word_by_word_changes_no_id():
     chance = random.Random(0)
     parts = [*"   \n\ta1.é\u00a0\u2003\u3000\x85\x1c日🙂", "'s", "the", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts, k=size % 25)) for size in range(3_000)]
-    encode = text_encoder(Path(tokenizer_file(BYTE_TOKENIZER)).read_text("utf-8"), by_words=True)
+    tokenizer_json = Path(tokenizer_file(BYTE_TOKENIZER)).read_text("utf-8")
+    assert splits_at_spaces(tokenizer_json)
+    encode = TextEncoder(tokenizer_json).by_words
     ids = encode(pa.array(texts[:1_000])).to_pylist() + encode(pa.array(texts[1_000:])).to_pylist()
     assert ids == library_ids(BYTE_TOKENIZER, texts)
 
