@@ -37,14 +37,15 @@ def clamped(ms: Column) -> Column:
 
 
 def to_local(ms: Column, time_zone: str | None) -> Column:
-    """What a wall clock in ``time_zone`` shows at an instant, in milliseconds since its 1970."""
+    """What a wall clock in ``time_zone`` shows at an instant; null if no timestamp is that far."""
     return _shifted(ms, time_zone, F.from_utc_timestamp)
 
 
 def _shifted(ms: Column, time_zone: str | None, shift: Callable[[Column, str], Column]) -> Column:
     if time_zone in (None, "UTC"):
         return ms
-    return ms + (F.unix_millis(shift(F.timestamp_millis(clamped(ms)), time_zone)) - clamped(ms))
+    instant = F.timestamp_micros(F.try_multiply(ms.cast("bigint"), F.lit(1_000)))
+    return F.unix_millis(shift(instant, time_zone))
 
 
 def utc_date(ms: Column) -> Column:
