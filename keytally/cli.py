@@ -24,6 +24,7 @@ from keytally.functions.rules import VALUE_RULE
 from keytally.jobs import ingest, loads, monitoring, restatement, timers, totals, upgrades, windows
 from keytally.jobs.reorder import reorder_by_event_time
 from keytally.operators.timers import EVENT_TIMER
+from keytally.session import session_builder
 from keytally.sinks.append import compact
 from keytally.sources.feed import FeedFolder
 from keytally.sources.generators import STANDARD_COUNTERS, counter_stream, counter_table
@@ -128,7 +129,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("keytally").setLevel(logging.INFO)
-    args.run(SparkSession.builder.appName(f"keytally {args.command}").getOrCreate(), args)
+    args.run(session_builder(f"keytally {args.command}").getOrCreate(), args)
 
 
 def build_parser() -> ArgumentParser:

@@ -10,6 +10,19 @@ import keytally
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# A micro-batch with timers compiles more classes than the 100 that Spark keeps by default, and each
+# start of a stream would get a class loader of its own. Either way, all is compiled again.
+_REUSE_COMPILED_PLANS = {
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+
+def session_builder(name: str) -> SparkSession.Builder:
+    """A builder for an application that runs this library's jobs, which repeat their plans."""
+    builder = SparkSession.builder.appName(name).config(map=_REUSE_COMPILED_PLANS)
+    return builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that share the work after a shuffle."""

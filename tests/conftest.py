@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from keytally.session import session_builder
 from keytally.sources.feed import FeedFolder
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
@@ -14,14 +15,11 @@ from tests.support import write_tables
 def spark() -> SparkSession:
     """A local session, in a time zone with daylight saving to show that no result depends on it."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("keytally tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.default.parallelism", "2")
         .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # Most of the time goes into compiling plans, so compiled code is kept and shared.
-        .config("spark.sql.codegen.cache.maxEntries", "3000")
-        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
