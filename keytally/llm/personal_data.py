@@ -20,6 +20,9 @@ _CONTEXT_WEIGHT = 0.35
 # Words that mark a nearby number as something other than a person's.
 _DOUBTING_WORDS = ("version", "build", "serial", "order", "invoice", "tracking", "isbn", "sku")
 
+# The first two digits of Visa, Mastercard, JCB, Discover and UnionPay cards.
+_CARD_ISSUER = "(?:4[0-9]|5[1-5]|2[2-7]|35|6[0245])"
+
 # The length of an IBAN, and the countries that use it.
 _IBAN_COUNTRIES = {
     15: "NO",
@@ -79,6 +82,18 @@ def _is_ip(match: Column) -> Column:
     return F.forall(F.split(match, r"\."), lambda part: part.try_cast("int") <= 255)
 
 
+def _is_ipv6(match: Column) -> Column:
+    """Whether an address has all eight groups, or leaves some out in just one place."""
+    return match.rlike(r"^\w+(?:(?::\w+){7}|(?!(?::+\w+){7})(?::\w+)*:(?::\w+)+)$")
+
+
+def _joined_card_pattern() -> str:
+    """A card number, plain or in fours, with another number right before or after it."""
+    rest = "|".join(["[0-9]{12,15}", "(?: [0-9]{4}){3}", "(?:-[0-9]{4}){3}"])
+    card = f"{_CARD_ISSUER}[0-9]{{2}}(?:{rest})(?![0-9])"
+    return f"(?=[2-6])(?:(?<=[0-9][ -]){card}|(?<![0-9]){card}(?=[ -][0-9]))"
+
+
 def _iban_pattern() -> str:
     def shape(length: int, countries: str) -> str:
         groups, rest = divmod(length - 4, 4)
@@ -94,6 +109,7 @@ class Recognizer:
     """One kind of personal data.
 
     The leftmost non-overlapping matches of ``pattern`` that ``confirm`` accepts start at ``score``.
+    With ``overlapping``, a match is tried at every position, so one that fails hides no other.
     Spans of a ``certain`` kind are reported whatever their score. Texts are searched only if they
     hold ``hint``, or a digit where there is no hint.
     """
@@ -105,8 +121,10 @@ class Recognizer:
     confirm: Callable[[Column], Column] = F.isnotnull
     certain: bool = False
     hint: str | None = None
+    overlapping: bool = False
 
 
+_IP_WORDS = ("ip", "address", "host", "server", "client", "login")
 _CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "amex", "karte", "carte", "tarjeta")
 _PHONE_WORDS = ("phone", "tel", "telephone", "call", "mobile", "cell", "fax", "telefon", "móvil")
 
@@ -123,7 +141,7 @@ RECOGNIZERS = (
         "ip",
         r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
         score=0.6,
-        context=("ip", "address", "host", "server", "client", "login"),
+        context=_IP_WORDS,
         confirm=_is_ip,
         certain=True,
     ),
@@ -172,6 +190,32 @@ RECOGNIZERS = (
         score=0.3,
         context=_PHONE_WORDS,
     ),
+    # The patterns for cards and phones take a whole run of numbers, which is then too long for
+    # either. These two find them within such a run, as when an expiry date follows a card.
+    Recognizer(
+        "joined_card",
+        _joined_card_pattern(),
+        score=0.6,
+        context=_CARD_WORDS,
+        confirm=_is_card(16, 19),
+        overlapping=True,
+    ),
+    Recognizer(
+        "joined_phone",
+        r"\+(?=(?:[ ().-]*+[0-9]){16})[0-9](?:[ ().-]{0,2}[0-9]){7,14}(?![.-]?[0-9])",
+        score=0.6,
+        context=_PHONE_WORDS,
+        hint="+",
+    ),
+    Recognizer(
+        "ipv6",
+        r"(?i)(?:[23][0-9a-f]|f[de])(?<![0-9a-z]..)(?<![0-9a-f]:..)[0-9a-f]{2}"
+        r"(?:::?[0-9a-f]{1,4}){1,7}+(?!:{0,2}[0-9a-z])",
+        score=0.7,
+        context=_IP_WORDS,
+        confirm=_is_ipv6,
+        hint=":",
+    ),
 )
 
 
@@ -180,33 +224,41 @@ def _mentions(nearby: Column, words: Sequence[str]) -> Column:
 
 
 def _spans_of_kind(text: Column, recognizer: Recognizer, min_score: float) -> Column:
-    """A text is gap, match, gap, ..., gap, so a running sum of lengths places every match."""
+    """A text is gap, match, gap, ..., gap, so a running sum of lengths places every match.
+
+    An overlapping match takes up only its first character, and the rest of it is in the next gap.
+    """
+    pattern = f"(?=({recognizer.pattern}))(?s:.)" if recognizer.overlapping else recognizer.pattern
+
+    def taken(match: Column) -> Column:
+        return F.lit(1) if recognizer.overlapping else F.length(match)
 
     def place(parts: Column) -> Column:
         matches, gaps = parts["matches"], parts["gaps"]
 
         def span(match: Column, at: Column, ends: Column) -> Column:
-            reach = F.lit(_CONTEXT_CHARS)
-            nearby = F.concat_ws(" ", F.right(gaps[at], reach), F.left(gaps[at + 1], reach))
+            reach, start = F.lit(_CONTEXT_CHARS), ends[at + 1] - taken(match)
+            after = F.substring(gaps[at + 1], F.length(match) - taken(match) + 1, reach)
+            nearby = F.concat_ws(" ", F.right(gaps[at], reach), after)
             support = _mentions(nearby, recognizer.context) - _mentions(nearby, _DOUBTING_WORDS)
             score = F.round(recognizer.score + _CONTEXT_WEIGHT * support, 2)
             found = F.struct(
                 F.lit(recognizer.kind).alias("kind"),
-                (ends[at + 1] - F.length(match)).alias("start"),
-                ends[at + 1].alias("end"),
+                start.alias("start"),
+                (start + F.length(match)).alias("end"),
                 F.greatest(F.lit(0.0), F.least(F.lit(1.0), score)).alias("score"),
             )
             return F.when(recognizer.confirm(match), found)
 
-        steps = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
+        steps = F.transform(matches, lambda match, at: F.length(gaps[at]) + taken(match))
         return let(
             scan(steps, operator.add),
             lambda ends: F.transform(matches, lambda match, at: span(match, at, ends)),
         )
 
     parts = F.struct(
-        F.regexp_extract_all(text, F.lit(recognizer.pattern), 0).alias("matches"),
-        F.split(text, recognizer.pattern).alias("gaps"),
+        F.regexp_extract_all(text, F.lit(pattern), int(recognizer.overlapping)).alias("matches"),
+        F.split(text, pattern).alias("gaps"),
     )
     needed = 0.0 if recognizer.certain else min_score
     return F.filter(let(parts, place), lambda span: span["score"] >= needed)

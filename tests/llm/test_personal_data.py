@@ -5,6 +5,8 @@ Every address and number here is made up for the test, or is a published example
 
 import random
 import re
+from contextlib import suppress
+from ipaddress import IPv6Address
 
 from keytally.llm.personal_data import find_personal_data, redact_personal_data
 from tests.llm.corpus import ODD_TEXTS, documents
@@ -73,6 +75,37 @@ def test_checksums_confirm_and_context_words_adjust(spark):
     assert dict(zip(expected, spans_of(spark, expected))) == expected
 
 
+def test_numbers_that_run_into_each_other_are_still_redacted(spark):
+    expected = {
+        "+1 (202) 555-0100 4111111111111111 x": "<JOINED_PHONE> <JOINED_CARD> x",
+        "+1 (202) 555-0100 192.168.100.200": "<JOINED_PHONE> <IP>",
+        "🙂 +1 202 555 0100 2024-10-27": "🙂 <JOINED_PHONE> 2024-10-27",
+        "4111111111111111 5500000000000004": "<JOINED_CARD> <JOINED_CARD>",
+        "é 4111 1111 1111 1111 12/27": "é <JOINED_CARD> 12/27",
+        "4001 5500 0000 0000 0004": "4001 <JOINED_CARD>",
+        "10.0.0.1 5500-0000-0000-0004.": "<IP> <JOINED_CARD>.",
+        "4111111111111112 12345": "4111111111111112 12345",
+        "serial 4111111111111111 12345": "serial 4111111111111111 12345",
+        "+12345678901234567890": "+12345678901234567890",
+    }
+    years = " ".join(map(str, range(1900, 2100)))
+    redacted = redact_personal_data(documents(spark, enumerate([*expected, years])))
+    assert sorted_rows(redacted, "doc_id", "text") == [*enumerate([*expected.values(), years])]
+
+
+def test_ipv6_addresses_are_those_that_the_standard_library_accepts(spark):
+    def is_address(text):
+        with suppress(ValueError):
+            return bool(IPv6Address(text))
+
+    chance, groups = random.Random(0), [":db8", ":0", ":AB12", ":7", ":ffff", "::1", ":12345"]
+    texts = ["2001" + "".join(chance.choices(groups, k=size % 10)) for size in range(600)]
+    expected = [[("ipv6", 3, 3 + len(text))] if is_address(text) else [] for text in texts]
+    assert sum(map(bool, expected)) > 50
+    found = spans_of(spark, (f"at {text}, 12:30:45 std::map" for text in texts))
+    assert [[span[:3] for span in spans] for spans in found] == expected
+
+
 def test_long_runs_and_many_spans_are_no_trouble(spark):
     texts = ["a" * 300_000 + "@", "1" * 300_000, "a@b" + ".c" * 100_000, "é a@b.cd" * 5_000]
     spans = spans_of(spark, texts)
