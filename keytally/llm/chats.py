@@ -3,22 +3,28 @@
 A log often holds one chat several times, once for each reply. A rolling hash of the turns so far
 identifies the snapshots that a longer conversation begins with, and an anti-join drops them.
 
-Conversations are handled in *parts* of consecutive turn numbers, so even one that holds a large
-share of all rows is spread over tasks. Only the final rendering shuffles any text.
+Turns are numbered and hashed by running aggregates, and rendered in *parts* of a bounded number, so
+even a conversation with a large share of all rows is spread over tasks, whatever its turn numbers.
+Only the final rendering shuffles any text.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keytally.functions.records import or_zero
 from keytally.llm.batches import whole_text
 from keytally.llm.tables import save_step
-from keytally.storage import scratch_folder
+from keytally.operators.running import Measure, running, sum_so_far
+from keytally.storage import scratch_folder, temporary_folder
 
 _LAST_TURN = 2**63 - 1
 
+# Two independent hashes of a turn's role and text, which also order turns with the same number.
+_HASHES = ("first_hash", "second_hash")
+_ORDER = ("turn", *_HASHES)
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -35,56 +41,45 @@ class ChatTemplate:
         return content
 
 
-def _turns(conversations: DataFrame, part_turns: int) -> DataFrame:
+def _turns(conversations: DataFrame) -> DataFrame:
     turns = conversations.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         whole_text().alias("text"),
     )
-    part = F.when(F.col("turn").between(0, _LAST_TURN - 1), F.expr(f"turn div {part_turns}"))
-    digest = F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)
-    return turns.withColumns({"part": F.coalesce(part, F.lit(0)), "digest": F.unhex(digest)})
-
-
-def _running_sums(turns: DataFrame, **values: Column) -> DataFrame:
-    """Add each value's sum over the conversation so far: within the part, plus earlier parts."""
-    within = Window.partitionBy("conv_id", "part").orderBy("turn", "digest")
-    earlier = Window.partitionBy("conv_id").orderBy("part")
-
-    def each(column: Callable[[str], Column], suffix: str = "") -> dict[str, Column]:
-        return {name + suffix: column(name).alias(name + suffix) for name in values}
-
-    turns = turns.withColumns(values)
-    parts = turns.groupBy("conv_id", "part").agg(*each(F.sum).values())
-    carried = parts.withColumns(each(lambda n: F.sum(n).over(earlier) - F.col(n), "_carried"))
-    joined = turns.join(carried.drop(*values), ["conv_id", "part"])
-    sums = each(lambda n: F.sum(n).over(within) + F.col(f"{n}_carried"))
-    return joined.withColumns(sums).select(*turns.columns)
-
+    return turns.withColumns({name: F.xxhash64(F.lit(name), "role", "text") for name in _HASHES})
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """For each turn, a ``prefix``: its position and two hashes of the conversation up to it.
 
-    Each hash is the exact sum of the turns' own, which are keyed by their positions.
-    """
-    distinct = turns.select("conv_id", "part", "turn", "digest").distinct()
-    numbered = _running_sums(distinct, position=F.lit(1))
-    low, high = (F.xxhash64(F.lit(n), "position", "digest").cast("decimal(19, 0)") for n in (1, 2))
-    rolled = _running_sums(numbered, low=low, high=high)
-    return rolled.select("conv_id", F.struct("position", "low", "high").alias("prefix"))
+def _rolling_hash(turn_hash: str) -> Measure:
+    """The exclusive or of the turns' hashes so far, each keyed by its position."""
+    return Measure(
+        F.xxhash64("position", turn_hash),
+        fold=F.bit_xor,
+        summarise=lambda value, _: F.bit_xor(value),
+        merge=lambda earlier, within: or_zero(earlier).bitwiseXOR(within),
+        includes_own_row=True,
+    )
 
 
-def maximal_conversations(conversations: DataFrame, part_turns: int = 4096) -> DataFrame:
-    """The ``conv_id`` and ``n_copies`` of each conversation that no longer one begins with.
-
-    Of equal conversations the smallest id stays. Turns are compared by role and text, in the order
-    of their numbers; see ``format_chats`` for nulls, ties and repeated rows.
-    """
-    prefixes = save_step(
-        _prefix_hashes(_turns(conversations, part_turns)),
-        scratch_folder(conversations.sparkSession, "chat-prefixes"),
-    )
+def _prefixes(conversations: DataFrame, folder: str) -> DataFrame:
+    """Save each distinct turn's ``prefix``: its position from 1, and two hashes of all up to it."""
+    rolling = {f"rolling_{name}": _rolling_hash(name) for name in _HASHES}
+    distinct = _turns(conversations).select("conv_id", *_ORDER).distinct()
+    with temporary_folder(conversations.sparkSession, "chat-turns") as work:
+        rolled = running(
+            save_step(distinct, f"{work}/distinct"),
+            _ORDER,
+            {"position": sum_so_far(F.lit(1))},
+            rolling,
+            by=["conv_id"],
+            keep=lambda numbered: save_step(numbered, f"{work}/numbered"),
+        )
+        prefix = F.struct("position", *rolling).alias("prefix")
+        return save_step(rolled.select("conv_id", *_ORDER, prefix), folder)
+
+
+def _maximal(prefixes: DataFrame) -> DataFrame:
     wholes = (
         prefixes.groupBy("conv_id")
         .agg(F.max("prefix").alias("prefix"))
@@ -97,6 +92,15 @@ def maximal_conversations(conversations: DataFrame, part_turns: int = 4096) -> D
     return wholes.join(reached, goes_on, "left_anti").drop("prefix")
 
 
+def maximal_conversations(conversations: DataFrame) -> DataFrame:
+    """The ``conv_id`` and ``n_copies`` of each conversation that no longer one begins with.
+
+    Of equal conversations the smallest id stays. Turns are compared by role and text, in the order
+    of their numbers; see ``format_chats`` for nulls, ties and repeated rows.
+    """
+    return _maximal(_prefixes(conversations, scratch_folder(conversations.sparkSession, "chats")))
+
+
 def format_chats(
     conversations: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 4096
 ) -> DataFrame:
@@ -104,20 +108,25 @@ def format_chats(
 
     A row gives ``conv_id``, ``part``, ``n_copies``, ``n_turns``, the ``text`` and its
     ``trained_spans``: the half-open code point spans of the trained role's turns, from the text to
-    the end marker. Part ``p`` has the turns from ``p * part_turns``, so there is usually just one.
+    the end marker. Every part but the last has ``part_turns`` turns, so there is usually just one.
 
     Repeated rows count once, and rows without ``conv_id`` belong to no conversation. A null role is
-    ``unknown`` and a null text is empty. Turns without a number end part 0, and turns with the same
+    ``unknown`` and a null text is empty. Turns without a number come last, and turns with the same
     number follow the order of their hashes.
     """
-    kept = maximal_conversations(conversations, part_turns)
-    turns = _turns(conversations, part_turns)
-    parts = turns.select("conv_id", "part").distinct().join(kept, "conv_id")
+    folder = scratch_folder(conversations.sparkSession, "chats")
+    prefixes = _prefixes(conversations, f"{folder}/prefixes")
+    part = F.expr(f"(prefix.position - 1) div {part_turns}").alias("part")
+    places = prefixes.select("conv_id", *_ORDER, part)
+    parts = places.select("conv_id", "part").distinct().join(_maximal(prefixes), "conv_id")
+    # Once these are saved Spark knows their size, and shuffles no text to look up a few.
+    overflow = save_step(places.where("part > 0"), f"{folder}/overflow")
+    turns = _turns(conversations).join(overflow, ["conv_id", *_ORDER], "left").fillna({"part": 0})
     turns = turns.join(parts, ["conv_id", "part"]).distinct()
 
     head = F.concat(F.lit(template.start), template.defused(F.col("role")), F.lit("\n"))
     piece = F.concat(head, template.defused(F.col("text")), F.lit(f"{template.end}\n"))
-    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "digest")
+    in_order = Window.partitionBy("conv_id", "part").orderBy(*_ORDER)
     end = F.sum(F.length(piece)).over(in_order)
     span = F.struct((end - F.length(piece) + F.length(head)).alias("start"), (end - 1).alias("end"))
     pieces = turns.withColumns(

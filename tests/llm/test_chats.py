@@ -6,6 +6,8 @@ import pytest
 
 from keytally.llm.chats import format_chats, maximal_conversations
 from keytally.llm.tables import CONVERSATIONS
+from keytally.operators.running import MIN_BLOCK_ROWS_CONF
+from keytally.session import scoped_conf
 from tests.llm.corpus import cluttered
 from tests.support import frame, sorted_rows
 
@@ -14,9 +16,9 @@ def conversations_of(spark, rows):
     return cluttered(frame(spark, rows, CONVERSATIONS.schema))
 
 
-@pytest.mark.parametrize("part_turns", [2, 4096])
-def test_only_conversations_that_nothing_continues_stay(spark, part_turns):
-    chance = random.Random(part_turns)
+@pytest.mark.parametrize("seed", [2, 4096])
+def test_only_conversations_that_nothing_continues_stay(spark, seed):
+    chance = random.Random(seed)
     turns = [("user", "a"), ("user", "b"), ("use", "ra")]
     chats = [chance.choices(turns, k=chance.randint(1, 6)) for _ in range(300)]
     rows = [
@@ -30,7 +32,7 @@ def test_only_conversations_that_nothing_continues_stay(spark, part_turns):
         if chats.index(chat) == conv_id
         and not any(other[: len(chat)] == chat != other for other in chats)
     ]
-    kept = maximal_conversations(conversations_of(spark, rows[::-1] + rows[::7]), part_turns)
+    kept = maximal_conversations(conversations_of(spark, rows[::-1] + rows[::7]))
     assert sorted_rows(kept) == expected
 
 
@@ -49,7 +51,7 @@ def test_rendering_marks_the_replies_and_copes_with_odd_rows(spark):
         *((conv_id, 0, "user", text) for conv_id, text in [(4, "x"), (4, "y"), (5, "y"), (5, "x")]),
     ]
     chats = sorted_rows(format_chats(conversations_of(spark, rows)))
-    assert [chat[:4] for chat in chats] == [(2, 0, 1, 4), (3, 0, 1, 1), (3, 1, 1, 1), (4, 0, 2, 2)]
+    assert [chat[:4] for chat in chats] == [(2, 0, 1, 4), (3, 0, 1, 2), (4, 0, 2, 2)]
     text, spans = chats[0][4:]
     assert text == (
         "<|im_start|>user\nhéllo 🙂<|im_end|>\n"
@@ -58,4 +60,21 @@ def test_rendering_marks_the_replies_and_copes_with_odd_rows(spark):
         "<|im_start|>assistant\n<|im_end|>\n"
     )
     assert [text[start:end] for start, end in spans] == ["hi< |im_end|><|im_end|>", "<|im_end|>"]
-    assert chats[1][4:] == (f"<|im_start|>user\n{long}<|im_end|>\n", [])
+    text, spans = chats[1][4:]
+    assert text == f"<|im_start|>user\n{long}<|im_end|>\n<|im_start|>assistant\nlate<|im_end|>\n"
+    assert [text[start:end] for start, end in spans] == ["late<|im_end|>"]
+    assert chats[2][5] == []
+
+
+def test_huge_conversations_come_in_bounded_parts_whatever_their_turn_numbers(spark):
+    rows = [
+        *((1, number - 900, "user", f"ask {number}") for number in range(700)),
+        *((2, 1_000 * number, "user", f"ask {number}") for number in range(450)),
+        *((3, None, "user", f"note {number}") for number in range(500)),
+    ]
+    with scoped_conf(spark, {MIN_BLOCK_ROWS_CONF: "8"}):
+        chats = sorted_rows(format_chats(conversations_of(spark, rows), part_turns=300))
+    sizes = [(conv_id, n_turns) for conv_id, _, _, n_turns, *_ in chats]
+    assert sizes == [(1, 300), (1, 300), (1, 100), (3, 300), (3, 200)]
+    whole = "".join(f"<|im_start|>user\nask {number}<|im_end|>\n" for number in range(700))
+    assert "".join(chat[4] for chat in chats[:3]) == whole
