@@ -1,9 +1,9 @@
 """Judging pages by their URLs: by rules where one fits, and elsewhere by the words in the URL.
 
-Host names run words together, so a unigram model first splits them by the Viterbi algorithm. Hosts
-with a known spam word then serve as examples for a multinomial naive Bayes model, which also learns
-the host and path words that go with them. Both models are tables that are joined, so neither has
-a limit on its size.
+Hosts and paths run words together, so a unigram model first splits them by the Viterbi algorithm.
+Hosts with a known spam word then serve as examples for a multinomial naive Bayes model, which also
+learns the host and path words that go with them. Both models are tables that are joined, so neither
+has a limit on its size.
 """
 
 import string
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keytally.llm.tables import save_step
 from keytally.operators.joins import join_summary
-from keytally.storage import scratch_folder
+from keytally.storage import scratch_folder, temporary_folder
 
 # Words that mark gambling, pharmacy, adult, piracy and advertising hosts.
 SPAM_WORDS = (
@@ -96,12 +96,9 @@ def segment_names(names: DataFrame, vocabulary: DataFrame, total_uses: int) -> D
     ends = F.sequence(F.lit(1), F.length(name))
     pieces = F.array_distinct(F.flatten(F.transform(ends, ending_at)))
     priced = F.when(F.col("uses") > 0, F.struct("word", log_total - F.log("uses")))
+    distinct = names.select("name").where(F.length(name) > 0).distinct()
     lattices = (
-        names.select("name")
-        .where(F.length(name) > 0)
-        .distinct()
-        .select("name", F.explode(pieces).alias("word"))
-        .join(vocabulary, "word", "left")
+        join_summary(distinct.withColumn("word", F.explode(pieces)), vocabulary, "word", "left")
         .groupBy("name")
         .agg(F.map_from_entries(F.collect_list(priced)).alias("costs"))
     )
@@ -124,26 +121,35 @@ def segment_names(names: DataFrame, vocabulary: DataFrame, total_uses: int) -> D
     return lattices.select("name", cheapest["words"].alias("words"))
 
 
-def _host_words(
-    hosts: DataFrame, vocabulary: DataFrame, spam_words: Sequence[str], folder: str
+def _segments(
+    urls: DataFrame, vocabulary: DataFrame, spam_words: Sequence[str], folder: str
 ) -> DataFrame:
-    """Each ``host`` that has letters, with its ``host_words`` in order.
+    """``segment_names`` for every run of letters in a ``host`` or a ``path``.
 
-    Labels with hyphens spell out their words, which therefore join the vocabulary.
+    Host labels with hyphens spell out their words, which therefore join the vocabulary.
     """
+    hosts = urls.select("host").distinct()
     labels = hosts.select(F.explode(F.split("host", r"\.")).alias("text"))
     spelled = word_counts(labels.where(F.col("text").contains("-")))
-    vocabulary = save_step(vocabulary.select("word", "uses").union(spelled), folder)
+    vocabulary = save_step(vocabulary.select("word", "uses").union(spelled), f"{folder}/words")
     total = (vocabulary.agg(F.sum("uses")).first()[0] or 0) + round(1 / _SPAM_WORD_SHARE)
-    spam = hosts.sparkSession.range(1).select(
+    spam = urls.sparkSession.range(1).select(
         F.explode(F.lit(list(spam_words)).cast("array<string>")).alias("word"),
         F.lit(round(total * _SPAM_WORD_SHARE)).alias("uses"),
     )
     known = vocabulary.unionByName(spam).groupBy("word").agg(F.sum("uses").alias("uses"))
-    names = hosts.select("host", F.posexplode(_names(F.col("host"))).alias("place", "name"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "words")))
-    split = join_summary(names, segment_names(names, known, total), "name")
-    return split.groupBy("host").agg(F.flatten(in_order["words"]).alias("host_words"))
+    names = urls.select(F.explode(_names(F.concat("host", "path"))).alias("name"))
+    return save_step(segment_names(names, known, total), f"{folder}/segments")
+
+
+def _with_words(urls: DataFrame, column: str, segments: DataFrame) -> DataFrame:
+    """``urls`` with the words of ``column`` in order, as ``<column>_words``."""
+    placed = F.posexplode(_names(F.col(column))).alias("place", "name")
+    names = urls.select(column).distinct().select(column, placed)
+    words = F.flatten(F.sort_array(F.collect_list(F.struct("place", "words")))["words"])
+    split = join_summary(names, segments, "name").groupBy(column).agg(words.alias("words"))
+    joined = join_summary(urls, split, column, "left")
+    return joined.select(*urls.columns, F.coalesce("words", F.array()).alias(f"{column}_words"))
 
 
 def block_scores(examples: DataFrame, smoothing: float = 10.0) -> DataFrame:
@@ -186,22 +192,23 @@ def judge_urls(
     """For each ``page_id`` and ``url``: ``host``, ``path``, the fitting ``rule`` and a ``verdict``.
 
     The host follows the first ``://`` and is put in lower case. Without a rule, a page is blocked
-    if its ``block_score`` exceeds ``threshold``; ``host_words`` shows how the host was split, by
-    ``vocabulary``. A null URL, or one without ``://``, has an empty host and path. A URL without
-    letters scores 0. A URL counts once in training, however many pages have it.
+    if its ``block_score`` exceeds ``threshold``; ``host_words`` and ``path_words`` show how the URL
+    was split, by ``vocabulary``. A null URL, or one without ``://``, has an empty host and path. A
+    URL without letters scores 0. A URL counts once in training, however many pages have it.
     """
-    folder = scratch_folder(pages.sparkSession, "urls")
+    spark = pages.sparkSession
     located = pages.select("page_id", "url").withColumns(_host_and_path(F.col("url")))
-    hosts = located.select("host").distinct()
-    split = _host_words(hosts, vocabulary, spam_words, f"{folder}/words")
-    urls = join_summary(located.select("host", "path").distinct(), split, "host", "left")
-
-    host_words = F.coalesce("host_words", F.array())
-    path_words = F.transform(_names(F.col("path")), lambda word: F.concat(F.lit("/"), word))
-    is_spam = F.arrays_overlap(host_words, F.lit(list(spam_words)).cast("array<string>"))
-    tokens = F.concat(host_words, path_words)
-    examples = urls.withColumns({"host_words": host_words, "tokens": tokens, "is_spam": is_spam})
-    examples = save_step(examples, f"{folder}/examples")
+    path_tokens = F.transform("path_words", lambda word: F.concat(F.lit("/"), word))
+    learned_from = {
+        "tokens": F.concat("host_words", path_tokens),
+        "is_spam": F.arrays_overlap("host_words", F.lit(list(spam_words)).cast("array<string>")),
+    }
+    with temporary_folder(spark, "url-words") as work:
+        urls = save_step(located.select("host", "path").distinct(), f"{work}/urls")
+        segments = _segments(urls, vocabulary, spam_words, work)
+        for column in ("host", "path"):
+            urls = _with_words(urls, column, segments)
+        examples = save_step(urls.withColumns(learned_from), scratch_folder(spark, "urls"))
     scored = examples.join(block_scores(examples), ["host", "path"], "left")
 
     rule, score = _fitting_rule(rules), F.coalesce("block_score", F.lit(0.0))
@@ -214,4 +221,5 @@ def judge_urls(
         F.coalesce(rule["verdict"], learned).alias("verdict"),
         score.alias("block_score"),
         "host_words",
+        "path_words",
     )

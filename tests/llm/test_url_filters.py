@@ -84,6 +84,19 @@ def test_words_that_go_with_spam_block_hosts_that_have_no_spam_word(spark):
     assert verdicts[1][1] == ["lucky", "bonus", "casino", "net"]
 
 
+def test_words_that_are_run_together_in_a_path_count_as_if_spelled_out(spark):
+    counts = dict.fromkeys("free bonus city news story".split(), 50)
+    urls = [
+        *("http://plain.net/FreeBonus/1", "http://plain.net/free-bonus/2", "http://plain.net/3"),
+        *(f"http://casino.net/free/bonus/{number}" for number in range(20)),
+        *(f"http://citynews.net/story/{number}" for number in range(60)),
+    ]
+    joined, spelled, bare, *_ = judged(spark, urls, counts, "path_words", "block_score")
+    assert joined == spelled
+    assert (joined[0], bare[0]) == (["free", "bonus"], [])
+    assert joined[1] > 10 * bare[1]
+
+
 def test_the_vocabulary_comes_from_titles(spark):
     pages = [("<TITLE lang=en>City news, café news</title><p>body",), (None,), ("",)]
     counts = title_word_counts(frame(spark, pages, "html STRING"))
