@@ -46,6 +46,9 @@ _LONGEST_FRAGMENT = 15
 
 _LAST_ID = np.iinfo(np.int64).max
 
+# In UTF-8, how every byte of a character but its first begins.
+_CONTINUATION_BITS = 0b10
+
 
 def _unpack(column: pa.ChunkedArray, dtype: str | np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The values that are packed into each binary of a column, as a flat array."""
@@ -239,10 +242,14 @@ class Steps:
         return np.dtype([*numbers, ("bytes", "u1", self.min_length)])
 
 
-def cut_out(block: pa.Table, spans: pa.Table) -> pa.Table:
+def cut_out(block: pa.Table, spans: pa.Table, whole_characters: bool) -> pa.Table:
     """A block's documents with the maximal runs that ``spans`` cover, and the other bytes."""
     doc_ids, data, offsets = _lay_out(block)
     is_removed = covered(len(data), spans["start"].to_numpy(), spans["end"].to_numpy())
+    if whole_characters:
+        firsts = np.flatnonzero(data >> 6 != _CONTINUATION_BITS)
+        widths = np.diff(firsts, append=len(data))
+        is_removed = np.repeat(np.logical_and.reduceat(is_removed, firsts), widths)
     edges = np.union1d(run_offsets(is_removed), offsets)
     is_run = is_removed[edges[:-1]]
     starts, ends = edges[:-1][is_run], edges[1:][is_run]

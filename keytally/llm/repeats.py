@@ -70,13 +70,17 @@ def repeat_groups(docs: DataFrame, min_length: int = 50, block_bytes: int = 2 <<
     return groups.applyInArrow(lambda group: steps.list_occurrences(group), OCCURRENCES)
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = 2 << 20) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 50, block_bytes: int = 2 << 20, *, as_text: bool = False
+) -> DataFrame:
     """Cut out every byte in a string of ``min_length`` bytes that a smaller ``doc_id`` has too.
 
     Each row gives ``doc_id``, ``n_bytes``, the maximal ``removed`` runs and the ``kept`` bytes,
     which may end inside a character. Strings are judged on the input, not on what is left. Rows
     with the same id do not count against each other, and a null id comes after all others.
     ``block_bytes`` sizes the units of work and has no effect on the result.
+
+    With ``as_text`` a character stays unless all its bytes would go, and ``kept`` is a string.
     """
     steps, blocks, groups = _deal_out(docs, min_length, block_bytes)
     findings = save_step(
@@ -88,4 +92,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, block_bytes: int = 2 <
         lambda bucket: steps.settle_windows(bucket), SPANS
     )
     spans = findings.where("bucket IS NULL").select(*later.columns).union(later)
-    return blocks.cogroup(spans.groupBy("block")).applyInArrow(cut_out, REMAINDERS)
+    remainders = blocks.cogroup(spans.groupBy("block")).applyInArrow(
+        lambda block, found: cut_out(block, found, whole_characters=as_text), REMAINDERS
+    )
+    return remainders.withColumn("kept", F.col("kept").cast("string")) if as_text else remainders

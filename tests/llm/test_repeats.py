@@ -131,5 +131,13 @@ def test_a_shared_passage_is_one_group_with_every_occurrence(spark):
     assert sorted_rows(groups, "doc_id", "offset") == [(1, 1), (2, 2), (3, 3)]
 
 
+def test_as_text_no_character_is_cut_in_two(spark):
+    passage = prose(random.Random(2), 20)
+    # In UTF-8, é ends as © does and begins as è does.
+    rows = [(1, f"é{passage}é"), (2, f"©{passage}è"), (3, None), (4, passage)]
+    result = remove_repeats(documents(spark, rows), as_text=True)
+    assert sorted_rows(result, "doc_id", "kept") == [rows[0], (2, "©è"), (3, ""), (4, "")]
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
