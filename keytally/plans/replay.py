@@ -110,7 +110,8 @@ def failing_after(settings: Settings, *write_numbers: int) -> Settings:
     """Settings under which a job fails right after the given writes, counted from 1.
 
     That is the hardest moment to recover from: output is visible but progress is not yet saved.
-    Any failure but these is a real one, and ends the job whatever its restart policy.
+    Outputs are written in turn, so that the later ones are missing then. Any failure but these is
+    a real one, and ends the job whatever its restart policy.
     """
     writes = 0
 
@@ -120,4 +121,4 @@ def failing_after(settings: Settings, *write_numbers: int) -> Settings:
         if writes in write_numbers:
             raise TransientFault(f"after writing batch {batch_id} to {path}")
 
-    return replace(settings, on_write=on_write, restart_on=TransientFault)
+    return replace(settings, on_write=on_write, restart_on=TransientFault, writes_at_once=1)

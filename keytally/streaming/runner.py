@@ -3,8 +3,10 @@
 import logging
 import threading
 from collections.abc import Callable
+from concurrent.futures import Executor, Future, ThreadPoolExecutor, wait
 from contextlib import ExitStack, nullcontext
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +46,10 @@ _STARTING = threading.Lock()
 
 
 class MicroBatch:
-    """One micro-batch and the means to write it. Writes that a failed attempt made are skipped."""
+    """One micro-batch and the means to write it. Writes that a failed attempt made are skipped.
+
+    Once the batch is loaded its outputs are written side by side, and it ends when all have been.
+    """
 
     def __init__(self, rows: DataFrame, batch_id: int, run: "_Run", cleanup: ExitStack) -> None:
         self.rows = rows
@@ -52,6 +57,8 @@ class MicroBatch:
         self.was_read = False
         self._run = run
         self._cleanup = cleanup
+        self._is_loaded = self._has_empty_cache = False
+        self._writes: list[Future] = []
         self._spark = rows.sparkSession
         self._query_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
@@ -61,7 +68,8 @@ class MicroBatch:
         Returns the ``aggregates`` over them, which come out of the same job.
         """
         self.cache(self.rows)
-        self.was_read = True
+        self.was_read = self._is_loaded = True
+        self._has_empty_cache = False
         if aggregates:
             return self.rows.agg(*aggregates).first()
         _read_through(self.rows)
@@ -70,6 +78,7 @@ class MicroBatch:
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` until the batch ends, for use in more than one job."""
         self._cleanup.callback(rows.unpersist)
+        self._has_empty_cache = True
         return rows.persist()
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -84,8 +93,7 @@ class MicroBatch:
     def upsert(self, table: UpsertTable, rows: DataFrame) -> None:
         """Insert or replace ``rows`` in ``table``."""
         table.claim(self._query_id)
-        if table.upsert(rows, self.batch_id):
-            self._announce(table.path)
+        self._publish(table.path, lambda: table.upsert(rows, self.batch_id))
 
     def carried(self, layout: CarriedLayout) -> Carried:
         """What earlier batches have left for this one."""
@@ -99,12 +107,36 @@ class MicroBatch:
         keyed: DataFrame | None = None,
     ) -> None:
         """Add to ``carried`` for later batches, and end what is due before ``now_ms``."""
-        carried.save(self._run.carried, now_ms, held, keyed)
+        self._start(lambda: carried.save(self._run.carried, now_ms, held, keyed))
+
+    def write_with(self, write: Callable[["MicroBatch"], None]) -> None:
+        """Call ``write`` and wait for all that it started, even if a part of it fails."""
+        try:
+            write(self)
+        finally:
+            wait(self._writes)
+        for started in self._writes:
+            started.result()
 
     def _append(self, name: str, rows: DataFrame, file_format: str) -> None:
-        table = f"{self._run.output}/{name}"
-        if append_once(rows, table, self._query_id, self.batch_id, file_format):
-            self._announce(table)
+        table, writer = f"{self._run.output}/{name}", self._query_id
+        self._publish(table, lambda: append_once(rows, table, writer, self.batch_id, file_format))
+
+    def _publish(self, path: str, write_once: Callable[[], bool]) -> None:
+        def write() -> None:
+            if write_once():
+                self._announce(path)
+
+        self._start(write)
+
+    def _start(self, write: Callable[[], None]) -> None:
+        """A write that reads the stream or fills a cache runs alone, lest others repeat that."""
+        if self._is_loaded and not self._has_empty_cache and self._run.settings.writes_at_once > 1:
+            in_this_query = inheritable_thread_target(self._spark)(write)
+            self._writes.append(self._run.writers.submit(in_this_query))
+        else:
+            write()
+            self._has_empty_cache = False
 
     def _announce(self, path: str) -> None:
         self.was_read = True
@@ -123,10 +155,12 @@ class _Run:
         checkpoint: str,
         settings: Settings,
         write: Callable[[MicroBatch], None],
+        writers: Executor,
     ) -> None:
         self.output = output
         self.checkpoint = checkpoint
         self.settings = settings
+        self.writers = writers
         self.carried = OwnFolders(spark)
         self.batch_error: Exception | None = None
         self._write = write
@@ -135,7 +169,7 @@ class _Run:
         try:
             with scoped_conf(rows.sparkSession, _BATCH_CONF), ExitStack() as cleanup:
                 batch = MicroBatch(rows, batch_id, self, cleanup)
-                self._write(batch)
+                batch.write_with(self._write)
                 if not batch.was_read:
                     # The batch's state is saved only if something reads all of its rows.
                     _read_through(rows)
@@ -164,8 +198,8 @@ def run_stream(
     else:
         checkpoint_folder = temporary_folder(spark, "checkpoint")
 
-    with checkpoint_folder as checkpoint:
-        run = _Run(spark, output, checkpoint, settings, write)
+    with checkpoint_folder as checkpoint, ThreadPoolExecutor(settings.writes_at_once) as writers:
+        run = _Run(spark, output, checkpoint, settings, write, writers)
         writer = (
             stream.writeStream.queryName(output)
             .outputMode(output_mode)

@@ -46,9 +46,11 @@ class Settings:
         until: Returns when the job should stop: ``caught_up``, ``cancelled`` or ``signalled``.
         state_shards: The number of state partitions, fixed by a checkpoint's first run. By
             default it is the session's number of shuffle partitions.
+        writes_at_once: How many of a micro-batch's outputs may be written at the same time.
         labels: Constant columns, such as a run number, added to every table row this run appends.
         spark_conf: Spark settings for this job alone.
-        on_write: Called with an output's path and the batch number once the batch is visible.
+        on_write: Called with an output's path and the batch number once the batch is visible, in
+            the thread that wrote it.
         on_attempt: Called when an attempt ends.
     """
 
@@ -59,6 +61,7 @@ class Settings:
     restart_on: type[Exception] = Exception
     until: Callable[[StreamingQuery], None] = caught_up
     state_shards: int | None = None
+    writes_at_once: int = 4
     labels: Mapping[str, int | str] = field(default_factory=dict)
     spark_conf: Mapping[str, str] = field(default_factory=dict)
     on_write: Callable[[str, int], None] | None = None

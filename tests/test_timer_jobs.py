@@ -39,10 +39,11 @@ def test_firings_depend_on_neither_batching_nor_faults(feed, output, files_per_b
     assert firings == sorted(firing[:3] for firing in TIMER_FIRINGS)
 
 
-def test_firings_are_recomputed_alike_after_executors_are_lost(spark, feed, output):
+@pytest.mark.parametrize("at_once", [1, 4])
+def test_firings_are_recomputed_alike_after_executors_are_lost(spark, feed, output, at_once):
     land(feed, TIMER_RECORDS[:4], TIMER_RECORDS[4:])
     forgetful = replace(QUICK, on_write=lambda *_: lose_executor_data(spark))
-    timers.clear_totals_on_timer(feed.stream(), output, forgetful)
+    timers.clear_totals_on_timer(feed.stream(), output, replace(forgetful, writes_at_once=at_once))
     cleared = table_rows(output, "cleared", "fire_ms", "cleared")
     assert cleared == [(fire_ms, amount) for _, fire_ms, _, amount in TIMER_FIRINGS[:3]]
 
