@@ -5,6 +5,7 @@ which it reads labels or benchmark items. All but the last return the columns th
 """
 
 import argparse
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,16 @@ from keytally.llm.pieces import encode_documents
 from keytally.llm.quality_classifier import keep_good
 from keytally.llm.queries import PIECE_MODEL, standard_quality_model
 from keytally.llm.tables import BENCHMARK, DOCUMENTS, save_step, tokenizer_file
-from keytally.storage import RollingFolders, scratch_folder
+from keytally.session import session_builder
+from keytally.storage import (
+    OwnFolders,
+    RollingFolders,
+    publish_once,
+    qualified,
+    read_text,
+    scratch_folder,
+    write_text,
+)
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,12 +73,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each stage's result is written to the shared folder and read back, and replaces the one before.
     """
-    folder, results = scratch_folder(spark, "corpus"), RollingFolders(spark, keep=1)
+    return _run_in(spark, sf_dir, scratch_folder(spark, "corpus"), RollingFolders(spark, keep=1))
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFrame:
+    """Like ``run``, but every stage's result stays in ``work_folder`` under the stage's name.
+
+    A later run carries on after the last stage that was finished, so the input must not change in
+    between. A work folder that was begun for another input folder is refused.
+    """
+    source, note = qualified(spark, sf_dir), f"{work_folder}/_input"
+    publish_once(spark, note, partial(write_text, spark, text=source))
+    if (begun_for := read_text(spark, note)) != source:
+        raise ValueError(f"{work_folder} holds the work on {begun_for}")
+    return _run_in(spark, sf_dir, work_folder, OwnFolders(spark))
+
+
+def _run_in(spark: SparkSession, sf_dir: str, folder: str, results: OwnFolders) -> DataFrame:
+    def save(stage: Callable[..., DataFrame], given: DataFrame, path: str) -> None:
+        save_step(stage(spark, given, sf_dir), path)
+
     docs = DOCUMENTS.read(spark, sf_dir)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        results.publish(f"{folder}/{name}", partial(save_step, result))
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        results.publish(f"{folder}/{name}", partial(save, stage, docs))
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
@@ -77,9 +105,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--input", required=True, help="folder of documents, labels and benchmark")
     parser.add_argument("--output", required=True, help="new folder for the table of token ids")
-    arguments = parser.parse_args()
-    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
-    run(spark, arguments.input).write.parquet(arguments.output)
+    parser.add_argument("--work", help="folder that keeps each stage's result, to resume from")
+    args = parser.parse_args()
+    spark = session_builder("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    tokens = run_resumably(spark, args.input, args.work) if args.work else run(spark, args.input)
+    tokens.write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from keytally.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from keytally.storage import materialize
@@ -45,6 +47,23 @@ def test_stages_take_odd_rows_and_keep_all_columns(spark, tmp_path):
     assert [row[0] for row in sorted_rows(docs, "doc_id")] == [None, 0, *range(4, 10)]
 
 
+def test_a_failed_run_is_resumed_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def broken(*_):
+        raise OSError("made-up outage")
+
+    def run_with(first, second, data_dir):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        return corpus_pipeline.run_resumably(spark, data_dir, f"{tmp_path}/work")
+
+    data_dir = write_tables(tmp_path, {DOCUMENTS: as_documents([(1, "to someone@example.com")])})
+    with pytest.raises(OSError):
+        run_with(corpus_pipeline.redact, broken, data_dir)
+    resumed = run_with(broken, corpus_pipeline.encode, data_dir)
+    assert sorted_rows(resumed, "doc_id", "decoded") == [(1, "to <EMAIL>")]
+    with pytest.raises(ValueError):
+        run_with(broken, broken, f"{tmp_path}/other")
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     data_dir = write_tables(tmp_path, {DOCUMENTS: [], LABELS: [], BENCHMARK: []})
     assert corpus_pipeline.run(spark, data_dir).collect() == []
