@@ -21,7 +21,7 @@ from keytally.storage import scratch_folder, temporary_folder
 SPAM_WORDS = (
     *("casino", "casinos", "poker", "bets", "betting", "gambling", "jackpot", "slots", "lottery"),
     *("pills", "viagra", "cialis", "payday"),
-    *("porn", "xxx", "escort", "escorts"),
+    *("adult", "porn", "xxx", "escort", "escorts"),
     *("warez", "keygen"),
     *("ads", "adserver", "spam", "malware", "phishing"),
 )

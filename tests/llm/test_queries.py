@@ -32,6 +32,7 @@ QUERIES = [
     queries.piece_round_trips,
     queries.personal_data_spans,
 ]
+SPAM_HOST_WORDS = ("casino", "bets", "pills", "ads-", "spam-", "adult-")
 
 
 def stored(table, *columns):
@@ -129,8 +130,18 @@ def test_formatted_chats_hold_every_turn(results):
 def test_url_verdicts_without_a_rule_follow_the_host(results):
     rows = results[queries.url_verdicts]
     assert [(row.page_id,) for row in rows] == stored(tables.PAGES, "page_id")
+    assert_verdicts_follow_the_host(rows)
+
+
+def test_every_kind_of_spam_host_is_blocked_and_no_other(spark):
+    rows = queries.url_verdicts(spark, shared_data("sf0.1")).collect()
+    assert all(any(word in row.host and not row.rule for row in rows) for word in SPAM_HOST_WORDS)
+    assert_verdicts_follow_the_host(rows)
+
+
+def assert_verdicts_follow_the_host(rows):
     for row in rows:
-        is_spam = any(word in row.host for word in ("casino", "bets", "pills", "ads-"))
+        is_spam = any(word in row.host for word in SPAM_HOST_WORDS)
         assert row.rule or row.verdict == ("block" if is_spam else "allow")
 
 
