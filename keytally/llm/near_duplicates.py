@@ -5,8 +5,8 @@ Texts that share a key lie in one *bucket*. The classes are exactly the connecte
 
 1. Equal texts are collapsed to one *node*.
 2. Every node is aligned with the first node of each of its buckets, which connects most copies.
-3. Only buckets that still hold several components remain. Their nodes that have too many shingles
-   of their own to align with anything, such as those held together by boilerplate, drop out.
+3. Only buckets that still hold several components remain. Nodes that share too few shingles with
+   other components to align with any, such as those held together by boilerplate, drop out.
 4. The rest is cut into tiles of bounded size. A tile compares the nodes outside the bucket's
    largest component with all others, and reports only links that join two components.
 
@@ -90,7 +90,7 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets with several components, the ``total`` weight and the ``largest``.
 
-    Of buckets that have the same members, one is enough.
+    *Strays* are the members outside the largest. Of buckets with the same members, one is enough.
     """
     components = members.groupBy("bucket", "component").agg(
         F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("node")).alias("roster")
@@ -101,42 +101,43 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
         F.bit_xor("roster").alias("roster"),
     )
     mixed = buckets.where("total > largest.weight").groupBy("roster", "largest", "total")
-    return members.join(mixed.agg(F.min("bucket").alias("bucket")).drop("roster"), "bucket")
-
-
-def _loners(shingles: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The nodes that share too few shingles with all others together to be near any of them."""
-    holders = (
-        shingles.select("node", F.size("shingles").alias("length"), "shingles")
-        .select("node", "length", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(
-            F.min("node").alias("node"),
-            F.max("node").alias("last_node"),
-            F.max("length").alias("length"),
-            F.count("*").alias("uses"),
-        )
+    chosen = members.join(mixed.agg(F.min("bucket").alias("bucket")).drop("roster"), "bucket")
+    return chosen.withColumn("is_stray", F.col("component") != F.col("largest.component"))
+
+
+def _loners(mixed: DataFrame, shingles: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The strays that share too few shingles with all other components to be near any of them.
+
+    A text's own near copies do not count, or pages from one template that were each crawled twice
+    would all be compared with each other.
+    """
+    nodes = mixed.groupBy("node", "component").agg(F.bool_or("is_stray").alias("is_stray"))
+    held = (
+        shingles.join(nodes, "node")
+        .withColumn("length", F.size("shingles"))
+        .select(*nodes.columns, "length", F.explode("shingles").alias("shingle"))
     )
-    private = holders.where("node = last_node").groupBy("node", "length")
-    common = private.agg((F.col("length") - F.sum("uses")).alias("common"))
+    in_several = (F.min("component") < F.max("component")).alias("in_several")
+    bridges = held.groupBy("shingle").agg(in_several).where("in_several").select("shingle")
+    private = join_summary(held.where("is_stray"), bridges, "shingle", "left_anti")
+    common = private.groupBy("node", "length").agg((F.col("length") - F.count("*")).alias("common"))
     return common.where(F.col("common") < F.floor(method.threshold * F.col("length")))
 
 
 def _tiles(mixed: DataFrame, part_shingles: int) -> DataFrame:
     """Deal each bucket to parts, and pair every part that has strays with every other part.
 
-    *Strays* are the nodes outside the largest component. They fill only the first parts.
+    The strays fill only the first parts.
     """
-    is_stray = F.col("component") != F.col("largest.component")
     parts = F.ceil(F.col("total") / part_shingles)
     stray_parts = F.ceil((F.col("total") - F.col("largest.weight")) / part_shingles)
-    part = F.pmod(F.xxhash64("node"), F.when(is_stray, stray_parts).otherwise(parts))
+    part = F.pmod(F.xxhash64("node"), F.when(F.col("is_stray"), stray_parts).otherwise(parts))
     partners = F.when(part < stray_parts, parts).otherwise(stray_parts)
     placed = mixed.select(
         "bucket",
         "node",
         "component",
-        is_stray.alias("is_stray"),
+        "is_stray",
         part.alias("part"),
         F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"),
     )
@@ -189,8 +190,8 @@ def near_duplicate_classes(
 
         columns = ("bucket", "node", "weight", "component")
         placed = _with_components(members.where("size > 2"), components).select(*columns)
-        mixed = save_step(_in_mixed_buckets(placed).select(*columns), f"{work}/mixed")
-        loners = _loners(shingles.join(mixed, "node", "left_semi"), method)
+        mixed = save_step(_in_mixed_buckets(placed).select(*columns, "is_stray"), f"{work}/mixed")
+        loners = _loners(mixed, shingles, method)
         linkable = save_step(mixed.join(loners, "node", "left_anti"), f"{work}/linkable")
         tiles = _tiles(_in_mixed_buckets(linkable), part_shingles).join(shingles, "node")
         links = tiles.groupBy("bucket", "low", "high").applyInArrow(

@@ -6,6 +6,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from keytally.llm import near_duplicates
 from keytally.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from keytally.llm.order_minhash import OrderMinHash
 from tests.llm.corpus import documents, edited, prose
@@ -67,6 +68,22 @@ def test_classes_are_those_of_aligning_every_pair(spark, part_shingles):
     assert sorted_rows(classes) == [(i, known, i != known) for i, known in enumerate(expected)]
 
 
+def test_pages_of_one_template_are_not_all_compared_though_each_has_a_copy(spark, monkeypatch):
+    chance, tiles, tiled_rows = random.Random(1), near_duplicates._tiles, []
+
+    def counted_tiles(mixed, part_shingles):
+        tiled_rows.append(mixed.count())
+        return tiles(mixed, part_shingles)
+
+    template = prose(chance, 120)
+    pages = [f"{template} {prose(chance, 60)}" for _ in range(400)]
+    texts = [f"{page} {crawl}" for page in pages for crawl in ("monday", "friday")]
+    monkeypatch.setattr(near_duplicates, "_tiles", counted_tiles)
+    classes = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert sorted_rows(classes) == [(i, i - i % 2, i % 2 == 1) for i in range(800)]
+    assert tiled_rows == [0]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     chance = random.Random(2)
     long, short = prose(chance, 60_000), prose(chance, 30)
