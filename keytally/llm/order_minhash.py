@@ -14,7 +14,21 @@ from keytally.llm.alignment import aligns
 from keytally.llm.arrays import GOLDEN, mix
 from keytally.llm.words import occurrence_numbers, split_words
 
-_CELLS_AT_ONCE = 1 << 20
+_CELLS_AT_ONCE = 1 << 16
+_TAKEN = np.iinfo(np.uint64).max
+
+
+def _take_least(ranks: np.ndarray, count: int) -> np.ndarray:
+    """The columns, in ascending order, of each row's ``count`` least ranks, which are used up.
+
+    For so few, a scan for each is several times as fast as partitioning the row.
+    """
+    rows, columns = np.arange(len(ranks)), np.empty((len(ranks), count), dtype=np.intp)
+    for place in range(count):
+        columns[:, place] = least = ranks.argmin(axis=1)
+        ranks[rows, least] = _TAKEN
+    columns.sort(axis=1)
+    return columns
 
 
 @dataclass(frozen=True)
@@ -52,9 +66,8 @@ class OrderMinHash:
             own, picks = labelled[start:end], min(self.picks, end - start)
             step = max(1, _CELLS_AT_ONCE // len(own))
             for table in range(0, self.tables, step):
-                ranks = rankings[table : table + step, None] * own
-                least = np.argpartition(ranks, picks - 1, axis=1)[:, :picks]
-                picked[text, table : table + step, :picks] = own[np.sort(least, axis=1)]
+                least = _take_least(rankings[table : table + step, None] * own, picks)
+                picked[text, table : table + step, :picks] = own[least]
         keys = rankings
         for place in range(self.picks):
             keys = mix(keys + picked[:, :, place])

@@ -92,10 +92,11 @@ def plain_words(texts: pa.Array) -> Words:
 def occurrence_numbers(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each element, how many equal ones come before it in its row."""
     keys = hashes + row_numbers(offsets).astype(np.uint64) * GOLDEN
-    codes = pc.dictionary_encode(pa.array(keys)).indices.to_numpy()
-    repeated = np.flatnonzero(np.bincount(codes)[codes] > 1)
-    repeated = repeated[np.argsort(codes[repeated], kind="stable")]
-    runs = run_offsets(codes[repeated])
+    ordered = np.sort(keys)
+    recurs = pc.is_in(pa.array(keys), pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
+    repeated = np.flatnonzero(recurs.to_numpy(zero_copy_only=False))
+    repeated = repeated[np.argsort(keys[repeated], kind="stable")]
+    runs = run_offsets(keys[repeated])
     numbers = np.zeros(len(hashes), dtype=np.int64)
     numbers[repeated] = np.arange(len(repeated)) - np.repeat(runs[:-1], np.diff(runs))
     return numbers
