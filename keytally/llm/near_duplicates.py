@@ -127,12 +127,12 @@ def _loners(mixed: DataFrame, shingles: DataFrame, method: OrderMinHash) -> Data
 def _tiles(mixed: DataFrame, part_shingles: int) -> DataFrame:
     """Deal each bucket to parts, and pair every part that has strays with every other part.
 
-    The strays fill only the first parts.
+    The strays fill only the first parts, and the other nodes go only where they meet those.
     """
     parts = F.ceil(F.col("total") / part_shingles)
     stray_parts = F.ceil((F.col("total") - F.col("largest.weight")) / part_shingles)
     part = F.pmod(F.xxhash64("node"), F.when(F.col("is_stray"), stray_parts).otherwise(parts))
-    partners = F.when(part < stray_parts, parts).otherwise(stray_parts)
+    partners = F.when(F.col("is_stray"), parts).otherwise(stray_parts)
     placed = mixed.select(
         "bucket",
         "node",

@@ -11,7 +11,7 @@ from keytally.llm.near_duplicates import drop_near_duplicates, near_duplicate_cl
 from keytally.llm.order_minhash import OrderMinHash
 from tests.llm.corpus import documents, edited, prose
 from tests.llm.test_alignment import longest_common_subsequence
-from tests.support import sorted_rows
+from tests.support import frame, sorted_rows
 
 
 def classes_by_brute_force(texts):
@@ -68,6 +68,17 @@ def test_classes_are_those_of_aligning_every_pair(spark, part_shingles):
     assert sorted_rows(classes) == [(i, known, i != known) for i, known in enumerate(expected)]
 
 
+@pytest.mark.parametrize("n_strays", [3, 45])
+def test_a_stray_meets_every_node_and_settled_nodes_travel_no_further(spark, n_strays):
+    rows = [(1, node, min(node, n_strays), 1) for node in range(200)]
+    members = frame(spark, rows, "bucket BIGINT, node BIGINT, component BIGINT, weight BIGINT")
+    tiles_of = {node: set() for node in range(200)}
+    for row in near_duplicates._tiles(near_duplicates._in_mixed_buckets(members), 20).collect():
+        tiles_of[row.node].add((row.low, row.high))
+    assert all(tiles_of[stray] & tiles for stray in range(n_strays) for tiles in tiles_of.values())
+    assert {len(tiles_of[node]) for node in range(n_strays, 200)} == {1 + n_strays // 20}
+
+
 def test_pages_of_one_template_are_not_all_compared_though_each_has_a_copy(spark, monkeypatch):
     chance, tiles, tiled_rows = random.Random(1), near_duplicates._tiles, []
 
