@@ -173,9 +173,9 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """``doc_id``, ``class_id`` (the smallest id in its class) and ``is_duplicate`` for each row.
 
-    Texts without words, null ones included, are copies of each other. Rows with the same id should
-    have the same text. A row without an id is in no class, and so no duplicate. ``part_shingles``
-    sizes the tiles and has no effect on the result.
+    Texts without words, null ones included, are copies of each other. Different texts that have the
+    same smallest id are in one class. A row without an id is in no class, and so no duplicate.
+    ``part_shingles`` sizes the tiles and has no effect on the result.
     """
     spark, folder = docs.sparkSession, scratch_folder(docs.sparkSession, "near-duplicates")
     sketches = save_step(_sketches(docs, method), f"{folder}/sketches")
@@ -208,7 +208,11 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """The document with the smallest id of each class, with all its columns, and only once."""
-    duplicates = near_duplicate_classes(docs, method).where("is_duplicate").select("doc_id")
+    """The document with the smallest id of each class, with all its columns, and only once.
+
+    An id with several texts goes only if all of them are duplicates, so no class is lost.
+    """
+    by_id = near_duplicate_classes(docs, method).groupBy("doc_id")
+    duplicates = by_id.agg(F.bool_and("is_duplicate").alias("goes")).where("goes").select("doc_id")
     kept = docs.join(duplicates, docs["doc_id"] == duplicates["doc_id"], "left_anti")
     return kept.dropDuplicates(["doc_id", "text"])

@@ -11,7 +11,7 @@ from keytally.llm.near_duplicates import drop_near_duplicates, near_duplicate_cl
 from keytally.llm.order_minhash import OrderMinHash
 from tests.llm.corpus import documents, edited, prose
 from tests.llm.test_alignment import longest_common_subsequence
-from tests.support import frame, sorted_rows
+from tests.support import frame, lose_executor_data, sorted_rows
 
 
 def classes_by_brute_force(texts):
@@ -103,3 +103,13 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted_rows(kept, "doc_id") == [(None,), (-1,), (5,), (7,)]
+
+
+def test_no_text_is_lost_to_a_reused_id_or_a_lost_executor(spark):
+    chance = random.Random(3)
+    copied, only_here = prose(chance, 40), prose(chance, 40)
+    rows = [(1, copied), (2, copied), (2, only_here)]
+    kept = drop_near_duplicates(documents(spark, [*rows, (3, copied)])).select("doc_id", "text")
+    assert sorted_rows(kept) == sorted(rows)
+    lose_executor_data(spark)
+    assert sorted_rows(kept) == sorted(rows)
