@@ -15,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keytally.llm.alignment import MATCH, local_alignments
@@ -53,13 +53,20 @@ class CopyRule:
     A seed is ``seed_words`` consecutive words of the item, with a rarity of ``rare_bits`` or in the
     rarer half of the item's; a shorter item matches nothing. A matched word scores 2, and a
     replaced, added or missing one costs 1. A copy scores as much as ``min_share`` of the item
-    would word for word, or as ``enough_words`` of it.
+    would word for word, or as ``enough_words`` of it. A part that scores less than ``fewest_words``
+    is a turn of phrase and no copy, so a very short item must be there whole.
     """
 
     seed_words: int = 3
     rare_bits: float = 24.0
     min_share: float = 0.5
     enough_words: int = 13
+    fewest_words: int = 5
+
+    def accepts(self, score: Column, similarity: Column) -> Column:
+        """Whether an alignment is a copy."""
+        is_much = (similarity >= self.min_share) & (score >= MATCH * self.fewest_words)
+        return (similarity == 1) | is_much | (score >= MATCH * self.enough_words)
 
 
 def _slots(hashes: np.ndarray, bits: int, shift: int = 0) -> np.ndarray:
@@ -208,8 +215,7 @@ def find_item_copies(docs: DataFrame, items: DataFrame, rule: CopyRule = CopyRul
             "doc_id BIGINT, item_id BIGINT, score BIGINT, similarity DOUBLE, "
             "start_word BIGINT, end_word BIGINT",
         )
-        is_long = F.col("score") >= MATCH * rule.enough_words
-        copies = scored.where(is_long | (F.col("similarity") >= rule.min_share))
+        copies = scored.where(rule.accepts(F.col("score"), F.col("similarity")))
         return save_step(_best(copies, "doc_id", "item_id"), scratch_folder(spark, "item-copies"))
 
 

@@ -61,6 +61,19 @@ def test_a_document_that_holds_a_whole_benchmark_copies_every_item(spark):
     assert sorted_rows(copies, "item_id", "start_word") == [(n, 20 * n) for n in range(2_000)]
 
 
+def test_a_phrase_from_a_short_item_is_no_copy_of_it(spark):
+    items = items_of(spark, [(1, "What is the capital of Peru?"), (2, "Name three noble gases.")])
+    texts = [
+        "So what is the plan for today?",
+        "Lyon was once the capital of Gaul.",
+        "The lamp holds three noble gases.",
+        "Quiz: what is the capital city of Peru?",
+        "Next, name three noble gases!",
+    ]
+    copies = find_item_copies(documents(spark, enumerate(texts)), items)
+    assert sorted_rows(copies, "doc_id", "item_id") == [(3, 1), (4, 2)]
+
+
 def test_without_items_every_document_stays(spark):
     docs = documents(spark, enumerate(ODD_TEXTS))
     assert sorted_rows(drop_contaminated(docs, items_of(spark, []))) == sorted_rows(docs)
