@@ -11,12 +11,14 @@ A token folder holds shards whose names sort in ``doc_id`` order, and a table th
 """
 
 import io
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import chain
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -42,9 +44,10 @@ _SHARD_SCHEMA = (
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith("file:"):
+    """Arrow's file system and path for a location as Hadoop spells it, which escapes nothing."""
+    if uri.startswith(("file:", "/")):
         return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@[]"))
 
 
 @contextmanager

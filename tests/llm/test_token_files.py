@@ -4,10 +4,12 @@ import io
 import random
 from itertools import accumulate
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyarrow import fs
 from tokenizers import Tokenizer
 
 from keytally.llm.elias_fano import EliasFano
@@ -87,6 +89,18 @@ def test_files_give_back_every_document_in_order(spark, tmp_path, name, end_id):
         last.ids_of(doc_ids[-1] - 1)
 
 
+def test_shards_are_found_under_the_names_that_spark_gives_to_folders(spark, tmp_path, monkeypatch):
+    folder = f"{tmp_path}/my tokens"
+    docs, expected = documents(spark, [(7, "one")]), [*library_ids(BYTE_TOKENIZER, ["one"])[0], 0]
+    name = write_token_files(docs, folder, tokenizer_file(BYTE_TOKENIZER), 0).first().shard
+    assert TokenShard(folder, name).ids_of(7).tolist() == expected
+
+    # A made-up bucket that stands for the local folder.
+    known = {f"s3://corpus/my%20tokens/{name}": (fs.LocalFileSystem(), f"{folder}/{name}")}
+    monkeypatch.setattr(fs, "FileSystem", SimpleNamespace(from_uri=known.__getitem__))
+    assert TokenShard("s3a://corpus/my tokens", name).ids_of(7).tolist() == expected
+
+
 def test_an_empty_table_makes_an_empty_folder_that_is_not_overwritten(spark, output):
     arguments = documents(spark, []), output, tokenizer_file(BYTE_TOKENIZER), 0
     write_token_files(*arguments)
