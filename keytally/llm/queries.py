@@ -28,6 +28,27 @@ URL_RULES = (
     UrlRule("block", "com", "/de/"),
 )
 
+REPEATED_PASSAGES_SQL = """
+WITH texts AS (SELECT doc_id, encode(coalesce(text, '')) AS bytes FROM documents),
+starts AS (SELECT *, unnest(range(octet_length(bytes) - 49)) AS start FROM texts),
+windows AS (SELECT doc_id, start, bytes[start + 1:start + 50] AS bytes FROM starts),
+later AS (SELECT doc_id, start FROM windows QUALIFY min(doc_id) OVER (PARTITION BY bytes) < doc_id),
+stops AS (
+    SELECT doc_id, start, true AS is_removed FROM later
+    UNION ALL SELECT doc_id, octet_length(bytes), false FROM texts),
+gaps AS (
+    SELECT *, lag(start + 50) OVER (PARTITION BY doc_id ORDER BY start) AS removed_until
+    FROM stops QUALIFY removed_until IS NULL OR removed_until < start),
+remainders AS (
+    SELECT doc_id, octet_length(bytes) AS n_bytes, count(*) FILTER (is_removed) AS n_spans,
+           unhex(string_agg(hex(bytes[coalesce(removed_until, 0) + 1:start]), '' ORDER BY start))
+               AS kept
+    FROM gaps JOIN texts USING (doc_id) GROUP BY ALL)
+SELECT doc_id, n_bytes, n_bytes - octet_length(kept) AS n_removed, n_spans,
+       sha256(kept) AS kept_sha256
+FROM remainders
+"""
+
 
 def _is_held_out() -> Column:
     """A fixed quarter of all documents, whose labels are kept back for measuring accuracy."""

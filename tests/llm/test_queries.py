@@ -17,7 +17,7 @@ from tests.llm.test_personal_data import CERTAIN_KINDS, certain_spans
 from tests.llm.test_quality import BASE_COLUMNS, base_counts
 from tests.llm.test_repeats import by_brute_force
 from tests.llm.test_token_files import library_ids
-from tests.support import shared_data, sorted_rows, write_tables
+from tests.support import assert_same_rows, open_tables, shared_data, sorted_rows, write_tables
 
 TABLES = [tables.DOCUMENTS, tables.LABELS, tables.BENCHMARK, tables.PAGES, tables.CONVERSATIONS]
 QUERIES = [
@@ -100,6 +100,12 @@ def test_repeated_passages(results, texts):
     ]
 
 
+def test_repeated_passages_match_their_sql(spark):
+    data_dir = shared_data("sf0.01")
+    result = queries.repeated_passages(spark, data_dir)
+    assert_same_rows(result, open_tables(data_dir), queries.REPEATED_PASSAGES_SQL)
+
+
 def test_personal_data_spans(results, texts):
     for row, text in zip(results[queries.personal_data_spans], texts, strict=True):
         spans = certain_spans(text)
