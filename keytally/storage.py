@@ -55,7 +55,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    # Joined in the JVM, a listing takes a few calls from Python instead of several for each name.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

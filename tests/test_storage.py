@@ -67,3 +67,11 @@ def test_an_upsert_table_refuses_a_second_writer(spark, output):
     table.claim("first")
     with pytest.raises(ValueError, match="another checkpoint"):
         table.claim("second")
+
+
+def test_a_long_listing_gives_every_visible_name_as_it_is(spark, tmp_path):
+    names = [*(f"batch={number}" for number in range(3_000)), "a, b", "50%25", "é [x]", "2\nlines"]
+    for name in [*names, "_hidden", ".hidden"]:
+        (tmp_path / name).mkdir()
+    assert child_names(spark, str(tmp_path)) == sorted(names)
+    assert child_names(spark, f"{tmp_path}/a, b") == []
