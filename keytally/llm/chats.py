@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keytally.functions.records import or_zero
 from keytally.llm.batches import whole_text
 from keytally.llm.tables import save_step
 from keytally.operators.running import Measure, running, sum_so_far
@@ -57,7 +56,6 @@ def _rolling_hash(turn_hash: str) -> Measure:
         F.xxhash64("position", turn_hash),
         fold=F.bit_xor,
         summarise=lambda value, _: F.bit_xor(value),
-        merge=lambda earlier, within: or_zero(earlier).bitwiseXOR(within),
         includes_own_row=True,
     )
 

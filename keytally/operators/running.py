@@ -2,7 +2,7 @@
 
 A plain ``Window.partitionBy(key)`` sorts all of a key's rows in one task. Here a sample finds the
 keys that are too large for that and cuts each into blocks of consecutive rows. Every block is
-windowed on its own, and a small table of block summaries carries the earlier blocks into it. For
+windowed on its own, behind one leading row that stands for all of the key's earlier blocks. For
 one pass the rows are shuffled once, as they are for the plain window. The sample decides only how
 evenly the work is spread: any cuts give the same result.
 """
@@ -11,14 +11,13 @@ import json
 import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keytally.functions.records import KEY, or_zero
-from keytally.operators.joins import join_on_keys
 from keytally.session import estimated_bytes, shuffle_partitions
 from keytally.storage import materialize, scratch_folder
 
@@ -38,6 +37,7 @@ _MAX_BLOCKS = 65_536
 _SAMPLES_PER_BLOCK = 32
 
 _BLOCK = "_block"
+_EARLIER = "_earlier"
 _KEY_HASH = "_key_hash"
 
 
@@ -46,14 +46,13 @@ class Measure:
     """A running aggregate that can be worked out block by block.
 
     ``fold`` aggregates values that are in order. ``summarise`` gives the same answer for a whole
-    block from unordered values and their positions. ``merge`` joins the fold of the earlier blocks
-    to the fold within a block.
+    block from unordered values and their positions. Either answer can be folded again in place of
+    the values that it came from.
     """
 
     value: Column
     fold: Callable[[Column], Column]
     summarise: Callable[[Column, Column], Column]
-    merge: Callable[[Column, Column], Column]
     includes_own_row: bool
 
     def over(self, window: WindowSpec) -> Column:
@@ -68,7 +67,6 @@ def sum_so_far(amount: Column) -> Measure:
         or_zero(amount),
         fold=F.sum,
         summarise=lambda value, _: F.sum(value),
-        merge=lambda earlier, within: or_zero(earlier) + within,
         includes_own_row=True,
     )
 
@@ -79,7 +77,6 @@ def first_so_far(value: Column) -> Measure:
         value,
         fold=lambda value: F.first(value, ignorenulls=True),
         summarise=lambda value, position: F.min_by(value, F.when(value.isNotNull(), position)),
-        merge=F.coalesce,
         includes_own_row=True,
     )
 
@@ -90,7 +87,6 @@ def last_before(value: Column) -> Measure:
         value,
         fold=lambda value: F.last(value, ignorenulls=True),
         summarise=lambda value, position: F.max_by(value, F.when(value.isNotNull(), position)),
-        merge=lambda earlier, within: F.coalesce(within, earlier),
         includes_own_row=False,
     )
 
@@ -101,7 +97,6 @@ def max_before(value: Column) -> Measure:
         value,
         fold=F.max,
         summarise=lambda value, _: F.max(value),
-        merge=F.greatest,
         includes_own_row=False,
     )
 
@@ -154,7 +149,7 @@ def _run_in_blocks(
     order: Sequence[str],
     measures: Mapping[str, Measure],
 ) -> DataFrame:
-    earlier = {name: f"_earlier_{name}" for name in measures}
+    """The leading rows reach their blocks in the rows' own shuffle, not by way of the driver."""
     position = F.struct(*order)
     summaries = (
         rows.where(is_cut)
@@ -162,18 +157,18 @@ def _run_in_blocks(
         .agg(*(m.summarise(m.value, position).alias(name) for name, m in measures.items()))
     )
     before = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summaries.select(
-        *by,
-        _BLOCK,
-        *(m.fold(F.col(name)).over(before).alias(earlier[name]) for name, m in measures.items()),
-    )
-
-    in_block = Window.partitionBy(*by, _BLOCK).orderBy(*order)
-    within = rows.withColumns({name: m.over(in_block) for name, m in measures.items()})
-    # There are at most two blocks for each cut, and _find_cuts bounds the cuts.
-    joined = join_on_keys(within, F.broadcast(carried), [*by, _BLOCK], "left")
-    merged = {name: m.merge(F.col(earlier[name]), F.col(name)) for name, m in measures.items()}
-    return joined.withColumns(merged).drop(*earlier.values())
+    folds = (m.fold(F.col(name)).over(before).alias(name) for name, m in measures.items())
+    leading = summaries.select(*by, _BLOCK, F.struct(*folds).alias(_EARLIER))
+
+    # A leading row has no position, and also goes before the rows of its block that have none.
+    earlier, is_own = F.col(_EARLIER), F.col(_EARLIER).isNull()
+    in_block = Window.partitionBy(*by, _BLOCK).orderBy(*order, is_own)
+    results = {
+        name: replace(m, value=F.when(is_own, m.value).otherwise(earlier[name])).over(in_block)
+        for name, m in measures.items()
+    }
+    together = rows.unionByName(leading, allowMissingColumns=True)
+    return together.withColumns(results).where(is_own).drop(_EARLIER)
 
 
 def _find_cuts(positions: DataFrame, order: Sequence[str]) -> list[Row]:
