@@ -3,7 +3,7 @@
 import pytest
 
 from keytally.operators.running import MIN_BLOCK_ROWS_CONF
-from keytally.plans import totals
+from keytally.plans import ingest, totals
 from keytally.session import scoped_conf
 from keytally.sources.tables import COUNTERS
 from tests.support import sorted_rows, write_tables
@@ -21,3 +21,8 @@ def test_rolling_sums_carry_over_the_blocks_of_a_hot_key(spark, tmp_path):
     sums = totals.rolling_sum_job(spark, write_tables(tmp_path, {COUNTERS: ONE_FEED}))
     expected = [(seq, "hot", seq + (20 if seq >= 150 else 1), 7) for seq in range(200)]
     assert sorted_rows(sums) == expected
+
+
+def test_a_bad_record_ends_all_later_blocks_of_a_hot_feed(spark, tmp_path):
+    delivered = ingest.ingest_no_restart(spark, write_tables(tmp_path, {COUNTERS: ONE_FEED}))
+    assert sorted_rows(delivered) == [(seq, "hot", 1, "(hot,1)") for seq in range(150)]
