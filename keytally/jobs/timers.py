@@ -67,7 +67,7 @@ def log_timers(
     The text goes to ``timer_log``, and the table ``logged`` says which key each entry is for.
     Records that cannot set the timer go to ``rejected``.
     """
-    timed = TimedTotals(timer)
+    timed = TimedTotals(timer, keeps_records=False)
 
     def write(batch: MicroBatch) -> None:
         played = timed.play(batch)
@@ -90,7 +90,7 @@ def append_firings(
 
     Records that cannot set the timer go to ``rejected``.
     """
-    timed = TimedTotals(timer)
+    timed = TimedTotals(timer, keeps_records=False)
 
     def write(batch: MicroBatch) -> None:
         played = timed.play(batch)

@@ -49,10 +49,15 @@ class TimedTotals:
 
     Totals that are never cleared are balances in Spark's state. A total that timers clear exists
     only while its key has a pending timer, so it travels with those timers and ends with them.
+
+    Attributes:
+        keeps_records: If False, only a batch's timers are cached, and its ``records`` are worked
+            out again by whatever reads them.
     """
 
     timer: Timer
     clearing: bool = False
+    keeps_records: bool = True
 
     def stream(self, feed: DataFrame) -> DataFrame:
         """The stream to run, in update mode."""
@@ -70,7 +75,9 @@ class TimedTotals:
         clock = F.coalesce(F.max("arrival_ms"), F.lit(carried.clock_ms))
         now_ms, arrivals = batch.load(clock, F.count("seq"))
         records, due = rows.where(is_record()), carried.held(before_ms=now_ms).drop("total")
-        saved = carried.keyed(records.select("key").union(due.select("key")), batch.cache)
+        # The balances name each key that sets a timer once, which spares a pass over the records.
+        active = records if self.clearing else rows.where(F.col(BALANCE).isNotNull())
+        saved = carried.keyed(active.select("key").union(due.select("key")), batch.cache)
 
         entries = timeline(records, self.timer)
         openings = batch.cache(self._openings(rows, saved))
@@ -80,9 +87,13 @@ class TimedTotals:
         for more in (openings.drop("due_ms"), due, stand_ins):
             timed = more.withColumnRenamed("due_ms", "clock_ms")
             entries = entries.unionByName(timed, allowMissingColumns=True)
-        played = batch.cache(play(entries, self.clearing, now_ms, batch.cache))
+        played = play(entries, self.clearing, now_ms, batch.cache)
+        if self.keeps_records:
+            timers = firings_of(batch.cache(played))
+        else:
+            timers = batch.cache(firings_of(played))
 
-        timers, is_due = firings_of(played), F.col("fire_ms") < now_ms
+        is_due = F.col("fire_ms") < now_ms
         waiting = timers.where(~is_due).withColumnRenamed("fire_ms", "due_ms")
         new_timers = waiting.where(F.col("timer_ms") != _STAND_IN_MS).drop("total")
         totals = waiting.groupBy("key").agg(*(F.max(c).alias(c) for c in ("total", "due_ms")))

@@ -13,6 +13,7 @@ from keytally.plans.timers import wall_clock_job_live
 from keytally.sources.tables import TICKS
 from keytally.streaming import carried
 from keytally.streaming.restart import FixedDelay
+from keytally.streaming.runner import MicroBatch
 from tests.odd_tables import odd_records
 from tests.support import (
     QUICK,
@@ -122,3 +123,25 @@ def test_merging_carried_tables_changes_no_firing(spark, feed, output, monkeypat
     timers.clear_totals_on_timer(feed.stream(), output, QUICK)
     cleared = table_rows(output, "cleared", "key", "timer_ms", "fire_ms", "cleared")
     assert cleared == sorted_rows(timer_firings(records, clearing=True))
+
+
+def test_a_job_that_writes_only_firings_caches_no_total_of_a_record(feed, output, monkeypatch):
+    cached, cache = [], MicroBatch.cache
+
+    def counting_cache(batch, rows):
+        kept = cache(batch, rows)
+        if "total" in kept.columns:
+            cached.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(MicroBatch, "cache", counting_cache)
+    land(feed, TIMER_RECORDS)
+    timers.append_firings(feed.stream(), output, QUICK)
+    assert cached == [len(TIMER_FIRINGS)]
+
+
+def test_a_pending_timer_outlasts_a_batch_in_which_its_key_is_only_rejected(feed, output):
+    land(feed, [(1, "k", 3, 0, 0)], [(2, "k", 64, None, 1)])
+    feed.close()
+    timers.append_firings(feed.stream(), output, QUICK)
+    assert table_rows(output, "firings", "key", "fire_ms", "total") == [("k", 10_000, 3)]
