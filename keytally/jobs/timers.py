@@ -139,7 +139,9 @@ def run_on_wall_clock(
     then. Records that cannot set the timer go to ``rejected``. With ``max_idle_ms``, the job stops
     once its clock has run on for longer than that without a record.
     """
-    timed, gone_idle, busy_ms = TimedTotals(timer), threading.Event(), None
+    # All records of a micro-batch get the same stamp.
+    timed = TimedTotals(timer, shares_timers=timer.base == "arrival_ms")
+    gone_idle, busy_ms = threading.Event(), None
     if max_idle_ms is not None:
         settings = replace(settings, until=signalled(gone_idle))
 

@@ -57,19 +57,29 @@ def timeline(records: DataFrame, timer: Timer) -> DataFrame:
     ``clock_ms`` is when the entry happens. Only firings have a ``timer_ms``, and only arrivals a
     ``value`` and ``ts_ms``.
     """
-    firing = F.col("_firing")
-    return (
-        records.where(timer.set_for().isNotNull())
-        .withColumn("_firing", F.explode(F.lit([False, True])))
-        .select(
-            "key",
-            F.when(firing, timer.fires_at()).otherwise(F.col("arrival_ms")).alias("clock_ms"),
-            F.when(firing, timer.set_for()).alias("timer_ms"),
-            "seq",
-            F.when(~firing, F.col("value")).alias("value"),
-            F.when(~firing, F.col("ts_ms")).alias("ts_ms"),
-            *{RECEIVED}.intersection(records.columns),
-        )
+    twice = records.withColumn("_firing", F.explode(F.lit([False, True])))
+    return _entries(twice, timer, F.col("_firing"))
+
+
+def merged_timeline(records: DataFrame, timer: Timer, keep: Keep) -> DataFrame:
+    """A ``timeline`` with one entry for all equal timers of a key, which ``keep`` saves.
+
+    Merging them ahead of the sort takes a pass of its own, so it pays only where most are equal.
+    """
+    timers = _entries(records, timer, F.lit(True)).select("key", "clock_ms", "timer_ms").distinct()
+    arrivals = _entries(records, timer, F.lit(False))
+    return arrivals.unionByName(keep(timers), allowMissingColumns=True)
+
+
+def _entries(records: DataFrame, timer: Timer, firing: Column) -> DataFrame:
+    return records.where(timer.set_for().isNotNull()).select(
+        "key",
+        F.when(firing, timer.fires_at()).otherwise(F.col("arrival_ms")).alias("clock_ms"),
+        F.when(firing, timer.set_for()).alias("timer_ms"),
+        "seq",
+        F.when(~firing, F.col("value")).alias("value"),
+        F.when(~firing, F.col("ts_ms")).alias("ts_ms"),
+        *{RECEIVED}.intersection(records.columns),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytally.functions.records import COPY, RECEIVED, is_record
-from keytally.operators.timers import Timer, firings_of, play, records_of, timeline
+from keytally.operators.timers import Timer, firings_of, merged_timeline, play, records_of, timeline
 from keytally.operators.validation import checked
 from keytally.streaming.balances import BALANCE, closing_balances, opening_balance, with_balances
 from keytally.streaming.carried import CarriedLayout
@@ -53,11 +53,13 @@ class TimedTotals:
     Attributes:
         keeps_records: If False, only a batch's timers are cached, and its ``records`` are worked
             out again by whatever reads them.
+        shares_timers: Whether most of a key's records in a batch set the same timer.
     """
 
     timer: Timer
     clearing: bool = False
     keeps_records: bool = True
+    shares_timers: bool = False
 
     def stream(self, feed: DataFrame) -> DataFrame:
         """The stream to run, in update mode."""
@@ -79,7 +81,10 @@ class TimedTotals:
         active = records if self.clearing else rows.where(F.col(BALANCE).isNotNull())
         saved = carried.keyed(active.select("key").union(due.select("key")), batch.cache)
 
-        entries = timeline(records, self.timer)
+        if self.shares_timers:
+            entries = merged_timeline(records, self.timer, batch.cache)
+        else:
+            entries = timeline(records, self.timer)
         openings = batch.cache(self._openings(rows, saved))
         # A stand-in for a key's last timer learns the total with which the batch leaves the key.
         stand_ins = openings.where(F.col("due_ms") >= now_ms).drop("value")

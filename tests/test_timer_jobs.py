@@ -7,7 +7,7 @@ import pytest
 
 from keytally.checkpoints.saved import pending_timers
 from keytally.jobs import timers
-from keytally.operators.timers import PROCESSING_TIMER, timer_firings
+from keytally.operators.timers import PROCESSING_TIMER, is_timer, play, timer_firings
 from keytally.plans.replay import failing_after
 from keytally.plans.timers import wall_clock_job_live
 from keytally.sources.tables import TICKS
@@ -145,3 +145,19 @@ def test_a_pending_timer_outlasts_a_batch_in_which_its_key_is_only_rejected(feed
     feed.close()
     timers.append_firings(feed.stream(), output, QUICK)
     assert table_rows(output, "firings", "key", "fire_ms", "total") == [("k", 10_000, 3)]
+
+
+def test_on_the_wall_clock_a_batch_sorts_one_timer_per_key(feed, output, monkeypatch):
+    sorted_timers = []
+
+    def counting_play(entries, *options):
+        sorted_timers.append(entries.where(is_timer()).count())
+        return play(entries, *options)
+
+    monkeypatch.setattr("keytally.streaming.timers.play", counting_play)
+    land(feed, [(seq, "k" if seq % 2 else None, 1, 0, seq) for seq in range(100)])
+    settings = replace(QUICK, interval_ms=200)
+    timers.run_on_wall_clock(feed.stream(), output, settings, timer=PROCESSING_TIMER, max_idle_ms=0)
+    assert max(sorted_timers) == 2
+    totals = [(seq, seq // 2 + 1) for seq in range(100)]
+    assert table_rows(output, "events", "seq", "total")[-100:] == totals
