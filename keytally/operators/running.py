@@ -128,20 +128,31 @@ def running(
     positions = (rows if sample_from is None else sample_from).select(key_hash, *order)
     cuts = _find_cuts(positions, order)
 
-    # Keys often share their first bytes, so sorting by the hash first saves most comparisons.
-    rows, by = rows.select("*", key_hash), (_KEY_HASH, *by)
     if cuts:
         is_cut = F.col(_KEY_HASH).isin(sorted({cut[_KEY_HASH] for cut in cuts}))
-        rows = _number_blocks(rows, is_cut, cuts, positions.schema)
+        rows = _number_blocks(rows.select("*", key_hash), is_cut, cuts, positions.schema)
         for number, measures in enumerate(passes):
             rows = _run_in_blocks(keep(rows) if number else rows, is_cut, by, order, measures)
     else:
-        whole_key = Window.partitionBy(*by).orderBy(*order)
+        rows, whole_key = _lined_up(rows, by, order)
         for measures in passes:
             rows = rows.withColumns({name: m.over(whole_key) for name, m in measures.items()})
     return rows.drop(_KEY_HASH, _BLOCK)
 
 
+def _lined_up(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], *within: str
+) -> tuple[DataFrame, WindowSpec]:
+    """``rows`` shuffled and sorted for a window over each key or part ``within`` it; that window.
+
+    Left to the window, the hash and the input of every measure would be shuffled with each row.
+    """
+    # Keys often share their first bytes, so sorting by the hash first saves most comparisons.
+    group = (_KEY_HASH, *by, *within)
+    dealt = rows.drop(_KEY_HASH).repartition(*by, *within).withColumn(_KEY_HASH, F.xxhash64(*by))
+    return dealt.sortWithinPartitions(*group, *order), Window.partitionBy(*group).orderBy(*order)
+
+
 def _run_in_blocks(
     rows: DataFrame,
     is_cut: Column,
@@ -162,12 +173,12 @@ def _run_in_blocks(
 
     # A leading row has no position, and also goes before the rows of its block that have none.
     earlier, is_own = F.col(_EARLIER), F.col(_EARLIER).isNull()
-    in_block = Window.partitionBy(*by, _BLOCK).orderBy(*order, is_own)
+    together = rows.unionByName(leading, allowMissingColumns=True)
+    together, in_block = _lined_up(together, by, (*order, is_own), _BLOCK)
     results = {
         name: replace(m, value=F.when(is_own, m.value).otherwise(earlier[name])).over(in_block)
         for name, m in measures.items()
     }
-    together = rows.unionByName(leading, allowMissingColumns=True)
     return together.withColumns(results).where(is_own).drop(_EARLIER)
 
 

@@ -1,6 +1,7 @@
 """Running aggregates give the same answers however keys are cut, and spread a hot key out."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,3 +70,11 @@ def test_a_hot_key_is_shared_among_tasks_even_within_one_millisecond(one_burst):
 
 def test_equal_timers_merge_across_blocks(one_burst):
     assert sorted_rows(timer_firings(one_burst)) == [("hot", 5_000, 10_000, 80_000)]
+
+
+def test_only_the_rows_own_columns_are_shuffled_and_they_are_sorted_once(spark, capsys):
+    records = frame(spark, [(1, "k", 1, 0, 0)])
+    running_totals(records).explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.findall(r"\) Exchange\nInput \[(\d+)\]", plan) == [str(len(records.columns))], plan
+    assert len(re.findall(r"\(\d+\) Sort\b", plan)) == 1, plan
