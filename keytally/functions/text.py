@@ -17,6 +17,9 @@ BAD_DATA_UNSPACED = "Bad data [%s]..."
 
 NULL_TEXT = "null"
 
+# Looking a number up takes less time than printing and padding it for every row.
+_TWO_DIGITS = " ".join(f"{number:02d}" for number in range(60))
+
 _SCHEME_AND_AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?"
 
 
@@ -61,7 +64,8 @@ def time_of_day(ms: Column, time_zone: str = "UTC") -> Column:
     ms = to_local(ms, time_zone)
     units_ms = pairwise((DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS))
     parts = (F.floor(F.pmod(ms, F.lit(larger)) / unit) for larger, unit in units_ms)
-    return F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in parts))
+    digits = F.split(F.lit(_TWO_DIGITS), " ")
+    return F.concat_ws(":", *(F.get(digits, part.cast("int")) for part in parts))
 
 
 def stamped_line(time_zone: str = "UTC") -> Column:

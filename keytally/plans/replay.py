@@ -25,7 +25,8 @@ NEXT_MIDNIGHT_MS = 1_730_073_600_000
 RESTART_ONCE = Settings(restart=FixedDelay(restarts=1, delay_ms=0))
 
 _MIN_FILE_BYTES = 1 << 20
-_MAX_FILE_BYTES = 64 << 20
+# A task sorts about one file's records and their timers, which take many times the file's size.
+_MAX_FILE_BYTES = 24 << 20
 _TABLE_BYTES_PER_SHARD = 768 << 10
 
 

@@ -8,6 +8,7 @@ from keytally.operators.timers import PROCESSING_TIMER, Timer, timer_firings
 from keytally.plans import sql
 from keytally.plans.replay import before_stop, replaying
 from keytally.sources.tables import TICKS
+from keytally.streaming.settings import Settings
 
 _TIMED_TICKS = "(FROM ticks WHERE ts_ms IS NOT NULL)"
 
@@ -103,10 +104,14 @@ PRINTED_TOTALS_SQL = f"""
 
 
 def running_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals and lines of the stream that prints every record's total and logs its timers."""
+    """The totals and lines of the stream that prints every record's total and logs its timers.
+
+    The text, up to three lines for each record, is several times the size of the table, so it is
+    written with gzip.
+    """
     with replaying(spark, data_dir, TICKS) as replay:
         replay.deliver(close=True)
-        replay.run(jobs.print_running_totals)
+        replay.run(jobs.print_running_totals, Settings(text_codec="gzip"))
     return replay.table("totals")
 
 

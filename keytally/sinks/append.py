@@ -16,7 +16,9 @@ from keytally.storage import child_names, exists, make_folder, publish_once, ren
 _COMPACTED = "-compacted"
 
 
-def publish_rows(rows: DataFrame, folder: str, file_format: str = "parquet") -> bool:
+def publish_rows(
+    rows: DataFrame, folder: str, file_format: str = "parquet", **options: str
+) -> bool:
     """Make ``folder`` appear whole with ``rows``. Returns False if it has been published before.
 
     No rows make no folder, except for the first in its parent, from which readers get the schema.
@@ -25,7 +27,8 @@ def publish_rows(rows: DataFrame, folder: str, file_format: str = "parquet") ->
     if exists(spark, folder):
         return False
     with staging_folder(spark, parent) as staging:
-        rows.observe(written, F.count("*").alias("rows")).write.format(file_format).save(staging)
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.save(staging, file_format, **options)
         if written.get["rows"] or not exists(spark, f"{parent}/_has_schema"):
             rename(spark, staging, folder)
             make_folder(spark, f"{parent}/_has_schema")
@@ -33,13 +36,18 @@ def publish_rows(rows: DataFrame, folder: str, file_format: str = "parquet") ->
 
 
 def append_once(
-    rows: DataFrame, table: str, writer: str, batch_id: int, file_format: str = "parquet"
+    rows: DataFrame,
+    table: str,
+    writer: str,
+    batch_id: int,
+    file_format: str = "parquet",
+    **options: str,
 ) -> bool:
     """Append a writer's batch. Returns False if an earlier attempt did."""
     folder = f"{table}/writer={writer}"
     if batch_id <= max(_batches(rows.sparkSession, folder + _COMPACTED), default=-1):
         return False
-    return publish_rows(rows, f"{folder}/batch={batch_id}", file_format)
+    return publish_rows(rows, f"{folder}/batch={batch_id}", file_format, **options)
 
 
 def read_appended(spark: SparkSession, table: str, file_format: str = "parquet") -> DataFrame:

@@ -88,7 +88,7 @@ class MicroBatch:
 
     def print_lines(self, name: str, rows: DataFrame, line: Column) -> None:
         """Append one ``line`` per row to the text output ``<output>/<name>``."""
-        self._append(name, rows.select(line), "text")
+        self._append(name, rows.select(line), "text", compression=self._run.settings.text_codec)
 
     def upsert(self, table: UpsertTable, rows: DataFrame) -> None:
         """Insert or replace ``rows`` in ``table``."""
@@ -118,9 +118,11 @@ class MicroBatch:
         for started in self._writes:
             started.result()
 
-    def _append(self, name: str, rows: DataFrame, file_format: str) -> None:
+    def _append(self, name: str, rows: DataFrame, file_format: str, **options: str) -> None:
         table, writer = f"{self._run.output}/{name}", self._query_id
-        self._publish(table, lambda: append_once(rows, table, writer, self.batch_id, file_format))
+        self._publish(
+            table, lambda: append_once(rows, table, writer, self.batch_id, file_format, **options)
+        )
 
     def _publish(self, path: str, write_once: Callable[[], bool]) -> None:
         def write() -> None:

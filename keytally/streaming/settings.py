@@ -52,6 +52,7 @@ class Settings:
         on_write: Called with an output's path and the batch number once the batch is visible, in
             the thread that wrote it.
         on_attempt: Called when an attempt ends.
+        text_codec: How text outputs are compressed, such as ``gzip``; Spark reads them either way.
     """
 
     checkpoint: str | None = None
@@ -66,6 +67,7 @@ class Settings:
     spark_conf: Mapping[str, str] = field(default_factory=dict)
     on_write: Callable[[str, int], None] | None = None
     on_attempt: Callable[[Attempt], None] = log_attempt
+    text_codec: str = "none"
 
     def __post_init__(self) -> None:
         if self.checkpoint and not self.keep_checkpoint:

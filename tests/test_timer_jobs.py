@@ -1,7 +1,9 @@
 """Timers on streams."""
 
+import gzip
 import random
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +12,7 @@ from keytally.jobs import timers
 from keytally.operators.timers import PROCESSING_TIMER, is_timer, play, timer_firings
 from keytally.plans.replay import failing_after
 from keytally.plans.timers import wall_clock_job_live
+from keytally.sinks.append import read_appended
 from keytally.sources.tables import TICKS
 from keytally.streaming import carried
 from keytally.streaming.restart import FixedDelay
@@ -161,3 +164,17 @@ def test_on_the_wall_clock_a_batch_sorts_one_timer_per_key(feed, output, monkeyp
     assert max(sorted_timers) == 2
     totals = [(seq, seq // 2 + 1) for seq in range(100)]
     assert table_rows(output, "events", "seq", "total")[-100:] == totals
+
+
+def test_compressed_text_outputs_hold_every_line_of_the_plain_ones(spark, feed, output):
+    plain, packed = f"{output}/plain", f"{output}/packed"
+    land(feed, TIMER_RECORDS)
+    timers.print_running_totals(feed.stream(), plain, QUICK)
+    timers.print_running_totals(feed.stream(), packed, replace(QUICK, text_codec="gzip"))
+    for name in ("lines", "timer_log"):
+        files = Path(packed, name).rglob("part-*")
+        lines = b"".join(gzip.decompress(file.read_bytes()) for file in files).decode().splitlines()
+        assert len(lines) == 6
+        assert sorted(lines) == text_lines(plain, name)
+        read_back = read_appended(spark, f"{packed}/{name}", "text")
+        assert sorted_rows(read_back) == sorted_rows(zip(lines))
