@@ -125,7 +125,8 @@ def rollback_and_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
         replay.deliver(~is_before_midnight)
         replay.run(upgrades.roll_back, faulty_checkpoint=faulty.checkpoint)
     withdrawn = replay.table("withdrawn").select("seq", F.col("total").alias("withdrawn_total"))
-    return replay.table("totals").join(withdrawn, "seq", "left")
+    # These rows grow with the feed, but pack so well that Spark would collect and broadcast them.
+    return replay.table("totals").join(withdrawn.hint("merge"), "seq", "left")
 
 
 def _second_version(replay: Replay) -> Settings:

@@ -3,9 +3,10 @@
 import pytest
 
 from keytally.operators.running import MIN_BLOCK_ROWS_CONF
-from keytally.plans import ingest, totals
+from keytally.plans import ingest, totals, upgrades
+from keytally.plans.replay import NEXT_MIDNIGHT_MS, STOP_MS
 from keytally.session import scoped_conf
-from keytally.sources.tables import COUNTERS
+from keytally.sources.tables import COUNTERS, TICKS
 from tests.support import sorted_rows, write_tables
 
 ONE_FEED = [(seq, "hot", 20 if seq == 150 else 1, seq + 7, seq) for seq in range(200)]
@@ -26,3 +27,11 @@ def test_rolling_sums_carry_over_the_blocks_of_a_hot_key(spark, tmp_path):
 def test_a_bad_record_ends_all_later_blocks_of_a_hot_feed(spark, tmp_path):
     delivered = ingest.ingest_no_restart(spark, write_tables(tmp_path, {COUNTERS: ONE_FEED}))
     assert sorted_rows(delivered) == [(seq, "hot", 1, "(hot,1)") for seq in range(150)]
+
+
+def test_withdrawn_totals_are_matched_to_their_records_on_the_executors(spark, tmp_path):
+    arrivals = [STOP_MS - 1, STOP_MS, STOP_MS + 1, NEXT_MIDNIGHT_MS]
+    ticks = [(seq, "k", 10, None, arrival_ms) for seq, arrival_ms in enumerate(arrivals)]
+    restored = upgrades.rollback_and_replay_job(spark, write_tables(tmp_path, {TICKS: ticks}))
+    expected = [(0, 10, None), (1, 20, 11), (2, 30, 12), (3, 40, None)]
+    assert sorted_rows(restored, "seq", "total", "withdrawn_total") == expected
