@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions.clock import END_OF_TIME_MS
-from keytally.session import task_slots
+from keytally.session import tasks_for
 from keytally.sinks.append import read_appended
 from keytally.sources.feed import DropFolder, FeedFolder
 from keytally.sources.tables import Table
@@ -41,13 +41,15 @@ def replaying(
 ) -> Iterator["Replay"]:
     """Set up a replay of ``table``. Its feed is removed after the block; the outputs stay.
 
-    A micro-batch gives each core at most one file of bounded size, so a larger table means more
-    micro-batches rather than larger ones. State shards grow with the table, up to one per core.
+    A micro-batch gives each task at most one file of bounded size, so a larger table means more
+    micro-batches rather than larger ones. Every pass over a batch runs a task per file and per
+    state shard, so neither outnumbers the cores unless the table is too large for that.
     Only a replay ``in_order`` sorts the table.
     """
-    cores, table_bytes = task_slots(spark), size_bytes(spark, table.path(data_dir))
-    batches = max(min_batches, math.ceil(table_bytes / cores / _MAX_FILE_BYTES))
-    files_per_batch = min(cores, 1 + table_bytes // batches // _MIN_FILE_BYTES)
+    table_bytes = size_bytes(spark, table.path(data_dir))
+    tasks = tasks_for(spark, table_bytes, _MAX_FILE_BYTES)
+    batches = max(min_batches, math.ceil(table_bytes / tasks / _MAX_FILE_BYTES))
+    files_per_batch = min(tasks, 1 + table_bytes // batches // _MIN_FILE_BYTES)
     folder_type = FeedFolder if in_order else DropFolder
     with temporary_folder(spark, "feed") as feed_folder:
         yield Replay(
@@ -55,7 +57,7 @@ def replaying(
             feed=folder_type(spark, feed_folder, files_per_batch, table.schema),
             folder=scratch_folder(spark, "replay"),
             batches=batches,
-            shards=min(cores, 2 + table_bytes // _TABLE_BYTES_PER_SHARD),
+            shards=min(tasks, 2 + table_bytes // _TABLE_BYTES_PER_SHARD),
         )
 
 

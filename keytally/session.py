@@ -1,5 +1,6 @@
 """Spark session helpers."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -35,6 +36,16 @@ def task_slots(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, shuffle_partitions(spark))
 
 
+def tasks_for(spark: SparkSession, total_bytes: int, task_bytes: int) -> int:
+    """The fewest tasks of at most ``task_bytes`` that keep all cores busy, up to ``task_slots``.
+
+    More would finish no sooner, and each sends its metrics to the driver however little it read.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    waves = max(1, math.ceil(total_bytes / cores / task_bytes))
+    return min(waves * cores, task_slots(spark))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs on this machine."""
     return spark.sparkContext.master.startswith("local")
