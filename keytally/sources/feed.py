@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -101,12 +101,10 @@ class FeedFolder:
         if complete_before_ms is not None:
             rows = rows.unionByName(self._heartbeat(complete_before_ms))
         order = ("arrival_ms", StructType.fromDDL(self.schema).names[0], COPY)
-        span = Observation()
         ranged = (
             rows.withColumn(COPY, F.spark_partition_id())
             .repartitionByRange(files or shuffle_partitions(self.spark), *order)
             .drop(COPY)
-            .observe(span, F.min("arrival_ms").alias("first"), F.max("arrival_ms").alias("last"))
         )
         if split_by is None:
             writer = ranged.write
@@ -114,8 +112,11 @@ class FeedFolder:
             writer = ranged.withColumn("day", split_by).write.partitionBy("day")
 
         with storage.staging_folder(self.spark, self.path) as staging:
-            writer.parquet(staging)
-            self._publish(staging, span.get["first"], span.get["last"])
+            staged = f"{staging}/delivery"
+            writer.parquet(staged)
+            # Reading a column back is far quicker than observing it, which Spark does not compile.
+            written = self.spark.read.schema(rows.select("arrival_ms").schema).parquet(staged)
+            self._publish(staged, *written.agg(F.min("arrival_ms"), F.max("arrival_ms")).first())
 
     def heartbeat(self, clock_ms: int) -> None:
         """Tell the feed's readers that everything before ``clock_ms`` has arrived."""

@@ -41,17 +41,20 @@ def closed_steps_and_periods(
 
     Run it in append mode, and pass each micro-batch to ``add_period_totals``.
     """
-    own_end = cycle.step_end(_event_time())
-
-    def entry(ends_period: bool, key: Column, end_ms: Column) -> Column:
-        flag = F.lit(ends_period).alias("ends_period")
-        return F.struct(flag, key.alias("key"), end_ms.alias("window_end_ms"))
-
-    step = entry(False, F.col("key"), own_end)
-    period = entry(True, F.lit(None).cast("string"), cycle.last_step_end(own_end))
-    entries = feed.select("arrival_ms", "value", F.inline(F.array(step, period)))
+    own_end, ends_period = F.col("window_end_ms"), F.col("ends_period")
+    stepped = feed.withColumn("window_end_ms", cycle.step_end(_event_time()))
+    entry = {
+        "key": F.when(~ends_period, F.col("key")),
+        "window_end_ms": F.when(ends_period, cycle.last_step_end(own_end)).otherwise(own_end),
+    }
+    # A record is doubled only after the watermark, and by a constant, so nothing is built per row.
+    entries = (
+        held_until(stepped, own_end + lag_ms)
+        .withColumn("ends_period", F.explode(F.lit([False, True])))
+        .withColumns(entry)
+    )
     return (
-        held_until(entries, F.col("window_end_ms") + lag_ms)
+        postpone(entries, F.col("window_end_ms") + lag_ms)
         .groupBy("key", "window_end_ms", "ends_period", DUE)
         .agg(total_of().alias("step_sum"))
         .drop(DUE)
@@ -74,7 +77,8 @@ def add_period_totals(batch: MicroBatch, cycle: Cycle = HOURS_OF_DAY) -> DataFra
     steps = batch.rows.where("NOT ends_period").select("key", due_ms, "window_end_ms", "step_sum")
     openings = carried.keyed(steps, batch.cache).withColumnRenamed("total", "step_sum")
 
-    period = Window.partitionBy(*by).orderBy("window_end_ms")
+    # Keys often share their first bytes, so sorting by the hash first saves most comparisons.
+    period = Window.partitionBy(F.hash(*by), *by).orderBy("window_end_ms")
     measures = {
         "total": F.sum("step_sum").over(period.rowsBetween(Window.unboundedPreceding, 0)),
         "next_end_ms": F.lead("window_end_ms").over(period),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from keytally.functions.clock import arrival_day
+from keytally.functions.clock import DAY_MS, arrival_day
 from keytally.sources.generators import STANDARD_COUNTERS, Counter, counter_stream, counter_table
 from keytally.sources.lines import parse_tuple_lines
 from keytally.sources.tables import as_records
@@ -52,6 +52,13 @@ def test_a_delivery_from_the_past_is_refused_whole(feed):
     assert sorted_rows(feed.read(), "seq") == [(None,), (1,)]
 
 
+def test_the_clock_spans_all_days_of_a_delivery_and_outlasts_an_empty_one(spark, feed):
+    for rows in ([(1, "k", 1, 0, 5), (2, "k", 1, 0, 3 * DAY_MS)], []):
+        feed.land(frame(spark, rows), files=2, split_by=arrival_day())
+    with pytest.raises(ValueError, match=f"begins at 6, before {3 * DAY_MS}"):
+        land(feed, [(3, "k", 1, 0, 6)])
+
+
 def test_a_plain_table_is_not_mistaken_for_a_feed(spark, feed):
     frame(spark, [(1, "k", 1, 0, 0)]).write.parquet(feed.path)
     with pytest.raises(ValueError, match="not landed in order"):

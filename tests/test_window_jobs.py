@@ -98,3 +98,10 @@ def test_a_period_keeps_one_total_per_key_until_its_last_step_closes(spark, feed
     assert state_at(DAY_MS + 5_000) == (0, [])
     merged = restatement.merge_late_records(spark, output, output, cycle=cycle)
     assert sorted_rows(merged, "window_end_ms", "total") == [(5_000, 3), (25_000, 7)]
+
+
+def test_a_late_record_opens_no_state_for_its_period(spark, feed, output):
+    land(feed, [(1, "k", 3, 0, 10_000)])
+    windows.publish_period_totals(feed.stream(), output, QUICK, cycle=SHORT)
+    assert table_rows(output, "late", "seq", "window_end_ms") == [(1, 5_000)]
+    assert state_rows(spark, QUICK.checkpoint_for(output)) == 0
